@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +14,33 @@ from dinemart.operators.activity import distinct_reviews
 from dinemart.operators.joins import union_all
 from dinemart.sources.scratch import materialize_measured
 
-HASHED_WORDS = 2**18
+VOCABULARY_SIZE = 2**16
+
+_RESULT = ("source", "review_id", "business_id", "text", "positive")
 
 
 def score_sentiment(review: DataFrame, tip: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The chance that each tip is positive, and the same for the labelled reviews from ``cutoff`` on as a check.
 
     Reviews of one or two stars are negative and those of four or five positive. The model is naive
-    Bayes on hashed words: one pass to fit, a fixed size, and no shuffle to apply.
+    Bayes on the commonest words: two passes to fit, a bounded size, and no shuffle to apply. The
+    words are not hashed, since smoothing over mostly empty buckets would drown the rarer class.
     """
     has_text = F.col("text") != ""
-    labelled = distinct_reviews(review.where(has_text & F.col("stars").isin(1, 2, 4, 5)), "business_id", "text", "stars", "day")
+    opinions = review.where(has_text & F.col("stars").isin(1, 2, 4, 5))
+    labelled = distinct_reviews(opinions, "business_id", "text", "stars", "day")
     labelled = labelled.withColumns({"source": F.lit("review"), "positive": F.col("stars") > 3})
     is_training = F.col("day") < cutoff
-    labelled, classes = materialize_measured(labelled, F.collect_set(F.when(is_training, F.col("positive"))))
+    positive_share = F.avg(F.when(is_training, F.col("positive").cast("double")))
+    labelled, prior = materialize_measured(labelled, F.coalesce(positive_share, F.lit(0.5)))
 
-    columns = ["source", "review_id", "business_id", "text", "positive"]
     tips = tip.where(has_text).select(F.lit("tip").alias("source"), "business_id", "text")
-    texts = union_all([labelled.where(~is_training).select(columns), tips])
-    if len(classes) < 2:
-        return texts.withColumn("score", F.lit(float(classes[0]) if classes else 0.5))
-
-    training = labelled.where(is_training).withColumn("label", F.col("positive").cast("double"))
-    scored = NaiveBayes().fit(_with_features(training)).transform(_with_features(texts))
-    return scored.select(*columns, vector_to_array("probability")[1].alias("score"))
-
-
-def _with_features(texts: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=HASHED_WORDS, inputCol="words", outputCol="features")
-    return hashing.transform(texts.withColumn("words", words("text")))
+    texts = union_all([labelled.where(~is_training).select(*_RESULT), tips])
+    training = labelled.where(is_training).select(words("text").alias("words"), F.expr("double(positive) AS label"))
+    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(training)
+    if prior in (0, 1) or not counting.vocabulary:
+        return texts.withColumn("score", F.lit(prior))
+
+    model = NaiveBayes().fit(counting.transform(training))
+    scored = model.transform(counting.transform(texts.withColumn("words", words("text"))))
+    return scored.select(*_RESULT, vector_to_array("probability")[1].alias("score"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dinemart.network.graph import mutual_friends
 from dinemart.operators.activity import with_day
 from dinemart.operators.joins import both_ways, lookup_join, union_all
-from dinemart.operators.listing import restaurants
+from dinemart.operators.listing import at_restaurants
 from dinemart.operators.overlap import best_overlaps
 from dinemart.sources.scratch import materialize
 
@@ -49,8 +49,8 @@ def triangles(users: DataFrame) -> DataFrame:
 def led_reviews(business: DataFrame, review: DataFrame, users: DataFrame) -> DataFrame:
     """Per restaurant, its reviewers and those whose first review came 1 to 30 days after a friend's first."""
     dated = with_day(review).dropna(subset=["user_id", "day"])
-    at_restaurants = lookup_join(dated, restaurants(business).select("business_id"), "business_id", "semi")
-    firsts = materialize(at_restaurants.groupBy("user_id", "business_id").agg(F.min("day").alias("day")))
+    visits = at_restaurants(dated, business).groupBy("user_id", "business_id")
+    firsts = materialize(visits.agg(F.min("day").alias("day")))
 
     friends = _light_to_heavy(mutual_friends(users), firsts.groupBy("user_id").count())
     shared = lookup_join(friends, firsts.toDF("light", "business_id", "light_day"), "light")

@@ -1,4 +1,4 @@
-"""From the business dump to the flat restaurant listing. No step here shuffles."""
+"""From the business dump to the flat restaurant listing, which takes no shuffle."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from dinemart.functions.flags import flag_map, offers
 from dinemart.functions.hours import weekly_periods
 from dinemart.functions.lists import labels
+from dinemart.operators.joins import lookup_join
 from dinemart.schemas import AMBIENCES, LISTING, SERVICES
 
 
@@ -20,6 +21,12 @@ def restaurants(business: DataFrame) -> DataFrame:
     return business.where(is_restaurant()).withColumn("categories", F.lower("categories"))
 
 
+def at_restaurants(rows: DataFrame, business: DataFrame, *columns: str) -> DataFrame:
+    """The rows whose ``business_id`` is a restaurant's, with the named columns of that restaurant added."""
+    described = restaurants(business).select("business_id", *columns)
+    return lookup_join(rows, described, "business_id", "inner" if columns else "semi")
+
+
 def stated_services(business: DataFrame) -> dict[str, Column]:
     """For each service, whether the listing mentions it at all, even as ``False``. The warehouse uses this rule."""
     return {service: F.isnotnull(_attribute(business, service)) for service in SERVICES}

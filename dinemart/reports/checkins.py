@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dinemart.functions.hours import is_open_at, minute_of_week, weekly_periods
 from dinemart.operators.activity import checkin_times, distinct_reviews, with_day
 from dinemart.operators.joins import lookup_join, union_all
-from dinemart.operators.listing import restaurants
+from dinemart.operators.listing import at_restaurants, restaurants
 
 DAYS_AROUND_REVIEW = 30
 
@@ -83,4 +83,4 @@ def around_reviews(business: DataFrame, checkin: DataFrame, review: DataFrame) -
 
 
 def _times_by_state(business: DataFrame, checkin: DataFrame) -> DataFrame:
-    return checkin_times(lookup_join(checkin, restaurants(business).select("business_id", "state"), "business_id"))
+    return checkin_times(at_restaurants(checkin, business, "state"))

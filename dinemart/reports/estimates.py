@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.activity import checkin_counts, with_totals
-from dinemart.operators.joins import lookup_join
-from dinemart.operators.listing import restaurants
+from dinemart.operators.listing import at_restaurants, restaurants
 from dinemart.operators.rollups import rollup_by_place
 
 # 2^13 registers give a standard error of about 1.2%.
@@ -22,9 +21,8 @@ SKETCHES_PER_MERGE = 256
 
 def reviewers_by_place(business: DataFrame, review: DataFrame) -> DataFrame:
     """Restaurant review rows and their estimated distinct authors per city, per state and overall."""
-    places = restaurants(business).select("business_id", "state", "city")
     per_city = (
-        lookup_join(review.where(F.isnotnull("user_id")), places, "business_id")
+        at_restaurants(review.where(F.isnotnull("user_id")), business, "state", "city")
         .groupBy("state", "city")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("user_id"), DISTINCT_SKETCH_BITS).alias("sketch"))
     )
