@@ -1,16 +1,70 @@
-"""The snapshot queries by name, and the SQL that states their results."""
+"""The jobs by name: loads and streams with the dumps that they read, and the snapshot queries with their SQL."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from importlib import import_module, resources
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from dinemart.plans import business, ingest, star
+from dinemart.sources.dumps import Dumps
+from dinemart.sources.workspace import Workspace
+from dinemart.streaming import checkins, listing, reviews, tips
+from dinemart.streaming.runner import StreamTarget
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGES = ("plans", "quality", "reports", "network", "models", "streaming")
 
 
+@dataclass(frozen=True)
+class Load:
+    """A batch job that takes the warehouse and then one frame per dump."""
+
+    job: Callable[..., object]
+    dumps: tuple[str, ...] = ()
+
+    def run(self, workspace: Workspace) -> None:
+        self.job(workspace.warehouse, *(workspace.dumps.read(name) for name in self.dumps))
+
+
+@dataclass(frozen=True)
+class Stream:
+    """A streaming job that takes the streamed dumps, then the static ones, then its target."""
+
+    job: Callable[..., StreamingQuery]
+    streamed: tuple[str, ...]
+    static: tuple[str, ...] = ()
+
+    def start(self, dumps: Dumps, target: StreamTarget) -> StreamingQuery:
+        return self.job(*map(dumps.stream, self.streamed), *map(dumps.read, self.static), target)
+
+
+LOADS = {
+    "bootstrap": Load(star.bootstrap_star, ("business", "checkin", "tip")),
+    "restaurants": Load(star.sync_restaurants, ("business",)),
+    "review-measures": Load(star.refresh_review_measures, ("review",)),
+    "categories": Load(business.load_categories, ("business",)),
+    "hours": Load(business.load_opening_hours, ("business",)),
+    "history": Load(business.load_history, ("business", "business_lines")),
+    "newest-listings": Load(business.merge_listing_lines, ("business_lines",)),
+    "listing-lines": Load(ingest.ingest_listing_lines, ("business_lines",)),
+    "tip-files": Load(ingest.ingest_tip_files, ("tip_files",)),
+    "checkin-events": Load(ingest.ingest_checkins, ("checkin",)),
+}
+
+STREAMS = {
+    "listing": Stream(listing.start_listing_upsert, ("business_lines",)),
+    "checkin-counter": Stream(checkins.start_checkin_counter, ("checkin",)),
+    "checkin-bursts": Stream(checkins.start_burst_detection, ("checkin",)),
+    "reviews": Stream(reviews.start_review_load, ("review",), ("business",)),
+    "tip-windows": Stream(tips.start_rolling_counts, ("tip",), ("business",)),
+    "visits": Stream(tips.start_visit_matching, ("tip", "review")),
+}
+
+
 def snapshot_queries() -> dict[str, Query]:
     """The public functions of every package's ``queries`` module."""
     modules = [import_module(f"dinemart.{package}.queries") for package in _PACKAGES]

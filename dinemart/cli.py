@@ -8,7 +8,7 @@ from inspect import getdoc
 
 from pyspark.sql import SparkSession
 
-from dinemart.catalog import snapshot_queries
+from dinemart.catalog import LOADS, STREAMS, snapshot_queries
 from dinemart.errors import DinemartError
 from dinemart.plans import counters, star
 from dinemart.plans.community import COMMUNITY_TABLES, community_report, reload_community
@@ -19,6 +19,7 @@ from dinemart.schemas import DIMENSIONS
 from dinemart.session import build_session
 from dinemart.settings import Settings
 from dinemart.sources.workspace import Workspace
+from dinemart.streaming.runner import StreamTarget
 
 _LOCATIONS = ("dumps", "stages", "stage_format", "warehouse", "warehouse_base")
 _STEPS = {step.stage: step for step in STEPS}
@@ -29,7 +30,7 @@ _DIMENSION_MODES = {"append": load_dimension, "missing": load_missing_rows, "rep
 def _listing(workspace: Workspace, args: argparse.Namespace) -> None:
     """build the restaurant listing from the business dump"""
     store = [_STEPS[stage] for stage in args.store]
-    build_listing(workspace.dumps.read("business"), workspace.stages, store, args.resume)
+    build_listing(workspace.dumps.read("business", args.infer_schema), workspace.stages, store, args.resume)
 
 
 def _stage(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -64,9 +65,20 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> None:
         refresh_report(workspace.warehouse, rows_before).show()
 
 
-def _bootstrap(workspace: Workspace, args: argparse.Namespace) -> None:
-    """create the fact table and its dimensions from the dumps alone"""
-    star.bootstrap_star(workspace.warehouse, *map(workspace.dumps.read, ("business", "checkin", "tip")), args.salt)
+def _load(workspace: Workspace, args: argparse.Namespace) -> None:
+    """run one of the further loads from the dumps into the warehouse"""
+    LOADS[args.name].run(workspace)
+
+
+def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
+    """keep warehouse tables current from the files that arrive in the dump folders"""
+    target = StreamTarget(workspace.warehouse, args.checkpoint, args.interval)
+    STREAMS[args.name].start(workspace.dumps, target).awaitTermination()
+
+
+def _export(workspace: Workspace, args: argparse.Namespace) -> None:
+    """write the star schema as one flat Parquet table"""
+    star.export_flat(workspace.warehouse, args.folder)
 
 
 def _preview(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -94,14 +106,23 @@ def _parser() -> argparse.ArgumentParser:
         parser.add_argument(f"--{name.replace('_', '-')}", help=f"overrides spark.dinemart.{name}")
     commands = parser.add_subparsers(required=True)
 
-    def command(run: Callable[[Workspace, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=getdoc(run))
+    def command(run: Callable[[Workspace, argparse.Namespace], None], **named: Callable) -> argparse.ArgumentParser:
+        """Add a command. Any ``named`` jobs become the choices of its first argument, and its help lists them."""
+        added = commands.add_parser(
+            run.__name__.lstrip("_"),
+            help=getdoc(run),
+            epilog="\n".join(f"{name:30}{getdoc(job).splitlines()[0]}" for name, job in named.items()),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(run=run)
+        if named:
+            added.add_argument("name", choices=named, metavar="name", help="one of those listed below")
         return added
 
     listing = command(_listing)
     listing.add_argument("--store", nargs="+", choices=_STEPS, default=list(_STEPS), help="stages to write")
     listing.add_argument("--resume", action="store_true", help="keep the complete stages of a stopped build")
+    listing.add_argument("--infer-schema", action="store_true", help="take the dump's schema from its content")
 
     command(_stage).add_argument("stage", choices=list(_STEPS)[1:])
 
@@ -116,14 +137,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("run_id", help="name of this refresh; give it again to finish a stopped one")
     refresh.add_argument("--stop-after", choices=REFRESH_STEPS)
 
-    command(_bootstrap).add_argument("--salt", type=int, default=0, help="gives another set of ids")
+    command(_load, **{name: load.job for name, load in LOADS.items()})
+
+    stream = command(_stream, **{name: stream.job for name, stream in STREAMS.items()})
+    stream.add_argument("checkpoint", help="shared folder for its progress; give it again to resume")
+    stream.add_argument("--interval", help="such as '5 minutes'; without it, take in what has arrived and stop")
+
+    command(_export).add_argument("folder")
 
     shown = command(_preview)
     shown.add_argument("table", nargs="?", default="fact")
     shown.add_argument("--rows", type=int, default=PREVIEW_ROWS)
 
-    query = command(_query)
-    query.add_argument("name", choices=snapshot_queries(), metavar="name", help="one of: %(choices)s")
+    query = command(_query, **snapshot_queries())
     query.add_argument("snapshot", help="folder of Parquet tables")
     query.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
     return parser

@@ -44,10 +44,11 @@ def segments(business: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
     flags = [*SERVICES, *AMBIENCES]
     flagged = with_ambience_flags(with_service_flags(restaurants(business), by_value=True))
     points, distinct = materialize_counted(flagged.groupBy(flags).count().orderBy(flags))
-    if not distinct:
+    if distinct < 2:
         return flagged.select("business_id", F.lit(0).alias("segment"))
     as_vector = VectorAssembler(inputCols=flags, outputCol="features")
-    model = KMeans(k=count, weightCol="count", predictionCol="segment", seed=seed).fit(as_vector.transform(points))
+    k_means = KMeans(k=min(count, distinct), weightCol="count", predictionCol="segment", seed=seed)
+    model = k_means.fit(as_vector.transform(points))
     return model.transform(as_vector.transform(flagged)).select("business_id", "segment")
 
 

@@ -223,7 +223,7 @@ def star_schema_bootstrap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fact_restaurant_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Insert missing restaurants, fill missing places and delete strays; returns the fact table."""
     warehouse = sandbox(spark, sf_dir).warehouse
-    star.sync_restaurants(warehouse, restaurant_listing(read_table(spark, sf_dir, "business")))
+    star.sync_restaurants(warehouse, read_table(spark, sf_dir, "business"))
     return warehouse.read("fact")
 
 

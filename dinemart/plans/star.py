@@ -14,7 +14,9 @@ from dinemart.sources.scratch import materialize
 from dinemart.sources.warehouse import Warehouse
 
 
-def bootstrap_star(warehouse: Warehouse, business: DataFrame, checkin: DataFrame, tip: DataFrame, salt: int = 0) -> None:
+def bootstrap_star(
+    warehouse: Warehouse, business: DataFrame, checkin: DataFrame, tip: DataFrame, salt: int = 0
+) -> None:
     """Write a new fact table, one row per restaurant, and three dimensions with one row per id.
 
     The stored tables are audited afterwards. Ids are 64-bit hashes; should two places ever share
@@ -36,9 +38,10 @@ def verify_star(warehouse: Warehouse) -> None:
         raise WarehouseError(f"id {fault.id} of {fault.dimension} is {fault.status}")
 
 
-def sync_restaurants(warehouse: Warehouse, listing: DataFrame) -> None:
+def sync_restaurants(warehouse: Warehouse, business: DataFrame) -> None:
     """Bring the fact table in line with the current restaurants, in one write."""
-    warehouse.overwrite("fact", merge_restaurants(warehouse.read("fact"), listing, warehouse.read(GEOGRAPHY.table)))
+    merged = merge_restaurants(warehouse.read("fact"), restaurant_listing(business), warehouse.read(GEOGRAPHY.table))
+    warehouse.overwrite("fact", merged)
 
 
 def refresh_review_measures(warehouse: Warehouse, review: DataFrame) -> None:

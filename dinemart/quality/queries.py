@@ -7,7 +7,7 @@ from dinemart.quality.keys import audit_all_references, audit_dimension_keys, co
 from dinemart.quality.listings import city_spellings, compare_flag_rules, double_listings
 from dinemart.quality.profile import profile_text_columns
 from dinemart.quality.schema_drift import infer_fields
-from dinemart.sources.dumps import DUMP_FORMATS
+from dinemart.sources.dumps import SITE_DUMPS
 from dinemart.sources.snapshot import read_as_stored, read_dimensions, read_table, read_tables
 
 
@@ -28,7 +28,7 @@ def counter_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every text column of the five dumps."""
-    return profile_text_columns({table: read_table(spark, sf_dir, table) for table in DUMP_FORMATS})
+    return profile_text_columns({table: read_table(spark, sf_dir, table) for table in SITE_DUMPS})
 
 
 def business_schema_inference(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -85,5 +85,8 @@ repaired_rule AS (
 )
 SELECT flag, count(*) FILTER (c.holds) AS current_true, count(*) FILTER (r.holds) AS repaired_true,
        count(*) FILTER (c.holds <> r.holds) AS changed
-FROM current_rule c JOIN repaired_rule r USING (business_id, flag)
+FROM (SELECT column_name AS flag FROM (DESCRIBE FROM stated JOIN ambience USING (business_id)))
+LEFT JOIN current_rule c USING (flag)
+LEFT JOIN repaired_rule r USING (business_id, flag)
+WHERE flag NOT IN ('business_id', 'readable')
 GROUP BY 1

@@ -48,12 +48,16 @@ def most_reviewed(review: DataFrame) -> DataFrame:
 
     The tasks' sketches are merged in two levels, so that no task has to merge all of them.
     """
+    sketch = F.expr(f"approx_top_k_accumulate(business_id, {TRACKED_ITEMS})")
     partial = (
         review.where(F.isnotnull("business_id"))
         .groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-        .agg(F.expr(f"approx_top_k_accumulate(business_id, {TRACKED_ITEMS})").alias("sketch"), F.count("*").alias("rows"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+    )
+    # Grouped by a constant, so that no rows give no group: Spark cannot combine zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {TRACKED_ITEMS}) AS sketch", "sum(rows) AS total_rows")
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {TRACKED_ITEMS}))", "total_rows")
         .toDF("business_id", "review_rows", "total_rows")

@@ -22,7 +22,9 @@ FORMAT_OPTIONS = {
     "parquet": {},
 }
 
-DUMP_FORMATS = {"business": "json", "checkin": "json", "tip": "csv", "users": "json", "review": "json"}
+# The site's own exports, and the raw text of later deliveries, which is kept in Parquet until it is parsed.
+SITE_DUMPS = {"business": "json", "checkin": "json", "tip": "csv", "users": "json", "review": "json"}
+DUMP_FORMATS = SITE_DUMPS | {"business_lines": "parquet", "tip_files": "parquet"}
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType | None = None) -> DataFrame:
@@ -49,6 +51,11 @@ class Dumps:
         """A dump with its declared schema, or on request with the schema that Spark infers."""
         return read_files(self.spark, self.path(name), DUMP_FORMATS[name], None if infer_schema else TABLES[name])
 
+    def stream(self, name: str) -> DataFrame:
+        """A dump folder as a stream of the files that arrive in it."""
+        reader = self.spark.readStream.format(DUMP_FORMATS[name]).options(**FORMAT_OPTIONS[DUMP_FORMATS[name]])
+        return reader.schema(TABLES[name]).load(self.path(name))
+
     def export(self, name: str, rows: DataFrame) -> None:
         """Write rows as a dump. An existing dump is never replaced."""
         file_format = DUMP_FORMATS[name]

@@ -1,7 +1,8 @@
 """A warehouse in an SQL database."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from hashlib import sha256
 from uuid import uuid4
 
@@ -57,46 +58,68 @@ class JdbcWarehouse(Warehouse):
         quote = self.database.quote
         with reporting(f"could not write staging table {staging}"):
             self._copy(staging, rows, createTableColumnTypes=f"`{key}` VARCHAR({MAX_KEY_LENGTH})")
+            # Not unique, since some databases take keys that differ only in trailing spaces for equal.
             self.database.execute(
-                f"CREATE UNIQUE INDEX {quote(f'{staging}_key')} ON {self.database.table_name(staging)} ({quote(key)})"
+                f"CREATE INDEX {quote(f'{staging}_key')} ON {self.database.table_name(staging)} ({quote(key)})"
             )
 
-    def update(self, table: str, staging: str, key: str, load_id: str | None = None) -> int:
-        if self._is_repeat(table, load_id):
-            return 0
-        quote = self.database.quote
-        with reporting(f"could not update table {table} from {staging}; {table} is unchanged"):
-            # The cast lets large-object text be compared, and the lengths defeat the padding of trailing spaces.
-            partner = (
-                f"FROM {self.database.table_name(staging)} s "
-                f"WHERE s.{quote(key)} = CAST(t.{quote(key)} AS VARCHAR({MAX_KEY_LENGTH})) "
-                f"AND LENGTH(s.{quote(key)}) = LENGTH(t.{quote(key)})"
-            )
-            columns = [quote(column) for column in self.database.column_types(staging) if column != key]
-            assignments = ", ".join(f"{c} = COALESCE((SELECT s.{c} {partner}), t.{c})" for c in columns)
-            change = f"UPDATE {self.database.table_name(table)} t SET {assignments} WHERE EXISTS (SELECT 1 {partner})"
-            return self.database.execute(change, *self._log_entry(table, load_id))[0]
-
     def overwrite_each(self, tables: Mapping[str, DataFrame]) -> None:
         """Overwrite the tables one after another, to stay within the allowed connections."""
         for table, rows in tables.items():
             self.overwrite(table, rows)
 
-    def _write(self, table: str, rows: DataFrame, replace: bool, load_id: str | None) -> None:
-        incoming = f"incoming_{uuid4().hex[:16]}"
+    def _overwrite(self, table: str, rows: DataFrame, load_id: str | None) -> None:
+        with self._side_table() as incoming:
+            self._copy(incoming, rows)
+            self._insert(table, incoming, load_id, replacing="1 = 1")
+
+    def _append(self, table: str, rows: DataFrame, load_id: str | None) -> None:
+        with self._side_table() as incoming:
+            self._copy(incoming, rows)
+            self._insert(table, incoming, load_id)
+
+    def _upsert(self, table: str, rows: DataFrame, key: str, load_id: str | None) -> None:
+        with self._side_table() as incoming, self._side_table() as keys:
+            self._copy(incoming, rows)
+            self.stage(keys, self.read(incoming).select(key).dropna().distinct(), key)
+            self._insert(table, incoming, load_id, replacing=f"EXISTS (SELECT 1 {self._partner(table, keys, key)})")
+
+    def _update(self, table: str, staging: str, key: str, load_id: str | None) -> int:
+        target, partner = self.database.table_name(table), self._partner(table, staging, key)
+        columns = [self.database.quote(column) for column in self.database.column_types(staging) if column != key]
+        assignments = ", ".join(f"{c} = COALESCE((SELECT s.{c} {partner}), {target}.{c})" for c in columns)
+        change = f"UPDATE {target} SET {assignments} WHERE EXISTS (SELECT 1 {partner})"
+        return self.database.execute(change, *self._log_entry(table, load_id))[0]
+
+    def _partner(self, table: str, staging: str, key: str) -> str:
+        """The FROM and WHERE clauses that find the staged row, ``s``, of a row of the table."""
+        own, staged = f"{self.database.table_name(table)}.{self.database.quote(key)}", f"s.{self.database.quote(key)}"
+        # The cast lets large-object text be compared, and the lengths defeat the padding of trailing spaces.
+        return (
+            f"FROM {self.database.table_name(staging)} s "
+            f"WHERE {staged} = CAST({own} AS VARCHAR({MAX_KEY_LENGTH})) AND LENGTH({staged}) = LENGTH({own})"
+        )
+
+    def _insert(self, table: str, incoming: str, load_id: str | None, replacing: str | None = None) -> None:
+        """In one transaction, delete the rows that meet the condition ``replacing`` and add those of a side table."""
         source, target = self.database.table_name(incoming), self.database.table_name(table)
-        columns = ", ".join(map(self.database.quote, rows.columns))
+        columns = ", ".join(map(self.database.quote, self.database.column_types(incoming)))
+        self.database.execute(
+            *self._make_room(table, incoming),
+            *([f"DELETE FROM {target} WHERE {replacing}"] if replacing else []),
+            f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}",
+            *self._log_entry(table, load_id),
+        )
+
+    @contextmanager
+    def _side_table(self) -> Iterator[str]:
+        """An unused table name. The table that the block makes under it is dropped afterwards."""
+        table = f"incoming_{uuid4().hex[:16]}"
         try:
-            self._copy(incoming, rows)
-            self.database.execute(
-                *self._make_room(table, incoming),
-                *([f"DELETE FROM {target}"] if replace else []),
-                f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}",
-                *self._log_entry(table, load_id),
-            )
+            yield table
         finally:
-            if self.exists(incoming):
-                self.database.execute(f"DROP TABLE {source}")
+            if self.exists(table):
+                self.database.execute(f"DROP TABLE {self.database.table_name(table)}")
 
     def _copy(self, table: str, rows: DataFrame, **options: str) -> None:
         """Fill a side table, starting over if a repeated task has left its rows there twice."""

@@ -1,7 +1,8 @@
 """A warehouse of plain Parquet folders on shared storage."""
 
+from dataclasses import dataclass
 from posixpath import join
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,19 +10,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dinemart.errors import WarehouseError
-from dinemart.operators.joins import keyed_update
+from dinemart.operators.joins import keyed_update, lookup_join, union_all
 from dinemart.sources import paths
+from dinemart.sources.scratch import materialize
 from dinemart.sources.snapshot import table_path
 from dinemart.sources.warehouse import Warehouse, reporting
 
-_OVERWRITE, _APPEND = "overwrite", "append"
+# Patches are folded into their table once there are this many, or they have this share of its bytes.
+MAX_PATCHES = 16
+MAX_PATCH_SHARE = 0.2
+
+_OVERWRITE, _APPEND, _PATCH = "overwrite", "append", "patch_"
+
+
+@dataclass(frozen=True)
+class _Write:
+    """A finished folder of a table. A patch replaces the earlier rows that share a value of its ``key``."""
+
+    path: str
+    number: int = 0
+    mode: str = _OVERWRITE
+    load_id: str = ""
+
+    @classmethod
+    def named(cls, table_folder: str, name: str) -> "_Write":
+        number, mode, _, load_id = name.split("-", 3)
+        return cls(join(table_folder, name), int(number), mode, unquote(load_id))
+
+    @property
+    def key(self) -> str | None:
+        return self.mode.removeprefix(_PATCH) if self.mode.startswith(_PATCH) else None
 
 
 class ParquetWarehouse(Warehouse):
     """Every write goes to a new folder, ``<table>/<number>-<mode>-<attempt>-<load id>``.
 
-    A table is its last finished overwrite plus the finished appends after it, so a write that
-    dies changes nothing and a table can be rewritten from itself. Until its first overwrite a
+    A table is its last finished overwrite plus the finished appends and patches after it, so a write
+    that dies changes nothing and a table can be rewritten from itself. Until its first overwrite a
     table starts from ``<base>/<table>.parquet``, which makes a working copy of a snapshot free.
     Nothing is ever deleted here; :meth:`superseded` names what a retention job may remove.
     """
@@ -33,58 +58,97 @@ class ParquetWarehouse(Warehouse):
         self._schemas: dict[str, StructType] = {}
 
     def exists(self, table: str) -> bool:
-        return bool(self._live_paths(table))
+        return bool(self._live(table))
 
     def read(self, table: str) -> DataFrame:
-        live = self._live_paths(table)
+        live = self._live(table)
         if not live:
             raise WarehouseError(f"there is no table {table} in {self.folder}")
         with reporting(f"could not read table {table} in {self.folder}"):
-            if live[0] not in self._schemas:
-                self._schemas[live[0]] = self.spark.read.parquet(live[0]).schema
-            return self.spark.read.schema(self._schemas[live[0]]).parquet(*live)
+            reader = self.spark.read.schema(self._schema(live))
+            patches = [write for write in live if write.key]
+            if not patches:
+                return reader.parquet(*(write.path for write in live))
+
+            def numbered(writes: list[_Write]) -> DataFrame:
+                return union_all(reader.parquet(each.path).withColumn("_write", F.lit(each.number)) for each in writes)
+
+            key = patches[0].key
+            last_patch = numbered(patches).groupBy(key).agg(F.max("_write").alias("_patch"))
+            rows = lookup_join(numbered(live), last_patch, key, "left")
+            return rows.where("_patch IS NULL OR _write >= _patch").drop("_write", "_patch")
 
     def has_load(self, table: str, load_id: str) -> bool:
-        return any(write.split("-", 3)[3] == quote(load_id, safe="") for write in self._writes(table))
+        return any(write.load_id == load_id for write in self._writes(table))
 
     def stage(self, staging: str, rows: DataFrame, key: str) -> None:
         self.overwrite(staging, rows)
 
-    def update(self, table: str, staging: str, key: str, load_id: str | None = None) -> int:
-        if self._is_repeat(table, load_id):
-            return 0
+    def superseded(self, table: str) -> list[str]:
+        """Finished folders of a table that a later overwrite has replaced."""
+        live = self._live(table)
+        return [write.path for write in self._writes(table) if write not in live]
+
+    def _overwrite(self, table: str, rows: DataFrame, load_id: str | None) -> None:
+        self._commit(table, rows, _OVERWRITE, load_id)
+
+    def _append(self, table: str, rows: DataFrame, load_id: str | None) -> None:
+        self._commit(table, rows, _APPEND, load_id)
+
+    def _upsert(self, table: str, rows: DataFrame, key: str, load_id: str | None) -> None:
+        if not self.exists(table):
+            self._commit(table, rows, _OVERWRITE, load_id)
+        elif self._takes_patch(table, key):
+            self._commit(table, rows, _PATCH + key, load_id)
+        else:
+            rows = materialize(rows)
+            others = lookup_join(self.read(table), rows.select(key).distinct(), key, "anti")
+            self._commit(table, others.unionByName(rows), _OVERWRITE, load_id)
+
+    def _update(self, table: str, staging: str, key: str, load_id: str | None) -> int:
         matches = Observation()
         updated = keyed_update(self.read(table), self.read(staging), key, mark="_matched")
-        updated = updated.observe(matches, F.count_if("_matched").alias("rows")).drop("_matched")
-        with reporting(f"could not update table {table} from {staging}; {table} is unchanged"):
-            self._write(table, updated, replace=True, load_id=load_id)
+        updated = updated.observe(matches, F.count_if("_matched").alias("rows"))
+        if self._takes_patch(table, key, self._bytes(self._live(staging))):
+            self._commit(table, updated.where("_matched").drop("_matched"), _PATCH + key, load_id)
+        else:
+            self._commit(table, updated.drop("_matched"), _OVERWRITE, load_id)
         return matches.get["rows"]
 
-    def superseded(self, table: str) -> list[str]:
-        """Finished folders of a table that a later overwrite has replaced."""
-        live = set(self._live_paths(table))
-        written = (join(self.folder, table, write) for write in self._writes(table))
-        return [path for path in written if path not in live]
+    def _takes_patch(self, table: str, key: str, coming_bytes: int = 0) -> bool:
+        """Whether the table can take one more patch and still be cheap to read."""
+        live = self._live(table)
+        patches = [write for write in live if write.key]
+        few = len(patches) < MAX_PATCHES and all(patch.key == key for patch in patches)
+        return few and self._bytes(patches) + coming_bytes <= MAX_PATCH_SHARE * self._bytes(live)
+
+    def _commit(self, table: str, rows: DataFrame, mode: str, load_id: str | None) -> None:
+        live = self._live(table)
+        if live and mode != _OVERWRITE:
+            rows = rows.to(self._schema(live))
+        number = live[-1].number + 1 if live else 1
+        path = join(self.folder, table, f"{number:08d}-{mode}-{uuid4().hex[:8]}-{quote(load_id or '', safe='')}")
+        rows.write.options(**paths.WRITE_MARKER).parquet(path)
+        self._schemas[path] = rows.schema.toNullable()
+
+    def _writes(self, table: str) -> list[_Write]:
+        folder = join(self.folder, table)
+        return [_Write.named(folder, name) for name in paths.completed_folders(self.spark, folder)]
 
-    def _write(self, table: str, rows: DataFrame, replace: bool, load_id: str | None) -> None:
-        if not replace and self.exists(table):
-            rows = rows.to(self.read(table).schema)
+    def _live(self, table: str) -> list[_Write]:
+        """The folders that make up a table, oldest first."""
         writes = self._writes(table)
-        number = int(writes[-1].split("-")[0]) + 1 if writes else 1
-        name = f"{number:08d}-{_OVERWRITE if replace else _APPEND}-{uuid4().hex[:8]}-{quote(load_id or '', safe='')}"
-        path = join(self.folder, table, name)
-        rows.write.options(**paths.WRITE_MARKER).parquet(path)
-        self._schemas[path] = rows.schema
-
-    def _writes(self, table: str) -> list[str]:
-        return paths.completed_folders(self.spark, join(self.folder, table))
-
-    def _live_paths(self, table: str) -> list[str]:
-        live = []
-        for write in reversed(self._writes(table)):
-            live.append(join(self.folder, table, write))
-            if write.split("-")[1] == _OVERWRITE:
-                return live[::-1]
-        if paths.exists(self.spark, table_path(self.base, table)):
-            live.append(table_path(self.base, table))
-        return live[::-1]
+        starts = [index for index, write in enumerate(writes) if write.mode == _OVERWRITE]
+        if starts:
+            return writes[starts[-1] :]
+        base = table_path(self.base, table)
+        return [_Write(base), *writes] if paths.exists(self.spark, base) else writes
+
+    def _schema(self, live: list[_Write]) -> StructType:
+        path = live[0].path
+        if path not in self._schemas:
+            self._schemas[path] = self.spark.read.parquet(path).schema
+        return self._schemas[path]
+
+    def _bytes(self, writes: list[_Write]) -> int:
+        return sum(paths.size(self.spark, write.path) for write in writes)

@@ -21,6 +21,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files of a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def completed_at(spark: SparkSession, folder: str) -> int | None:
     """When the write into a folder finished, in epoch milliseconds; ``None`` if it never did."""
     file_system, marker = _locate(spark, join(folder, MARKER))

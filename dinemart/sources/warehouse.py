@@ -15,7 +15,7 @@ from dinemart.session import run_together
 class Warehouse(ABC):
     """Named tables whose every change takes effect wholly or not at all. One writer per table at a time.
 
-    A write may carry a ``load_id``, which is committed together with its rows. A table takes each
+    A change may carry a ``load_id``, which is committed together with its rows. A table takes each
     load id once, so a restarted job or a replayed stream batch cannot load the same rows twice.
     """
 
@@ -31,35 +31,55 @@ class Warehouse(ABC):
 
     @abstractmethod
     def has_load(self, table: str, load_id: str) -> bool:
-        """Whether a write with this load id has been committed to the table."""
+        """Whether a change with this load id has been committed to the table."""
 
     @abstractmethod
     def stage(self, staging: str, rows: DataFrame, key: str) -> None:
         """Replace a staging table with rows that hold each value of the text column ``key`` once."""
 
-    @abstractmethod
-    def update(self, table: str, staging: str, key: str, load_id: str | None = None) -> int:
-        """Copy the non-null values of a staging table to the rows of equal key; return how many rows matched."""
-
-    @abstractmethod
-    def _write(self, table: str, rows: DataFrame, replace: bool, load_id: str | None) -> None:
-        """Commit rows, in place of the table's content or in addition to it."""
-
     def overwrite(self, table: str, rows: DataFrame, load_id: str | None = None) -> None:
         """Replace the content of a table, or create it. The rows may derive from the table itself."""
         if not self._is_repeat(table, load_id):
             with reporting(f"could not overwrite table {table}, which is unchanged"):
-                self._write(table, rows, replace=True, load_id=load_id)
+                self._overwrite(table, rows, load_id)
+
+    def overwrite_each(self, tables: Mapping[str, DataFrame]) -> None:
+        """Overwrite several independent tables side by side."""
+        run_together(self.spark, lambda table: self.overwrite(table, tables[table]), tables)
 
     def append(self, table: str, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows to a table, or create it."""
         if not self._is_repeat(table, load_id):
             with reporting(f"could not append to table {table}, which is unchanged"):
-                self._write(table, rows, replace=False, load_id=load_id)
+                self._append(table, rows, load_id)
 
-    def overwrite_each(self, tables: Mapping[str, DataFrame]) -> None:
-        """Overwrite several independent tables side by side."""
-        run_together(self.spark, lambda table: self.overwrite(table, tables[table]), tables)
+    def upsert(self, table: str, rows: DataFrame, key: str, load_id: str | None = None) -> None:
+        """Add rows in place of all stored rows that share a value of the text column ``key`` with them.
+
+        Only the given rows are written, so a small batch is cheap however large the table has grown.
+        """
+        if not self._is_repeat(table, load_id):
+            with reporting(f"could not merge into table {table}, which is unchanged"):
+                self._upsert(table, rows, key, load_id)
+
+    def update(self, table: str, staging: str, key: str, load_id: str | None = None) -> int:
+        """Copy the non-null values of a staging table to the rows of equal key; return how many rows matched."""
+        if self._is_repeat(table, load_id):
+            return 0
+        with reporting(f"could not update table {table}, which is unchanged, from {staging}"):
+            return self._update(table, staging, key, load_id)
+
+    @abstractmethod
+    def _overwrite(self, table: str, rows: DataFrame, load_id: str | None) -> None: ...
+
+    @abstractmethod
+    def _append(self, table: str, rows: DataFrame, load_id: str | None) -> None: ...
+
+    @abstractmethod
+    def _upsert(self, table: str, rows: DataFrame, key: str, load_id: str | None) -> None: ...
+
+    @abstractmethod
+    def _update(self, table: str, staging: str, key: str, load_id: str | None) -> int: ...
 
     def _is_repeat(self, table: str, load_id: str | None) -> bool:
         return load_id is not None and self.has_load(table, load_id)

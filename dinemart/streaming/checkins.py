@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dinemart.operators.activity import checkin_counts, checkin_times, totals
 from dinemart.operators.bursts import bursts, time_slots
 from dinemart.operators.facts import fact_totals
-from dinemart.operators.joins import lookup_join, union_all
+from dinemart.operators.joins import lookup_join
 from dinemart.plans.counters import apply_totals
-from dinemart.streaming.history import stored_or_empty
 from dinemart.streaming.runner import StreamTarget, is_first_batch
 
 SLOTS, BURSTS = "checkin_slot", "checkin_burst"
@@ -35,7 +34,7 @@ def start_burst_detection(checkin: DataFrame, target: StreamTarget) -> Streaming
     """Keep a table of the bursts of check-ins at each business.
 
     A late check-in may start, extend or join bursts, so all check-ins are remembered, condensed to
-    half-hour slots. Each batch recomputes the bursts of the businesses that it touches and no others.
+    half-hour slots. Each batch replaces the bursts of the businesses that it touches and no others.
     """
     warehouse = target.warehouse
 
@@ -43,7 +42,6 @@ def start_burst_detection(checkin: DataFrame, target: StreamTarget) -> Streaming
         warehouse.append(SLOTS, time_slots(checkin_times(batch)), load_id)
         touched = batch.select("business_id").distinct()
         renewed = bursts(lookup_join(warehouse.read(SLOTS), touched, "business_id", "semi"))
-        others = lookup_join(stored_or_empty(warehouse, BURSTS, renewed), touched, "business_id", "anti")
-        warehouse.overwrite(BURSTS, union_all([others, renewed]), load_id)
+        warehouse.upsert(BURSTS, renewed, "business_id", load_id)
 
     return target.start(checkin.where(F.isnotnull("business_id")), commit)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dinemart.operators.joins import union_all
 from dinemart.operators.listing import is_restaurant, with_ambience_flags, with_service_flags
-from dinemart.operators.raw import accepted, parse_listing_lines, rejected
+from dinemart.operators.raw import OK, accepted, parse_listing_lines, rejected
 from dinemart.operators.versions import newest_versions
 from dinemart.plans.ingest import quarantine_of
 from dinemart.schemas import AMBIENCES, SERVICES
@@ -17,6 +16,8 @@ from dinemart.streaming.runner import StreamTarget
 
 LISTING = "live_listing"
 
+_STORED = ("business_id", "line_id", "city", "etat", *SERVICES, *AMBIENCES, "dumped_at", "removed")
+
 
 def start_listing_upsert(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Insert, replace and remove listing rows as lines arrive; unusable lines go to a quarantine.
@@ -27,13 +28,12 @@ def start_listing_upsert(lines: DataFrame, target: StreamTarget) -> StreamingQue
     warehouse = target.warehouse
 
     def commit(batch: DataFrame, load_id: str) -> None:
-        parsed = parse_listing_lines(batch)
-        warehouse.append(quarantine_of(LISTING), rejected(parsed).select(*lines.columns, "status"), load_id)
-        with cached(_listing_rows(accepted(parsed))) as arrived:
-            stored = stored_or_empty(warehouse, LISTING, arrived)
-            touched = arrived.select("business_id").distinct()
-            winners = newest_versions(union_all([stored.join(touched, "business_id", "semi"), arrived]))
-            warehouse.overwrite(LISTING, union_all([stored.join(touched, "business_id", "anti"), winners]), load_id)
+        with cached(_flagged(parse_listing_lines(batch))) as parsed:
+            warehouse.append(quarantine_of(LISTING), rejected(parsed).select(*lines.columns, "status"), load_id)
+            arrived = accepted(parsed).select(*_STORED)
+            rivals = stored_or_empty(warehouse, LISTING, arrived)
+            rivals = rivals.join(arrived.select("business_id").distinct(), "business_id", "semi")
+            warehouse.upsert(LISTING, newest_versions(rivals.unionByName(arrived)), "business_id", load_id)
 
     return target.start(lines, commit)
 
@@ -43,9 +43,8 @@ def current_listing(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LISTING).where(~F.col("removed")).drop("dumped_at", "removed")
 
 
-def _listing_rows(listings: DataFrame) -> DataFrame:
-    flagged = with_ambience_flags(with_service_flags(listings)).withColumnRenamed("state", "etat")
-    removed = ~is_restaurant().eqNullSafe(True)
-    return flagged.select(
-        "business_id", "line_id", "city", "etat", *SERVICES, *AMBIENCES, "dumped_at", removed.alias("removed")
-    )
+def _flagged(parsed: DataFrame) -> DataFrame:
+    """What is kept of a parsed line: its listing row, or its text if it is unusable."""
+    flagged = with_ambience_flags(with_service_flags(parsed)).withColumnRenamed("state", "etat")
+    flagged = flagged.withColumn("removed", ~is_restaurant().eqNullSafe(True))
+    return flagged.select(*_STORED, "status", F.when(F.col("status") != OK, F.col("line")).alias("line"))

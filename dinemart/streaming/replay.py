@@ -47,6 +47,7 @@ def replay(
     for number in range(deliveries):
         for table in tables:
             delivery = join(folder, "pending", table, f"delivery={number}")
-            if paths.exists(spark, delivery):
-                paths.move(spark, delivery, join(folder, "inbox", table, str(number)))
+            if not paths.exists(spark, delivery):
+                read_table(spark, sf_dir, table).limit(0).write.parquet(delivery)
+            paths.move(spark, delivery, join(folder, "inbox", table, str(number)))
         start(*streams, target=target).awaitTermination()

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dinemart.operators.activity import keyed_tips, with_day
 from dinemart.operators.joins import lookup_join, union_all
-from dinemart.operators.listing import restaurants
-from dinemart.session import cached
+from dinemart.operators.listing import at_restaurants
 from dinemart.streaming.history import days_near, stored_or_empty
 from dinemart.streaming.runner import StreamTarget
 
@@ -25,18 +24,17 @@ def start_rolling_counts(tip: DataFrame, business: DataFrame, target: StreamTarg
     before it is spread over windows. The stored table is bounded by states times days.
     """
     warehouse = target.warehouse
-    states = restaurants(business).select("business_id", "state")
     sums = [F.sum("tips").alias("tips"), F.sum("compliments").alias("compliments")]
 
     def commit(batch: DataFrame, load_id: str) -> None:
-        daily = lookup_join(batch.groupBy("business_id", "day").agg(*sums), states, "business_id")
+        daily = at_restaurants(batch.groupBy("business_id", "day").agg(*sums), business, "state")
         daily = daily.groupBy("state", "day").agg(*sums)
         added = daily.withColumn("window_start", _days_around(range(1 - WINDOW_DAYS, 1))).drop("day")
         windows = union_all([stored_or_empty(warehouse, WINDOWS, added), added])
         warehouse.overwrite(WINDOWS, windows.groupBy("state", "window_start").agg(*sums), load_id)
 
     dated = with_day(keyed_tips(tip)).where(F.isnotnull("day"))
-    counts = dated.select("business_id", "day", F.lit(1).alias("tips"), F.zeroifnull("compliment_count").alias("compliments"))
+    counts = dated.selectExpr("business_id", "day", "1 AS tips", "zeroifnull(compliment_count) AS compliments")
     return target.start(counts, commit)
 
 
@@ -47,30 +45,30 @@ def start_visit_matching(tip: DataFrame, review: DataFrame, target: StreamTarget
     is written by the batch that brings its later half, which reads back only the days near its own.
     """
     warehouse = target.warehouse
-    is_review = F.isnotnull("review_id")
 
     def commit(batch: DataFrame, load_id: str) -> None:
         earlier = stored_or_empty(warehouse, VISITS, batch).where(days_near(batch, "day", SAME_VISIT_DAYS))
-        new_reviews = batch.where(is_review).distinct().join(earlier.where(is_review), "review_id", "anti")
-        with cached(union_all([batch.where(~is_review), new_reviews])) as new:
-            all_reviews = union_all([earlier, new]).where(is_review)
-            matches = [_matches(new.where(~is_review), all_reviews), _matches(earlier.where(~is_review), new.where(is_review))]
-            # Matches go first: once the batch is remembered, a replay would find nothing new in it.
-            warehouse.append(MATCHES, union_all(matches), load_id)
-            warehouse.append(VISITS, new.sortWithinPartitions("day"), load_id)
+        visits = earlier.withColumn("new", F.lit(False)).unionByName(batch.withColumn("new", F.lit(True)))
+        # Matches go first: once the batch is remembered, a replay would count its rows twice.
+        warehouse.append(MATCHES, _new_matches(visits), load_id)
+        warehouse.append(VISITS, batch.sortWithinPartitions("day"), load_id)
 
     tips = with_day(keyed_tips(tip)).select(*_VISIT, F.col("text").alias("tip_text"))
     reviews = with_day(review).select(*_VISIT, "review_id")
     return target.start(union_all([tips, reviews]).dropna(subset=_VISIT), commit)
 
 
-def _matches(tips: DataFrame, reviews: DataFrame) -> DataFrame:
-    """An equi-join on the day as well, so that a member's many visits to one business are not all compared."""
+def _new_matches(visits: DataFrame) -> DataFrame:
+    """The pairs of which at least one half is ``new``. A review that was delivered before is not.
+
+    The day is part of the join key, so that a member's many visits to one business are not all compared.
+    """
+    is_review = F.isnotnull("review_id")
+    reviews = visits.where(is_review).groupBy("review_id", *_VISIT).agg(F.bool_and("new").alias("new_review"))
     near = _days_around(range(-SAME_VISIT_DAYS, SAME_VISIT_DAYS + 1))
-    sought = reviews.select("review_id", "user_id", "business_id", F.col("day").alias("review_day"), near.alias("day"))
-    return lookup_join(tips.drop("review_id"), sought, _VISIT).select(
-        "review_id", "user_id", "business_id", "review_day", F.col("day").alias("tip_day"), "tip_text"
-    )
+    tips = visits.where(~is_review).drop("review_id").withColumn("tip_day", F.col("day")).withColumn("day", near)
+    matches = lookup_join(tips, reviews, _VISIT).where("new OR new_review").withColumnRenamed("day", "review_day")
+    return matches.select("review_id", "user_id", "business_id", "review_day", "tip_day", "tip_text")
 
 
 def _days_around(offsets: range) -> Column:

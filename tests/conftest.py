@@ -8,10 +8,11 @@ from pyspark.sql import SparkSession
 from dinemart.session import build_session
 from dinemart.settings import Settings
 from dinemart.sources.database import disposable_database
+from dinemart.sources.dumps import DUMP_FORMATS
 from dinemart.sources.warehouse import Warehouse
-from dinemart.sources.workspace import Workspace
-
-pytest.register_assert_rewrite("tests.support")
+from dinemart.sources.workspace import Workspace, sandbox
+from tests.odd_rows import ODD_TABLES
+from tests.support import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +35,22 @@ def warehouse(request: pytest.FixtureRequest, spark: SparkSession, tmp_path) ->
     """An empty warehouse of either kind. The database runs inside the session's own process."""
     location = str(tmp_path / "warehouse") if request.param == "parquet" else disposable_database(spark, Settings())
     return Workspace(spark, Settings(warehouse=location, db_connections=3)).warehouse
+
+
+@pytest.fixture(scope="session")
+def odd_snapshot(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The folder of the odd rows as Parquet tables."""
+    return write_snapshot(tmp_path_factory.mktemp("odd"), **ODD_TABLES)
+
+
+@pytest.fixture(scope="session")
+def odd_dumps(spark: SparkSession, odd_snapshot: str) -> str:
+    """The folder of the odd rows in the formats that the site delivers."""
+    return sandbox(spark, odd_snapshot, dumps=list(DUMP_FORMATS)).dumps.folder
+
+
+@pytest.fixture
+def workspace(spark: SparkSession, odd_snapshot: str, odd_dumps: str, tmp_path) -> Workspace:
+    """The odd dumps, no stages yet, and a working copy of the odd warehouse."""
+    locations = {name: str(tmp_path / name) for name in ("stages", "warehouse")}
+    return Workspace(spark, Settings(dumps=odd_dumps, warehouse_base=odd_snapshot, **locations))

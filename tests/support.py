@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from dinemart.schemas import TABLES
+from dinemart.schemas import ID_LENGTH, TABLES
 
 Rows = Iterable[Sequence | dict]
 
@@ -24,6 +25,11 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def an_id(name: object) -> str:
+    """A readable id of the length that real ones have."""
+    return str(name).ljust(ID_LENGTH, "_")
+
+
 def _arrow(rows: Rows, schema: StructType) -> pa.Table:
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, to_arrow_schema(schema))
@@ -51,6 +57,26 @@ def duckdb_on(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def session_config(spark: SparkSession, config: Mapping[str, str]) -> Iterator[None]:
+    """Other settings for the length of a block."""
+    before = spark.conf.getAll
+    try:
+        for name, value in config.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in config:
+            spark.conf.unset(name)
+            if name in before:
+                spark.conf.set(name, before[name])
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action, the plan that adaptive execution settled on."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]

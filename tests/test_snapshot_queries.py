@@ -1,15 +1,46 @@
-"""Every query with a fixed result gives the rows of the SQL that is kept beside it."""
+"""Every query runs on ordinary, odd and empty tables, and gives the rows of its SQL where it has any."""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from dinemart.catalog import equivalent_sql, snapshot_queries
-from tests.support import assert_matches_sql, data_folder
+from dinemart.errors import StageError
+from tests.support import assert_matches_sql, data_folder, physical_plan, write_snapshot
 
 QUERIES = snapshot_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+BUILT_ON_A_STAGE = ("attribute_flags_stage", "ambience_flags_stage", "restaurant_listing_build", "warehouse_refresh")
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+
+def check(spark: SparkSession, name: str, sf_dir: str) -> None:
+    result, sql = QUERIES[name](spark, sf_dir), equivalent_sql(QUERIES[name])
+    if sql:
+        assert_matches_sql(result, sql, sf_dir)
+    else:
+        result.collect()
+    plan = physical_plan(result)
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def checks(request, spark, odd_snapshot, tmp_path_factory) -> Iterator[dict[str, Future]]:
+    """The selected queries under way on one snapshot; a single one would leave most of the session idle."""
+    empty = write_snapshot(tmp_path_factory.mktemp("empty"))
+    sf_dir = {"sample": data_folder("sf0.01"), "odd": odd_snapshot, "empty": empty}[request.param]
+    cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
+    selected = [case["name"] for case in cases if case["checks"] == request.param]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(check, spark, name, sf_dir) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql_on_the_sample_data(spark, name):
-    sf_dir = data_folder("sf0.01")
-    assert_matches_sql(QUERIES[name](spark, sf_dir), equivalent_sql(QUERIES[name]), sf_dir)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query(request, checks, name):
+    if request.node.callspec.params["checks"] == "empty" and name in BUILT_ON_A_STAGE:
+        with pytest.raises(StageError, match="is empty"):
+            checks[name].result()
+    else:
+        checks[name].result()
