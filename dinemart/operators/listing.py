@@ -81,7 +81,7 @@ def opening_hours(business: DataFrame) -> DataFrame:
 
 def _attribute(business: DataFrame, name: str) -> Column:
     """A field of the attributes. An inferred schema lacks the fields that no listing states; these are null."""
-    attributes = business.schema["attributes"].dataType
+    attributes = business.schema["attributes"].dataType if "attributes" in business.columns else None
     if isinstance(attributes, StructType) and name in attributes.names:
         return F.col(f"attributes.{name}")
     return F.lit(None).cast("string")

@@ -16,6 +16,8 @@ FORMAT_OPTIONS = {
         "header": "true",
         "multiLine": "true",
         "escape": '"',
+        # Left at its default, this is the NUL character, which would then vanish from quoted text.
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
