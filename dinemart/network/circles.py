@@ -7,7 +7,7 @@ thousands of friends or reviews are multiplied with each other.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.network.graph import mutual_friends
+from dinemart.network.graph import FriendGraph, degrees, friendships, listed_arcs
 from dinemart.operators.activity import with_day
 from dinemart.operators.joins import both_ways, lookup_join, union_all
 from dinemart.operators.listing import at_restaurants
@@ -19,9 +19,11 @@ LED_WITHIN_DAYS = 30
 
 def suggestions(users: DataFrame, count: int = 3) -> DataFrame:
     """For each user, those who are not yet friends and have most friends in common, at least two."""
-    friends = materialize(both_ways(mutual_friends(users), "user_id", "friend_id"))
+    graph = FriendGraph.of(users)
+    friends = materialize(both_ways(friendships(graph.arcs), "src", "dst"))
     best = best_overlaps(friends.toDF("item", "group"), count, jaccard=False, excluded=friends.toDF("item", "other"))
-    return best.selectExpr("item AS user_id", "other AS suggested_id", "position", "shared AS common_friends")
+    named = graph.numbering.to_ids(best, "item", "other")
+    return named.selectExpr("item AS user_id", "other AS suggested_id", "position", "shared AS common_friends")
 
 
 def triangles(users: DataFrame) -> DataFrame:
@@ -30,20 +32,22 @@ def triangles(users: DataFrame) -> DataFrame:
     Each user keeps only the friends who have at least as many friends. Of ``m`` friendships these
     are at most ``sqrt(2m)``, which bounds the arrays, and every triangle is found exactly once.
     """
-    friends = materialize(mutual_friends(users))
-    degrees = both_ways(friends, "user_id", "friend_id").groupBy("user_id").count()
-    upward = _light_to_heavy(friends, degrees).groupBy("light").agg(F.collect_list("heavy").alias("above"))
-    closed = (
+    graph = FriendGraph.of(users)
+    friends = materialize(friendships(graph.arcs))
+    friend_counts = materialize(degrees(friends))
+    upward = _light_to_heavy(friends, friend_counts).groupBy("light").agg(F.collect_list("heavy").alias("above"))
+    upward = materialize(upward)
+    corners = (
         lookup_join(upward.withColumn("heavy", F.explode("above")), upward.toDF("heavy", "further"), "heavy")
         .select("light", "heavy", F.explode(F.array_intersect("above", "further")).alias("third"))
-        .select(F.explode(F.array("light", "heavy", "third")).alias("user_id"), F.lit(1).alias("corner"))
+        .select(F.explode(F.array("light", "heavy", "third")).alias("node"))
     )
-    counted = (
-        union_all([users.select("user_id"), degrees, closed])
-        .groupBy("user_id")
-        .agg(F.zeroifnull(F.sum("count")).alias("friend_count"), F.count("corner").alias("triangles"))
+    return (
+        graph.members.join(friend_counts, "node", "left")
+        .join(corners.groupBy("node").count(), "node", "left")
+        .select("user_id", F.zeroifnull("degree").alias("friend_count"), F.zeroifnull("count").alias("triangles"))
+        .withColumn("clustering", F.expr("try_divide(triangles, friend_count / 2 * (friend_count - 1))"))
     )
-    return counted.withColumn("clustering", F.expr("try_divide(triangles, friend_count / 2 * (friend_count - 1))"))
 
 
 def led_reviews(business: DataFrame, review: DataFrame, users: DataFrame) -> DataFrame:
@@ -52,7 +56,7 @@ def led_reviews(business: DataFrame, review: DataFrame, users: DataFrame) -> Dat
     visits = at_restaurants(dated, business).groupBy("user_id", "business_id")
     firsts = materialize(visits.agg(F.min("day").alias("day")))
 
-    friends = _light_to_heavy(mutual_friends(users), firsts.groupBy("user_id").count())
+    friends = _light_to_heavy(friendships(listed_arcs(users)), firsts.groupBy("user_id").count())
     shared = lookup_join(friends, firsts.toDF("light", "business_id", "light_day"), "light")
     shared = lookup_join(shared, firsts.toDF("heavy", "business_id", "heavy_day"), ["heavy", "business_id"])
     lag = F.datediff("light_day", "heavy_day")
@@ -63,11 +67,10 @@ def led_reviews(business: DataFrame, review: DataFrame, users: DataFrame) -> Dat
     return per_restaurant.agg(F.count("user_id").alias("reviewers"), F.count("follower").alias("led_reviewers"))
 
 
-def _light_to_heavy(friends: DataFrame, weights: DataFrame) -> DataFrame:
-    """The friendships between users who both have a weight, as ``light`` and ``heavy`` end; ties go by id."""
-    weighed = lookup_join(friends, weights.toDF("user_id", "user_weight"), "user_id")
-    weighed = lookup_join(weighed, weights.toDF("friend_id", "friend_weight"), "friend_id")
-    return weighed.selectExpr(
-        "if(user_weight <= friend_weight, user_id, friend_id) AS light",
-        "if(user_weight <= friend_weight, friend_id, user_id) AS heavy",
+def _light_to_heavy(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """The pairs whose ends both have a weight, as ``light`` and ``heavy`` end; ties go by id."""
+    for end in ("src", "dst"):
+        pairs = lookup_join(pairs, weights.toDF(end, f"{end}_weight"), end)
+    return pairs.selectExpr(
+        "if(src_weight <= dst_weight, src, dst) AS light", "if(src_weight <= dst_weight, dst, src) AS heavy"
     )

@@ -3,27 +3,35 @@
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import lookup_join
-from dinemart.sources.scratch import materialize, materialize_counted, materialize_measured
+from dinemart.network.graph import degrees
+from dinemart.operators.joins import both_ways, lookup_join
+from dinemart.sources.scratch import materialize, materialize_measured
 
 # If all nodes moved at once, neighbours would keep swapping communities.
-PERCENT_MOVING = 85
+SHARE_MOVING = 0.85
+# Decides between communities that suit a node equally, and is too small to outweigh a link.
+TIE_BREAK = 1e-6
 
 
-def community_labels(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
-    """The ``degree`` and community ``label`` of every ``node`` of the two-way links.
+def community_labels(pairs: DataFrame, min_gain: float = 0.02) -> DataFrame:
+    """The ``degree`` and community ``label`` of every ``node`` of the pairs.
 
-    Labels only ever travel along links, so nodes that are not connected never share one. Steps go
+    Labels only ever travel along pairs, so nodes that are not connected never share one. Steps go
     on for as long as they raise modularity by ``min_gain``.
     """
-    links, ends = materialize_counted(links)
-    state = materialize(_around_local_hubs(links, ends))
+    pairs = materialize(pairs)
+    nodes, ends = materialize_measured(degrees(pairs), F.zeroifnull(F.sum("degree")))
+    # A node counts as its own neighbour, so that one join shows it the labels around it and its own.
+    neighbours = lookup_join(both_ways(pairs, "src", "dst").toDF("node", "neighbour"), nodes, "node")
+    neighbours = materialize(neighbours.unionByName(nodes.withColumn("neighbour", F.col("node"))))
+
+    state = materialize(_around_local_hubs(neighbours, ends))
     reached = -math.inf
     for step in count() if ends else ():
-        moved, fit = materialize_measured(_move(links, state, ends, step), F.sum("fit"))
+        moved, fit = materialize_measured(_move(neighbours, state, ends, step), F.sum("fit"))
         modularity = fit / ends
         if modularity < reached + min_gain:
             break
@@ -31,32 +39,37 @@ def community_labels(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     return state
 
 
-def _around_local_hubs(links: DataFrame, ends: int) -> DataFrame:
+def _around_local_hubs(neighbours: DataFrame, ends: int) -> DataFrame:
     """Start each node in the community of its best-connected neighbour, which saves the slowest first steps.
 
     Nodes with more links than the square root of all link ends span many circles and seed none.
     """
-    degrees = links.groupBy("dst").count()
-    appeal = F.when(F.col("count") <= math.sqrt(ends), F.col("count")).otherwise(0)
-    choices = lookup_join(links, degrees, "dst").unionByName(degrees.withColumn("src", F.col("dst")))
-    return choices.groupBy(F.col("src").alias("node")).agg(
-        (F.count("*") - 1).alias("degree"), F.max_by("dst", F.struct(appeal, "dst")).alias("label")
+    appeal = F.when(F.col("degree") <= math.sqrt(ends), F.col("degree")).otherwise(0) + _chance("node")
+    return neighbours.groupBy(F.col("neighbour").alias("node")).agg(
+        (F.count("*") - 1).alias("degree"), F.max_by("node", appeal).alias("label")
     )
 
 
-def _move(links: DataFrame, state: DataFrame, ends: int, step: int) -> DataFrame:
+def _move(neighbours: DataFrame, state: DataFrame, ends: int, step: int) -> DataFrame:
     """Move most nodes to the community that suits them best. ``fit`` is a node's part in modularity before that."""
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    seen = lookup_join(links, state.selectExpr("node AS dst", "label"), "dst").selectExpr("src AS node", "label", "1 AS ties")
+    labels = materialize(lookup_join(state, volumes, "label").selectExpr("node AS neighbour", "label", "volume"))
+    itself = F.col("node") == F.col("neighbour")
     options = (
-        seen.unionByName(state.selectExpr("node", "label", "0 AS ties"))
-        .groupBy("node", "label")
-        .agg(F.sum("ties").alias("ties"))
-    )
-    options = lookup_join(lookup_join(options, volumes, "label"), state.withColumnRenamed("label", "home"), "node")
-    weighed = options.groupBy("node", "degree", "home").agg(
-        F.expr(f"max_by(label, (ties - degree / {ends} * (volume - if(label = home, degree, 0)), -label)) AS best"),
-        F.expr(f"sum(ties - degree / {ends} * volume) FILTER (WHERE label = home) AS fit"),
+        lookup_join(neighbours, labels, "neighbour")
+        .groupBy("node", "degree", "label", "volume")
+        .agg(F.count_if(~itself).alias("ties"), F.bool_or(itself).alias("home"))
     )
-    moving = F.pmod(F.xxhash64("node", F.lit(step)), 100) < PERCENT_MOVING
-    return weighed.select("node", "degree", F.when(moving, F.col("best")).otherwise(F.col("home")).alias("label"), "fit")
+
+    home, share_of_ends = F.col("home"), F.col("degree") / ends
+    fit = F.col("ties") - share_of_ends * F.col("volume")
+    # A node that leaves takes its own links with it, so they do not count against staying.
+    gain = F.when(home, fit + share_of_ends * F.col("degree")).otherwise(fit)
+    best = F.max_by("label", gain + TIE_BREAK * _chance("label"))
+    label = F.when(_chance("node", step) < SHARE_MOVING, best).otherwise(F.max(F.when(home, F.col("label"))))
+    return options.groupBy("node", "degree").agg(label.alias("label"), F.sum(F.when(home, fit)).alias("fit"))
+
+
+def _chance(column: str, seed: int = 0) -> Column:
+    """A number from 0 to 1 that looks random but is the same whenever a task is run again."""
+    return F.xxhash64(column, F.lit(seed)) / 2.0**64 + 0.5

@@ -1,33 +1,43 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction, as in Borůvka's algorithm with random weights."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.network.graph import links
 from dinemart.operators.joins import both_ways, lookup_join
 from dinemart.sources.scratch import materialize, materialize_counted
 
+# How many choices in a row are followed in one step. Chains are rarely longer, and then merge a step later.
+CHOICES_FOLLOWED = 4
 
-def component_labels(links: DataFrame) -> DataFrame:
-    """A ``label`` for every ``node`` of the two-way links, equal exactly for nodes that are connected.
 
-    In each step every node merges into a neighbour that a random order prefers, and the links are
-    rewritten between the merged nodes. That removes a constant share of the nodes whatever the
-    graph's shape, so even a long chain takes a logarithmic number of steps on ever less data.
+def component_labels(pairs: DataFrame) -> DataFrame:
+    """A ``label`` for every ``node`` of the pairs, equal exactly for nodes that are connected.
+
+    In each step every node merges with the neighbour that a random order puts first, and the pairs
+    are rewritten between the merged nodes. A hub swallows its followers at once, and even a long
+    chain takes only a logarithmic number of steps on ever less data.
     """
-    links, remaining = materialize_counted(links)
+    pairs, remaining = materialize_counted(pairs)
     merges = []
     while remaining or not merges:
-        merges.append(materialize(_merge_targets(links, seed=len(merges))))
-        links, remaining = materialize_counted(_contract(links, merges[-1]))
+        merges.append(materialize(_merge_targets(pairs, seed=len(merges))))
+        pairs, remaining = materialize_counted(_contract(pairs, merges[-1]))
     return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
 
 
-def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
-    choices = links.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice"))
-    preferred = choices.groupBy("node").agg(F.min_by("choice", F.xxhash64("choice", F.lit(seed))).alias("label"))
-    return _follow(_follow(preferred, preferred), preferred)
+def _merge_targets(pairs: DataFrame, seed: int) -> DataFrame:
+    """For each node, the ``label`` of the node that it merges into.
+
+    Every chain of choices ends at two nodes that choose each other, and merges into the smaller.
+    """
+    first_neighbour = F.min_by("dst", F.xxhash64("dst", F.lit(seed)))
+    choices = materialize(both_ways(pairs, "src", "dst").groupBy("src").agg(first_neighbour).toDF("node", "label"))
+    chain_ends = reduce(_follow, [choices] * CHOICES_FOLLOWED)
+    both_ends = lookup_join(chain_ends, choices.toDF("label", "partner"), "label", "left")
+    return both_ends.select("node", F.least("label", "partner").alias("label"))
 
 
 def _follow(labels: DataFrame, further: DataFrame) -> DataFrame:
@@ -36,8 +46,9 @@ def _follow(labels: DataFrame, further: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("next", "label").alias("label"))
 
 
-def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    links = lookup_join(links.where("src < dst"), labels.toDF("src", "from"), "src")
-    links = lookup_join(links, labels.toDF("dst", "to"), "dst").where(F.col("from") != F.col("to"))
-    pairs = links.select(F.least("from", "to").alias("src"), F.greatest("from", "to").alias("dst"))
-    return both_ways(pairs.distinct(), "src", "dst")
+def _contract(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs between different labels."""
+    for end in ("src", "dst"):
+        labelled = lookup_join(pairs, labels.toDF(end, "label"), end, "left")
+        pairs = labelled.withColumn(end, F.col("label")).drop("label")
+    return links(pairs)

@@ -3,24 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import lookup_join, union_all
+from dinemart.operators.joins import both_ways, lookup_join, union_all
 from dinemart.sources.scratch import materialize, materialize_counted
 
 
-def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(pairs: DataFrame, sources: DataFrame) -> DataFrame:
     """For every ``node`` that a source can reach, its ``hops`` and the smallest ``source`` at that distance.
 
-    Each step expands only the nodes found in the step before. Links run both ways, so a neighbour
+    Each step expands only the nodes found in the step before. Pairs run both ways, so a neighbour
     that is not new lies in one of the last two layers, and older layers need not be consulted.
     """
-    links = materialize(links)
-    layer, found = materialize_counted(sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")))
+    arcs = materialize(both_ways(pairs, "src", "dst"))
+    layer, found = materialize_counted(sources.selectExpr("node", "0 AS hops", "node AS source"))
     layers = [layer]
     while found:
-        offers = lookup_join(links, layer.select(F.col("node").alias("src"), "source"), "src")
-        offers = offers.select(F.col("dst").alias("node"), "source")
+        offers = lookup_join(arcs, layer.selectExpr("node AS src", "source"), "src").selectExpr("dst AS node", "source")
         known = (earlier.select("node", "hops") for earlier in layers[-2:])
-        best = union_all([offers, *known]).groupBy("node").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-        layer, found = materialize_counted(best.where(F.isnull("hops")).withColumn("hops", F.lit(len(layers))))
+        new = (
+            union_all([offers, *known])
+            .groupBy("node")
+            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+            .where(F.isnull("hops"))
+        )
+        layer, found = materialize_counted(new.withColumn("hops", F.lit(len(layers))))
         layers.append(layer)
     return union_all(layers)

@@ -1,4 +1,9 @@
-"""The friend lists as tables of edges."""
+"""The friend lists as tables of edges, each with the columns ``src`` and ``dst``.
+
+An *arc* leads from a user to somebody on their list. A *pair* stands for both directions at once
+and has the smaller end as ``src``. *Links* are the pairs in which either lists the other, and
+*friendships* those in which both do.
+"""
 
 from dataclasses import dataclass
 
@@ -6,47 +11,53 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.lists import entries
-from dinemart.operators.joins import both_ways, lookup_join
-from dinemart.sources.scratch import materialize
+from dinemart.operators.joins import lookup_join
+from dinemart.operators.numbering import Numbering
 
 
-def mutual_friends(users: DataFrame) -> DataFrame:
-    """Each pair of users who list each other, once, as ``user_id`` and the greater ``friend_id``.
+def listed_arcs(users: DataFrame) -> DataFrame:
+    """An arc for each distinct entry of each friend list, whatever the entry refers to."""
+    return users.select(F.col("user_id").alias("src"), F.explode(entries("friends")).alias("dst"))
+
+
+def links(arcs: DataFrame) -> DataFrame:
+    """The pairs of different nodes that have an arc in either direction."""
+    return arcs.where("src <> dst").select(_pair()).distinct()
 
-    Such a pair is listed exactly twice, and then both are users, so no join is needed.
-    """
-    pair = F.least("user_id", "friend_id").alias("user_id"), F.greatest("user_id", "friend_id").alias("friend_id")
-    return _listed(users).groupBy(*pair).count().where("count = 2").drop("count")
+
+def friendships(arcs: DataFrame) -> DataFrame:
+    """The pairs that have one of the distinct arcs in each direction. Both ends own a list, so both are users."""
+    return arcs.groupBy(_pair()).count().where("count = 2").drop("count")
+
+
+def degrees(pairs: DataFrame) -> DataFrame:
+    """Each ``node`` of the pairs with its ``degree``, the number of pairs that it is in."""
+    return pairs.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count().toDF("node", "degree")
 
 
 @dataclass(frozen=True)
 class FriendGraph:
-    """Who lists whom, with users numbered so that iterations move 8-byte integers instead of text.
+    """Who lists whom, with the users numbered.
 
     Attributes:
-        members: Every ``user_id`` with its ``node``. Numbers rise with the byte order of the ids.
-        arcs: Distinct ``(src, dst)`` nodes, from a user to each other known user on their list.
+        numbering: Translates between user ids and nodes.
+        arcs: From each user's node to that of every other known user on their list, once.
     """
 
-    members: DataFrame
+    numbering: Numbering
     arcs: DataFrame
 
     @classmethod
     def of(cls, users: DataFrame) -> "FriendGraph":
-        """Number the users, and store the numbering so that a task run again cannot change it."""
-        members = materialize(users.select("user_id").orderBy("user_id").withColumn("node", F.monotonically_increasing_id()))
-        listed = _listed(users.join(members, "user_id"), F.col("node").alias("src"))
-        return cls(members, lookup_join(listed, members.toDF("friend_id", "dst"), "friend_id").select("src", "dst"))
-
-    def links(self) -> DataFrame:
-        """Both directions of every pair in which either lists the other."""
-        pairs = self.arcs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        return both_ways(pairs.distinct(), "src", "dst")
+        """The graph of a user dump."""
+        numbering = Numbering.of(users, "user_id")
+        arcs = numbering.to_numbers(listed_arcs(numbering.to_numbers(users, "user_id")), "dst")
+        return cls(numbering, arcs.where("src <> dst"))
 
-    def as_user_id(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the nodes in a column by their user ids."""
-        named = lookup_join(rows, self.members.toDF("_user_id", column), column, "left")
-        return named.withColumn(column, F.col("_user_id")).drop("_user_id")
+    @property
+    def members(self) -> DataFrame:
+        """Every ``user_id`` with its ``node``."""
+        return self.numbering.table.toDF("user_id", "node")
 
     def name_groups(self, labels: DataFrame, name: str) -> DataFrame:
         """Every member with their group, called by its smallest user id, and its number of ``members``.
@@ -58,6 +69,5 @@ class FriendGraph:
         return lookup_join(labelled, groups, "label").drop("node", "label")
 
 
-def _listed(users: DataFrame, *carried: Column) -> DataFrame:
-    listed = users.select("user_id", *carried, F.explode(entries("friends")).alias("friend_id"))
-    return listed.where(F.col("user_id") != F.col("friend_id"))
+def _pair() -> list[Column]:
+    return [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]

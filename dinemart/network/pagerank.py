@@ -2,13 +2,12 @@
 
 Scores are proportional to the solution of ``value = 1 + DAMPING * received``. What nodes without
 arcs hand to everybody only scales that solution, so it is left to the final normalisation and no
-step needs a global sum. If no node misses its equation by more than ``e``, no value is off by more
-than the fraction ``e``, and no normalised score by more than ``2e / (1 - e)``.
+step needs a global sum.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import lookup_join
@@ -22,23 +21,25 @@ STEPS_PER_CHECK = 5
 _MOMENTUM = 2 / (1 + math.sqrt(1 - DAMPING**2))
 
 
-def pagerank(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.009) -> DataFrame:
+def pagerank(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The ``score`` and ``in_degree`` of every ``node``; each score is within the relative tolerance of exact."""
     arcs = materialize(arcs)
     shares = arcs.groupBy("src").agg((DAMPING / F.count("*")).alias("share"))
     # A weightless arc from each node to itself carries its own values through a step without a second join.
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    arcs = materialize(lookup_join(arcs, shares, "src").unionByName(loops))
+    arcs = lookup_join(arcs, shares, "src").unionByName(loops)
+    arcs, node_count = materialize_measured(arcs, F.count_if(F.expr("src = dst")))
 
     start = F.lit(1 / (1 - DAMPING))
     state = nodes.select("node", start.alias("value"), start.alias("previous"))
-    progress = F.struct(F.zeroifnull(F.max("miss")).alias("miss"), F.sum("target").alias("total"))
+    allowed = _allowed_miss(F.abs("previous"), node_count, tolerance)
+    progress = F.struct(F.zeroifnull(F.max(F.col("miss") / allowed)).alias("miss"), F.sum("target").alias("total"))
     momentum, last_miss = _MOMENTUM, math.inf
     while True:
         for _ in range(STEPS_PER_CHECK):
             state = _step(arcs, state, momentum)
         state, (miss, total) = materialize_measured(state, progress)
-        if miss <= tolerance / (2 + tolerance):
+        if miss <= 1:
             return state.select("node", "in_degree", (F.col("target") / total).alias("score"))
         if miss > last_miss * DAMPING**STEPS_PER_CHECK:
             # One-way cycles can make extrapolation diverge, whereas plain steps always converge.
@@ -46,7 +47,21 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.009) -> Dat
         last_miss = miss
 
 
+def _allowed_miss(value: Column, node_count: int, tolerance: float) -> Column:
+    """By how much a node may miss its equation without any score leaving the tolerance.
+
+    If every node misses by a fixed amount, each value and their total are off by at most that
+    fraction. Alone, this would hold a hub with a value in the millions to nine digits, so a small
+    part of a node's own value is allowed too. That part compounds once per arc of a walk, and all
+    walks beyond a horizon together bring a value, which is at least 1, a negligible amount.
+    """
+    fixed, compounded, negligible = (share * tolerance for share in (0.4, 0.1, 0.05))
+    horizon = math.log(negligible * (1 - DAMPING) / max(node_count, 1), DAMPING)
+    return fixed + value * compounded / horizon
+
+
 def _step(arcs: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
+    """Each node's next ``value``, the ``target`` that its equation asked for, and its ``miss`` of that."""
     received = (
         lookup_join(arcs, state.selectExpr("node AS src", "value", "previous"), "src")
         .groupBy("dst")

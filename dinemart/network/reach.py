@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from dinemart.network.communities import community_labels
 from dinemart.network.components import component_labels
 from dinemart.network.distance import nearest_sources
-from dinemart.network.graph import FriendGraph
+from dinemart.network.graph import FriendGraph, links
 from dinemart.network.pagerank import pagerank
 
 _HAS_A_YEAR = r"(?:^|,) *+\d++ *+(?:,|\z)"
@@ -15,13 +15,13 @@ _HAS_A_YEAR = r"(?:^|,) *+\d++ *+(?:,|\z)"
 def components(users: DataFrame) -> DataFrame:
     """Each user with the smallest user id, and the number of users, that chains of links connect them with."""
     graph = FriendGraph.of(users)
-    return graph.name_groups(component_labels(graph.links()), "component")
+    return graph.name_groups(component_labels(links(graph.arcs)), "component")
 
 
 def communities(users: DataFrame) -> DataFrame:
     """Each user with their number of links and their community, called by its smallest user id."""
     graph = FriendGraph.of(users)
-    named = graph.name_groups(community_labels(graph.links()), "community")
+    named = graph.name_groups(community_labels(links(graph.arcs)), "community")
     return named.select("user_id", F.zeroifnull("degree").alias("links"), "community")
 
 
@@ -36,5 +36,5 @@ def distance_to_elite(users: DataFrame) -> DataFrame:
     """Each user with the fewest links to anybody who was ever elite, and who that is; null if out of reach."""
     graph = FriendGraph.of(users)
     elite = graph.members.join(users.where(F.col("elite").rlike(_HAS_A_YEAR)), "user_id", "semi")
-    reached = graph.as_user_id(nearest_sources(graph.links(), elite), "source")
-    return graph.members.join(reached, "node", "left").select("user_id", "hops", F.col("source").alias("nearest_elite"))
+    reached = nearest_sources(links(graph.arcs), elite).withColumnRenamed("source", "nearest_elite")
+    return graph.numbering.to_ids(graph.members.join(reached, "node", "left"), "nearest_elite").drop("node")

@@ -35,6 +35,8 @@ def _per_slot(spans: DataFrame) -> DataFrame:
 
 def _join_spans(spans: DataFrame, by: str) -> DataFrame:
     joined = spans.groupBy("business_id", by).agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("checkins").alias("checkins")
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("checkins").alias("checkins"),
     )
     return joined.drop(by)

@@ -5,10 +5,10 @@ is compared with the others. In a crowded block a name is compared only with tho
 same text after deleting up to two characters from each, which every name within two edits does.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import lookup_join
+from dinemart.operators.joins import every_slice, lookup_join, slice_of
 from dinemart.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -29,17 +29,18 @@ def similar_name_pairs(rows: DataFrame, crowded_block: int = CROWDED_BLOCK, slic
     """
     shared_blocks = rows.groupBy("block").count().where("count > 1").select("block")
     rows = materialize(lookup_join(rows, shared_blocks, "block", "semi"))
-    names = rows.groupBy("block", "name").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
+    names = materialize(rows.groupBy("block", "name").agg(F.ceil(F.count("*") / slice_size).alias("slices")))
+    same_names = names.withColumns({"other_name": F.col("name"), "other_slices": F.col("slices"), "edits": F.lit(0)})
 
     # Both sides are cut into slices, so the pairs between two common names are made by many tasks.
     sliced = lookup_join(rows, names, ["block", "name"])
-    sliced = sliced.select("id", "block", "name", F.pmod(F.xxhash64("id"), F.col("slices")).alias("slice"))
+    sliced = sliced.select("id", "block", "name", slice_of("id", "slices").alias("slice"))
     pairs = (
-        _close_names(names, crowded_block)
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1)))
-        .join(sliced, ["block", "name", "slice"])
-        .join(sliced.toDF("other_id", "block", "other_name", "other_slice"), ["block", "other_name", "other_slice"])
+        same_names.unionByName(_close_names(names, crowded_block))
+        .withColumn("slice", every_slice("slices"))
+        .withColumn("other_slice", every_slice("other_slices"))
+        .join(sliced, ["name", "slice", "block"])
+        .join(sliced.toDF("other_id", "block", "other_name", "other_slice"), ["other_name", "other_slice", "block"])
         .where("edits > 0 OR id < other_id")
     )
     first, second = F.least("id", "other_id"), F.greatest("id", "other_id")
@@ -47,22 +48,34 @@ def similar_name_pairs(rows: DataFrame, crowded_block: int = CROWDED_BLOCK, slic
 
 
 def _close_names(names: DataFrame, crowded_block: int) -> DataFrame:
-    """Each pair of close names in a block once, a name with itself included."""
+    """Each pair of different but close names in a block, once, with its ``edits``."""
     crowds = names.groupBy("block").agg((F.count("*") > crowded_block).alias("crowded"))
-    # Deleting at the position after the end deletes nothing. Quiet blocks get one key for all names.
-    text = F.when(F.col("crowded"), F.col("name")).otherwise("")
-    end = F.length("text") + 1
-    keyed = (
-        lookup_join(names, crowds, "block")
-        .withColumn("text", text)
-        .withColumn("first", F.explode(F.sequence(F.lit(1), end)))
-        .withColumn("text", F.overlay("text", F.lit(""), "first", 1))
-        .withColumn("second", F.explode(F.sequence("first", end)))
-        .select("block", F.xxhash64(F.overlay("text", F.lit(""), "second", 1)).alias("key"), "name", "slices")
-        .repartition("block", "key")
+    # The names of a quiet block all get the one key of the empty text.
+    searched = lookup_join(names, crowds, "block").withColumn("text", F.expr("if(crowded, name, '')"))
+    keyed = _with_deletions(searched).select(F.xxhash64("block", "text").alias("key"), *names.columns)
+    keyed = keyed.repartition("key", "block").distinct()
+
+    # Spark's size estimate ignores how much the deletions multiply the rows, so rule out a broadcast.
+    return (
+        keyed.hint("merge")
+        .join(keyed.toDF("key", "block", "other_name", "other_slices"), ["key", "block"])
+        .where("name < other_name")
+        .withColumn("edits", F.levenshtein("name", "other_name", MAX_EDITS))
+        .where("edits >= 0")
+        .drop("key")
         .distinct()
     )
-    # Spark's size estimate ignores how much the deletions multiply the rows, so rule out a broadcast.
-    candidates = keyed.hint("merge").join(keyed.toDF("block", "key", "other_name", "other_slices"), ["block", "key"])
-    measured = candidates.where("name <= other_name").withColumn("edits", F.levenshtein("name", "other_name", MAX_EDITS))
-    return measured.where("edits >= 0").drop("key").distinct()
+
+
+def _with_deletions(rows: DataFrame) -> DataFrame:
+    """One row for each way to delete up to two characters from ``text``; the position after its end deletes none."""
+
+    def positions_from(start: Column) -> Column:
+        return F.explode(F.sequence(start, F.length("text") + 1))
+
+    return (
+        rows.withColumn("first", positions_from(F.lit(1)))
+        .withColumn("text", F.overlay("text", F.lit(""), "first", 1))
+        .withColumn("second", positions_from(F.col("first")))
+        .withColumn("text", F.overlay("text", F.lit(""), "second", 1))
+    )

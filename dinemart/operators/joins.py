@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -64,3 +64,13 @@ def both_ways(pairs: DataFrame, first: str, second: str) -> DataFrame:
     rest = [column for column in pairs.columns if column not in (first, second)]
     swapped = F.struct(F.col(second).alias(first), F.col(first).alias(second))
     return pairs.select(F.inline(F.array(F.struct(first, second), swapped)), *rest)
+
+
+def slice_of(key: str, slices: str) -> Column:
+    """Salt for one side of a join: the slice, out of the number in column ``slices``, that a row falls into."""
+    return F.pmod(F.xxhash64(key), F.col(slices))
+
+
+def every_slice(slices: str) -> Column:
+    """Salt for the other side: repeats a row for each slice."""
+    return F.explode(F.sequence(F.lit(0), F.col(slices) - 1))

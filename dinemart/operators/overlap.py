@@ -17,7 +17,7 @@ ones. That work is cut into slices of ``HUB_SIZE`` items and spread over the clu
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import both_ways, lookup_join, union_all
+from dinemart.operators.joins import both_ways, every_slice, lookup_join, slice_of, union_all
 from dinemart.operators.ranking import top_per_group
 from dinemart.sources.scratch import materialize, materialize_counted
 
@@ -81,15 +81,13 @@ def _meetings_beside_hubs(members: DataFrame, hubs: DataFrame, aside: DataFrame,
         F.coalesce(F.array_contains("aside", F.col("group")), F.lit(False)).alias("resting"),
     )
     marked = materialize(marked)
-    seekers = marked.where("NOT resting").select(
-        "item", "aside", "group", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
-    )
+    seekers = marked.where("NOT resting").select("item", "aside", "group", every_slice("slices").alias("slice"))
     sought = marked.select(
         F.col("item").alias("other"),
         F.col("aside").alias("other_aside"),
         "resting",
         "group",
-        F.pmod(F.xxhash64("item"), F.col("slices")).alias("slice"),
+        slice_of("item", "slices").alias("slice"),
     )
     return _as_meetings(seekers.hint("merge").join(sought, ["group", "slice"]).where("resting OR item < other"), met=1)
 

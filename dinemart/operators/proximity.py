@@ -53,7 +53,7 @@ def neighbours_within(points: DataFrame, key: str, metres: float, leaf_size: int
     found = _compare_sites(on_rim, leaves, chord)
     # What counts in bulk for a box counts for every leaf inside it.
     ancestors = leaves.select(F.col("box").alias("leaf"), F.explode(_prefixes("box")).alias("box"))
-    inherited = lookup_join(ancestors, in_bulk, "box").groupBy(F.col("leaf").alias("box")).agg(F.sum("bulk").alias("bulk"))
+    inherited = lookup_join(ancestors, in_bulk, "box").groupBy("leaf").sum("bulk").toDF("box", "bulk")
     per_site = lookup_join(found, inherited, "box", "left").fillna(0, ["bulk"])
 
     nearest = 2 * EARTH_RADIUS_METRES * F.asin(F.sqrt("nearest") / (2 * EARTH_RADIUS_METRES))

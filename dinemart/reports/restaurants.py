@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.activity import checkin_counts, tip_counts, with_totals
-from dinemart.operators.listing import at_restaurants, restaurants
+from dinemart.operators.listing import restaurants
+from dinemart.operators.numbering import Numbering
 from dinemart.operators.overlap import best_overlaps
 from dinemart.operators.proximity import neighbours_within
 from dinemart.operators.ranking import top_per_group
@@ -29,7 +30,8 @@ def competitors(business: DataFrame, metres: float = 500) -> DataFrame:
 
 def co_reviewed(business: DataFrame, review: DataFrame, count: int = 5) -> DataFrame:
     """For each restaurant, those with the most similar set of reviewers, given at least two in common."""
-    reviewers = at_restaurants(review, business).select("business_id", "user_id").dropna().distinct()
+    numbering = Numbering.of(restaurants(business), "business_id")
+    reviewers = numbering.to_numbers(review.select("business_id", "user_id").dropna(), "business_id").distinct()
     members = materialize(reviewers.toDF("item", "group"))
-    best = best_overlaps(members, count, jaccard=True)
+    best = numbering.to_ids(best_overlaps(members, count, jaccard=True), "item", "other")
     return best.selectExpr("item AS business_id", "other AS other_id", "position", "shared", "score AS similarity")

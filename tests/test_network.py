@@ -32,7 +32,7 @@ def tangle(tmp_path_factory) -> str:
 def arcs_of(sf_dir: str) -> dict[str, set[str]]:
     lists = dict(duckdb_on(sf_dir).sql("SELECT user_id, coalesce(friends, '') FROM users").fetchall())
     return {
-        user: {entry.strip(" ") for entry in friends.split(",")} & lists.keys() - {user}
+        user: ({entry.strip(" ") for entry in friends.split(",")} - {user}) & lists.keys()
         for user, friends in lists.items()
     }
 
