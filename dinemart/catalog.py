@@ -8,7 +8,7 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dinemart.plans import business, ingest, star
+from dinemart.plans import business, community, ingest, star
 from dinemart.sources.dumps import Dumps
 from dinemart.sources.workspace import Workspace
 from dinemart.streaming import checkins, listing, reviews, tips
@@ -45,7 +45,11 @@ class Stream:
 LOADS = {
     "bootstrap": Load(star.bootstrap_star, ("business", "checkin", "tip")),
     "restaurants": Load(star.sync_restaurants, ("business",)),
+    "deduplicate": Load(star.deduplicate_facts),
+    "rekey": Load(star.rekey_facts, ("business",)),
     "review-measures": Load(star.refresh_review_measures, ("review",)),
+    "known-friends": Load(community.load_known_friends, ("users",)),
+    "elite-years": Load(community.load_elite_years, ("users",)),
     "categories": Load(business.load_categories, ("business",)),
     "hours": Load(business.load_opening_hours, ("business",)),
     "history": Load(business.load_history, ("business", "business_lines")),

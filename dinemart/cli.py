@@ -18,7 +18,7 @@ from dinemart.plans.refresh import PREVIEW_ROWS, REFRESH_STEPS, preview, refresh
 from dinemart.schemas import DIMENSIONS
 from dinemart.session import build_session
 from dinemart.settings import Settings
-from dinemart.sources.workspace import Workspace
+from dinemart.sources.workspace import Workspace, take_snapshot
 from dinemart.streaming.runner import StreamTarget
 
 _LOCATIONS = ("dumps", "stages", "stage_format", "warehouse", "warehouse_base")
@@ -91,6 +91,11 @@ def _preview(workspace: Workspace, args: argparse.Namespace) -> None:
     rows.show(args.rows, truncate=False)
 
 
+def _snapshot(workspace: Workspace, args: argparse.Namespace) -> None:
+    """copy the dumps and the star schema into a folder of Parquet tables for queries"""
+    print("copied", ", ".join(take_snapshot(workspace, args.folder)))
+
+
 def _query(workspace: Workspace, args: argparse.Namespace) -> None:
     """run a report, audit, model or trial load on a snapshot"""
     result = snapshot_queries()[args.name](workspace.spark, args.snapshot)
@@ -149,6 +154,8 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("table", nargs="?", default="fact")
     shown.add_argument("--rows", type=int, default=PREVIEW_ROWS)
 
+    command(_snapshot).add_argument("folder", help="new folder for the tables")
+
     query = command(_query, **snapshot_queries())
     query.add_argument("snapshot", help="folder of Parquet tables")
     query.add_argument("--output", help="new folder for the result; without it, the first rows are shown")

@@ -1,5 +1,14 @@
 """Column expressions that read the text formats of the dumps. All are built-in Spark functions and never raise."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+
+def computed_once(value: Column) -> Column:
+    """A costly value as a column of its own, which later steps read instead of computing it again.
+
+    Spark copies an ordinary expression into every filter on it, but moves nothing through a generator.
+    """
+    return F.explode(F.array(value))

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 _YES = ("true",)
 _YES_FOR_WIFI = ("true", "free")
 
-# Python literals and their JSON spelling. The lenient reading adds u'...' keys and None.
-_REWRITES = (("'", '"'), (r"\bTrue\b", "true"), (r"\bFalse\b", "false"))
-_LENIENT_REWRITES = ((r"\bu'", "'"), *_REWRITES, (r"\bNone\b", "null"))
+# Python literals and their JSON spelling.
+_LITERALS = {"True": "true", "False": "false"}
+_LENIENT_LITERALS = _LITERALS | {"None": "null"}
 
 _MEMBER = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+:\s*+(?:true|false|null)\s*+'
 _OBJECT_OF_BOOLEANS = rf"^\s*+\{{(?:{_MEMBER}(?:,{_MEMBER})*+|\s*+)\}}\s*+\z"
 
 
 def offers(service: str, value: Column) -> Column:
-    """Whether the value of a service attribute says yes. Never null."""
-    token = F.lower(F.regexp_replace(value, r"(?s)^u?'(.*)'\z", "$1"))
-    return F.coalesce(token.isin(*(_YES_FOR_WIFI if service == "WiFi" else _YES)), F.lit(False))
+    """Whether a service attribute says yes, in any case, bare or as ``'...'`` or ``u'...'``. Never null."""
+    words = _YES_FOR_WIFI if service == "WiFi" else _YES
+    spellings = [spelling for word in words for spelling in (word, f"'{word}'", f"u'{word}'")]
+    # Only the word is free in its case, not the prefix.
+    return F.coalesce(F.lower(value).isin(spellings) & ~value.startswith("U"), F.lit(False))
 
 
 def flag_map(text: Column, lenient: bool = False) -> Column:
@@ -27,6 +29,14 @@ def flag_map(text: Column, lenient: bool = False) -> Column:
     A strict reading gives up on ``None`` values and ``u'...'`` keys; a lenient one accepts both.
     Unreadable text is common, so a pattern rejects it before the JSON parser would by exception.
     """
-    for pattern, replacement in _LENIENT_REWRITES if lenient else _REWRITES:
-        text = F.regexp_replace(text, pattern, replacement)
+    if lenient:
+        text = F.regexp_replace(text, _starting_a_word("u'"), "'")
+    text = F.replace(text, F.lit("'"), F.lit('"'))
+    for literal, spelling in (_LENIENT_LITERALS if lenient else _LITERALS).items():
+        text = F.regexp_replace(text, _starting_a_word(literal) + r"\b", spelling)
     return F.from_json(F.regexp_extract(text, _OBJECT_OF_BOOLEANS, 0), "map<string, boolean>")
+
+
+def _starting_a_word(letters: str) -> str:
+    """A pattern that finds the letters first and then looks back, which is faster than testing every boundary."""
+    return rf"{letters}(?<=\b{letters})"

@@ -1,49 +1,48 @@
-"""Opening hours as periods of the week."""
+"""Opening hours as periods that start on a day of the week."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dinemart.functions import ColumnOrName
 from dinemart.schemas import WEEKDAYS
 
 MINUTES_PER_DAY = 24 * 60
-MINUTES_PER_WEEK = 7 * MINUTES_PER_DAY
 
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]?\d"
 _VALID_HOURS = rf"^{_CLOCK}-{_CLOCK}\z"
 
 
-def weekly_periods(hours: Column) -> Column:
-    """One ``(weekday, opens_minute, open_minutes)`` per stated day of an hours struct; Monday is 1.
+def by_weekday(hours: Column) -> list[Column]:
+    """The seven fields of an hours struct, from Monday on."""
+    return [hours[weekday] for weekday in WEEKDAYS]
 
-    An end that is not after the start lies on the next day, so ``0:0-0:0`` is all day. Text that
-    is not ``H:M-H:M`` keeps its day, with null minutes.
-    """
 
-    def read(text: Column, index: Column) -> Column:
-        clock = F.when(text.rlike(_VALID_HOURS), F.split(text, "[:-]").cast("array<int>"))
-        return F.when(text.isNotNull(), F.struct((index + 1).alias("weekday"), clock.alias("clock")))
+def has_valid_day(hours: Column) -> Column:
+    """Whether any field of an hours struct is ``H:M-H:M``; null if none is stated."""
+    return F.greatest(*(text.rlike(_VALID_HOURS) for text in by_weekday(hours)))
 
-    def measure(day: Column) -> Column:
-        clock = day["clock"]
-        opens, closes = clock[0] * 60 + clock[1], clock[2] * 60 + clock[3]
-        length = F.pmod(closes - opens - 1, MINUTES_PER_DAY) + 1
-        return F.struct(day["weekday"].alias("weekday"), opens.alias("opens_minute"), length.alias("open_minutes"))
 
-    days = F.transform(F.array(*(hours[weekday] for weekday in WEEKDAYS)), read)
-    return F.transform(F.array_compact(days), measure)
+def daily_period(text: Column) -> Column:
+    """The ``opens_minute`` after midnight and the ``open_minutes`` of a text ``H:M-H:M``; both null for any other.
 
+    An end that is not after the start lies on the next day, so ``0:0-0:0`` is all day.
+    """
+    clock = F.when(text.rlike(_VALID_HOURS), F.split(text, "[:-]").cast("array<int>"))
+    opens, closes = clock[0] * 60 + clock[1], clock[2] * 60 + clock[3]
+    length = F.pmod(closes - opens - 1, MINUTES_PER_DAY) + 1
+    return F.struct(opens.alias("opens_minute"), length.alias("open_minutes"))
 
-def minute_of_week(time: ColumnOrName) -> Column:
-    """Whole minutes since Monday 0:00."""
-    return F.weekday(time) * MINUTES_PER_DAY + F.hour(time) * 60 + F.minute(time)
+
+def weekly_periods(hours: Column) -> Column:
+    """The :func:`daily_period` of each of the seven days, as an array from Monday on."""
+    return F.array(*map(daily_period, by_weekday(hours)))
 
 
-def is_open_at(periods: ColumnOrName, minute: Column) -> Column:
-    """Whether a minute of the week lies in one of the periods. Sunday's period may run into Monday."""
+def is_open_at(periods: Column, time: Column) -> Column:
+    """Whether a time lies in the period of its own day, or in one that runs on from the day before. Never null."""
 
-    def covers(period: Column) -> Column:
-        start = (period["weekday"] - 1) * MINUTES_PER_DAY + period["opens_minute"]
-        return F.pmod(minute - start, MINUTES_PER_WEEK) < period["open_minutes"]
+    def opened(days_ago: int) -> Column:
+        period = periods[F.pmod(F.weekday(time) - days_ago, len(WEEKDAYS))]
+        minute = days_ago * MINUTES_PER_DAY + F.hour(time) * 60 + F.minute(time)
+        return (minute - period["opens_minute"]).between(0, period["open_minutes"] - 1)
 
-    return F.exists(periods, covers)
+    return F.coalesce(opened(0) | opened(1), F.lit(False))

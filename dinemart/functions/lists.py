@@ -28,3 +28,8 @@ def entries(text: ColumnOrName) -> Column:
 def labels(text: ColumnOrName) -> Column:
     """The distinct pieces, trimmed of spaces, that are not empty."""
     return F.array_remove(entries(text), "")
+
+
+def elite_entries(elite: ColumnOrName) -> Column:
+    """The distinct entries of an elite list, in which the dump often writes the year 2020 as ``20,20``."""
+    return F.array_distinct(F.transform(entries(elite), lambda entry: F.when(entry == "20", "2020").otherwise(entry)))

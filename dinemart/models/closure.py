@@ -33,7 +33,8 @@ def closure_risk(business: DataFrame, checkin: DataFrame, tip: DataFrame, folds:
     def log_odds(fold: int) -> Column:
         if not set(labelled_folds) - {fold}:
             return F.lit(0.0)
-        model = LogisticRegression(family="binomial", regParam=0.02, tol=1e-4).fit(examples.where(labelled_fold != fold))
+        other_folds = examples.where(labelled_fold != fold)
+        model = LogisticRegression(family="binomial", regParam=0.02, tol=1e-4).fit(other_folds)
         terms = (F.col(name).cast("double") * float(weight) for name, weight in zip(features, model.coefficients))
         return sum(terms, F.lit(model.intercept))
 

@@ -17,10 +17,9 @@ from dinemart.sources.scratch import materialize_counted
 
 def frequent_sets(business: DataFrame, min_percent: int = 5) -> DataFrame:
     """Every set of categories and offered services that at least ``min_percent`` of the restaurants have in full."""
-    services = F.array_compact(F.array(*(F.when(offered, name) for name, offered in offered_services(business).items())))
-    baskets, total = materialize_counted(
-        restaurants(business).select(F.concat(labels("categories"), services).alias("items"))
-    )
+    services = F.array(*(F.when(offered, name) for name, offered in offered_services(business).items()))
+    items = F.concat(labels("categories"), F.array_compact(services))
+    baskets, total = materialize_counted(restaurants(business).select(items.alias("items")))
     # Half a restaurant below the whole number, so that rounding cannot move the threshold.
     needed = -(-total * min_percent // 100)
     support = (needed - 0.5) / total if total else 1.0
@@ -64,5 +63,6 @@ def service_effects(business: DataFrame, checkin: DataFrame) -> DataFrame:
     table = np.array([(1, *row) for row in combinations], dtype=float).reshape(-1, len(SERVICES) + 3)
     design, sizes, response = table[:, :-2], table[:, -2], table[:, -1]
     coefficients = np.linalg.lstsq(design * np.sqrt(sizes)[:, None], response * np.sqrt(sizes))[0]
-    fit = {"term": ["intercept", *SERVICES], "coefficient": coefficients, "restaurants": (sizes @ design).astype("int64")}
+    offering = (sizes @ design).astype("int64")
+    fit = {"term": ["intercept", *SERVICES], "coefficient": coefficients, "restaurants": offering}
     return business.sparkSession.createDataFrame(pa.table(fit))

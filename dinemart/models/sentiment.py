@@ -29,14 +29,21 @@ def score_sentiment(review: DataFrame, tip: DataFrame, cutoff: date = TRAINING_C
     has_text = F.col("text") != ""
     opinions = review.where(has_text & F.col("stars").isin(1, 2, 4, 5))
     labelled = distinct_reviews(opinions, "business_id", "text", "stars", "day")
-    labelled = labelled.withColumns({"source": F.lit("review"), "positive": F.col("stars") > 3})
     is_training = F.col("day") < cutoff
+    labelled = labelled.withColumns(
+        {
+            "source": F.lit("review"),
+            "positive": F.col("stars") > 3,
+            "words": F.when(is_training, words("text")),
+            "text": F.when(~is_training, F.col("text")),
+        }
+    )
     positive_share = F.avg(F.when(is_training, F.col("positive").cast("double")))
     labelled, prior = materialize_measured(labelled, F.coalesce(positive_share, F.lit(0.5)))
 
     tips = tip.where(has_text).select(F.lit("tip").alias("source"), "business_id", "text")
     texts = union_all([labelled.where(~is_training).select(*_RESULT), tips])
-    training = labelled.where(is_training).select(words("text").alias("words"), F.expr("double(positive) AS label"))
+    training = labelled.where(is_training).select("words", F.expr("double(positive) AS label"))
     counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(training)
     if prior in (0, 1) or not counting.vocabulary:
         return texts.withColumn("score", F.lit(prior))

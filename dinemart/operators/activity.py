@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.functions import computed_once
 from dinemart.functions.dates import leading_day, wall_clock_time
 from dinemart.functions.lists import piece_count, pieces
 from dinemart.operators.joins import union_all
@@ -44,7 +45,7 @@ def with_totals(businesses: DataFrame, *counts: DataFrame) -> DataFrame:
 def checkin_pieces(checkin: DataFrame) -> DataFrame:
     """One row per trimmed ``piece`` of each list, with its time as ``checked_at`` if it is one."""
     unpacked = checkin.withColumn("piece", F.explode(pieces("date"))).drop("date").withColumn("piece", F.trim("piece"))
-    return unpacked.withColumn("checked_at", wall_clock_time(F.col("piece")))
+    return unpacked.withColumn("checked_at", computed_once(wall_clock_time(F.col("piece"))))
 
 
 def checkin_times(checkin: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def checkin_times(checkin: DataFrame) -> DataFrame:
 
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the ``day`` of a review or tip, null where its date is unreadable."""
-    return rows.withColumn("day", leading_day("date"))
+    return rows.withColumn("day", computed_once(leading_day("date")))
 
 
 def distinct_reviews(review: DataFrame, *columns: str) -> DataFrame:
@@ -62,7 +63,7 @@ def distinct_reviews(review: DataFrame, *columns: str) -> DataFrame:
 
     Deliveries of one review are equal in all columns, so only the wanted ones need to be shuffled.
     """
-    return with_day(review).select("review_id", *columns).distinct()
+    return (with_day(review) if "day" in columns else review).select("review_id", *columns).distinct()
 
 
 def dated_ratings(review: DataFrame, *columns: str) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The user and review dumps as typed tables and bridge tables. No step here shuffles."""
+"""The user and review dumps as typed tables and bridge tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.dates import calendar_day
-from dinemart.functions.lists import NO_ENTRY, pieces
+from dinemart.functions.lists import NO_ENTRY, elite_entries, entries, pieces
+from dinemart.operators.joins import lookup_join
 
 
 def user_table(users: DataFrame) -> DataFrame:
@@ -24,6 +25,18 @@ def elite_bridge(users: DataFrame) -> DataFrame:
     return listed.withColumn("year", F.col("year").try_cast("int"))
 
 
+def known_friends(users: DataFrame) -> DataFrame:
+    """The friend bridge fit for joins: each other user on a list once, without the spaces around their id."""
+    listed = users.select("user_id", F.explode(entries("friends")).alias("friend_id")).where("user_id <> friend_id")
+    return lookup_join(listed, users.select(F.col("user_id").alias("friend_id")), "friend_id", "semi")
+
+
+def elite_years(users: DataFrame) -> DataFrame:
+    """The elite bridge fit for joins: each four-digit year of a list once, with ``20,20`` read as 2020."""
+    listed = users.select("user_id", F.explode(elite_entries("elite")).alias("year"))
+    return listed.where(F.col("year").rlike(r"^[1-9]\d{3}\z")).withColumn("year", F.col("year").try_cast("int"))
+
+
 def review_table(review: DataFrame) -> DataFrame:
     """Reviews with the date typed, repeated deliveries included."""
     return review.withColumn("date", calendar_day("date"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import lookup_join
+from dinemart.operators.joins import lookup_join, rows_missing_from
 from dinemart.operators.ranking import top_per_group
 from dinemart.schemas import Dimension
 
@@ -26,6 +26,17 @@ def resolved(dimension: Dimension, rows: DataFrame) -> DataFrame:
     return per_id.where(F.isnotnull(dimension.key) & (F.col("variants") == 1)).select(dimension.key, "variant.*")
 
 
+def unresolved_values(dimension: Dimension, rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """The distinct values of the listing that no id of the dimension resolves to."""
+    return rows_missing_from(listing.select(*dimension.columns).distinct(), resolved(dimension, rows))
+
+
+def with_resolving_id(listing: DataFrame, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """Add the smallest id that resolves to exactly a restaurant's values, or null."""
+    ids = resolved(dimension, rows).groupBy(*dimension.columns).agg(F.min(dimension.key).alias(dimension.key))
+    return lookup_join(listing, ids, dimension.columns, "left", nulls_match=True)
+
+
 def best_supported(dimension: Dimension, rows: DataFrame, fact: DataFrame, listing: DataFrame) -> DataFrame:
     """For each id, the variant that most fact rows bear out, with that ``support``. Ties go to the smaller values."""
     candidates = rows.where(F.isnotnull(dimension.key)).select(dimension.schema.names).distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dinemart.functions.flags import flag_map, offers
-from dinemart.functions.hours import weekly_periods
+from dinemart.functions.hours import by_weekday, daily_period
 from dinemart.functions.lists import labels
 from dinemart.operators.joins import lookup_join
 from dinemart.schemas import AMBIENCES, LISTING, SERVICES
@@ -75,8 +75,15 @@ def category_bridge(business: DataFrame) -> DataFrame:
 
 
 def opening_hours(business: DataFrame) -> DataFrame:
-    """One row per restaurant and stated weekday, with start and length in minutes, or nulls for junk."""
-    return restaurants(business).select("business_id", F.inline(weekly_periods(F.col("hours"))))
+    """One row per restaurant and stated weekday (Monday is 1), with start and length in minutes, or nulls for junk."""
+    week = F.posexplode(F.array(*by_weekday(F.col("hours")))).alias("day", "text")
+    return (
+        restaurants(business)
+        .select("business_id", week)
+        .where(F.isnotnull("text"))
+        .withColumns({"weekday": F.col("day") + 1, "period": daily_period(F.col("text"))})
+        .select("business_id", "weekday", "period.*")
+    )
 
 
 def _attribute(business: DataFrame, name: str) -> Column:

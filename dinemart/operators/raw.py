@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
+from dinemart.functions import computed_once
 from dinemart.functions.csv_text import csv_fields, csv_records, whole_number
 from dinemart.functions.json_text import STRICT, is_json_object
 from dinemart.schemas import BUSINESS, ID_LENGTH, TIP
@@ -22,8 +23,7 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     listing = F.when(is_json_object(line), F.from_json(line, _LINE_SCHEMA, STRICT))
-    # Filters are not pushed through a generator, so whatever follows, each line is parsed once.
-    parsed = lines.where(line.rlike(r"(?U)\S")).select("*", F.explode(F.array(listing)).alias("listing"))
+    parsed = lines.where(line.rlike(r"(?U)\S")).withColumn("listing", computed_once(listing))
 
     key = F.col("listing.business_id")
     status = F.when(F.isnull("listing"), MALFORMED).when(F.schema_of_variant(key) == "STRING", OK).otherwise(NO_KEY)
@@ -42,7 +42,7 @@ def parse_tip_files(files: DataFrame) -> DataFrame:
     A record is ``ok`` if it has all five fields and no more, and its count is empty or an integer.
     """
     records = files.select("file_id", F.posexplode(csv_records("body")).alias("number", "record")).where("number > 0")
-    split = records.select("file_id", "record", F.explode(F.array(csv_fields("record"))).alias("fields"))
+    split = records.select("file_id", "record", computed_once(csv_fields("record")).alias("fields"))
 
     values = {name: F.get("fields", index) for index, name in enumerate(TIP.names)}
     count_text = values["compliment_count"]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.community import elite_bridge, friend_bridge, review_table, user_table
+from dinemart.operators import community
 from dinemart.operators.joins import union_all
 from dinemart.operators.rollups import with_empty_groups
 from dinemart.sources.warehouse import Warehouse
@@ -13,13 +13,15 @@ from dinemart.sources.workspace import Workspace
 
 # For each table, the dump it comes from and the operator that derives it.
 _SOURCES = {
-    "user": ("users", user_table),
-    "friend": ("users", friend_bridge),
-    "elite": ("users", elite_bridge),
-    "review": ("review", review_table),
+    "user": ("users", community.user_table),
+    "friend": ("users", community.friend_bridge),
+    "elite": ("users", community.elite_bridge),
+    "review": ("review", community.review_table),
 }
 COMMUNITY_TABLES = tuple(_SOURCES)
 
+KNOWN_FRIENDS, ELITE_YEARS = "known_friend", "elite_year"
+
 
 def reload_community(workspace: Workspace, tables: Sequence[str] = COMMUNITY_TABLES) -> None:
     """Overwrite the tables from the dumps. Each is replaced whole, so a stopped reload is simply run again."""
@@ -38,3 +40,13 @@ def community_report(warehouse: Warehouse) -> DataFrame:
     per_user = stored.groupBy("table_name", "user_id").count()
     per_table = with_empty_groups(per_user, table_name=COMMUNITY_TABLES).groupBy("table_name")
     return per_table.agg(F.zeroifnull(F.sum("count")).alias("row_count"), F.count("user_id").alias("user_count"))
+
+
+def load_known_friends(warehouse: Warehouse, users: DataFrame) -> None:
+    """Rebuild the friend bridge in which every id is a user's."""
+    warehouse.overwrite(KNOWN_FRIENDS, community.known_friends(users))
+
+
+def load_elite_years(warehouse: Warehouse, users: DataFrame) -> None:
+    """Rebuild the elite bridge in which every row is a real year."""
+    warehouse.overwrite(ELITE_YEARS, community.elite_years(users))

@@ -1,8 +1,9 @@
 """Loading and repairing the dimension tables."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dinemart.operators.dimensions import best_supported, dimension_rows
+from dinemart.operators.dimensions import best_supported, dimension_rows, unresolved_values
 from dinemart.operators.joins import rows_missing_from
 from dinemart.schemas import Dimension
 from dinemart.sources.scratch import materialize, materialize_counted
@@ -26,6 +27,18 @@ def load_missing_rows(warehouse: Warehouse, dimension: Dimension, listing: DataF
     return added
 
 
+def extend_dimension(warehouse: Warehouse, dimension: Dimension, listing: DataFrame) -> None:
+    """Give the listing's values that no id resolves to a row each, under new ids above all stored ones."""
+    rows = warehouse.read(dimension.table)
+    # An id that only the fact table holds is taken too: its rows would suddenly stand for other values.
+    taken = rows.select(dimension.key).union(warehouse.read("fact").select(dimension.key))
+    [highest] = taken.select(F.zeroifnull(F.max(dimension.key))).first()
+    new_id = (highest + 1 + F.monotonically_increasing_id()).alias(dimension.key)
+    added, count = materialize_counted(unresolved_values(dimension, rows, listing).select(new_id, "*"))
+    if count:
+        warehouse.append(dimension.table, added)
+
+
 def repair_dimension(warehouse: Warehouse, dimension: Dimension, listing: DataFrame) -> DataFrame:
     """Reduce a dimension to its best supported row per id, and return those rows with their support."""
     kept = materialize(best_supported(dimension, warehouse.read(dimension.table), warehouse.read("fact"), listing))

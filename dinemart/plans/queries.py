@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from dinemart.operators.listing import restaurant_listing, restaurants, with_ambience_flags, with_service_flags
 from dinemart.operators.raw import OK, tip_line_counts
-from dinemart.plans import business, counters, ingest, star
-from dinemart.plans.community import COMMUNITY_TABLES, community_report, reload_community
+from dinemart.plans import business, community, counters, ingest, star
 from dinemart.plans.dimensions import load_dimension, load_missing_rows, repair_dimension
 from dinemart.plans.listing import ADD_AMBIENCE, ADD_ATTRIBUTES, FILTER, FINAL, build_listing
 from dinemart.plans.refresh import preview, refresh_report, refresh_warehouse, row_counts
@@ -137,9 +136,23 @@ def review_table_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 def community_tables_reload(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload the four community tables after a run that got through two; returns the counts of what is stored."""
     workspace = sandbox(spark, sf_dir, dumps=["users", "review"])
-    reload_community(workspace, COMMUNITY_TABLES[:2])
-    reload_community(workspace)
-    return community_report(workspace.warehouse)
+    community.reload_community(workspace, community.COMMUNITY_TABLES[:2])
+    community.reload_community(workspace)
+    return community.community_report(workspace.warehouse)
+
+
+def known_friend_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the friend bridge without padding, repeats and unknown ids; returns it."""
+    warehouse = sandbox(spark, sf_dir).warehouse
+    community.load_known_friends(warehouse, read_table(spark, sf_dir, "users"))
+    return warehouse.read(community.KNOWN_FRIENDS)
+
+
+def elite_year_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the elite bridge with 2020 mended and without junk or repeats; returns it."""
+    warehouse = sandbox(spark, sf_dir).warehouse
+    community.load_elite_years(warehouse, read_table(spark, sf_dir, "users"))
+    return warehouse.read(community.ELITE_YEARS)
 
 
 def warehouse_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -227,6 +240,20 @@ def fact_restaurant_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse.read("fact")
 
 
+def fact_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reduce the fact table to the fullest row of each business; returns it."""
+    warehouse = sandbox(spark, sf_dir).warehouse
+    star.deduplicate_facts(warehouse)
+    return warehouse.read("fact")
+
+
+def fact_dimension_rekey(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Replace the restaurants' missing, ambiguous and outdated dimension ids; returns the fact table."""
+    warehouse = sandbox(spark, sf_dir).warehouse
+    star.rekey_facts(warehouse, read_table(spark, sf_dir, "business"))
+    return warehouse.read("fact")
+
+
 def review_measures_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add review count, mean rating and latest review day to the fact table; returns it."""
     warehouse = sandbox(spark, sf_dir).warehouse
@@ -248,5 +275,5 @@ def _loaded_dimension(spark: SparkSession, sf_dir: str, dimension: Dimension) ->
 
 def _loaded_community_table(spark: SparkSession, sf_dir: str, dump: str, table: str) -> DataFrame:
     workspace = sandbox(spark, sf_dir, dumps=[dump])
-    reload_community(workspace, [table])
+    community.reload_community(workspace, [table])
     return workspace.warehouse.read(table)

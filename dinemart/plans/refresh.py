@@ -10,14 +10,13 @@ from dinemart.operators.joins import union_all
 from dinemart.plans.counters import refresh_counters
 from dinemart.plans.dimensions import load_dimension
 from dinemart.plans.listing import FINAL, build_listing
-from dinemart.schemas import DIMENSIONS, GEOGRAPHY
+from dinemart.schemas import DIMENSIONS, GEOGRAPHY, STAR_TABLES
 from dinemart.session import run_together
 from dinemart.sources.warehouse import Warehouse
 from dinemart.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-STAR_TABLES = ("fact", *(dimension.table for dimension in DIMENSIONS))
 REFRESH_STEPS = ("listing", *(dimension.table for dimension in DIMENSIONS), "counters")
 PREVIEW_ROWS = 20
 

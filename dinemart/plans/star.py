@@ -1,15 +1,17 @@
-"""Creating, extending and exporting the star schema."""
+"""Creating, maintaining and exporting the star schema."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.errors import WarehouseError
 from dinemart.operators.activity import checkin_counts, tip_counts, with_totals
-from dinemart.operators.dimensions import minted_id
-from dinemart.operators.facts import flatten_star, merge_restaurants, with_review_measures
+from dinemart.operators.dimensions import minted_id, with_resolving_id
+from dinemart.operators.facts import flatten_star, merge_restaurants, one_row_per_business, with_review_measures
 from dinemart.operators.listing import restaurant_listing
+from dinemart.plans.dimensions import extend_dimension
 from dinemart.quality.keys import audit_dimension_keys
 from dinemart.schemas import DIMENSIONS, FACT, GEOGRAPHY, Dimension
+from dinemart.sources.paths import overwrite_output
 from dinemart.sources.scratch import materialize
 from dinemart.sources.warehouse import Warehouse
 
@@ -44,6 +46,28 @@ def sync_restaurants(warehouse: Warehouse, business: DataFrame) -> None:
     warehouse.overwrite("fact", merged)
 
 
+def deduplicate_facts(warehouse: Warehouse) -> None:
+    """Leave one fact row per business, so that sums over the star count none twice."""
+    warehouse.overwrite("fact", one_row_per_business(warehouse.read("fact")))
+
+
+def rekey_facts(warehouse: Warehouse, business: DataFrame) -> int:
+    """Point each restaurant's fact rows at dimension rows that match its current listing.
+
+    The dimensions are extended first, so the star is sound after a stop at any point, and a second
+    run changes nothing. Returns the number of fact rows that belong to a restaurant.
+    """
+    in_fact = warehouse.read("fact").select("business_id").distinct()
+    listing = materialize(restaurant_listing(business).join(in_fact, "business_id", "semi"))
+    keyed = listing
+    for dimension in DIMENSIONS:
+        extend_dimension(warehouse, dimension, listing)
+        keyed = with_resolving_id(keyed, dimension, warehouse.read(dimension.table))
+    ids = keyed.select("business_id", *(dimension.key for dimension in DIMENSIONS))
+    warehouse.stage("temp_dimension_ids", ids, "business_id")
+    return warehouse.update("fact", "temp_dimension_ids", "business_id")
+
+
 def refresh_review_measures(warehouse: Warehouse, review: DataFrame) -> None:
     """Add the review measures to the fact table, or recompute them."""
     warehouse.overwrite("fact", with_review_measures(warehouse.read("fact"), review))
@@ -52,7 +76,7 @@ def refresh_review_measures(warehouse: Warehouse, review: DataFrame) -> None:
 def export_flat(warehouse: Warehouse, folder: str) -> DataFrame:
     """Overwrite a Parquet folder with the star as one flat table, and return the export."""
     flat = flatten_star(warehouse.read("fact"), _stored_dimensions(warehouse))
-    flat.write.mode("overwrite").parquet(folder)
+    overwrite_output(flat, folder, "parquet")
     return warehouse.spark.read.schema(flat.schema).parquet(folder)
 
 

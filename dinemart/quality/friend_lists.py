@@ -14,7 +14,7 @@ def audit_friend_lists(users: DataFrame) -> DataFrame:
     pairs = (
         listed.withColumn("entry", F.trim("entry"))
         .groupBy(F.least("owner", "entry").alias("low"), F.greatest("owner", "entry").alias("high"))
-        .agg(F.count_if(F.expr("owner <= entry")).alias("upward"), F.count_if(F.expr("owner > entry")).alias("downward"))
+        .agg(F.expr("count_if(owner <= entry) AS upward"), F.expr("count_if(owner > entry) AS downward"))
     )
     directed = pairs.selectExpr(
         "stack(2, low, high, upward, high, low, downward) AS (owner, entry, copies)",

@@ -1,12 +1,12 @@
-"""Do the ids and the stored counters hold up? Rows are counted per id before any join, so hot ids cost nothing."""
+"""Do the ids hold up? Rows are counted per id before any join, so hot ids cost nothing."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.activity import checkin_counts, counter_names, keyed_tips, tip_counts, totals
-from dinemart.operators.joins import lookup_join, union_all
+from dinemart.operators.activity import keyed_tips
+from dinemart.operators.joins import union_all
 from dinemart.operators.rollups import with_empty_groups
 from dinemart.schemas import Dimension
 
@@ -45,7 +45,8 @@ def audit_references(target: DataFrame, key: str, pointing: Mapping[str, DataFra
     """For each named table, how many of its rows have a null ``key`` or one that the target lacks."""
     references = {f"{table}.{key}": rows for table, rows in pointing.items()}
     pointers = union_all(rows.select(F.lit(name).alias("reference"), key) for name, rows in references.items())
-    per_id = pointers.groupBy("reference", key).count().join(target.select(key, F.lit(True).alias("known")), key, "left")
+    known = target.select(key, F.lit(True).alias("known"))
+    per_id = pointers.groupBy("reference", key).count().join(known, key, "left")
 
     orphan = F.isnotnull(key) & F.isnull("known")
     return (
@@ -68,18 +69,3 @@ def audit_all_references(
     to_business = {"checkin": checkin, "tip": keyed_tips(tip), "review": review, "fact": fact}
     to_users = {"tip": tip, "review": review}
     return audit_references(business, "business_id", to_business).union(audit_references(users, "user_id", to_users))
-
-
-def counter_drift(fact: DataFrame, checkin: DataFrame, tip: DataFrame) -> DataFrame:
-    """The stored counter values that a refresh would change, with the actual total and the fact rows affected."""
-    actual = totals(checkin_counts(checkin), tip_counts(tip))
-    names = counter_names(actual)
-    stored = (
-        fact.where(F.isnotnull("business_id"))
-        .unpivot("business_id", names, "counter", "stored")
-        .groupBy("business_id", "counter", "stored")
-        .agg(F.count("*").alias("fact_rows"))
-    )
-    per_counter = actual.unpivot("business_id", names, "counter", "actual")
-    compared = lookup_join(stored, per_counter, ["business_id", "counter"], "left").fillna(0, ["actual"])
-    return compared.where(~F.equal_null("stored", "actual")).select(*stored.columns[:3], "actual", "fact_rows")

@@ -1,12 +1,13 @@
-"""Faults in the business listings: split spellings, double entries and lossy flag rules."""
+"""Faults in the business listings: split spellings, double entries, lossy flag rules and sudden changes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinemart.operators.edit_distance import similar_name_pairs
 from dinemart.operators.joins import lookup_join
 from dinemart.operators.listing import ambience_flags, ambience_map, offered_services, restaurants, stated_services
 from dinemart.operators.rollups import with_empty_groups
+from dinemart.operators.versions import TRACKED
 
 
 def city_spellings(business: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def double_listings(business: DataFrame) -> DataFrame:
     compared = ("name", "address", "postal_code")
     plain = restaurants(business).withColumns({column: _plain(column) for column in compared})
     complete = plain.where(F.least(*(F.zeroifnull(F.length(column)) for column in compared)) > 0)
-    block = F.struct("address", "postal_code").alias("block")
+    block = F.to_json(F.array("address", "postal_code")).alias("block")
     return similar_name_pairs(complete.select(F.col("business_id").alias("id"), block, "name"))
 
 
@@ -52,5 +53,26 @@ def compare_flag_rules(business: DataFrame) -> DataFrame:
     )
 
 
+def changes_per_dump(history: DataFrame) -> DataFrame:
+    """How many businesses each dump added, renamed, moved, closed and reopened. A jump suggests a broken export."""
+    in_time = Window.partitionBy("business_id").orderBy(F.asc_nulls_first("valid_from"))
+
+    def changed(column: str) -> Column:
+        return (F.col("version") > 1) & ~F.equal_null(column, f"before.{column}")
+
+    return (
+        history.withColumn("before", F.lag(F.struct(*TRACKED)).over(in_time))
+        .where(F.isnotnull("valid_from"))
+        .groupBy(F.col("valid_from").alias("dumped_at"))
+        .agg(
+            F.count_if(F.col("version") == 1).alias("added"),
+            F.count_if(changed("name")).alias("renamed"),
+            F.count_if(changed("city") | changed("state")).alias("moved"),
+            F.count_if(F.expr("before.is_open = 1 AND is_open = 0")).alias("closed"),
+            F.count_if(F.expr("before.is_open = 0 AND is_open = 1")).alias("reopened"),
+        )
+    )
+
+
 def _plain(column: str) -> Column:
     return F.lower(F.trim(column))

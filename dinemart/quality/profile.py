@@ -22,7 +22,8 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         for table, names in columns.items()
     )
     value = F.col("value")
-    identity = F.when(F.octet_length(value) < _DIGEST_BYTES, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+    digest = F.unhex(F.sha2(value, 256))
+    identity = F.when(F.octet_length(value) < _DIGEST_BYTES, value.cast("binary")).otherwise(digest)
     per_value = values.groupBy(
         "table_name",
         "column_name",

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dinemart.operators.raw import usable_listings
+from dinemart.operators.versions import listing_history
+from dinemart.quality.counters import counter_drift, overcounted_checkins, recover_tip_keys
 from dinemart.quality.friend_lists import audit_friend_lists
-from dinemart.quality.keys import audit_all_references, audit_dimension_keys, counter_drift
-from dinemart.quality.listings import city_spellings, compare_flag_rules, double_listings
+from dinemart.quality.keys import audit_all_references, audit_dimension_keys
+from dinemart.quality.listings import changes_per_dump, city_spellings, compare_flag_rules, double_listings
 from dinemart.quality.profile import profile_text_columns
 from dinemart.quality.schema_drift import infer_fields
 from dinemart.sources.dumps import SITE_DUMPS
@@ -26,6 +29,22 @@ def counter_drift_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counter_drift(*read_tables(spark, sf_dir, "fact", "checkin", "tip"))
 
 
+def checkin_overcount_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The businesses whose check-in counter includes empty, unreadable or repeated pieces."""
+    return overcounted_checkins(read_table(spark, sf_dir, "checkin"))
+
+
+def tip_key_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The damaged business ids that the tip counter loses, with the business that each one meant."""
+    return recover_tip_keys(*read_tables(spark, sf_dir, "business", "tip"))
+
+
+def listing_change_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many businesses each listing dump added, renamed, moved, closed and reopened."""
+    business, lines = read_tables(spark, sf_dir, "business", "business_lines")
+    return changes_per_dump(listing_history(business, usable_listings(lines)))
+
+
 def source_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and lengths of every text column of the five dumps."""
     return profile_text_columns({table: read_table(spark, sf_dir, table) for table in SITE_DUMPS})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinemart.functions.hours import is_open_at, minute_of_week, weekly_periods
+from dinemart.functions.hours import has_valid_day, is_open_at, weekly_periods
 from dinemart.operators.activity import checkin_times, distinct_reviews, with_day
 from dinemart.operators.joins import lookup_join, union_all
 from dinemart.operators.listing import at_restaurants, restaurants
@@ -44,13 +44,14 @@ def monthly_trend(business: DataFrame, checkin: DataFrame) -> DataFrame:
 
 def outside_hours(business: DataFrame, checkin: DataFrame) -> DataFrame:
     """For each restaurant with valid hours and check-ins, how many of these fall outside the hours."""
-    valid = F.filter(weekly_periods(F.col("hours")), lambda period: period["open_minutes"].isNotNull())
-    schedules = restaurants(business).select("business_id", valid.alias("periods")).where(F.size("periods") > 0)
+    hours = F.col("hours")
+    with_hours = restaurants(business).where(has_valid_day(hours))
+    schedules = with_hours.select("business_id", weekly_periods(hours).alias("periods"))
+    while_closed = ~is_open_at(F.col("periods"), F.col("checked_at"))
     return (
         checkin_times(lookup_join(checkin, schedules, "business_id"))
-        .withColumn("minute", minute_of_week("checked_at"))
         .groupBy("business_id")
-        .agg(F.count("*").alias("checkins"), F.count_if(~is_open_at("periods", F.col("minute"))).alias("outside"))
+        .agg(F.count("*").alias("checkins"), F.count_if(while_closed).alias("outside"))
     )
 
 

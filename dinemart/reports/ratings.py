@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dinemart.functions.lists import entries, labels
+from dinemart.functions.lists import elite_entries, labels
 from dinemart.operators.activity import dated_ratings, distinct_reviews
 from dinemart.operators.listing import restaurants
 
@@ -60,9 +60,7 @@ def elite_comparison(users: DataFrame, review: DataFrame) -> DataFrame:
             F.count_if(F.col("stars").isin(1, 5)).alias("extremes"),
         )
     )
-    # The dump writes the year 2020 as "20,20".
-    elite_years = F.transform(entries("elite"), lambda entry: F.when(entry == "20", "2020").otherwise(entry))
-    is_elite = F.array_contains(elite_years, F.col("year").cast("string")).eqNullSafe(True)
+    is_elite = F.array_contains(elite_entries("elite"), F.col("year").cast("string")).eqNullSafe(True)
     return (
         per_author.join(users, "user_id")
         .groupBy("year", is_elite.alias("is_elite"))

@@ -2,13 +2,18 @@
 
 from posixpath import basename, dirname, join
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from dinemart.errors import SettingError
 
 # Spark leaves this file in an output folder once every task has committed. Some clusters turn it
 # off, so writers whose output is judged by it ask for it explicitly.
 MARKER = "_SUCCESS"
 WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# What Spark's writers and committers leave in an output folder.
+_OUTPUT_NAMES = "{part-,_SUCCESS,_temporary,__magic,.spark-staging}*"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -39,6 +44,19 @@ def completed_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(basename(dirname(marker.getPath().toString())) for marker in file_system.globStatus(pattern) or ())
 
 
+def overwrite_output(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Write rows in place of an earlier output. A mistyped path that holds anything else is refused, not wiped."""
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, folder)
+
+    def matches(pattern: str) -> int:
+        return len(file_system.globStatus(_locate(spark, join(folder, pattern))[1]) or ())
+
+    if file_system.isFile(location) or matches("*") > matches(_OUTPUT_NAMES):
+        raise SettingError(f"{folder} holds files that are not an earlier output, so it is left as it is")
+    rows.write.mode("overwrite").options(**WRITE_MARKER).format(file_format).save(folder)
+
+
 def make_folder(spark: SparkSession, folder: str, temporary: bool = False) -> None:
     """Create a new folder. A temporary one is removed when the application ends."""
     file_system, location = _locate(spark, folder)

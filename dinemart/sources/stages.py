@@ -25,7 +25,7 @@ class Stages:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace a stage, or create it."""
-        rows.write.mode("overwrite").options(**paths.WRITE_MARKER).format(self.file_format).save(self.path(name))
+        paths.overwrite_output(rows, self.path(name), self.file_format)
 
     def completed_at(self, name: str) -> int | None:
         """When a stage was finished; ``None`` if it is missing or half written."""

@@ -7,13 +7,15 @@ from posixpath import join
 
 from pyspark.sql import SparkSession
 
+from dinemart.schemas import STAR_TABLES
 from dinemart.session import run_together
 from dinemart.settings import Settings
-from dinemart.sources.dumps import Dumps
+from dinemart.sources import paths
+from dinemart.sources.dumps import DUMP_FORMATS, Dumps
 from dinemart.sources.jdbc_warehouse import JdbcWarehouse
 from dinemart.sources.parquet_warehouse import ParquetWarehouse
 from dinemart.sources.scratch import new_folder
-from dinemart.sources.snapshot import read_table
+from dinemart.sources.snapshot import read_table, table_path
 from dinemart.sources.stages import Stages
 from dinemart.sources.warehouse import Warehouse
 
@@ -41,6 +43,18 @@ class Workspace:
         return ParquetWarehouse(self.spark, location, self.settings.warehouse_base)
 
 
+def take_snapshot(workspace: Workspace, folder: str) -> list[str]:
+    """Copy the dumps and star tables that exist into a new snapshot folder, and return their names.
+
+    Analyses then parse no dump again, read only the columns they need, and put no load on the warehouse.
+    """
+    spark, dumps, warehouse = workspace.spark, workspace.dumps, workspace.warehouse
+    tables = {name: dumps.read(name) for name in DUMP_FORMATS if paths.exists(spark, dumps.path(name))}
+    tables |= {name: warehouse.read(name) for name in STAR_TABLES if warehouse.exists(name)}
+    run_together(spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables)
+    return list(tables)
+
+
 def sandbox(spark: SparkSession, sf_dir: str, dumps: Sequence[str] = ()) -> Workspace:
     """A scratch workspace for running jobs on a snapshot without changing it.
 

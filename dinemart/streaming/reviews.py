@@ -24,7 +24,8 @@ def start_review_load(review: DataFrame, business: DataFrame, target: StreamTarg
     warehouse = target.warehouse
 
     def commit(batch: DataFrame, load_id: str) -> None:
-        arrived = distinct_reviews(batch, "user_id", "business_id", "stars", "day").withColumnRenamed("day", "review_day")
+        arrived = distinct_reviews(batch, "user_id", "business_id", "stars", "day")
+        arrived = arrived.withColumnRenamed("day", "review_day")
         stored = union_all(stored_or_empty(warehouse, table, arrived) for table in (REVIEWS, quarantine_of(REVIEWS)))
         new = arrived.join(stored.where(days_near(arrived, "review_day")), "review_id", "anti")
         with cached(validate_reviews(new, business).sortWithinPartitions("review_day")) as checked:

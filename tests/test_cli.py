@@ -47,13 +47,19 @@ def test_every_load_writes_to_the_warehouse(run, workspace, name):
     assert list(Path(workspace.settings.warehouse).glob("*/*/_SUCCESS"))
 
 
-def test_community_stream_export_and_query_commands(spark, run, odd_snapshot, tmp_path):
+def test_community_stream_and_export_commands(spark, run, tmp_path):
     assert "friend" in run("community")
     run("stream", "checkin-counter", tmp_path / "checkpoint")
     run("export", tmp_path / "flat")
     assert spark.read.parquet(str(tmp_path / "flat")).where(f"business_id = '{PIZZA}'").first().nbchekin == 15
-    run("query", "friend_list_audit", odd_snapshot, "--output", tmp_path / "audit")
-    assert spark.read.parquet(str(tmp_path / "audit")).count() == 5
+
+
+def test_queries_run_on_a_snapshot_of_the_dumps_and_the_warehouse(spark, run, tmp_path):
+    run("counters")
+    assert "users" in run("snapshot", tmp_path / "snapshot")
+    for name, rows in {"friend_list_audit": 5, "counter_drift_report": 0}.items():
+        run("query", name, tmp_path / "snapshot", "--output", tmp_path / name)
+        assert spark.read.parquet(str(tmp_path / name)).count() == rows
 
 
 def test_failures_are_reported_with_an_exit_status(spark, tmp_path, capsys):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dinemart.functions.csv_text import csv_fields, csv_records, whole_number
 from dinemart.functions.dates import calendar_day, leading_day, wall_clock_time
 from dinemart.functions.flags import flag_map, offers
-from dinemart.functions.hours import is_open_at, minute_of_week, weekly_periods
+from dinemart.functions.hours import daily_period, has_valid_day, is_open_at, weekly_periods
 from dinemart.functions.json_text import blank_strings, is_json_object
 from dinemart.functions.lists import entries, labels, piece_count, pieces
 from dinemart.functions.words import words
@@ -63,7 +63,8 @@ def test_lists_keep_empty_pieces_until_asked_for_labels(expect):
 
 
 def test_only_wifi_counts_free_as_offered(expect):
-    yes, no = ["True", "true", "u'True'"], ["False", "None", "u'no'", "'paid'", " True", "'true", "", None]
+    yes = ["True", "true", "u'True'"]
+    no = ["False", "None", "u'no'", "'paid'", " True", "'true", "U'true'", "", None]
     free = ["u'free'", "'FREE'", "free"]
     expect(lambda value: offers("WiFi", value), dict.fromkeys(yes + free, True) | dict.fromkeys(no, False))
     expect(lambda value: offers("GoodForKids", value), dict.fromkeys(yes, True) | dict.fromkeys(no + free, False))
@@ -73,7 +74,7 @@ def test_flag_text_is_read_wholly_or_not_at_all(expect):
     readable = {
         "{'casual': True, 'divey': False}": {"casual": True, "divey": False},
         ' { "casual" :true,"loud":null } ': {"casual": True, "loud": None},
-        "{'Truely': True}": {"Truely": True},
+        "{'Truely': True, 'isFalse': False}": {"Truely": True, "isFalse": False},
         "{}": {},
     }
     repairable = {"{u'casual': True, 'menu': None}": {"casual": True, "menu": None}}
@@ -86,17 +87,18 @@ def sunday_hours(text: Column) -> Column:
     return F.struct(*((text if day == "Sunday" else F.lit(None).cast("string")).alias(day) for day in WEEKDAYS))
 
 
-def test_hours_run_into_the_next_day_and_junk_keeps_its_day(expect):
-    valid = {"9:0-17:30": [(7, 540, 510)], "18:00-02:0": [(7, 1080, 480)], "0:0-0:0": [(7, 0, 1440)], None: []}
-    junk = dict.fromkeys(["closed", "9:0-", "24:0-3:0", "9:60-10:0", " 9:0-10:0", "9:0-10:0\n"], [(7, None, None)])
-    expect(lambda text: weekly_periods(sunday_hours(text)), valid | junk)
+def test_hours_run_into_the_next_day_and_junk_opens_no_period(expect):
+    valid = {"9:0-17:30": (540, 510), "18:00-02:0": (1080, 480), "0:0-0:0": (0, 1440)}
+    junk = ["closed", "9:0-", "24:0-3:0", "9:60-10:0", " 9:0-10:0", "9:0-10:0\n"]
+    expect(daily_period, valid | dict.fromkeys([*junk, None], (None, None)))
+    expect(lambda text: has_valid_day(sunday_hours(text)), dict.fromkeys(valid, True) | dict.fromkeys(junk, False))
 
 
 def test_sunday_night_reaches_into_monday(expect):
     periods = weekly_periods(sunday_hours(F.lit("18:0-2:0")))
     inside, outside = ["2024-01-07 18:00:00", "2024-01-08 01:59:59"], ["2024-01-07 17:59:59", "2024-01-08 02:00:00"]
     expect(
-        lambda text: is_open_at(periods, minute_of_week(wall_clock_time(text))),
+        lambda text: is_open_at(periods, wall_clock_time(text)),
         dict.fromkeys(inside, True) | dict.fromkeys(outside, False),
     )
 

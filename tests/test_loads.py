@@ -6,12 +6,13 @@ from datetime import date
 
 import pytest
 
-from dinemart.errors import WarehouseError
+from dinemart.errors import SettingError, WarehouseError
+from dinemart.operators.dimensions import resolved
 from dinemart.operators.listing import restaurant_listing
 from dinemart.plans import business, counters, ingest, queries, refresh, star
 from dinemart.plans.community import community_report, reload_community
 from dinemart.plans.dimensions import load_dimension, load_missing_rows, repair_dimension
-from dinemart.schemas import DIMENSIONS, GEOGRAPHY
+from dinemart.schemas import DIMENSIONS, GEOGRAPHY, STAR_TABLES
 from dinemart.settings import Settings
 from dinemart.sources.database import disposable_database
 from dinemart.sources.snapshot import read_table
@@ -42,7 +43,7 @@ def either(request, spark, workspace) -> Workspace:
         return workspace
     location = disposable_database(spark, Settings())
     workspace = Workspace(spark, replace(workspace.settings, warehouse=location, db_connections=2))
-    for table in refresh.STAR_TABLES:
+    for table in STAR_TABLES:
         workspace.warehouse.overwrite(table, frame(spark, table, ODD_TABLES[table]))
     return workspace
 
@@ -109,6 +110,38 @@ def test_a_second_run_leaves_the_fact_table_as_it_is(either, job, dump):
     assert_rows(either.warehouse.read("fact"), once)
 
 
+def test_rekeying_makes_every_id_of_a_restaurant_resolve_to_its_listing(either):
+    warehouse, dump = either.warehouse, either.dumps.read("business")
+    before, listing = frame(either.spark, "fact", odd_rows.FACT), restaurant_listing(dump)
+    assert star.rekey_facts(warehouse, dump) == 6
+
+    fact = warehouse.read("fact")
+    assert_rows(stored_counters(warehouse), before.select("business_id", "nbchekin", "nbtip").collect())
+    assert_rows(fact.join(listing, "business_id", "anti"), before.join(listing, "business_id", "anti").collect())
+    for dimension in DIMENSIONS:
+        rows, described = resolved(dimension, warehouse.read(dimension.table)), ["business_id", *dimension.columns]
+        found = fact.join(listing, "business_id", "semi").join(rows, dimension.key)
+        assert_rows(found.select(described), before.join(listing, "business_id").select(described).collect())
+    assert_rows(warehouse.read(GEOGRAPHY.table), [*ODD_TABLES[GEOGRAPHY.table], (10, "XA", " alder")])
+
+    once, sizes = fact.collect(), refresh.row_counts(warehouse)
+    star.rekey_facts(warehouse, dump)
+    assert_rows(warehouse.read("fact"), once)
+    assert refresh.row_counts(warehouse) == sizes
+
+
+def test_an_export_replaces_an_earlier_export_but_nothing_else(workspace, tmp_path):
+    folder = tmp_path / "flat"
+    for _ in range(2):
+        assert star.export_flat(workspace.warehouse, str(folder)).count() == len(odd_rows.FACT)
+    notes = folder / "notes.txt"
+    notes.write_text("keep")
+    for mistyped in (folder, notes, tmp_path):
+        with pytest.raises(SettingError, match="not an earlier output"):
+            star.export_flat(workspace.warehouse, str(mistyped))
+    assert notes.read_text() == "keep"
+
+
 def test_community_tables_are_replaced_whole(either):
     reload_community(either, ["user", "friend"])
     reload_community(either)
