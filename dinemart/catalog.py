@@ -1,8 +1,8 @@
-"""The jobs by name: loads and streams with the dumps that they read, and the snapshot queries with their SQL."""
+"""The jobs by name: loads and streams with the dumps that they read, and the snapshot queries."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from importlib import import_module, resources
+from importlib import import_module
 from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,9 +78,3 @@ def snapshot_queries() -> dict[str, Query]:
         for name, function in getmembers(module, isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def equivalent_sql(query: Query) -> str | None:
-    """DuckDB SQL that gives the same rows from the snapshot's tables, where the result is fixed."""
-    file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -1,35 +1,9 @@
-WITH RECURSIVE restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-category AS (
-    SELECT DISTINCT business_id, trim(raw, ' ') AS category
-    FROM (SELECT business_id, unnest(string_split(lower(categories), ',')) AS raw FROM restaurant)
-    WHERE category <> ''
-),
-offered AS (
-    SELECT business_id,
-           coalesce(lower(regexp_replace(attributes.OutdoorSeating, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS OutdoorSeating,
-           coalesce(lower(regexp_replace(attributes.RestaurantsDelivery, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsDelivery,
-           coalesce(lower(regexp_replace(attributes.RestaurantsTableService, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsTableService,
-           coalesce(lower(regexp_replace(attributes.RestaurantsTakeOut, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsTakeOut,
-           coalesce(lower(regexp_replace(attributes.RestaurantsGoodForGroups, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsGoodForGroups,
-           coalesce(lower(regexp_replace(attributes.RestaurantsReservations, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsReservations,
-           coalesce(lower(regexp_replace(attributes.GoodForKids, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS GoodForKids,
-           coalesce(lower(regexp_replace(attributes.WiFi, '^u?''(.*)''$', '\1')) IN ('true', 'free'), false)
-               AS WiFi
-    FROM restaurant
-),
-item AS (
-    SELECT business_id, category AS item FROM category
+-- Uses: restaurant, offered_services, restaurant_category
+WITH RECURSIVE item AS (
+    SELECT business_id, category AS item FROM restaurant_category
     UNION ALL
-    SELECT business_id, item FROM (UNPIVOT offered ON COLUMNS(* EXCLUDE (business_id)) INTO NAME item VALUE holds)
+    SELECT business_id, item
+    FROM (UNPIVOT offered_services ON COLUMNS(* EXCLUDE (business_id)) INTO NAME item VALUE holds)
     WHERE holds
 ),
 held AS (

@@ -1,20 +1,11 @@
-WITH RECURSIVE entry AS (
-    SELECT user_id, trim(raw, ' ') AS friend_id
-    FROM (SELECT user_id, unnest(string_split(friends, ',')) AS raw FROM users)
-),
-arc AS (
-    SELECT * FROM entry WHERE user_id <> friend_id AND friend_id IN (SELECT user_id FROM users)
-),
-link AS (
-    SELECT user_id, friend_id FROM arc UNION SELECT friend_id, user_id FROM arc
-),
-reached(user_id, hops, nearest_elite) USING KEY (user_id) AS (
+-- Uses: friend_link
+WITH RECURSIVE reached(user_id, hops, nearest_elite) USING KEY (user_id) AS (
     SELECT user_id, 0, user_id FROM users
     WHERE list_bool_or([regexp_full_match(trim(raw, ' '), '[0-9]+') FOR raw IN string_split(elite, ',')])
     UNION ALL
-    SELECT link.friend_id, min(hops) + 1, min(nearest_elite)
-    FROM reached JOIN link USING (user_id)
-    WHERE link.friend_id NOT IN (SELECT user_id FROM recurring.reached)
+    SELECT friend_link.friend_id, min(hops) + 1, min(nearest_elite)
+    FROM reached JOIN friend_link USING (user_id)
+    WHERE friend_link.friend_id NOT IN (SELECT user_id FROM recurring.reached)
     GROUP BY 1
 )
 SELECT user_id, hops, nearest_elite FROM users LEFT JOIN reached USING (user_id)

@@ -1,20 +1,11 @@
-WITH RECURSIVE entry AS (
-    SELECT user_id, trim(raw, ' ') AS friend_id
-    FROM (SELECT user_id, unnest(string_split(friends, ',')) AS raw FROM users)
-),
-arc AS (
-    SELECT * FROM entry WHERE user_id <> friend_id AND friend_id IN (SELECT user_id FROM users)
-),
-link AS (
-    SELECT user_id, friend_id FROM arc UNION SELECT friend_id, user_id FROM arc
-),
-labelled(user_id, component) USING KEY (user_id) AS (
+-- Uses: friend_link
+WITH RECURSIVE labelled(user_id, component) USING KEY (user_id) AS (
     SELECT user_id, user_id FROM users
     UNION ALL
-    SELECT link.friend_id, min(changed.component)
+    SELECT friend_link.friend_id, min(changed.component)
     FROM labelled changed
-    JOIN link ON link.user_id = changed.user_id
-    JOIN recurring.labelled so_far ON so_far.user_id = link.friend_id
+    JOIN friend_link ON friend_link.user_id = changed.user_id
+    JOIN recurring.labelled so_far ON so_far.user_id = friend_link.friend_id
     WHERE changed.component < so_far.component
     GROUP BY 1
 )

@@ -1,30 +1,14 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-),
-entry AS (
-    SELECT user_id, trim(raw, ' ') AS friend_id
-    FROM (SELECT user_id, unnest(string_split(friends, ',')) AS raw FROM users)
-),
-friend AS (
-    SELECT user_id, friend_id FROM entry WHERE user_id <> friend_id
-    INTERSECT
-    SELECT friend_id, user_id FROM entry
-),
-first_visit AS (
-    SELECT user_id, business_id, min(day) AS day FROM once SEMI JOIN restaurant USING (business_id)
+-- Uses: restaurant, distinct_review, friendship
+WITH first_visit AS (
+    SELECT user_id, business_id, min(day) AS day FROM distinct_review SEMI JOIN restaurant USING (business_id)
     WHERE user_id IS NOT NULL AND day IS NOT NULL
     GROUP BY 1, 2
 ),
 led AS (
     SELECT DISTINCT mine.business_id, mine.user_id
     FROM first_visit mine
-    JOIN friend ON friend.user_id = mine.user_id
-    JOIN first_visit theirs ON theirs.user_id = friend.friend_id AND theirs.business_id = mine.business_id
+    JOIN friendship ON friendship.user_id = mine.user_id
+    JOIN first_visit theirs ON theirs.user_id = friendship.friend_id AND theirs.business_id = mine.business_id
     WHERE mine.day - theirs.day BETWEEN 1 AND 30
 )
 SELECT business_id, count(*) AS reviewers, count(led.user_id) AS led_reviewers

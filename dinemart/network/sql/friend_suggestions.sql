@@ -1,20 +1,12 @@
-WITH entry AS (
-    SELECT user_id, trim(raw, ' ') AS friend_id
-    FROM (SELECT user_id, unnest(string_split(friends, ',')) AS raw FROM users)
-),
-friend AS (
-    SELECT user_id, friend_id FROM entry WHERE user_id <> friend_id
-    INTERSECT
-    SELECT friend_id, user_id FROM entry
-),
-candidate AS (
+-- Uses: friendship
+WITH candidate AS (
     SELECT a.user_id, b.user_id AS friend_id, count(*) AS common_friends
-    FROM friend a JOIN friend b ON a.friend_id = b.friend_id AND a.user_id <> b.user_id
+    FROM friendship a JOIN friendship b ON a.friend_id = b.friend_id AND a.user_id <> b.user_id
     GROUP BY 1, 2
     HAVING common_friends >= 2
 )
 SELECT user_id, friend_id AS suggested_id,
        (row_number() OVER (PARTITION BY user_id ORDER BY common_friends DESC, friend_id))::INT AS position,
        common_friends
-FROM candidate ANTI JOIN friend USING (user_id, friend_id)
+FROM candidate ANTI JOIN friendship USING (user_id, friend_id)
 QUALIFY position <= 3

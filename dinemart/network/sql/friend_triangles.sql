@@ -1,20 +1,12 @@
-WITH entry AS (
-    SELECT user_id, trim(raw, ' ') AS friend_id
-    FROM (SELECT user_id, unnest(string_split(friends, ',')) AS raw FROM users)
-),
-friend AS (
-    SELECT user_id, friend_id FROM entry WHERE user_id <> friend_id
-    INTERSECT
-    SELECT friend_id, user_id FROM entry
-),
-degree AS (
-    SELECT user_id, count(*) AS n FROM friend GROUP BY 1
+-- Uses: friendship
+WITH degree AS (
+    SELECT user_id, count(*) AS n FROM friendship GROUP BY 1
 ),
 closed AS (
     SELECT a.user_id, count(*) AS n
-    FROM friend a
-    JOIN friend b ON a.user_id = b.user_id AND a.friend_id < b.friend_id
-    JOIN friend c ON c.user_id = a.friend_id AND c.friend_id = b.friend_id
+    FROM friendship a
+    JOIN friendship b ON a.user_id = b.user_id AND a.friend_id < b.friend_id
+    JOIN friendship c ON c.user_id = a.friend_id AND c.friend_id = b.friend_id
     GROUP BY 1
 )
 SELECT user_id, coalesce(degree.n, 0) AS friend_count, coalesce(closed.n, 0) AS triangles,

@@ -1,18 +1,5 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-stated AS (
-    SELECT business_id,
-           attributes.OutdoorSeating IS NOT NULL AS OutdoorSeating,
-           attributes.RestaurantsDelivery IS NOT NULL AS RestaurantsDelivery,
-           attributes.RestaurantsTableService IS NOT NULL AS RestaurantsTableService,
-           attributes.RestaurantsTakeOut IS NOT NULL AS RestaurantsTakeOut,
-           attributes.RestaurantsGoodForGroups IS NOT NULL AS RestaurantsGoodForGroups,
-           attributes.RestaurantsReservations IS NOT NULL AS RestaurantsReservations,
-           attributes.GoodForKids IS NOT NULL AS GoodForKids,
-           attributes.WiFi IS NOT NULL AS WiFi
-    FROM restaurant
-)
+-- Uses: stated_services
 SELECT * FROM dim_attributes
 UNION ALL
-SELECT DISTINCT attributes_id, stated.* EXCLUDE (business_id) FROM fact JOIN stated USING (business_id)
+SELECT DISTINCT attributes_id, stated_services.* EXCLUDE (business_id)
+FROM fact JOIN stated_services USING (business_id)

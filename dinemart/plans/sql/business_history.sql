@@ -1,22 +1,6 @@
-WITH document AS (
-    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS doc
-    FROM business_lines
-),
-usable AS (
-    SELECT line_id, dumped_at, doc,
-           doc ->> 'business_id' AS business_id,
-           doc ->> 'name' AS name,
-           doc ->> 'city' AS city,
-           doc ->> 'state' AS state,
-           CASE WHEN json_type(doc, 'stars') <> 'VARCHAR' THEN try_cast(doc ->> 'stars' AS DOUBLE) END AS stars,
-           CASE WHEN json_type(doc, 'review_count') <> 'VARCHAR' THEN try_cast(doc ->> 'review_count' AS BIGINT) END AS review_count,
-           CASE WHEN json_type(doc, 'is_open') <> 'VARCHAR' THEN try_cast(doc ->> 'is_open' AS BIGINT) END AS is_open,
-           doc ->> 'categories' AS categories
-    FROM document
-    WHERE json_type(doc, 'business_id') = 'VARCHAR'
-),
-seen AS (
-    SELECT business_id, name, city, state, is_open, dumped_at AS valid_from FROM usable
+-- Uses: usable_line
+WITH seen AS (
+    SELECT business_id, name, city, state, is_open, dumped_at AS valid_from FROM usable_line
     QUALIFY row_number() OVER (PARTITION BY business_id, dumped_at ORDER BY line_id DESC) = 1
     UNION ALL
     SELECT business_id, name, city, state, is_open, NULL FROM business

@@ -1,25 +1,9 @@
-WITH document AS (
-    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS doc
-    FROM business_lines
-),
-usable AS (
-    SELECT line_id, dumped_at, doc,
-           doc ->> 'business_id' AS business_id,
-           doc ->> 'name' AS name,
-           doc ->> 'city' AS city,
-           doc ->> 'state' AS state,
-           CASE WHEN json_type(doc, 'stars') <> 'VARCHAR' THEN try_cast(doc ->> 'stars' AS DOUBLE) END AS stars,
-           CASE WHEN json_type(doc, 'review_count') <> 'VARCHAR' THEN try_cast(doc ->> 'review_count' AS BIGINT) END AS review_count,
-           CASE WHEN json_type(doc, 'is_open') <> 'VARCHAR' THEN try_cast(doc ->> 'is_open' AS BIGINT) END AS is_open,
-           doc ->> 'categories' AS categories
-    FROM document
-    WHERE json_type(doc, 'business_id') = 'VARCHAR'
-)
+-- Uses: line_document, usable_line
 SELECT line_id,
        CASE WHEN d.doc IS NULL THEN 'malformed' WHEN business_id IS NULL THEN 'no_key' ELSE 'ok' END AS status,
        business_id, name, city, state, stars, review_count, is_open, categories,
        u.doc ->> '$.attributes.WiFi' AS wifi,
        u.doc ->> '$.attributes.Ambience' AS ambience,
        u.doc ->> '$.hours.Monday' AS monday_hours
-FROM document d LEFT JOIN usable u USING (line_id)
+FROM line_document d LEFT JOIN usable_line u USING (line_id)
 WHERE regexp_matches(line, '\S')

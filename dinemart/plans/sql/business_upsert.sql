@@ -1,27 +1,7 @@
-WITH document AS (
-    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS doc
-    FROM business_lines
-),
-usable AS (
-    SELECT line_id, dumped_at, doc,
-           doc ->> 'business_id' AS business_id,
-           doc ->> 'name' AS name,
-           doc ->> 'city' AS city,
-           doc ->> 'state' AS state,
-           CASE WHEN json_type(doc, 'stars') <> 'VARCHAR' THEN try_cast(doc ->> 'stars' AS DOUBLE) END AS stars,
-           CASE WHEN json_type(doc, 'review_count') <> 'VARCHAR' THEN try_cast(doc ->> 'review_count' AS BIGINT) END AS review_count,
-           CASE WHEN json_type(doc, 'is_open') <> 'VARCHAR' THEN try_cast(doc ->> 'is_open' AS BIGINT) END AS is_open,
-           doc ->> 'categories' AS categories
-    FROM document
-    WHERE json_type(doc, 'business_id') = 'VARCHAR'
-),
-winner AS (
-    SELECT * FROM usable
-    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY dumped_at DESC, line_id DESC) = 1
-)
+-- Uses: newest_line
 SELECT business_id, name, city, state, stars, review_count, is_open, categories, line_id,
        if(business_id IN (SELECT business_id FROM business), 'replaced', 'inserted') AS origin
-FROM winner
+FROM newest_line
 UNION ALL
 SELECT business_id, name, city, state, stars, review_count, is_open, categories, NULL, 'kept'
-FROM business ANTI JOIN winner USING (business_id)
+FROM business ANTI JOIN newest_line USING (business_id)

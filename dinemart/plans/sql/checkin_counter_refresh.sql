@@ -1,5 +1,3 @@
-WITH checkin_total AS (
-    SELECT business_id, sum(len(string_split(date, ',')))::BIGINT AS checkins FROM checkin GROUP BY 1
-)
+-- Uses: checkin_total
 SELECT fact.* REPLACE (if(fact.business_id IS NULL, nbchekin, coalesce(checkins, 0)) AS nbchekin)
 FROM fact LEFT JOIN checkin_total USING (business_id)

@@ -1,9 +1,2 @@
-WITH piece AS (
-    SELECT business_id,
-           trim(raw, ' ') AS text,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
-                THEN try_cast(text AS TIMESTAMP)
-           END AS checked_at
-    FROM (SELECT business_id, unnest(string_split(date, ',')) AS raw FROM checkin)
-)
-SELECT business_id, checked_at, if(checked_at IS NULL, text, NULL) AS rejected_text FROM piece
+-- Uses: checkin_piece
+SELECT business_id, checked_at, if(checked_at IS NULL, text, NULL) AS rejected_text FROM checkin_piece

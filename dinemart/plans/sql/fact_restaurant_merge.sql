@@ -1,7 +1,5 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-placed AS (
+-- Uses: restaurant
+WITH placed AS (
     SELECT business_id,
            (SELECT min(geography_id) FROM dim_geographie d WHERE d.etat = r.state AND d.city = r.city) AS place_id
     FROM restaurant r

@@ -1,6 +1,4 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-)
+-- Uses: restaurant
 SELECT * FROM dim_geographie
 UNION ALL
 SELECT DISTINCT geography_id, state, city FROM fact JOIN restaurant USING (business_id)

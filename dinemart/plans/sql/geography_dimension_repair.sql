@@ -1,7 +1,5 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-supported AS (
+-- Uses: restaurant
+WITH supported AS (
     SELECT d.*,
            (SELECT count(*) FROM fact f JOIN restaurant r USING (business_id)
             WHERE f.geography_id = d.geography_id

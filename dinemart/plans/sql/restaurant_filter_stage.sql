@@ -1,4 +1,2 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-)
+-- Uses: restaurant
 SELECT * EXCLUDE (attributes, hours) REPLACE (lower(categories) AS categories) FROM restaurant

@@ -1,39 +1,4 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-stated AS (
-    SELECT business_id,
-           attributes.OutdoorSeating IS NOT NULL AS OutdoorSeating,
-           attributes.RestaurantsDelivery IS NOT NULL AS RestaurantsDelivery,
-           attributes.RestaurantsTableService IS NOT NULL AS RestaurantsTableService,
-           attributes.RestaurantsTakeOut IS NOT NULL AS RestaurantsTakeOut,
-           attributes.RestaurantsGoodForGroups IS NOT NULL AS RestaurantsGoodForGroups,
-           attributes.RestaurantsReservations IS NOT NULL AS RestaurantsReservations,
-           attributes.GoodForKids IS NOT NULL AS GoodForKids,
-           attributes.WiFi IS NOT NULL AS WiFi
-    FROM restaurant
-),
-ambience_text AS (
-    SELECT business_id,
-           replace(attributes.Ambience, '''', '"') AS quoted,
-           regexp_replace(regexp_replace(quoted, '\bTrue\b', 'true', 'g'), '\bFalse\b', 'false', 'g') AS text,
-           CASE WHEN json_valid(text) THEN text END AS doc
-    FROM restaurant
-),
-ambience AS (
-    SELECT business_id,
-           coalesce(json_type(doc) = 'OBJECT' AND list_has_all(['BOOLEAN', 'NULL'], json_type(doc, '$.*')), false) AS readable,
-           readable AND coalesce((doc ->> 'casual') = 'true', false) AS casual,
-           readable AND coalesce((doc ->> 'divey') = 'true', false) AS divey,
-           readable AND coalesce((doc ->> 'classy') = 'true', false) AS classy,
-           readable AND coalesce((doc ->> 'hipster') = 'true', false) AS hipster,
-           readable AND coalesce((doc ->> 'intimate') = 'true', false) AS intimate,
-           readable AND coalesce((doc ->> 'romantic') = 'true', false) AS romantic,
-           readable AND coalesce((doc ->> 'touristy') = 'true', false) AS touristy,
-           readable AND coalesce((doc ->> 'trendy') = 'true', false) AS trendy,
-           readable AND coalesce((doc ->> 'upscale') = 'true', false) AS upscale
-    FROM ambience_text
-)
+-- Uses: restaurant, stated_services, strict_ambience
 SELECT business_id, address, city, state AS etat, postal_code,
-       stated.* EXCLUDE (business_id), ambience.* EXCLUDE (business_id, readable)
-FROM restaurant JOIN stated USING (business_id) JOIN ambience USING (business_id)
+       stated_services.* EXCLUDE (business_id), strict_ambience.* EXCLUDE (business_id, readable)
+FROM restaurant JOIN stated_services USING (business_id) JOIN strict_ambience USING (business_id)

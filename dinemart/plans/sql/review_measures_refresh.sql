@@ -1,12 +1,8 @@
-WITH once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-),
-measures AS (
+-- Uses: distinct_review
+WITH measures AS (
     SELECT business_id, count(*) AS reviews, avg(stars) FILTER (stars BETWEEN 1 AND 5) AS mean_stars,
            max(day) AS last_review
-    FROM once
+    FROM distinct_review
     GROUP BY 1
 )
 SELECT fact.*, coalesce(reviews, 0) AS nbreview, mean_stars, last_review

@@ -1,18 +1,7 @@
-WITH place AS (
-    SELECT * FROM (SELECT DISTINCT * FROM dim_geographie WHERE geography_id IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY geography_id) = 1
-),
-mood AS (
-    SELECT * FROM (SELECT DISTINCT * FROM dim_ambience WHERE ambience_id IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY ambience_id) = 1
-),
-services AS (
-    SELECT * FROM (SELECT DISTINCT * FROM dim_attributes WHERE attributes_id IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY attributes_id) = 1
-)
+-- Uses: resolved_geography, resolved_ambience, resolved_attributes
 SELECT business_id, etat, city, nbchekin, nbtip,
-       place.geography_id IS NOT NULL AND mood.ambience_id IS NOT NULL AND services.attributes_id IS NOT NULL
-           AS complete,
+       resolved_geography.geography_id IS NOT NULL AND resolved_ambience.ambience_id IS NOT NULL
+           AND resolved_attributes.attributes_id IS NOT NULL AS complete,
        coalesce(casual, false) AS casual,
        coalesce(divey, false) AS divey,
        coalesce(classy, false) AS classy,
@@ -31,6 +20,6 @@ SELECT business_id, etat, city, nbchekin, nbtip,
        coalesce(GoodForKids, false) AS GoodForKids,
        coalesce(WiFi, false) AS WiFi
 FROM fact
-LEFT JOIN place USING (geography_id)
-LEFT JOIN mood USING (ambience_id)
-LEFT JOIN services USING (attributes_id)
+LEFT JOIN resolved_geography USING (geography_id)
+LEFT JOIN resolved_ambience USING (ambience_id)
+LEFT JOIN resolved_attributes USING (attributes_id)

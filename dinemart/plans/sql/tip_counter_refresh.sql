@@ -1,5 +1,3 @@
-WITH tip_total AS (
-    SELECT left(business_id, 22) AS business_id, count(*) AS tips FROM tip GROUP BY 1
-)
+-- Uses: tip_total
 SELECT fact.* REPLACE (if(fact.business_id IS NULL, nbtip, coalesce(tips, 0)) AS nbtip)
 FROM fact LEFT JOIN (SELECT * FROM tip_total WHERE business_id <> '') USING (business_id)

@@ -22,8 +22,10 @@ field AS (
 ),
 record AS (
     SELECT file_id,
-           list(nullif(replace(regexp_replace(raw, '^"((?:[^"]|"")*)"?$', '\1'), '""', '"'), '') ORDER BY field_number) AS f,
-           len(f) = 5 AND (f[2] IS NULL OR regexp_full_match(f[2], '[+-]?\d+') AND try_cast(f[2] AS BIGINT) IS NOT NULL) AS sound
+           list(nullif(replace(regexp_replace(raw, '^"((?:[^"]|"")*)"?$', '\1'), '""', '"'), '')
+                ORDER BY field_number) AS f,
+           len(f) = 5 AND (f[2] IS NULL OR regexp_full_match(f[2], '[+-]?\d+') AND try_cast(f[2] AS BIGINT) IS NOT NULL)
+               AS sound
     FROM field
     GROUP BY file_id, record_number
     HAVING count(*) > 1 OR max(raw) <> ''

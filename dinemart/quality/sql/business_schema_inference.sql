@@ -1,10 +1,7 @@
-WITH RECURSIVE document AS (
-    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS doc
-    FROM business_lines
-),
-field AS (
+-- Uses: line_document
+WITH RECURSIVE field AS (
     SELECT line_id, member.key AS path, member.value, member.type
-    FROM document, json_each(doc) AS member
+    FROM line_document, json_each(doc) AS member
     UNION ALL
     SELECT line_id, field.path || '.' || member.key, member.value, member.type
     FROM field, json_each(field.value) AS member
@@ -16,7 +13,8 @@ typed AS (
                 WHEN bool_and(type IN ('NULL', 'OBJECT')) THEN 'struct'
                 WHEN bool_and(type IN ('NULL', 'ARRAY')) THEN 'array'
                 WHEN bool_and(type IN ('NULL', 'BOOLEAN')) THEN 'boolean'
-                WHEN bool_and(type = 'NULL' OR type LIKE '%BIGINT' AND try_cast(value AS BIGINT) IS NOT NULL) THEN 'bigint'
+                WHEN bool_and(type = 'NULL' OR type LIKE '%BIGINT' AND try_cast(value AS BIGINT) IS NOT NULL)
+                    THEN 'bigint'
                 WHEN bool_and(type IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
                 ELSE 'string'
            END AS kind,

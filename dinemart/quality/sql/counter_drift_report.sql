@@ -1,10 +1,5 @@
-WITH checkin_total AS (
-    SELECT business_id, sum(len(string_split(date, ',')))::BIGINT AS checkins FROM checkin GROUP BY 1
-),
-tip_total AS (
-    SELECT left(business_id, 22) AS business_id, count(*) AS tips FROM tip GROUP BY 1
-),
-compared AS (
+-- Uses: checkin_total, tip_total
+WITH compared AS (
     SELECT business_id, 'nbchekin' AS counter, nbchekin AS stored, coalesce(checkins, 0) AS actual
     FROM fact LEFT JOIN checkin_total USING (business_id)
     UNION ALL

@@ -1,7 +1,5 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-plain AS (
+-- Uses: restaurant
+WITH plain AS (
     SELECT business_id, lower(trim(name, ' ')) AS name, lower(trim(address, ' ')) AS address,
            lower(trim(postal_code, ' ')) AS postal_code
     FROM restaurant

@@ -1,91 +1,15 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-stated AS (
-    SELECT business_id,
-           attributes.OutdoorSeating IS NOT NULL AS OutdoorSeating,
-           attributes.RestaurantsDelivery IS NOT NULL AS RestaurantsDelivery,
-           attributes.RestaurantsTableService IS NOT NULL AS RestaurantsTableService,
-           attributes.RestaurantsTakeOut IS NOT NULL AS RestaurantsTakeOut,
-           attributes.RestaurantsGoodForGroups IS NOT NULL AS RestaurantsGoodForGroups,
-           attributes.RestaurantsReservations IS NOT NULL AS RestaurantsReservations,
-           attributes.GoodForKids IS NOT NULL AS GoodForKids,
-           attributes.WiFi IS NOT NULL AS WiFi
-    FROM restaurant
-),
-offered AS (
-    SELECT business_id,
-           coalesce(lower(regexp_replace(attributes.OutdoorSeating, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS OutdoorSeating,
-           coalesce(lower(regexp_replace(attributes.RestaurantsDelivery, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsDelivery,
-           coalesce(lower(regexp_replace(attributes.RestaurantsTableService, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsTableService,
-           coalesce(lower(regexp_replace(attributes.RestaurantsTakeOut, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsTakeOut,
-           coalesce(lower(regexp_replace(attributes.RestaurantsGoodForGroups, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsGoodForGroups,
-           coalesce(lower(regexp_replace(attributes.RestaurantsReservations, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS RestaurantsReservations,
-           coalesce(lower(regexp_replace(attributes.GoodForKids, '^u?''(.*)''$', '\1')) = 'true', false)
-               AS GoodForKids,
-           coalesce(lower(regexp_replace(attributes.WiFi, '^u?''(.*)''$', '\1')) IN ('true', 'free'), false)
-               AS WiFi
-    FROM restaurant
-),
-ambience_text AS (
-    SELECT business_id,
-           replace(attributes.Ambience, '''', '"') AS quoted,
-           regexp_replace(regexp_replace(quoted, '\bTrue\b', 'true', 'g'), '\bFalse\b', 'false', 'g') AS text,
-           CASE WHEN json_valid(text) THEN text END AS doc
-    FROM restaurant
-),
-ambience AS (
-    SELECT business_id,
-           coalesce(json_type(doc) = 'OBJECT' AND list_has_all(['BOOLEAN', 'NULL'], json_type(doc, '$.*')), false) AS readable,
-           readable AND coalesce((doc ->> 'casual') = 'true', false) AS casual,
-           readable AND coalesce((doc ->> 'divey') = 'true', false) AS divey,
-           readable AND coalesce((doc ->> 'classy') = 'true', false) AS classy,
-           readable AND coalesce((doc ->> 'hipster') = 'true', false) AS hipster,
-           readable AND coalesce((doc ->> 'intimate') = 'true', false) AS intimate,
-           readable AND coalesce((doc ->> 'romantic') = 'true', false) AS romantic,
-           readable AND coalesce((doc ->> 'touristy') = 'true', false) AS touristy,
-           readable AND coalesce((doc ->> 'trendy') = 'true', false) AS trendy,
-           readable AND coalesce((doc ->> 'upscale') = 'true', false) AS upscale
-    FROM ambience_text
-),
-lenient_text AS (
-    SELECT business_id,
-           replace(regexp_replace(regexp_replace(attributes.Ambience, '\bu''', '''', 'g'), '\bNone\b', 'null', 'g'), '''', '"') AS quoted,
-           regexp_replace(regexp_replace(quoted, '\bTrue\b', 'true', 'g'), '\bFalse\b', 'false', 'g') AS text,
-           CASE WHEN json_valid(text) THEN text END AS doc
-    FROM restaurant
-),
-lenient AS (
-    SELECT business_id,
-           coalesce(json_type(doc) = 'OBJECT' AND list_has_all(['BOOLEAN', 'NULL'], json_type(doc, '$.*')), false) AS readable,
-           readable AND coalesce((doc ->> 'casual') = 'true', false) AS casual,
-           readable AND coalesce((doc ->> 'divey') = 'true', false) AS divey,
-           readable AND coalesce((doc ->> 'classy') = 'true', false) AS classy,
-           readable AND coalesce((doc ->> 'hipster') = 'true', false) AS hipster,
-           readable AND coalesce((doc ->> 'intimate') = 'true', false) AS intimate,
-           readable AND coalesce((doc ->> 'romantic') = 'true', false) AS romantic,
-           readable AND coalesce((doc ->> 'touristy') = 'true', false) AS touristy,
-           readable AND coalesce((doc ->> 'trendy') = 'true', false) AS trendy,
-           readable AND coalesce((doc ->> 'upscale') = 'true', false) AS upscale
-    FROM lenient_text
-),
-current_rule AS (
-    UNPIVOT (SELECT * FROM stated JOIN ambience USING (business_id))
+-- Uses: stated_services, offered_services, strict_ambience, lenient_ambience
+WITH current_rule AS (
+    UNPIVOT (SELECT * FROM stated_services JOIN strict_ambience USING (business_id))
     ON COLUMNS(* EXCLUDE (business_id, readable)) INTO NAME flag VALUE holds
 ),
 repaired_rule AS (
-    UNPIVOT (SELECT * FROM offered JOIN lenient USING (business_id))
+    UNPIVOT (SELECT * FROM offered_services JOIN lenient_ambience USING (business_id))
     ON COLUMNS(* EXCLUDE (business_id, readable)) INTO NAME flag VALUE holds
 )
 SELECT flag, count(*) FILTER (c.holds) AS current_true, count(*) FILTER (r.holds) AS repaired_true,
        count(*) FILTER (c.holds <> r.holds) AS changed
-FROM (SELECT column_name AS flag FROM (DESCRIBE FROM stated JOIN ambience USING (business_id)))
+FROM (SELECT column_name AS flag FROM (DESCRIBE FROM stated_services JOIN strict_ambience USING (business_id)))
 LEFT JOIN current_rule c USING (flag)
 LEFT JOIN repaired_rule r USING (business_id, flag)
 WHERE flag NOT IN ('business_id', 'readable')

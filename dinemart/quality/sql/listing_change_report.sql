@@ -1,13 +1,10 @@
-WITH document AS (
-    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS doc
-    FROM business_lines
-),
-seen AS (
+-- Uses: line_document
+WITH seen AS (
     SELECT doc ->> 'business_id' AS business_id, doc ->> 'name' AS name, doc ->> 'city' AS city,
            doc ->> 'state' AS state,
            CASE WHEN json_type(doc, 'is_open') <> 'VARCHAR' THEN try_cast(doc ->> 'is_open' AS BIGINT) END AS is_open,
            dumped_at
-    FROM document
+    FROM line_document
     WHERE json_type(doc, 'business_id') = 'VARCHAR'
     QUALIFY row_number() OVER (PARTITION BY business_id, dumped_at ORDER BY line_id DESC) = 1
     UNION ALL

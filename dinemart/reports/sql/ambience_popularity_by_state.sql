@@ -1,13 +1,6 @@
-WITH place AS (
-    SELECT * FROM (SELECT DISTINCT * FROM dim_geographie WHERE geography_id IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY geography_id) = 1
-),
-mood AS (
-    SELECT * FROM (SELECT DISTINCT * FROM dim_ambience WHERE ambience_id IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY ambience_id) = 1
-),
-flagged AS (
-    UNPIVOT (SELECT * FROM fact JOIN place USING (geography_id) JOIN mood USING (ambience_id))
+-- Uses: resolved_geography, resolved_ambience
+WITH flagged AS (
+    UNPIVOT (SELECT * FROM fact JOIN resolved_geography USING (geography_id) JOIN resolved_ambience USING (ambience_id))
     ON casual, divey, classy, hipster, intimate, romantic, touristy, trendy, upscale INTO NAME ambience VALUE applies
 )
 SELECT etat, ambience, count(*) AS fact_rows, coalesce(sum(nbchekin), 0)::BIGINT AS checkins,

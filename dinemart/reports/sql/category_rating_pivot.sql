@@ -1,16 +1,4 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-category AS (
-    SELECT DISTINCT business_id, trim(raw, ' ') AS category
-    FROM (SELECT business_id, unnest(string_split(lower(categories), ',')) AS raw FROM restaurant)
-    WHERE category <> ''
-),
-once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-)
+-- Uses: restaurant_category, distinct_review
 SELECT category, count(DISTINCT business_id) AS restaurants,
        count(*) FILTER (stars = 1) AS stars_1,
        count(*) FILTER (stars = 2) AS stars_2,
@@ -18,5 +6,5 @@ SELECT category, count(DISTINCT business_id) AS restaurants,
        count(*) FILTER (stars = 4) AS stars_4,
        count(*) FILTER (stars = 5) AS stars_5,
        avg(stars) AS mean_stars
-FROM category LEFT JOIN (SELECT * FROM once WHERE stars IN (1, 2, 3, 4, 5)) USING (business_id)
+FROM restaurant_category LEFT JOIN (SELECT * FROM distinct_review WHERE stars IN (1, 2, 3, 4, 5)) USING (business_id)
 GROUP BY 1

@@ -1,20 +1,7 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-piece AS (
-    SELECT business_id,
-           trim(raw, ' ') AS text,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
-                THEN try_cast(text AS TIMESTAMP)
-           END AS checked_at
-    FROM (SELECT business_id, unnest(string_split(date, ',')) AS raw FROM checkin)
-),
-visit AS (
-    SELECT business_id, checked_at FROM piece WHERE checked_at IS NOT NULL
-),
-counted AS (
+-- Uses: restaurant, checkin_time
+WITH counted AS (
     SELECT state, date_trunc('month', checked_at)::DATE AS month, count(*) AS n
-    FROM visit JOIN restaurant USING (business_id)
+    FROM checkin_time JOIN restaurant USING (business_id)
     GROUP BY ALL
 ),
 calendar AS (

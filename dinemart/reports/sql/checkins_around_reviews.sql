@@ -1,28 +1,10 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-piece AS (
-    SELECT business_id,
-           trim(raw, ' ') AS text,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
-                THEN try_cast(text AS TIMESTAMP)
-           END AS checked_at
-    FROM (SELECT business_id, unnest(string_split(date, ',')) AS raw FROM checkin)
-),
-visit AS (
-    SELECT business_id, checked_at FROM piece WHERE checked_at IS NOT NULL
-),
-once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-),
-daily AS (
-    SELECT business_id, checked_at::DATE AS day, count(*) AS n FROM visit GROUP BY ALL
+-- Uses: restaurant, checkin_time, distinct_review
+WITH daily AS (
+    SELECT business_id, checked_at::DATE AS day, count(*) AS n FROM checkin_time GROUP BY ALL
 )
 SELECT review_id, r.business_id, stars, r.day AS review_day,
        coalesce(sum(n) FILTER (d.day < r.day), 0)::BIGINT AS checkins_before,
        coalesce(sum(n) FILTER (d.day > r.day), 0)::BIGINT AS checkins_after
-FROM once r LEFT JOIN daily d ON d.business_id = r.business_id AND d.day BETWEEN r.day - 30 AND r.day + 30
+FROM distinct_review r LEFT JOIN daily d ON d.business_id = r.business_id AND d.day BETWEEN r.day - 30 AND r.day + 30
 WHERE r.day IS NOT NULL AND r.business_id IN (SELECT business_id FROM restaurant)
 GROUP BY ALL

@@ -1,47 +1,15 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-piece AS (
-    SELECT business_id,
-           trim(raw, ' ') AS text,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
-                THEN try_cast(text AS TIMESTAMP)
-           END AS checked_at
-    FROM (SELECT business_id, unnest(string_split(date, ',')) AS raw FROM checkin)
-),
-visit AS (
-    SELECT business_id, checked_at FROM piece WHERE checked_at IS NOT NULL
-),
-stated_day AS (
-    SELECT business_id,
-           unnest([1, 2, 3, 4, 5, 6, 7]) AS weekday,
-           unnest([hours.Monday, hours.Tuesday, hours.Wednesday, hours.Thursday,
-                   hours.Friday, hours.Saturday, hours.Sunday]) AS text
-    FROM restaurant
-),
-clock AS (
-    SELECT *, CASE WHEN regexp_full_match(text, '\d\d?:\d\d?-\d\d?:\d\d?')
-                   THEN regexp_extract_all(text, '\d+')::INT[] END AS n
-    FROM stated_day
-    WHERE text IS NOT NULL
-),
-period AS (
-    SELECT business_id, weekday,
-           CASE WHEN n[1] < 24 AND n[2] < 60 AND n[3] < 24 AND n[4] < 60 THEN n[1] * 60 + n[2] END AS opens_minute,
-           n[3] * 60 + n[4] - opens_minute + if(n[3] * 60 + n[4] <= opens_minute, 1440, 0) AS open_minutes
-    FROM clock
-),
-judged AS (
+-- Uses: opening_period, checkin_time
+WITH judged AS (
     SELECT business_id,
            EXISTS (
-               SELECT 1 FROM period p
+               SELECT 1 FROM opening_period p
                WHERE p.business_id = v.business_id
                  AND hour(checked_at) * 60 + minute(checked_at) + 1440 * ((isodow(checked_at) - weekday + 7) % 7)
                      BETWEEN opens_minute AND opens_minute + open_minutes - 1
            ) AS inside
-    FROM visit v
+    FROM checkin_time v
 )
 SELECT business_id, count(*) AS checkins, count(*) FILTER (NOT inside) AS outside
 FROM judged
-WHERE business_id IN (SELECT business_id FROM period WHERE opens_minute IS NOT NULL)
+WHERE business_id IN (SELECT business_id FROM opening_period WHERE opens_minute IS NOT NULL)
 GROUP BY 1

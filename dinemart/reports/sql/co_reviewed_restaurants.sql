@@ -1,7 +1,5 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-reviewer AS (
+-- Uses: restaurant
+WITH reviewer AS (
     SELECT business_id, user_id, count(*) OVER (PARTITION BY business_id) AS reviewers
     FROM (SELECT DISTINCT business_id, user_id FROM review SEMI JOIN restaurant USING (business_id))
     WHERE user_id IS NOT NULL

@@ -1,8 +1,5 @@
-WITH place AS (
-    SELECT * FROM (SELECT DISTINCT * FROM dim_geographie WHERE geography_id IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY geography_id) = 1
-)
+-- Uses: resolved_geography
 SELECT CASE grouping(etat, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'total' END AS level, etat, city,
        count(*) AS fact_rows, coalesce(sum(nbchekin), 0)::BIGINT AS checkins, coalesce(sum(nbtip), 0)::BIGINT AS tips
-FROM fact LEFT JOIN place USING (geography_id)
+FROM fact LEFT JOIN resolved_geography USING (geography_id)
 GROUP BY ROLLUP (etat, city)

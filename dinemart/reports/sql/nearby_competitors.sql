@@ -1,7 +1,5 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-located AS (
+-- Uses: restaurant
+WITH located AS (
     SELECT business_id, radians(latitude) AS lat, radians(longitude) AS lon FROM restaurant
     WHERE is_open = 1 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
 ),

@@ -1,13 +1,6 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-),
-rating AS (
-    SELECT business_id, year(day)::INT AS year, stars FROM once SEMI JOIN restaurant USING (business_id)
+-- Uses: restaurant, distinct_review
+WITH rating AS (
+    SELECT business_id, year(day)::INT AS year, stars FROM distinct_review SEMI JOIN restaurant USING (business_id)
     WHERE day IS NOT NULL AND stars BETWEEN 1 AND 5
 )
 SELECT *,

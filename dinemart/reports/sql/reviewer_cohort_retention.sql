@@ -1,20 +1,12 @@
-WITH once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-),
-dated_tip AS (
-    SELECT left(business_id, 22) AS business_id, user_id, text, compliment_count,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM tip
-),
-member AS (
+-- Uses: dated_tip, distinct_review
+WITH member AS (
     SELECT *, count(*) OVER (PARTITION BY cohort) AS cohort_size
-    FROM (SELECT user_id, year(try_cast(regexp_extract(trim(member_since, ' '), '^\d{4}-\d\d-\d\d') AS DATE))::INT AS cohort
+    FROM (SELECT user_id,
+                 year(try_cast(regexp_extract(trim(member_since, ' '), '^\d{4}-\d\d-\d\d') AS DATE))::INT AS cohort
           FROM users)
 )
 SELECT cohort, (year(day) - cohort)::INT AS years_since, count(DISTINCT user_id) AS active_users, cohort_size,
        active_users / cohort_size AS retention
-FROM (SELECT user_id, day FROM once UNION ALL SELECT user_id, day FROM dated_tip) JOIN member USING (user_id)
+FROM (SELECT user_id, day FROM distinct_review UNION ALL SELECT user_id, day FROM dated_tip) JOIN member USING (user_id)
 WHERE year(day) >= cohort
 GROUP BY cohort, years_since, cohort_size

@@ -1,9 +1,6 @@
-WITH services AS (
-    SELECT * FROM (SELECT DISTINCT * FROM dim_attributes WHERE attributes_id IS NOT NULL)
-    QUALIFY count(*) OVER (PARTITION BY attributes_id) = 1
-)
+-- Uses: resolved_attributes
 SELECT RestaurantsDelivery, RestaurantsTakeOut, OutdoorSeating, WiFi,
        count(*) AS fact_rows, coalesce(sum(nbchekin), 0)::BIGINT AS checkins, coalesce(sum(nbtip), 0)::BIGINT AS tips
-FROM fact JOIN services USING (attributes_id)
+FROM fact JOIN resolved_attributes USING (attributes_id)
 GROUP BY CUBE (RestaurantsDelivery, RestaurantsTakeOut, OutdoorSeating, WiFi)
 HAVING count(*) > 0

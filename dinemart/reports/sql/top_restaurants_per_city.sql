@@ -1,13 +1,5 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-checkin_total AS (
-    SELECT business_id, sum(len(string_split(date, ',')))::BIGINT AS checkins FROM checkin GROUP BY 1
-),
-tip_total AS (
-    SELECT left(business_id, 22) AS business_id, count(*) AS tips FROM tip GROUP BY 1
-),
-visited AS (
+-- Uses: restaurant, checkin_total, tip_total
+WITH visited AS (
     SELECT restaurant.*, coalesce(checkins, 0) AS checkins, coalesce(tips, 0) AS tips
     FROM restaurant LEFT JOIN checkin_total USING (business_id) LEFT JOIN tip_total USING (business_id)
 )

@@ -1,25 +1,12 @@
-WITH once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-),
-dated_tip AS (
-    SELECT left(business_id, 22) AS business_id, user_id, text, compliment_count,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM tip
-),
-entry AS (
-    SELECT user_id, trim(raw, ' ') AS friend_id
-    FROM (SELECT user_id, unnest(string_split(friends, ',')) AS raw FROM users)
-),
-listing AS (
-    SELECT user_id, count(DISTINCT friend_id) AS listed FROM entry WHERE friend_id NOT IN ('', 'None', user_id)
+-- Uses: dated_tip, distinct_review, friend_entry
+WITH listing AS (
+    SELECT user_id, count(DISTINCT friend_id) AS listed FROM friend_entry WHERE friend_id NOT IN ('', 'None', user_id)
     GROUP BY 1
 ),
 activity AS (
     SELECT user_id, count(*) FILTER (kind = 'review') AS reviews, count(*) FILTER (kind = 'tip') AS tips,
            count(DISTINCT business_id) AS businesses, min(day) AS first_day, max(day) AS last_day
-    FROM (SELECT 'review' AS kind, user_id, business_id, day FROM once
+    FROM (SELECT 'review' AS kind, user_id, business_id, day FROM distinct_review
           UNION ALL
           SELECT 'tip', user_id, business_id, day FROM dated_tip)
     GROUP BY 1

@@ -1,17 +1,7 @@
-WITH piece AS (
-    SELECT business_id,
-           trim(raw, ' ') AS text,
-           CASE WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d')
-                THEN try_cast(text AS TIMESTAMP)
-           END AS checked_at
-    FROM (SELECT business_id, unnest(string_split(date, ',')) AS raw FROM checkin)
-),
-visit AS (
-    SELECT business_id, checked_at FROM piece WHERE checked_at IS NOT NULL
-),
-marked AS (
+-- Uses: checkin_time
+WITH marked AS (
     SELECT *, coalesce(checked_at > lag(checked_at) OVER in_time + INTERVAL 30 MINUTE, true) AS opens_run
-    FROM visit
+    FROM checkin_time
     WHERE business_id IS NOT NULL
     WINDOW in_time AS (PARTITION BY business_id ORDER BY checked_at)
 )

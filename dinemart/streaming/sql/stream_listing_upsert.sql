@@ -1,61 +1,29 @@
-WITH document AS (
-    SELECT *, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS doc
-    FROM business_lines
-),
-usable AS (
-    SELECT line_id, dumped_at, doc,
-           doc ->> 'business_id' AS business_id,
-           doc ->> 'name' AS name,
-           doc ->> 'city' AS city,
-           doc ->> 'state' AS state,
-           CASE WHEN json_type(doc, 'stars') <> 'VARCHAR' THEN try_cast(doc ->> 'stars' AS DOUBLE) END AS stars,
-           CASE WHEN json_type(doc, 'review_count') <> 'VARCHAR' THEN try_cast(doc ->> 'review_count' AS BIGINT) END AS review_count,
-           CASE WHEN json_type(doc, 'is_open') <> 'VARCHAR' THEN try_cast(doc ->> 'is_open' AS BIGINT) END AS is_open,
-           doc ->> 'categories' AS categories
-    FROM document
-    WHERE json_type(doc, 'business_id') = 'VARCHAR'
-),
-winner AS (
-    SELECT * FROM usable
-    QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY dumped_at DESC, line_id DESC) = 1
-),
-restaurant AS (
-    SELECT *, try_cast(doc -> 'attributes' AS MAP(VARCHAR, VARCHAR)) AS attributes FROM winner
-    WHERE contains(lower(categories), 'restaurant')
-),
-stated AS (
-    SELECT business_id,
-           attributes.OutdoorSeating IS NOT NULL AS OutdoorSeating,
-           attributes.RestaurantsDelivery IS NOT NULL AS RestaurantsDelivery,
-           attributes.RestaurantsTableService IS NOT NULL AS RestaurantsTableService,
-           attributes.RestaurantsTakeOut IS NOT NULL AS RestaurantsTakeOut,
-           attributes.RestaurantsGoodForGroups IS NOT NULL AS RestaurantsGoodForGroups,
-           attributes.RestaurantsReservations IS NOT NULL AS RestaurantsReservations,
-           attributes.GoodForKids IS NOT NULL AS GoodForKids,
-           attributes.WiFi IS NOT NULL AS WiFi
-    FROM restaurant
-),
-ambience_text AS (
-    SELECT business_id,
-           replace(attributes.Ambience, '''', '"') AS quoted,
+-- Uses: newest_line
+WITH listed AS (
+    SELECT *,
+           replace(doc ->> '$.attributes.Ambience', '''', '"') AS quoted,
            regexp_replace(regexp_replace(quoted, '\bTrue\b', 'true', 'g'), '\bFalse\b', 'false', 'g') AS text,
-           CASE WHEN json_valid(text) THEN text END AS doc
-    FROM restaurant
-),
-ambience AS (
-    SELECT business_id,
-           coalesce(json_type(doc) = 'OBJECT' AND list_has_all(['BOOLEAN', 'NULL'], json_type(doc, '$.*')), false) AS readable,
-           readable AND coalesce((doc ->> 'casual') = 'true', false) AS casual,
-           readable AND coalesce((doc ->> 'divey') = 'true', false) AS divey,
-           readable AND coalesce((doc ->> 'classy') = 'true', false) AS classy,
-           readable AND coalesce((doc ->> 'hipster') = 'true', false) AS hipster,
-           readable AND coalesce((doc ->> 'intimate') = 'true', false) AS intimate,
-           readable AND coalesce((doc ->> 'romantic') = 'true', false) AS romantic,
-           readable AND coalesce((doc ->> 'touristy') = 'true', false) AS touristy,
-           readable AND coalesce((doc ->> 'trendy') = 'true', false) AS trendy,
-           readable AND coalesce((doc ->> 'upscale') = 'true', false) AS upscale
-    FROM ambience_text
+           CASE WHEN json_valid(text) THEN text END AS parsed,
+           CASE WHEN list_has_all(['BOOLEAN', 'NULL'], json_type(parsed, '$.*')) THEN parsed END AS ambience
+    FROM newest_line
+    WHERE contains(lower(categories), 'restaurant')
 )
 SELECT business_id, line_id, city, state AS etat,
-       stated.* EXCLUDE (business_id), ambience.* EXCLUDE (business_id, readable)
-FROM restaurant JOIN stated USING (business_id) JOIN ambience USING (business_id)
+       (doc ->> '$.attributes.OutdoorSeating') IS NOT NULL AS OutdoorSeating,
+       (doc ->> '$.attributes.RestaurantsDelivery') IS NOT NULL AS RestaurantsDelivery,
+       (doc ->> '$.attributes.RestaurantsTableService') IS NOT NULL AS RestaurantsTableService,
+       (doc ->> '$.attributes.RestaurantsTakeOut') IS NOT NULL AS RestaurantsTakeOut,
+       (doc ->> '$.attributes.RestaurantsGoodForGroups') IS NOT NULL AS RestaurantsGoodForGroups,
+       (doc ->> '$.attributes.RestaurantsReservations') IS NOT NULL AS RestaurantsReservations,
+       (doc ->> '$.attributes.GoodForKids') IS NOT NULL AS GoodForKids,
+       (doc ->> '$.attributes.WiFi') IS NOT NULL AS WiFi,
+       coalesce((ambience ->> 'casual') = 'true', false) AS casual,
+       coalesce((ambience ->> 'divey') = 'true', false) AS divey,
+       coalesce((ambience ->> 'classy') = 'true', false) AS classy,
+       coalesce((ambience ->> 'hipster') = 'true', false) AS hipster,
+       coalesce((ambience ->> 'intimate') = 'true', false) AS intimate,
+       coalesce((ambience ->> 'romantic') = 'true', false) AS romantic,
+       coalesce((ambience ->> 'touristy') = 'true', false) AS touristy,
+       coalesce((ambience ->> 'trendy') = 'true', false) AS trendy,
+       coalesce((ambience ->> 'upscale') = 'true', false) AS upscale
+FROM listed

@@ -1,12 +1,8 @@
-WITH once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-)
+-- Uses: distinct_review
 SELECT review_id, user_id, r.business_id, r.stars, day AS review_day, state AS etat, city,
        CASE WHEN b.business_id IS NULL THEN 'no_business'
             WHEN day IS NULL THEN 'bad_date'
             WHEN r.stars BETWEEN 1 AND 5 THEN 'ok'
             ELSE 'bad_stars'
        END AS status
-FROM once r LEFT JOIN business b ON b.business_id = r.business_id
+FROM distinct_review r LEFT JOIN business b ON b.business_id = r.business_id

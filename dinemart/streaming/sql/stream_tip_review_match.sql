@@ -1,13 +1,4 @@
-WITH once AS (
-    SELECT DISTINCT review_id, user_id, business_id, stars,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM review
-),
-dated_tip AS (
-    SELECT left(business_id, 22) AS business_id, user_id, text, compliment_count,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM tip
-)
+-- Uses: dated_tip, distinct_review
 SELECT review_id, user_id, business_id, r.day AS review_day, t.day AS tip_day, text AS tip_text
-FROM once r JOIN dated_tip t USING (user_id, business_id)
+FROM distinct_review r JOIN dated_tip t USING (user_id, business_id)
 WHERE abs(r.day - t.day) <= 1

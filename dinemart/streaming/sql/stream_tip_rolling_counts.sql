@@ -1,12 +1,5 @@
-WITH restaurant AS (
-    SELECT * FROM business WHERE contains(lower(categories), 'restaurant')
-),
-dated_tip AS (
-    SELECT left(business_id, 22) AS business_id, user_id, text, compliment_count,
-           try_cast(regexp_extract(trim(date, ' '), '^\d{4}-\d\d-\d\d') AS DATE) AS day
-    FROM tip
-),
-windowed AS (
+-- Uses: restaurant, dated_tip
+WITH windowed AS (
     SELECT state, day - unnest([0, 1, 2, 3, 4, 5, 6]) AS window_start, compliment_count
     FROM dated_tip JOIN restaurant USING (business_id)
     WHERE day IS NOT NULL

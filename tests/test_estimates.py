@@ -11,9 +11,9 @@ from tests.support import assert_rows, frame
 
 def test_distinct_reviewers_are_close_at_every_level(spark):
     places = [("a", "XA", "Alder"), ("b", "XA", None), ("c", None, None), ("d", "XB", "Alder")]
-    business = [{"business_id": key, "state": state, "city": city, "categories": "Restaurants"} for key, state, city in places]
+    business = [dict(zip(("business_id", "state", "city"), place), categories="Restaurants") for place in places]
     review = spark.range(200_000).selectExpr(
-        "CASE WHEN id < 3 THEN 'c' WHEN id < 90000 THEN 'a' WHEN id < 150000 THEN 'b' ELSE 'unknown' END AS business_id",
+        "CASE WHEN id < 3 THEN 'c' WHEN id < 90000 THEN 'a' WHEN id < 150000 THEN 'b' ELSE 'other' END AS business_id",
         "if(id = 0, NULL, string(id % 100000)) AS user_id",
     )
     exact = {

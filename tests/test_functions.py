@@ -134,4 +134,5 @@ def test_an_unclosed_quote_runs_to_the_end_however_long(expect):
 
 
 def test_words_are_runs_of_letters_in_any_script(expect):
-    expect(words, {"I'd say: CRÈME, 麺 x2 'quoted'": ["i'd", "say", "crème", "麺", "x", "quoted"], "!": [], None: None})
+    expect(words, {"I'd say: CRÈME, 麺 x2 'quoted'": ["i'd", "say", "crème", "麺", "x", "quoted"]})
+    expect(words, {"!": [], None: None})

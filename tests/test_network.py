@@ -6,9 +6,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from dinemart.catalog import equivalent_sql
 from dinemart.network import queries
 from dinemart.network.pagerank import DAMPING
+from dinemart.sql_files import equivalent_sql
 from tests.support import an_id, assert_matches_sql, data_folder, duckdb_on, write_snapshot
 
 

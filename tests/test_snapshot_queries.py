@@ -6,8 +6,9 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 from pyspark.sql import SparkSession
 
-from dinemart.catalog import equivalent_sql, snapshot_queries
+from dinemart.catalog import snapshot_queries
 from dinemart.errors import StageError
+from dinemart.sql_files import equivalent_sql
 from tests.support import assert_matches_sql, data_folder, physical_plan, write_snapshot
 
 QUERIES = snapshot_queries()

@@ -5,10 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from dinemart.catalog import STREAMS, equivalent_sql
+from dinemart.catalog import STREAMS
 from dinemart.plans.ingest import with_quarantine
 from dinemart.sources.dumps import DUMP_FORMATS, FORMAT_OPTIONS, Dumps
 from dinemart.sources.parquet_warehouse import ParquetWarehouse
+from dinemart.sql_files import equivalent_sql
 from dinemart.streaming import queries
 from dinemart.streaming.checkins import BURSTS
 from dinemart.streaming.history import days_near
