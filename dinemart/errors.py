@@ -9,6 +9,10 @@ class SettingError(DinemartError):
     """A setting that the job needs is missing or unusable."""
 
 
+class DumpError(DinemartError):
+    """A dump that the job reads has not been delivered."""
+
+
 class StageError(DinemartError):
     """An input stage is missing, half written or empty."""
 

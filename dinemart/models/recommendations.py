@@ -15,6 +15,9 @@ from dinemart.sources.scratch import materialize, materialize_counted
 # A member's habits are blended with everybody's as if they had made this many further, typical visits.
 PRIOR_VISITS = 2
 
+# A member who has been nearly everywhere has a long way to look, which is cut into stretches of this length.
+STRETCH = 1_000
+
 _ANYWHERE = 0
 
 
@@ -38,13 +41,8 @@ def recommend(business: DataFrame, review: DataFrame, count: int = 5, cutoff: da
     area_sizes = ranking.groupBy("area").agg(F.sum("reviewers").alias("area_visits"))
     habits = lookup_join(in_areas.groupBy("user_id", "area").count(), area_sizes, "area")
     local_pull = F.when(F.col("area") != _ANYWHERE, F.col("count") / F.col("area_visits")).otherwise(0)
-    wanted = habits.select(
-        "user_id",
-        "area",
-        (local_pull + PRIOR_VISITS / max(total, 1)).alias("pull"),
-        F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("position"),
-    )
-    candidates = lookup_join(wanted, ranking, ["area", "position"])
+    wanted = habits.withColumns({"pull": local_pull + PRIOR_VISITS / max(total, 1), "depth": F.col("count") + count})
+    candidates = lookup_join(_positions_up_to_depth(wanted), ranking, ["area", "position"])
     candidates = candidates.selectExpr("user_id", "business_id", "pull * reviewers AS score")
     unvisited = (
         union_all([candidates, visits])
@@ -54,3 +52,12 @@ def recommend(business: DataFrame, review: DataFrame, count: int = 5, cutoff: da
     )
     best = top_per_group(unvisited, ["user_id"], [F.desc("score"), "business_id"], count)
     return best.select("user_id", "position", "business_id")
+
+
+def _positions_up_to_depth(wanted: DataFrame) -> DataFrame:
+    """Repeat each row for every ``position`` from 1 to its ``depth``; each stretch may go to another task."""
+    return (
+        wanted.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(STRETCH))))
+        .repartition("user_id", "area", "start")
+        .withColumn("position", F.explode(F.sequence("start", F.least(F.col("start") + STRETCH - 1, "depth"))))
+    )

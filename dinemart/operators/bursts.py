@@ -1,42 +1,60 @@
-"""Runs of check-ins that follow each other closely."""
+"""Runs of check-ins that follow each other closely.
 
-from pyspark.sql import DataFrame, Window
+Everything here works on *spans*: rows of ``business_id``, ``started_at``, ``ended_at`` and
+``checkins`` within which no gap is too long. Spans that overlap or nearly touch join into one.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_GAP_MINUTES = 30
 MIN_CHECKINS = 3
 
 _GAP = f"INTERVAL {MAX_GAP_MINUTES} MINUTES"
-_SLOT = f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01 00:00:00', started_at) DIV {MAX_GAP_MINUTES}"
+_MINUTES_PER_WEEK = 7 * 24 * 60
 
 
 def time_slots(times: DataFrame) -> DataFrame:
     """Check-in times condensed to one span per business and half hour, which loses nothing that bursts need."""
     at = F.col("checked_at")
-    return _per_slot(times.withColumns({"started_at": at, "ended_at": at, "checkins": F.lit(1)}))
+    spans = times.withColumns({"started_at": at, "ended_at": at, "checkins": F.lit(1)})
+    return _joined(spans.withColumn("slot", _period(at, MAX_GAP_MINUTES)), "slot")
 
 
 def bursts(slots: DataFrame) -> DataFrame:
     """The runs of at least ``MIN_CHECKINS`` in which no gap exceeds ``MAX_GAP_MINUTES``.
 
-    ``slots`` may be the union of any number of :func:`time_slots` results. They are condensed again
-    first, so the window over a business is bounded by the calendar rather than by its check-ins.
+    ``slots`` may be the union of any number of :func:`time_slots` results. Runs are found week by
+    week, so a busy business is spread over many tasks. Only those that reach the edge of their week,
+    at most two per week, then meet the business's other such runs.
     """
-    in_time = Window.partitionBy("business_id").orderBy("started_at")
-    after_pause = F.col("started_at") > F.lag("ended_at").over(in_time) + F.expr(_GAP)
-    marked = _per_slot(slots).withColumn("after_pause", after_pause)
-    runs = _join_spans(marked.withColumn("run", F.count_if("after_pause").over(in_time)), "run")
-    return runs.where(F.col("checkins") >= MIN_CHECKINS)
+    week = _period(F.col("started_at"), _MINUTES_PER_WEEK)
+    just_before, just_after = F.col("started_at") - F.expr(_GAP), F.col("ended_at") + F.expr(_GAP)
+    within_week = _period(just_before, _MINUTES_PER_WEEK) == _period(just_after, _MINUTES_PER_WEEK)
+    long_enough = F.col("checkins") >= MIN_CHECKINS
+
+    weekly = _runs(slots, week).where(long_enough | ~within_week)
+    return _runs(weekly, F.when(within_week, week)).where(long_enough)
 
 
-def _per_slot(spans: DataFrame) -> DataFrame:
-    return _join_spans(spans.withColumn("slot", F.expr(_SLOT)), "slot")
+def _runs(spans: DataFrame, part: Column) -> DataFrame:
+    """Join the close spans of each business that have the same ``part``, null being a part too."""
+    in_time = Window.partitionBy("business_id", "part").orderBy("started_at")
+    latest_end = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("part", part).withColumn("after_pause", F.col("started_at") > latest_end + F.expr(_GAP))
+    return _joined(marked.withColumn("run", F.count_if("after_pause").over(in_time)), "part", "run")
 
 
-def _join_spans(spans: DataFrame, by: str) -> DataFrame:
-    joined = spans.groupBy("business_id", by).agg(
+def _joined(spans: DataFrame, *by: str) -> DataFrame:
+    joined = spans.groupBy("business_id", *by).agg(
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("checkins").alias("checkins"),
     )
-    return joined.drop(by)
+    return joined.drop(*by)
+
+
+def _period(time: Column, minutes: int) -> Column:
+    """The number of the period that a wall-clock time lies in, counted from a Monday's midnight."""
+    elapsed = time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.floor(elapsed.cast("bigint") / (60 * minutes))

@@ -14,6 +14,8 @@ class Settings:
 
     Attributes:
         dumps: Folder of the raw exports.
+        member_since_field: What the user dump calls the joining date.
+        batch_bytes: Most bytes of files that a stream takes in at a time, or 0 for all that have arrived.
         stages: Folder of the listing stages.
         stage_format: File format of the stages, ``json`` or ``parquet``.
         warehouse: Folder of a Parquet warehouse, or the JDBC address of a database.
@@ -27,6 +29,8 @@ class Settings:
     """
 
     dumps: str | None = None
+    member_since_field: str = "member_since"
+    batch_bytes: int = 0
     stages: str | None = None
     stage_format: str = "json"
     warehouse: str | None = None
@@ -38,6 +42,12 @@ class Settings:
     db_schema: str | None = None
     db_connections: int = 8
 
+    def __post_init__(self) -> None:
+        if self.stage_format not in ("json", "parquet"):
+            raise SettingError(f"stage_format must be json or parquet, not {self.stage_format}")
+        if self.db_connections < 1:
+            raise SettingError("db_connections must be at least 1")
+
     @classmethod
     def load(cls, spark: SparkSession, **given: str | None) -> "Settings":
         """Take each setting from ``given``, else ``spark.dinemart.<name>``, else the variable ``DINEMART_<NAME>``."""
@@ -48,6 +58,8 @@ class Settings:
                 or spark.conf.get(f"spark.dinemart.{setting.name}", None)
                 or os.environ.get(f"DINEMART_{setting.name.upper()}")
             )
+            if value and setting.type is int and not value.isdecimal():
+                raise SettingError(f"{setting.name} must be a whole number, not {value}")
             if value:
                 values[setting.name] = int(value) if setting.type is int else value
         return cls(**values)

@@ -45,6 +45,10 @@ class Database:
                         types[found.getString("COLUMN_NAME")] = found.getString("TYPE_NAME")
         return types
 
+    def stored_columns(self, table: str) -> dict[str, str]:
+        """The quoted name of each column by its lower-cased one. Databases change the case of unquoted names."""
+        return {column.lower(): self.quote(column) for column in self.column_types(table)}
+
     def execute(self, *statements: str) -> list[int]:
         """Run statements in one transaction and return the number of rows that each changed."""
         with self._transaction() as connection, closing(connection.createStatement()) as runner:

@@ -4,16 +4,20 @@ from dataclasses import dataclass
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from dinemart.errors import DumpError
 from dinemart.functions.json_text import LONG_STRINGS
 from dinemart.schemas import TABLES
+from dinemart.sources import paths
 
 FORMAT_OPTIONS = {
     "json": LONG_STRINGS,
     # Quoted text may span lines, quotes are doubled rather than escaped, and spaces are data.
     "csv": {
         "header": "true",
+        # A file whose header has the columns in another order fails, instead of filling the wrong ones.
+        "enforceSchema": "false",
         "multiLine": "true",
         "escape": '"',
         # Left at its default, this is the NUL character, which would then vanish from quoted text.
@@ -40,25 +44,48 @@ class Dumps:
     """A folder with ``business.json``, ``tip.csv`` and so on, each one file or a folder of files.
 
     CSV with line breaks inside quotes cannot be split, so a large tip dump should come as many files.
+
+    Attributes:
+        member_since_field: What the user dump calls the joining date.
+        batch_bytes: Most bytes of files that a stream takes in at a time, or 0 for all that have arrived.
     """
 
     spark: SparkSession
     folder: str
+    member_since_field: str = "member_since"
+    batch_bytes: int = 0
 
     def path(self, name: str) -> str:
         """Where a dump lies."""
         return join(self.folder, f"{name}.{DUMP_FORMATS[name]}")
 
+    def exists(self, name: str) -> bool:
+        """Whether a dump has been delivered."""
+        return paths.exists(self.spark, self.path(name))
+
     def read(self, name: str, infer_schema: bool = False) -> DataFrame:
         """A dump with its declared schema, or on request with the schema that Spark infers."""
-        return read_files(self.spark, self.path(name), DUMP_FORMATS[name], None if infer_schema else TABLES[name])
+        schema = None if infer_schema else self._schema(name)
+        rows = read_files(self.spark, self._delivered(name), DUMP_FORMATS[name], schema)
+        return rows.withColumnRenamed(self.member_since_field, "member_since") if name == "users" else rows
 
     def stream(self, name: str) -> DataFrame:
         """A dump folder as a stream of the files that arrive in it."""
         reader = self.spark.readStream.format(DUMP_FORMATS[name]).options(**FORMAT_OPTIONS[DUMP_FORMATS[name]])
-        return reader.schema(TABLES[name]).load(self.path(name))
+        if self.batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.schema(TABLES[name]).load(self._delivered(name))
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Write rows as a dump. An existing dump is never replaced."""
         file_format = DUMP_FORMATS[name]
         rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(self.path(name))
+
+    def _delivered(self, name: str) -> str:
+        if not self.exists(name):
+            raise DumpError(f"there is no {name} dump at {self.path(name)}")
+        return self.path(name)
+
+    def _schema(self, name: str) -> StructType:
+        written = {"member_since": self.member_since_field}
+        return StructType([StructField(written.get(each.name, each.name), each.dataType) for each in TABLES[name]])

@@ -86,14 +86,20 @@ class JdbcWarehouse(Warehouse):
 
     def _update(self, table: str, staging: str, key: str, load_id: str | None) -> int:
         target, partner = self.database.table_name(table), self._partner(table, staging, key)
-        columns = [self.database.quote(column) for column in self.database.column_types(staging) if column != key]
-        assignments = ", ".join(f"{c} = COALESCE((SELECT s.{c} {partner}), {target}.{c})" for c in columns)
+        own = self.database.stored_columns(table)
+        staged = self.database.stored_columns(staging)
+        columns = {own.get(name, column): column for name, column in staged.items() if name != key.lower()}
+        assignments = ", ".join(
+            f"{column} = COALESCE((SELECT s.{source} {partner}), {target}.{column})"
+            for column, source in columns.items()
+        )
         change = f"UPDATE {target} SET {assignments} WHERE EXISTS (SELECT 1 {partner})"
         return self.database.execute(change, *self._log_entry(table, load_id))[0]
 
     def _partner(self, table: str, staging: str, key: str) -> str:
         """The FROM and WHERE clauses that find the staged row, ``s``, of a row of the table."""
-        own, staged = f"{self.database.table_name(table)}.{self.database.quote(key)}", f"s.{self.database.quote(key)}"
+        column = self.database.stored_columns(table).get(key.lower(), self.database.quote(key))
+        own, staged = f"{self.database.table_name(table)}.{column}", f"s.{self.database.quote(key)}"
         # The cast lets large-object text be compared, and the lengths defeat the padding of trailing spaces.
         return (
             f"FROM {self.database.table_name(staging)} s "
@@ -103,11 +109,12 @@ class JdbcWarehouse(Warehouse):
     def _insert(self, table: str, incoming: str, load_id: str | None, replacing: str | None = None) -> None:
         """In one transaction, delete the rows that meet the condition ``replacing`` and add those of a side table."""
         source, target = self.database.table_name(incoming), self.database.table_name(table)
-        columns = ", ".join(map(self.database.quote, self.database.column_types(incoming)))
+        own, given = self.database.stored_columns(table), self.database.stored_columns(incoming)
+        filled = ", ".join(own.get(name, column) for name, column in given.items())
         self.database.execute(
             *self._make_room(table, incoming),
             *([f"DELETE FROM {target} WHERE {replacing}"] if replacing else []),
-            f"INSERT INTO {target} ({columns}) SELECT {columns} FROM {source}",
+            f"INSERT INTO {target} ({filled}) SELECT {', '.join(given.values())} FROM {source}",
             *self._log_entry(table, load_id),
         )
 
@@ -138,9 +145,9 @@ class JdbcWarehouse(Warehouse):
 
     def _make_room(self, table: str, incoming: str) -> list[str]:
         """Statements that create a table, or add the columns it lacks, to take the rows of ``incoming``."""
-        present = self.database.column_types(table)
-        needed = self.database.column_types(incoming)
-        missing = [f"{self.database.quote(column)} {kind}" for column, kind in needed.items() if column not in present]
+        present = self.database.stored_columns(table)
+        needed = self.database.column_types(incoming).items()
+        missing = [f"{self.database.quote(column)} {kind}" for column, kind in needed if column.lower() not in present]
         if not present:
             return [f"CREATE TABLE {self.database.table_name(table)} ({', '.join(missing)})"]
         return [f"ALTER TABLE {self.database.table_name(table)} ADD {column}" for column in missing]

@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 from dinemart.schemas import STAR_TABLES
 from dinemart.session import run_together
 from dinemart.settings import Settings
-from dinemart.sources import paths
 from dinemart.sources.dumps import DUMP_FORMATS, Dumps
 from dinemart.sources.jdbc_warehouse import JdbcWarehouse
 from dinemart.sources.parquet_warehouse import ParquetWarehouse
@@ -29,7 +28,8 @@ class Workspace:
 
     @cached_property
     def dumps(self) -> Dumps:
-        return Dumps(self.spark, self.settings.require("dumps"))
+        settings = self.settings
+        return Dumps(self.spark, settings.require("dumps"), settings.member_since_field, settings.batch_bytes)
 
     @cached_property
     def stages(self) -> Stages:
@@ -49,7 +49,7 @@ def take_snapshot(workspace: Workspace, folder: str) -> list[str]:
     Analyses then parse no dump again, read only the columns they need, and put no load on the warehouse.
     """
     spark, dumps, warehouse = workspace.spark, workspace.dumps, workspace.warehouse
-    tables = {name: dumps.read(name) for name in DUMP_FORMATS if paths.exists(spark, dumps.path(name))}
+    tables = {name: dumps.read(name) for name in DUMP_FORMATS if dumps.exists(name)}
     tables |= {name: warehouse.read(name) for name in STAR_TABLES if warehouse.exists(name)}
     run_together(spark, lambda name: tables[name].write.parquet(table_path(folder, name)), tables)
     return list(tables)

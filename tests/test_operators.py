@@ -149,11 +149,16 @@ def test_best_overlaps_match_brute_force_whatever_counts_as_a_hub(spark, jaccard
     assert_rows(found.select("item", "other", "position", "shared", F.col("score").cast("double")), expected)
 
 
-def test_bursts_match_brute_force_however_the_times_are_divided(spark):
+@pytest.mark.parametrize(
+    "seconds_apart",
+    [[0, 1, 600, 1799, 1800, 1801, 5000], [1800, 1801], [1799, 1800] * 400 + [1801]],
+    ids=["mixed", "barely long enough", "lasting for weeks"],
+)
+def test_bursts_match_brute_force_however_the_times_are_divided(spark, seconds_apart):
     chance = random.Random(4)
     time, runs = datetime(1969, 12, 31), [[]]
-    for _ in range(400):
-        gap = chance.choice([0, 1, 600, 1799, 1800, 1801, 5000])
+    for _ in range(10_000):
+        gap = chance.choice(seconds_apart)
         time += timedelta(seconds=gap)
         if gap > 1800:
             runs.append([])

@@ -5,8 +5,9 @@ import random
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
-from dinemart.errors import SettingError
+from dinemart.errors import DumpError, SettingError
 from dinemart.settings import Settings
 from dinemart.sources.database import disposable_database
 from dinemart.sources.dumps import Dumps
@@ -44,6 +45,29 @@ def test_csv_dumps_keep_every_record_and_key(spark, tmp_path):
     assert dict(dumps.read("tip", infer_schema=True).dtypes)["compliment_count"] == "int"
 
 
+def test_a_csv_dump_with_its_columns_in_another_order_is_refused(spark, tmp_path):
+    (tmp_path / "tip.csv").write_text("user_id,business_id,text,date,compliment_count\nu,b,t,d,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        Dumps(spark, str(tmp_path)).read("tip").select("business_id").collect()
+
+
+def test_the_joining_date_may_have_another_name_in_the_dump(spark, tmp_path):
+    (tmp_path / "users.json").write_text('{"user_id": "u", "joined": "2015-03-01"}')
+    users = Dumps(spark, str(tmp_path), member_since_field="joined").read("users")
+    assert_rows(users.select("user_id", "member_since"), [("u", "2015-03-01")])
+
+
+def test_a_missing_dump_is_reported(spark, tmp_path):
+    with pytest.raises(DumpError, match="no checkin dump"):
+        Dumps(spark, str(tmp_path)).read("checkin")
+
+
+@pytest.mark.parametrize("name, value", [("stage_format", "csv"), ("db_connections", "0"), ("batch_bytes", "1g")])
+def test_an_unusable_setting_is_reported(spark, name, value):
+    with pytest.raises(SettingError, match=name):
+        Settings.load(spark, **{name: value})
+
+
 def test_settings_come_from_the_caller_then_the_session_then_the_environment(spark, monkeypatch):
     for name, value in {"DUMPS": "env", "STAGES": "env", "DB_CONNECTIONS": "3", "DB_PASSWORD": "made-up"}.items():
         monkeypatch.setenv(f"DINEMART_{name}", value)

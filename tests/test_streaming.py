@@ -88,6 +88,15 @@ def test_a_late_checkin_joins_two_bursts(spark, warehouse, tmp_path):
     assert_rows(bursts_after(("a", ["09:30"])), [burst("a", 8, 11, 7), burst("b", 8, 9, 3)])
 
 
+def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, workspace, odd_snapshot, tmp_path):
+    dumps = Dumps(spark, str(tmp_path / "dumps"), batch_bytes=1)
+    dumps.export("checkin", frame(spark, "checkin", ODD_TABLES["checkin"]).repartition(3))
+    query = STREAMS["checkin-counter"].start(dumps, StreamTarget(workspace.warehouse, str(tmp_path / "checkpoint")))
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 2
+    assert_matches_sql(workspace.warehouse.read("fact"), equivalent_sql(queries.stream_checkin_counter), odd_snapshot)
+
+
 def test_the_filter_for_nearby_days_misses_none_however_scattered(spark):
     days = spark.range(10_000).selectExpr("id", "if(id = 0, NULL, date_from_unix_date(int(id))) AS day")
     batch = days.where("id % 400 = 0")

@@ -169,6 +169,16 @@ def test_rows_that_a_repeated_task_committed_twice_are_copied_again(spark, datab
     assert_rows(database.read("t"), [("a", 1)])
 
 
+def test_a_table_that_was_created_with_unquoted_columns_keeps_them(spark, database):
+    database.database.execute('CREATE TABLE "t" (id VARCHAR(22), n INTEGER)')
+    database.append("t", frame(spark, COUNTS, [("a", 1), ("b", 1)]))
+    database.upsert("t", frame(spark, COUNTS, [("b", 2)]), "id")
+    database.stage("changes", frame(spark, COUNTS, [("a", 3)]), "id")
+    assert database.update("t", "changes", "id") == 1
+    assert database.read("t").columns == ["ID", "N"]
+    assert_rows(database.read("t"), [("a", 3), ("b", 2)])
+
+
 def test_the_database_rolls_back_a_change_that_breaks_a_constraint(spark, database):
     database.overwrite("t", frame(spark, COUNTS, [("a", 1), ("b", 1)]))
     database.database.execute('ALTER TABLE "t" ADD CHECK ("n" < 10)')
