@@ -11,8 +11,9 @@ _YES_FOR_WIFI = ("true", "free")
 _LITERALS = {"True": "true", "False": "false"}
 _LENIENT_LITERALS = _LITERALS | {"None": "null"}
 
-_MEMBER = r'\s*+"(?:[^"\\]++|\\.)*+"\s*+:\s*+(?:true|false|null)\s*+'
-_OBJECT_OF_BOOLEANS = rf"^\s*+\{{(?:{_MEMBER}(?:,{_MEMBER})*+|\s*+)\}}\s*+\z"
+_SPACE = r"[ \t\r\n]*+"
+_MEMBER = rf'{_SPACE}"(?:[^"\\]++|\\.)*+"{_SPACE}:{_SPACE}(?:true|false|null){_SPACE}'
+_OBJECT_OF_BOOLEANS = rf"^{_SPACE}\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_SPACE})\}}{_SPACE}\z"
 
 
 def offers(service: str, value: Column) -> Column:

@@ -6,4 +6,4 @@ SELECT line_id,
        u.doc ->> '$.attributes.Ambience' AS ambience,
        u.doc ->> '$.hours.Monday' AS monday_hours
 FROM line_document d LEFT JOIN usable_line u USING (line_id)
-WHERE regexp_matches(line, '\S')
+WHERE regexp_matches(line, '[^[:space:]\pZ\x85]')

@@ -1,9 +1,9 @@
 -- Uses: line_document
 WITH RECURSIVE field AS (
-    SELECT line_id, member.key AS path, member.value, member.type
+    SELECT line_id, member.key AS path, []::VARCHAR[] AS parents, member.value, member.type
     FROM line_document, json_each(doc) AS member
     UNION ALL
-    SELECT line_id, field.path || '.' || member.key, member.value, member.type
+    SELECT line_id, field.path || '.' || member.key, list_append(parents, field.path), member.value, member.type
     FROM field, json_each(field.value) AS member
     WHERE field.type = 'OBJECT'
 ),
@@ -18,6 +18,7 @@ typed AS (
                 WHEN bool_and(type IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'double'
                 ELSE 'string'
            END AS kind,
+           any_value(parents) AS parents,
            count(DISTINCT line_id) FILTER (type <> 'NULL') AS filled
     FROM field
     GROUP BY 1
@@ -29,4 +30,4 @@ known AS (
 )
 SELECT path, kind, filled, path IN (SELECT path FROM known) AS declared
 FROM typed t
-WHERE NOT EXISTS (SELECT 1 FROM typed above WHERE above.kind <> 'struct' AND starts_with(t.path, above.path || '.'))
+WHERE NOT EXISTS (SELECT 1 FROM typed above WHERE above.kind <> 'struct' AND list_contains(t.parents, above.path))

@@ -62,7 +62,7 @@ _LINES = [
     (_JANUARY, json.dumps(_business(NEW, "restaurants", attributes={"Ambience": "{'divey': True}"}, mixed=1))),
     (_FEBRUARY, f'  {{"city": "Z\\u00fcrich", "business_id": "{SHOP}", "Name": "other case", "mixed": 1.5}}\t'),
     (_FEBRUARY, f'{{"business_id": "{INN}", "stars": 4, "open": true, "nothing": null, "odd": {{"a": 1}}}}'),
-    (_FEBRUARY, '{"business_id": 17, "odd": "text"}'),
+    (_FEBRUARY, '{"business_id": 17, "odd": "text", "name.first": "dotted"}'),
     (_FEBRUARY, '{"business_id": null}'),
     (_FEBRUARY, "{}"),
     (_MARCH, f'{{"business_id": "{PIZZA}", "name": "cut'),
@@ -71,7 +71,7 @@ _LINES = [
     (_MARCH, "{'business_id': 'single quotes'}"),
     (_MARCH, "null"),
     (_MARCH, ""),
-    (_MARCH, " \t "),
+    (_MARCH, " \t \u00a0"),
 ]
 BUSINESS_LINES = [(number, dumped_at, line) for number, (dumped_at, line) in enumerate(_LINES)]
 
@@ -110,7 +110,7 @@ TIP_FILES = [
 
 USERS = [
     (ANN, "Ann", 1, "2015-03-01 10:00:00", "2019,20,20", f"{BOB}, {CAT},{CAT}, {ANN}, {NOBODY}, None,", 0, 4.5),
-    (BOB, "", None, "2019-01-05", " 2021 , n/a,, ", f"{ANN}, {CAT}, {DAN}", None, None),
+    (BOB, "", None, "2019-01-05", "\v2021 , n/a,, ", f"{ANN}, {CAT}, {DAN}", None, None),
     (CAT, None, 0, "2013-1-5", "None", f"{ANN}, {BOB}, {DAN}", 3, 1.0),
     (DAN, "Dan", 2, "2021-02-30", "", f"{BOB}, {CAT}, {EVE}", 0, 3.0),
     (EVE, "Eve", 2, " 2022-06-01T08:00:00", None, "None", 0, 3.0),

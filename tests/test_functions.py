@@ -79,6 +79,7 @@ def test_flag_text_is_read_wholly_or_not_at_all(expect):
     }
     repairable = {"{u'casual': True, 'menu': None}": {"casual": True, "menu": None}}
     broken = [None, "", "None", "{'a': 'yes', 'b': True}", "{'a': 1}", "{'a': True", "{'a': True,}", "[{'a': True}]"]
+    broken += ["{'a': True} x", "{'a': True}\f"]
     expect(flag_map, readable | dict.fromkeys([*repairable, *broken]))
     expect(lambda text: flag_map(text, lenient=True), readable | repairable | dict.fromkeys(broken))
 
