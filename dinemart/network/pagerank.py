@@ -15,6 +15,8 @@ from dinemart.sources.scratch import materialize, materialize_measured
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 5
+# Splitting the arcs of one node over several tasks costs a second shuffle per step, and pays only beyond this many.
+HUB_ARCS = 10_000
 
 # Extrapolating by this factor (second-order Richardson iteration) more than halves the number of
 # steps on graphs whose arcs are mostly mutual.
@@ -24,11 +26,13 @@ _MOMENTUM = 2 / (1 + math.sqrt(1 - DAMPING**2))
 def pagerank(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The ``score`` and ``in_degree`` of every ``node``; each score is within the relative tolerance of exact."""
     arcs = materialize(arcs)
-    shares = arcs.groupBy("src").agg((DAMPING / F.count("*")).alias("share"))
+    lists, longest_list = materialize_measured(arcs.groupBy("src").count(), F.zeroifnull(F.max("count")))
+    weighted = lookup_join(arcs, lists, "src").select("src", "dst", (DAMPING / F.col("count")).alias("share"))
     # A weightless arc from each node to itself carries its own values through a step without a second join.
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
-    arcs = lookup_join(arcs, shares, "src").unionByName(loops)
-    arcs, node_count = materialize_measured(arcs, F.count_if(F.expr("src = dst")))
+    arcs, node_count = materialize_measured(weighted.unionByName(loops), F.count_if(F.expr("src = dst")))
+    # Spark adds this filter to all steps of a plan but the last. With it in all, they share one shuffle of the arcs.
+    arcs = arcs.where(F.isnotnull("dst"))
 
     start = F.lit(1 / (1 - DAMPING))
     state = nodes.select("node", start.alias("value"), start.alias("previous"))
@@ -37,7 +41,7 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.01) -> Data
     momentum, last_miss = _MOMENTUM, math.inf
     while True:
         for _ in range(STEPS_PER_CHECK):
-            state = _step(arcs, state, momentum)
+            state = _step(arcs, state, momentum, split_hubs=longest_list > HUB_ARCS)
         state, (miss, total) = materialize_measured(state, progress)
         if miss <= 1:
             return state.select("node", "in_degree", (F.col("target") / total).alias("score"))
@@ -60,17 +64,15 @@ def _allowed_miss(value: Column, node_count: int, tolerance: float) -> Column:
     return fixed + value * compounded / horizon
 
 
-def _step(arcs: DataFrame, state: DataFrame, momentum: float) -> DataFrame:
+def _step(arcs: DataFrame, state: DataFrame, momentum: float, split_hubs: bool) -> DataFrame:
     """Each node's next ``value``, the ``target`` that its equation asked for, and its ``miss`` of that."""
-    received = (
-        lookup_join(arcs, state.selectExpr("node AS src", "value", "previous"), "src")
-        .groupBy("dst")
-        .agg(
-            F.expr("1 + sum(share * value) AS target"),
-            F.expr("max(value) FILTER (WHERE src = dst) AS current"),
-            F.expr("max(previous) FILTER (WHERE src = dst) AS earlier"),
-            F.expr("count(*) - 1 AS in_degree"),
-        )
+    values = state.selectExpr("node AS src", "value", "previous")
+    sent = lookup_join(arcs, values, "src", "left") if split_hubs else arcs.join(values, "src", "left")
+    received = sent.groupBy("dst").agg(
+        F.expr("1 + sum(share * value) AS target"),
+        F.expr("max(value) FILTER (WHERE src = dst) AS current"),
+        F.expr("max(previous) FILTER (WHERE src = dst) AS earlier"),
+        F.expr("count(*) - 1 AS in_degree"),
     )
     return received.selectExpr(
         "dst AS node",

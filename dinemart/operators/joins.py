@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.functions import computed_once
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, nulls_match: bool = False
@@ -14,10 +16,13 @@ def lookup_join(
     """Join rows, in which a key may be hot, to a lookup that has few rows per key.
 
     Nothing is broadcast by force: Spark does so when it finds the lookup small, and otherwise its
-    adaptive skew join splits the hot partitions of ``rows``. Spark can only split a join whose two
-    shuffles serve that join alone, which an aggregate on the same key, before or after it, would
-    prevent. A null-safe comparison is partitioned differently from any aggregate, so it is always
-    used, and null keys are removed from the lookup unless they are meant to match.
+    adaptive skew join splits the hot partitions of ``rows``. Two things keep the plan in that shape:
+
+    * Spark can only split a join whose shuffles serve that join alone, which an aggregate on the
+      same key, before or after it, would prevent. A null-safe comparison is partitioned differently
+      from any aggregate, so it is always used, and null keys are removed unless they are to match.
+    * An inner join is run as a left join and a filter, so that ``rows`` is not the side that gets
+      broadcast. Spark judges sizes by compressed files, and would give a hot key to a single task.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
@@ -26,8 +31,12 @@ def lookup_join(
         filled = reduce(and_, map(F.isnotnull, keys))
         lookup = lookup.where(filled)
         rows = rows.where(filled) if how in ("inner", "semi") else rows
+    lookup = lookup.withColumnsRenamed(keys)
     condition = [F.col(key).eqNullSafe(F.col(partner)) for key, partner in keys.items()]
-    return rows.join(lookup.withColumnsRenamed(keys), condition, how).drop(*keys.values())
+    if how != "inner":
+        return rows.join(lookup, condition, how).drop(*keys.values())
+    joined = rows.join(lookup.withColumn("_found", F.lit(True)), condition, "left")
+    return joined.withColumn("_found", computed_once(F.col("_found"))).where("_found").drop("_found", *keys.values())
 
 
 def keyed_update(rows: DataFrame, updates: DataFrame, key: str, mark: str | None = None) -> DataFrame:

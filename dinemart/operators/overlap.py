@@ -53,7 +53,7 @@ def best_overlaps(
         )
         pairs = meetings.groupBy("item", "other").agg((F.sum("met") + F.max("hubs_in_common")).alias("shared"))
     else:
-        meetings = members.join(members.withColumnRenamed("item", "other"), "group").where("item < other")
+        meetings = members.hint("merge").join(members.withColumnRenamed("item", "other"), "group").where("item < other")
         pairs = meetings.groupBy("item", "other").agg(F.count("*").alias("shared"))
 
     pairs = _without(pairs.where(F.col("shared") >= MIN_SHARED), excluded)

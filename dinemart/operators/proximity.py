@@ -16,6 +16,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.functions import computed_once
 from dinemart.operators.joins import lookup_join, union_all
 from dinemart.sources.scratch import materialize, materialize_measured
 
@@ -116,7 +117,8 @@ def _settle_box_pairs(levels: list[DataFrame], chord: float) -> tuple[DataFrame,
     gap = _sum_of_squares("greatest(own.low_{axis} - near.high_{axis}, near.low_{axis} - own.high_{axis}, 0)")
     span = _sum_of_squares("greatest(own.high_{axis} - near.low_{axis}, near.high_{axis} - own.low_{axis})")
     verdict = (
-        F.when((span <= chord**2) & (gap > F.col("own.reach")), "bulk")
+        F.when(gap > chord**2, "apart")
+        .when((span <= chord**2) & (gap > F.col("own.reach")), "bulk")
         .when(F.expr("own.cuts = 1 AND near.cuts = 1"), "compare")
         .otherwise("open")
     )
@@ -124,7 +126,8 @@ def _settle_box_pairs(levels: list[DataFrame], chord: float) -> tuple[DataFrame,
     judged = []
     for boxes in levels:
         pairs = _open_pairs(judged[-1], boxes) if judged else _adjacent_pairs(boxes)
-        judged.append(materialize(pairs.where(gap <= chord**2).select("own", "near", verdict.alias("verdict"))))
+        pairs = pairs.select("own", "near", computed_once(verdict).alias("verdict"))
+        judged.append(materialize(pairs.where("verdict <> 'apart'")))
     pairs = union_all(judged)
     in_bulk = pairs.where("verdict = 'bulk'").groupBy("own.box").agg(F.sum("near.points").alias("bulk"))
     return in_bulk, pairs.where("verdict = 'compare'").select("own.box", F.col("near.box").alias("near_box"))
@@ -134,7 +137,7 @@ def _adjacent_pairs(cubes: DataFrame) -> DataFrame:
     """Each cube with itself and the 26 around it."""
     around = ", ".join(f"array(box[0] + {x}, box[1] + {y}, box[2] + {z})" for x, y, z in product((-1, 0, 1), repeat=3))
     probes = cubes.select(F.struct("*").alias("own"), F.explode(F.expr(f"array({around})")).alias("cube"))
-    return probes.join(cubes.select(F.struct("*").alias("near"), F.col("box").alias("cube")), "cube")
+    return lookup_join(probes, cubes.select(F.struct("*").alias("near"), F.col("box").alias("cube")), "cube")
 
 
 def _open_pairs(judged: DataFrame, children: DataFrame) -> DataFrame:

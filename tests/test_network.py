@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from dinemart.network import queries
+from dinemart.network import pagerank, queries
 from dinemart.network.pagerank import DAMPING
 from dinemart.sql_files import equivalent_sql
 from tests.support import an_id, assert_matches_sql, data_folder, duckdb_on, write_snapshot
@@ -45,7 +45,8 @@ def test_exact_analyses_match_their_sql(spark, tangle, query):
 
 
 @pytest.mark.parametrize("snapshot", ["tangle", "sf0.01"])
-def test_every_influence_score_is_within_one_per_cent_of_the_exact_solution(spark, tangle, snapshot):
+def test_every_influence_score_is_within_one_per_cent_of_the_exact_solution(spark, tangle, snapshot, monkeypatch):
+    monkeypatch.setattr(pagerank, "HUB_ARCS", 200)
     sf_dir = tangle if snapshot == "tangle" else data_folder(snapshot)
     arcs = arcs_of(sf_dir)
     place = {user: index for index, user in enumerate(arcs)}

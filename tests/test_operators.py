@@ -50,6 +50,13 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark):
         assert "skew=true" in physical_plan(joined)
 
 
+def test_the_side_with_hot_keys_is_not_broadcast_however_small_it_looks(spark):
+    rows = spark.range(10).select(F.explode(F.array_repeat("id", 1000)).alias("key"))
+    lookup = spark.range(10**8).selectExpr("id AS key", "-id AS value")
+    assert "Broadcast" in physical_plan(rows.join(lookup, "key"))
+    assert "Broadcast" not in physical_plan(lookup_join(rows, lookup, "key"))
+
+
 def test_keyed_update_leaves_unmatched_rows_alone(spark):
     rows = frame(spark, "key string, a int, b int", [("x", 1, 1), ("x", 2, 2), ("y", 3, 3), (None, 4, 4)])
     updates = frame(spark, "key string, a int, b int", [("x", 9, None), ("z", 9, 9), (None, 9, 9), (None, 8, 8)])
