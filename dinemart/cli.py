@@ -25,6 +25,7 @@ _LOCATIONS = ("dumps", "stages", "stage_format", "warehouse", "warehouse_base")
 _STEPS = {step.stage: step for step in STEPS}
 _DIMENSIONS = {dimension.table: dimension for dimension in DIMENSIONS}
 _DIMENSION_MODES = {"append": load_dimension, "missing": load_missing_rows, "repair": repair_dimension}
+_SINGLE_COUNTERS = {"checkin": counters.refresh_checkin_counter, "tip": counters.refresh_tip_counter}
 
 
 def _listing(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -45,8 +46,11 @@ def _dimension(workspace: Workspace, args: argparse.Namespace) -> None:
 
 def _counters(workspace: Workspace, args: argparse.Namespace) -> None:
     """refresh the check-in and tip counters of the fact table"""
-    refresh = counters.refresh_active_counters if args.active_only else counters.refresh_counters
-    updated = refresh(workspace.warehouse, workspace.dumps.read("checkin"), workspace.dumps.read("tip"))
+    if args.only:
+        updated = _SINGLE_COUNTERS[args.only](workspace.warehouse, workspace.dumps.read(args.only))
+    else:
+        refresh = counters.refresh_active_counters if args.active_only else counters.refresh_counters
+        updated = refresh(workspace.warehouse, workspace.dumps.read("checkin"), workspace.dumps.read("tip"))
     print(f"{updated} fact rows updated")
 
 
@@ -135,7 +139,10 @@ def _parser() -> argparse.ArgumentParser:
     dimension.add_argument("table", choices=_DIMENSIONS)
     dimension.add_argument("--mode", choices=_DIMENSION_MODES, default="append")
 
-    command(_counters).add_argument("--active-only", action="store_true", help="keep counters without activity")
+    counted = command(_counters).add_mutually_exclusive_group()
+    counted.add_argument("--only", choices=_SINGLE_COUNTERS, help="refresh the counter of this dump alone")
+    counted.add_argument("--active-only", action="store_true", help="keep counters without activity")
+
     command(_community).add_argument("--only", nargs="+", choices=COMMUNITY_TABLES)
 
     refresh = command(_refresh)

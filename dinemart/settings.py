@@ -58,7 +58,7 @@ class Settings:
                 or spark.conf.get(f"spark.dinemart.{setting.name}", None)
                 or os.environ.get(f"DINEMART_{setting.name.upper()}")
             )
-            if value and setting.type is int and not value.isdecimal():
+            if value and setting.type is int and not str(value).isdecimal():
                 raise SettingError(f"{setting.name} must be a whole number, not {value}")
             if value:
                 values[setting.name] = int(value) if setting.type is int else value

@@ -85,7 +85,7 @@ class ParquetWarehouse(Warehouse):
         self.overwrite(staging, rows)
 
     def superseded(self, table: str) -> list[str]:
-        """Finished folders of a table that a later overwrite has replaced."""
+        """Finished folders that a later overwrite has replaced. Removing one also forgets its load id."""
         live = self._live(table)
         return [write.path for write in self._writes(table) if write not in live]
 

@@ -12,7 +12,7 @@ MARKER = "_SUCCESS"
 WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # What Spark's writers and committers leave in an output folder.
-_OUTPUT_NAMES = "{part-,_SUCCESS,_temporary,__magic,.spark-staging}*"
+_OUTPUT_NAMES = "{part-*,.*.crc,_SUCCESS,_temporary,__magic*,.spark-staging-*}"
 
 
 def _locate(spark: SparkSession, path: str):

@@ -30,7 +30,7 @@ def test_the_steps_of_a_refresh_can_be_run_one_by_one(run, workspace):
     assert "etat" in run("preview", "final")
     run("dimension", "dim_geographie", "--mode", "missing")
     assert workspace.warehouse.read("dim_geographie").count() == 11
-    assert run("counters") == "10 fact rows updated\n"
+    assert run("counters") == run("counters", "--only", "tip") == "10 fact rows updated\n"
     assert run("counters", "--active-only") == "7 fact rows updated\n"
     assert PIZZA in run("preview")
 
