@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from inspect import getdoc
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dinemart.catalog import LOADS, STREAMS, snapshot_queries
@@ -64,7 +65,7 @@ def _community(workspace: Workspace, args: argparse.Namespace) -> None:
 def _refresh(workspace: Workspace, args: argparse.Namespace) -> None:
     """build the listing, load all dimensions and refresh both counters"""
     rows_before = row_counts(workspace.warehouse)
-    refresh_warehouse(workspace, args.run_id, args.stop_after)
+    refresh_warehouse(workspace, args.run_id, args.stop_after, args.only_missing)
     if not args.stop_after:
         refresh_report(workspace.warehouse, rows_before).show()
 
@@ -148,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh)
     refresh.add_argument("run_id", help="name of this refresh; give it again to finish a stopped one")
     refresh.add_argument("--stop-after", choices=REFRESH_STEPS)
+    refresh.add_argument("--only-missing", action="store_true", help="append only the rows that a dimension lacks")
 
     command(_load, **{name: load.job for name, load in LOADS.items()})
 
@@ -177,7 +179,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     spark = spark or build_session()
     try:
         args.run(Workspace(spark, Settings.load(spark, **{name: getattr(args, name) for name in _LOCATIONS})), args)
-    except DinemartError as error:
+    except (DinemartError, AnalysisException) as error:
         print(f"dinemart: {error}", error.__cause__ or "", sep="\n", file=sys.stderr)
         return 1
     return 0

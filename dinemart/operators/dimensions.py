@@ -21,9 +21,9 @@ def dimension_rows(dimension: Dimension, fact: DataFrame, listing: DataFrame) ->
 
 def resolved(dimension: Dimension, rows: DataFrame) -> DataFrame:
     """One row for each id whose rows all agree. Appends have left other ids ambiguous; they are left out."""
-    variants = rows.select(dimension.key, F.struct(*dimension.columns).alias("variant")).distinct()
-    per_id = variants.groupBy(dimension.key).agg(F.count("*").alias("variants"), F.first("variant").alias("variant"))
-    return per_id.where(F.isnotnull(dimension.key) & (F.col("variants") == 1)).select(dimension.key, "variant.*")
+    values = F.struct(*dimension.columns)
+    per_id = rows.groupBy(dimension.key).agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+    return per_id.where(F.isnotnull(dimension.key)).where("least = greatest").select(dimension.key, "least.*")
 
 
 def unresolved_values(dimension: Dimension, rows: DataFrame, listing: DataFrame) -> DataFrame:

@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.errors import WarehouseError
 from dinemart.operators.joins import union_all
 from dinemart.plans.counters import refresh_counters
-from dinemart.plans.dimensions import load_dimension
+from dinemart.plans.dimensions import load_dimension, load_missing_rows
 from dinemart.plans.listing import FINAL, build_listing
 from dinemart.schemas import DIMENSIONS, GEOGRAPHY, STAR_TABLES
 from dinemart.session import run_together
@@ -21,7 +23,9 @@ REFRESH_STEPS = ("listing", *(dimension.table for dimension in DIMENSIONS), "cou
 PREVIEW_ROWS = 20
 
 
-def refresh_warehouse(workspace: Workspace, run_id: str, stop_after: str | None = None) -> None:
+def refresh_warehouse(
+    workspace: Workspace, run_id: str, stop_after: str | None = None, only_missing: bool = False
+) -> None:
     """Build the listing, append to the three dimensions and refresh both counters.
 
     Args:
@@ -29,17 +33,24 @@ def refresh_warehouse(workspace: Workspace, run_id: str, stop_after: str | None
         run_id: Names this refresh, for instance by the date of its dumps. Running again under the
             same id, after a stop at any point, finishes the work without repeating an append.
         stop_after: The last of ``REFRESH_STEPS`` to run.
+        only_missing: Append only the rows that a dimension lacks, so that it does not grow with every refresh.
     """
-    dumps, stages, warehouse = workspace.dumps, workspace.stages, workspace.warehouse
+    stages, warehouse = workspace.stages, workspace.warehouse
     steps = REFRESH_STEPS[: REFRESH_STEPS.index(stop_after) + 1] if stop_after else REFRESH_STEPS
+    # All inputs are opened first, so that a missing one is reported before hours of work and not after.
+    business = workspace.dumps.read("business")
+    activity = [workspace.dumps.read(name) for name in ("checkin", "tip") if "counters" in steps]
+    if not warehouse.exists("fact"):
+        raise WarehouseError("there is no table fact to refresh; the bootstrap load creates one")
 
     # Until this run has appended something, stored stages may stem from older dumps and are rebuilt.
-    build_listing(dumps.read("business"), stages, resume=warehouse.has_load(GEOGRAPHY.table, run_id))
+    build_listing(business, stages, resume=warehouse.has_load(GEOGRAPHY.table, run_id))
+    load = load_missing_rows if only_missing else partial(load_dimension, load_id=run_id)
     for dimension in DIMENSIONS:
         if dimension.table in steps:
-            load_dimension(warehouse, dimension, FINAL.stored(stages), run_id)
+            load(warehouse, dimension, FINAL.stored(stages))
     if "counters" in steps:
-        refresh_counters(warehouse, dumps.read("checkin"), dumps.read("tip"))
+        refresh_counters(warehouse, *activity)
     log.info("refresh %s is done up to %s", run_id, steps[-1])
 
 

@@ -39,6 +39,8 @@ def test_a_stopped_refresh_is_finished_under_its_name(run, workspace):
     run("refresh", "monday", "--stop-after", "dim_geographie")
     assert "rows_after" in run("refresh", "monday")
     assert workspace.warehouse.read("dim_geographie").count() == 15
+    run("refresh", "tuesday", "--only-missing", "--stop-after", "dim_geographie")
+    assert workspace.warehouse.read("dim_geographie").count() == 15
 
 
 @pytest.mark.parametrize("name", LOADS)
@@ -67,6 +69,8 @@ def test_failures_are_reported_with_an_exit_status(spark, tmp_path, capsys):
     assert "no warehouse setting" in capsys.readouterr().err
     assert main(["--warehouse", str(tmp_path), "preview"], spark) == 1
     assert "no table fact" in capsys.readouterr().err
+    assert main(["query", "friend_list_audit", str(tmp_path)], spark) == 1
+    assert "users.parquet" in capsys.readouterr().err
 
 
 def test_the_help_describes_every_query(capsys):

@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -80,6 +81,13 @@ def test_a_refresh_that_dies_at_any_write_ends_like_an_unbroken_one(either, monk
     assert_rows(stored_counters(warehouse), REFRESHED)
 
 
+def test_a_refresh_without_a_fact_table_fails_before_it_writes_a_stage(spark, workspace):
+    empty = Workspace(spark, replace(workspace.settings, warehouse_base=None))
+    with pytest.raises(WarehouseError, match="bootstrap"):
+        refresh.refresh_warehouse(empty, "monday")
+    assert not Path(empty.stages.folder).exists()
+
+
 def test_single_counters_report_their_rows_and_can_be_refreshed_again(workspace):
     for _ in range(2):
         assert counters.refresh_checkin_counter(workspace.warehouse, workspace.dumps.read("checkin")) == 10
