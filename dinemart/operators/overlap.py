@@ -10,8 +10,10 @@ largest hubs aside, and two items are never paired through a hub that both have
   subset overlap at least that much, so only its first few holders in tie-break order, its leaders,
   can be anybody's best partners on that subset alone. Items are paired with those only.
 
-An item that is in more than ``HUBS_SET_ASIDE`` hubs is still paired with every item of its smaller
-ones. That work is cut into slices of ``HUB_SIZE`` items and spread over the cluster.
+An item sets aside ``HUBS_SET_ASIDE`` hubs, which keeps their subsets few. Where a crowd of items
+has the very same hubs, as behind a ring of accounts, they set aside many more, and the subsets that
+matter are worked out once for the crowd. In its remaining hubs an item is still paired with every
+other. That work is cut into slices of ``HUB_SIZE`` items and spread over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,7 @@ from dinemart.sources.scratch import materialize, materialize_counted
 MIN_SHARED = 2
 HUB_SIZE = 256
 HUBS_SET_ASIDE = 6
+HUBS_SET_ASIDE_IN_A_CROWD = 256
 SPARE_LEADERS = 8
 
 
@@ -45,7 +48,7 @@ def best_overlaps(
     sizes = members.groupBy("item").agg(F.count("*").alias("size"))
     hubs, hub_count = materialize_counted(members.groupBy("group").count().where(F.col("count") > hub_size))
     if hub_count:
-        aside = _set_aside(members, hubs)
+        aside = _set_aside(members, hubs, hub_size)
         aside = materialize(aside.join(sizes, "item") if jaccard else aside)
         leader_order = ["size", "item"] if jaccard else ["item"]
         meetings = union_all(
@@ -65,10 +68,17 @@ def best_overlaps(
     return top_per_group(scored, ["item"], [F.desc("score"), "other"], count)
 
 
-def _set_aside(members: DataFrame, hubs: DataFrame) -> DataFrame:
+def _set_aside(members: DataFrame, hubs: DataFrame, hub_size: int) -> DataFrame:
     """The sorted array ``aside`` of each item's largest hubs, for the items that are in any."""
-    largest = top_per_group(lookup_join(members, hubs, "group"), ["item"], [F.desc("count"), "group"], HUBS_SET_ASIDE)
-    return largest.groupBy("item").agg(F.sort_array(F.collect_list("group")).alias("aside"))
+    by_size = [F.desc("count"), "group"]
+    largest = top_per_group(lookup_join(members, hubs, "group"), ["item"], by_size, HUBS_SET_ASIDE_IN_A_CROWD)
+    choices = largest.groupBy("item").agg(
+        F.sort_array(F.collect_list(F.when(F.col("position") <= HUBS_SET_ASIDE, F.col("group")))).alias("few"),
+        F.sort_array(F.collect_list("group")).alias("many"),
+    )
+    alike = choices.where(F.size("many") > HUBS_SET_ASIDE).groupBy("many").count()
+    aside = F.when(F.col("count") > hub_size, F.col("many")).otherwise(F.col("few"))
+    return lookup_join(choices, alike, "many", "left").select("item", aside.alias("aside"))
 
 
 def _meetings_beside_hubs(members: DataFrame, hubs: DataFrame, aside: DataFrame, hub_size: int) -> DataFrame:
@@ -94,12 +104,7 @@ def _meetings_beside_hubs(members: DataFrame, hubs: DataFrame, aside: DataFrame,
 
 def _leader_pairs(aside: DataFrame, count: int, order: list[str], excluded: DataFrame | None) -> DataFrame:
     """Each item paired with the leaders of every subset of its set-aside hubs."""
-    subset = F.filter("aside", lambda _, index: F.getbit("mask", index) == 1)
-    holders = (
-        aside.withColumn("mask", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(aside)) - 1"))))
-        .where(F.bit_count("mask") >= MIN_SHARED)
-        .withColumn("subset", subset)
-    )
+    holders = lookup_join(aside, materialize(_subsets(aside.select("aside").distinct())), "aside")
     depth = count + 1 + (0 if excluded is None else SPARE_LEADERS)
     seekers = holders.select("item", "aside", "subset")
     as_partner = ["subset", F.col("item").alias("other"), F.col("aside").alias("other_aside")]
@@ -113,6 +118,24 @@ def _leader_pairs(aside: DataFrame, count: int, order: list[str], excluded: Data
     return _as_meetings(pairs.where("item <> other"), met=0)
 
 
+def _subsets(asides: DataFrame) -> DataFrame:
+    """Each distinct ``aside`` with every ``subset`` that it can have in common with another.
+
+    Short ones simply list all their subsets. The long ones of crowds are intersected with the others.
+    """
+    short = F.size("aside") <= HUBS_SET_ASIDE
+    listed = (
+        asides.where(short)
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(aside)) - 1"))))
+        .select("aside", F.filter("aside", lambda _, index: F.getbit("mask", index) == 1).alias("subset"))
+    )
+    others = asides.select(F.col("aside").alias("other_aside"), F.explode("aside").alias("group"))
+    crowds = asides.where(~short).withColumn("group", F.explode("aside"))
+    common = F.array_intersect("aside", "other_aside").alias("subset")
+    intersected = lookup_join(others, crowds, "group").select("aside", common).distinct()
+    return listed.unionByName(intersected).where(F.size("subset") >= MIN_SHARED)
+
+
 def _as_meetings(pairs: DataFrame, met: int) -> DataFrame:
     return pairs.select(
         F.least("item", "other").alias("item"),

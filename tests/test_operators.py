@@ -136,8 +136,11 @@ def test_best_overlaps_match_brute_force_whatever_counts_as_a_hub(spark, jaccard
     for group, size in enumerate([110, 90, 70, 60, 50, 45, 45, 45, 45] + [chance.randint(1, 9) for _ in range(80)]):
         for item in chance.sample(range(120), size):
             groups_of[item].add(group)
+    # Two crowds, whose items have the same hubs and differ only in a few small groups.
+    for item in range(-100, 0):
+        groups_of[item] = set(range(item % 2, 8 + item % 2)) | set(chance.sample(range(80, 200), chance.randint(0, 2)))
     # Item 119 may pair with hardly anybody, so the first few holders of its hubs are not enough for it.
-    barred = set() if jaccard else {(119, other) for other in range(100)} | {(n, n + 1) for n in range(118)}
+    barred = set() if jaccard else {(119, other) for other in range(-100, 100)} | {(n, n + 1) for n in range(118)}
     barred |= {(other, item) for item, other in barred}
 
     expected = []
