@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.functions import computed_once
 from dinemart.operators.joins import lookup_join
 from dinemart.sources.scratch import materialize
 
@@ -23,14 +24,17 @@ class Numbering:
 
     def to_numbers(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace the ids in a column by their numbers. Rows with a null or unknown id are left out."""
-        return _translated(rows, column, self.table.toDF(column, "_translated"), "inner")
+        known = F.isnotnull(column)
+        return _translated(rows.where(known), column, self.table.toDF(column, "_translated")).where(known)
 
     def to_ids(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the numbers in some columns by their ids. Null stays null."""
         for column in columns:
-            rows = _translated(rows, column, self.table.toDF("_translated", column), "left")
+            rows = _translated(rows, column, self.table.toDF("_translated", column))
         return rows
 
 
-def _translated(rows: DataFrame, column: str, dictionary: DataFrame, how: str) -> DataFrame:
-    return lookup_join(rows, dictionary, column, how).withColumn(column, F.col("_translated")).drop("_translated")
+def _translated(rows: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
+    # A filter on the new values must not reach the join, or Spark makes it an inner one and may broadcast the rows.
+    translation = computed_once(F.col("_translated"))
+    return lookup_join(rows, dictionary, column, "left").withColumn(column, translation).drop("_translated")

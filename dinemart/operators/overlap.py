@@ -72,13 +72,14 @@ def _set_aside(members: DataFrame, hubs: DataFrame, hub_size: int) -> DataFrame:
     """The sorted array ``aside`` of each item's largest hubs, for the items that are in any."""
     by_size = [F.desc("count"), "group"]
     largest = top_per_group(lookup_join(members, hubs, "group"), ["item"], by_size, HUBS_SET_ASIDE_IN_A_CROWD)
-    choices = largest.groupBy("item").agg(
-        F.sort_array(F.collect_list(F.when(F.col("position") <= HUBS_SET_ASIDE, F.col("group")))).alias("few"),
-        F.sort_array(F.collect_list("group")).alias("many"),
-    )
-    alike = choices.where(F.size("many") > HUBS_SET_ASIDE).groupBy("many").count()
+    few = F.sort_array(F.collect_list(F.when(F.col("position") <= HUBS_SET_ASIDE, F.col("group"))))
+    many = F.sort_array(F.collect_list("group"))
+    choices = materialize(largest.groupBy("item").agg(few.alias("few"), many.alias("many")))
+
+    settled, undecided = choices.where("few = many"), choices.where("few <> many")
+    undecided = lookup_join(undecided, undecided.groupBy("many").count(), "many")
     aside = F.when(F.col("count") > hub_size, F.col("many")).otherwise(F.col("few"))
-    return lookup_join(choices, alike, "many", "left").select("item", aside.alias("aside"))
+    return union_all([settled, undecided]).select("item", aside.alias("aside"))
 
 
 def _meetings_beside_hubs(members: DataFrame, hubs: DataFrame, aside: DataFrame, hub_size: int) -> DataFrame:

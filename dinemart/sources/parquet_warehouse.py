@@ -1,5 +1,6 @@
 """A warehouse of plain Parquet folders on shared storage."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from posixpath import join
 from urllib.parse import quote, unquote
@@ -66,17 +67,9 @@ class ParquetWarehouse(Warehouse):
             raise WarehouseError(f"there is no table {table} in {self.folder}")
         with reporting(f"could not read table {table} in {self.folder}"):
             reader = self.spark.read.schema(self._schema(live))
-            patches = [write for write in live if write.key]
-            if not patches:
-                return reader.parquet(*(write.path for write in live))
-
-            def numbered(writes: list[_Write]) -> DataFrame:
-                return union_all(reader.parquet(each.path).withColumn("_write", F.lit(each.number)) for each in writes)
-
-            key = patches[0].key
-            last_patch = numbered(patches).groupBy(key).agg(F.max("_write").alias("_patch"))
-            rows = lookup_join(numbered(live), last_patch, key, "left")
-            return rows.where("_patch IS NULL OR _write >= _patch").drop("_write", "_patch")
+            if any(write.key for write in live):
+                return _with_patches_applied({write: reader.parquet(write.path) for write in live})
+            return reader.parquet(*(write.path for write in live))
 
     def has_load(self, table: str, load_id: str) -> bool:
         return any(write.load_id == load_id for write in self._writes(table))
@@ -152,3 +145,14 @@ class ParquetWarehouse(Warehouse):
 
     def _bytes(self, writes: list[_Write]) -> int:
         return sum(paths.size(self.spark, write.path) for write in writes)
+
+
+def _with_patches_applied(parts: Mapping[_Write, DataFrame]) -> DataFrame:
+    """The rows of all writes, except those whose key a later patch holds."""
+    patches = [write for write in parts if write.key]
+    # Matched as bytes, so that a reader's own lookup on the key gets its own shuffle, in which hot keys can be split.
+    key = F.col(patches[0].key).cast("binary")
+    numbered = {write: rows.withColumns({"_key": key, "_write": F.lit(write.number)}) for write, rows in parts.items()}
+    last_patch = union_all(numbered[patch] for patch in patches).groupBy("_key").agg(F.max("_write").alias("_patch"))
+    rows = lookup_join(union_all(numbered.values()), last_patch, "_key", "left")
+    return rows.where("_patch IS NULL OR _write >= _patch").drop("_key", "_write", "_patch")
