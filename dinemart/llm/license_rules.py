@@ -241,7 +241,8 @@ def _versioned_rules() -> Iterator[Rule]:
             in_full = f"{name}(?: {short})?{notice} {numbered}|version {number} of the {name}"
             yield _rule(label, keywords, in_full, Priority.NAME)
             if short in _GNU:
-                in_short, short_keywords = f"{short} ?{numbered}", f"{short},{short}{major},{short}v{major},{short}v"
+                in_short = f"{short}(?: {numbered}|v?{number})"
+                short_keywords = f"{short},{short}{major},{short}v{major}"
                 later = "(?: of the license)? or (?:at your option )?(?:any )?(?:later|newer)"
                 yield _rule(label, short_keywords, in_short, Priority.NAME)
                 either = f"(?:{in_full}|{in_short}){later}"

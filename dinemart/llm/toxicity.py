@@ -187,4 +187,5 @@ def _score(model: ToxicityModel, strings: pa.Array) -> tuple:
     toxic = marginals > 0.5
     continues = toxic & np.roll(toxic, 1) & ~sequence_starts(words.bounds)
     spans = texts.character_spans(words.starts[toxic & ~continues], words.ends[toxic & ~np.roll(continues, -1)])
-    return model.calibration.marginals(evidence, np.ones(len(strings), bool)), spans
+    # The last bits of a marginal depend on where in its batch a text stands.
+    return model.calibration.marginals(evidence, np.ones(len(strings), bool)).round(9), spans
