@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dinemart.network.graph import links
 from dinemart.operators.joins import both_ways, lookup_join
-from dinemart.sources.scratch import materialize, materialize_counted
+from dinemart.sources.scratch import materialize, materialize_counted, release
 
 # How many choices in a row are followed in one step. Chains are rarely longer, and then merge a step later.
 CHOICES_FOLLOWED = 4
@@ -23,13 +23,15 @@ def component_labels(pairs: DataFrame) -> DataFrame:
     pairs, remaining = materialize_counted(pairs)
     merges = []
     while remaining or not merges:
-        merges.append(materialize(_merge_targets(pairs, seed=len(merges))))
-        pairs, remaining = materialize_counted(_contract(pairs, merges[-1]))
+        merges.append(_merge_targets(pairs, seed=len(merges)))
+        contracted, remaining = materialize_counted(_contract(pairs, merges[-1]))
+        release(pairs)
+        pairs = contracted
     return reduce(lambda later, earlier: _follow(earlier, later), reversed(merges))
 
 
 def _merge_targets(pairs: DataFrame, seed: int) -> DataFrame:
-    """For each node, the ``label`` of the node that it merges into.
+    """A stored table with, for each node, the ``label`` of the node that it merges into.
 
     Every chain of choices ends at two nodes that choose each other, and merges into the smaller.
     """
@@ -37,7 +39,9 @@ def _merge_targets(pairs: DataFrame, seed: int) -> DataFrame:
     choices = materialize(both_ways(pairs, "src", "dst").groupBy("src").agg(first_neighbour).toDF("node", "label"))
     chain_ends = reduce(_follow, [choices] * CHOICES_FOLLOWED)
     both_ends = lookup_join(chain_ends, choices.toDF("label", "partner"), "label", "left")
-    return both_ends.select("node", F.least("label", "partner").alias("label"))
+    targets = materialize(both_ends.select("node", F.least("label", "partner").alias("label")))
+    release(choices)
+    return targets
 
 
 def _follow(labels: DataFrame, further: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import lookup_join
-from dinemart.sources.scratch import materialize, materialize_measured
+from dinemart.sources.scratch import materialize, materialize_measured, release
 
 DAMPING = 0.85
 STEPS_PER_CHECK = 5
@@ -25,9 +25,9 @@ _MOMENTUM = 2 / (1 + math.sqrt(1 - DAMPING**2))
 
 def pagerank(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The ``score`` and ``in_degree`` of every ``node``; each score is within the relative tolerance of exact."""
-    arcs = materialize(arcs)
-    lists, longest_list = materialize_measured(arcs.groupBy("src").count(), F.zeroifnull(F.max("count")))
-    weighted = lookup_join(arcs, lists, "src").select("src", "dst", (DAMPING / F.col("count")).alias("share"))
+    plain = materialize(arcs)
+    lists, longest_list = materialize_measured(plain.groupBy("src").count(), F.zeroifnull(F.max("count")))
+    weighted = lookup_join(plain, lists, "src").select("src", "dst", (DAMPING / F.col("count")).alias("share"))
     # A weightless arc from each node to itself carries its own values through a step without a second join.
     loops = nodes.selectExpr("node AS src", "node AS dst", "0D AS share")
     arcs, node_count = materialize_measured(weighted.unionByName(loops), F.count_if(F.expr("src = dst")))
@@ -38,11 +38,13 @@ def pagerank(nodes: DataFrame, arcs: DataFrame, tolerance: float = 0.01) -> Data
     state = nodes.select("node", start.alias("value"), start.alias("previous"))
     allowed = _allowed_miss(F.abs("previous"), node_count, tolerance)
     progress = F.struct(F.zeroifnull(F.max(F.col("miss") / allowed)).alias("miss"), F.sum("target").alias("total"))
-    momentum, last_miss = _MOMENTUM, math.inf
+    momentum, last_miss, superseded = _MOMENTUM, math.inf, [plain, lists]
     while True:
         for _ in range(STEPS_PER_CHECK):
             state = _step(arcs, state, momentum, split_hubs=longest_list > HUB_ARCS)
         state, (miss, total) = materialize_measured(state, progress)
+        release(*superseded)
+        superseded = [state]
         if miss <= 1:
             return state.select("node", "in_degree", (F.col("target") / total).alias("score"))
         if miss > last_miss * DAMPING**STEPS_PER_CHECK:

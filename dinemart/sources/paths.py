@@ -2,7 +2,8 @@
 
 from posixpath import basename, dirname, join
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from dinemart.errors import SettingError
 
@@ -20,6 +21,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full address of a path, equal for all ways to write it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -44,17 +51,20 @@ def completed_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(basename(dirname(marker.getPath().toString())) for marker in file_system.globStatus(pattern) or ())
 
 
-def overwrite_output(rows: DataFrame, folder: str, file_format: str) -> None:
+def overwrite_output(rows: DataFrame, folder: str, file_format: str, **options: str) -> None:
     """Write rows in place of an earlier output. A mistyped path that holds anything else is refused, not wiped."""
-    spark = rows.sparkSession
-    file_system, location = _locate(spark, folder)
+    _require_output(rows.sparkSession, folder, _OUTPUT_NAMES)
+    rows.write.mode("overwrite").options(**WRITE_MARKER, **options).format(file_format).save(folder)
 
-    def matches(pattern: str) -> int:
-        return len(file_system.globStatus(_locate(spark, join(folder, pattern))[1]) or ())
 
-    if file_system.isFile(location) or matches("*") > matches(_OUTPUT_NAMES):
-        raise SettingError(f"{folder} holds files that are not an earlier output, so it is left as it is")
-    rows.write.mode("overwrite").options(**WRITE_MARKER).format(file_format).save(folder)
+def overwrite_partitions(rows: DataFrame, folder: str, column: str) -> set[str]:
+    """Write rows in place of the Parquet partitions that they have a value for; return the values of all others."""
+    spark, written = rows.sparkSession, Observation()
+    _require_output(spark, folder, f"{{{column}=*,{_OUTPUT_NAMES}}}")
+    stored = {name.removeprefix(f"{column}=") for name in _names(spark, folder, f"{column}=*")}
+    writer = rows.observe(written, F.collect_set(F.col(column).cast("string")).alias("values")).write
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(folder)
+    return stored.difference(written.get["values"])
 
 
 def make_folder(spark: SparkSession, folder: str, temporary: bool = False) -> None:
@@ -67,8 +77,29 @@ def make_folder(spark: SparkSession, folder: str, temporary: bool = False) -> No
         file_system.deleteOnExit(location)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder that this run made, with its content."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new name on the same file system."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def _names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, join(folder, pattern))
+    return [found.getPath().getName() for found in file_system.globStatus(location) or ()]
+
+
+def _require_output(spark: SparkSession, folder: str, expected: str) -> None:
+    file_system, location = _locate(spark, folder)
+
+    def matches(pattern: str) -> int:
+        return len(file_system.globStatus(_locate(spark, join(folder, pattern))[1]) or ())
+
+    if file_system.isFile(location) or matches("*") > matches(expected):
+        raise SettingError(f"{folder} holds files that are not an earlier output, so it is left as it is")

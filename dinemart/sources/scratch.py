@@ -9,6 +9,7 @@ from posixpath import join
 from threading import Lock
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"dinemart-{uuid4().hex}"
 _making_run_folder = Lock()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,7 +49,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _table_folders[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Only frames that :func:`materialize` returned are taken."""
+    for table in tables:
+        paths.remove_folder(table.sparkSession, _table_folders.pop(table))
+
+
+def write_measured(rows: DataFrame, folder: str, measure: Column) -> Any:
+    """Write rows as Parquet into a new folder, and return an aggregate that is taken in the same pass."""
+    observation = Observation()
+    rows.observe(observation, measure.alias("measure")).write.parquet(folder)
+    return observation.get["measure"]
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
