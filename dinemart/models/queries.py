@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dinemart.models.closure import closure_risk
+from dinemart.models.forecast import daily_forecast
 from dinemart.models.offers import frequent_sets, segments, service_effects
 from dinemart.models.ratings import predict_ratings
 from dinemart.models.recommendations import recommend
@@ -26,6 +27,11 @@ def checkin_service_regression(spark: SparkSession, sf_dir: str) -> DataFrame:
     return service_effects(*read_tables(spark, sf_dir, "business", "checkin"))
 
 
+def checkin_daily_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each state's restaurant check-ins on every day of 2023, beside their forecast from the earlier years."""
+    return daily_forecast(*read_tables(spark, sf_dir, "business", "checkin"))
+
+
 def closure_risk_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each restaurant's risk of being closed, from a model that has not seen its status."""
     return closure_risk(*read_tables(spark, sf_dir, "business", "checkin", "tip"))

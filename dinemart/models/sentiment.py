@@ -1,20 +1,19 @@
 """Sentiment learnt from starred reviews and carried over to tips, which have no stars."""
 
+import math
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.functions.words import words
 from dinemart.models import TRAINING_CUTOFF
 from dinemart.operators.activity import distinct_reviews
-from dinemart.operators.joins import union_all
-from dinemart.sources.scratch import materialize_measured
+from dinemart.operators.joins import lookup_join, union_all
+from dinemart.sources.scratch import materialize, materialize_measured
 
-VOCABULARY_SIZE = 2**16
+# Log-odds are summed as whole multiples of this, so that their order cannot make equal texts differ.
+LOG_ODDS_UNIT = 2.0**-32
 
 _RESULT = ("source", "review_id", "business_id", "text", "positive")
 
@@ -23,8 +22,7 @@ def score_sentiment(review: DataFrame, tip: DataFrame, cutoff: date = TRAINING_C
     """The chance that each tip is positive, and the same for the labelled reviews from ``cutoff`` on as a check.
 
     Reviews of one or two stars are negative and those of four or five positive. The model is naive
-    Bayes on the commonest words: two passes to fit, a bounded size, and no shuffle to apply. The
-    words are not hashed, since smoothing over mostly empty buckets would drown the rarer class.
+    Bayes on all words: a table of each word's log-odds, which is joined to the words of the texts.
     """
     has_text = F.col("text") != ""
     opinions = review.where(has_text & F.col("stars").isin(1, 2, 4, 5))
@@ -43,11 +41,20 @@ def score_sentiment(review: DataFrame, tip: DataFrame, cutoff: date = TRAINING_C
 
     tips = tip.where(has_text).select(F.lit("tip").alias("source"), "business_id", "text")
     texts = union_all([labelled.where(~is_training).select(*_RESULT), tips])
-    training = labelled.where(is_training).select("words", F.expr("double(positive) AS label"))
-    counting = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE).fit(training)
-    if prior in (0, 1) or not counting.vocabulary:
+    if prior in (0, 1):
         return texts.withColumn("score", F.lit(prior))
 
-    model = NaiveBayes().fit(counting.transform(training))
-    scored = model.transform(counting.transform(texts.withColumn("words", words("text"))))
-    return scored.select(*_RESULT, vector_to_array("probability")[1].alias("score"))
+    texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+    used = texts.select("number", F.explode(words("text")).alias("word"))
+    sums = lookup_join(used, _word_log_odds(labelled), "word", "left").groupBy("number").agg(F.sum("units").alias("units"))
+    log_odds = math.log(prior / (1 - prior)) + F.zeroifnull("units") * LOG_ODDS_UNIT
+    return texts.join(sums, "number", "left").select(*_RESULT, (1 / (1 + F.exp(-log_odds))).alias("score"))
+
+
+def _word_log_odds(labelled: DataFrame) -> DataFrame:
+    """By how many ``units`` each ``word`` of the training reviews speaks for a positive text, with add-one smoothing."""
+    counts = labelled.select("positive", F.explode("words").alias("word")).groupBy("word")
+    counts = counts.agg(F.expr("1 + count_if(positive) AS good"), F.expr("1 + count_if(NOT positive) AS bad"))
+    counts, (good, bad) = materialize_measured(counts, F.array(F.sum("good"), F.sum("bad")))
+    log_odds = F.log(F.col("good") / good) - F.log(F.col("bad") / bad)
+    return counts.select("word", F.round(log_odds / LOG_ODDS_UNIT).cast("bigint").alias("units"))
