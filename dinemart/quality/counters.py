@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from dinemart.operators.activity import checkin_counts, checkin_pieces, counter_names, keyed_tips, tip_counts, totals
 from dinemart.operators.joins import lookup_join
 from dinemart.schemas import ID_LENGTH
-from dinemart.sources.scratch import materialize
-
-# A shorter remnant of an id could fit some business by chance.
-MIN_REMNANT = 8
+from dinemart.sources.scratch import materialize_measured
 
 
 def counter_drift(fact: DataFrame, checkin: DataFrame, tip: DataFrame) -> DataFrame:
@@ -56,15 +53,17 @@ def recover_tip_keys(business: DataFrame, tip: DataFrame) -> DataFrame:
     """Each ``written_id`` whose ``tips`` count for no business, with the one ``business_id`` that it can only mean.
 
     The ``damage`` is ``padded``, ``case`` or ``cut_short``. Both are null unless exactly one business fits.
+    ``remnant_length`` is the number of characters that were compared; a few may fit by chance.
     """
     ids = business.select("business_id")
     written = tip.where(F.isnotnull("business_id")).groupBy("business_id").agg(F.count("*").alias("tips"))
     lost = lookup_join(keyed_tips(written.withColumn("written_id", F.col("business_id"))), ids, "business_id", "anti")
     remnant = F.substring(F.trim("written_id"), 1, ID_LENGTH)
-    lost = materialize(lost.select("written_id", "tips", F.lower(remnant).alias("remnant")))
+    lost = lost.select("written_id", "tips", F.lower(remnant).alias("remnant"), F.length(remnant).alias("remnant_length"))
+    lost, lengths = materialize_measured(lost, F.collect_set(F.nullifzero("remnant_length")))
 
     owners = (
-        ids.withColumn("length", F.explode(F.sequence(F.lit(MIN_REMNANT), F.lit(ID_LENGTH))))
+        ids.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         .withColumn("remnant", F.lower(F.left("business_id", "length")))
         .join(lost.select("remnant"), "remnant", "semi")
         .groupBy("remnant")
@@ -76,4 +75,4 @@ def recover_tip_keys(business: DataFrame, tip: DataFrame) -> DataFrame:
         .when(F.isnotnull("business_id"), "cut_short")
     )
     recovered = lookup_join(lost, owners, "remnant", "left")
-    return recovered.select("written_id", "tips", "business_id", damage.alias("damage"))
+    return recovered.select("written_id", "tips", "business_id", damage.alias("damage"), "remnant_length")

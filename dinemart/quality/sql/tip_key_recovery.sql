@@ -7,14 +7,13 @@ WITH lost AS (
 matched AS (
     SELECT written_id, tips, remnant, if(count(business_id) = 1, min(business_id), NULL) AS business_id
     FROM lost
-    LEFT JOIN business
-        ON lower(business_id) = lower(remnant)
-        OR length(remnant) >= 8 AND starts_with(lower(business_id), lower(remnant))
+    LEFT JOIN business ON remnant <> '' AND starts_with(lower(business_id), lower(remnant))
     GROUP BY 1, 2, 3
 )
 SELECT written_id, tips, business_id,
        CASE WHEN remnant = business_id THEN 'padded'
             WHEN lower(remnant) = lower(business_id) THEN 'case'
             WHEN business_id IS NOT NULL THEN 'cut_short'
-       END AS damage
+       END AS damage,
+       length(remnant)::INTEGER AS remnant_length
 FROM matched

@@ -11,12 +11,12 @@ def test_a_damaged_tip_key_is_recovered_only_if_one_business_fits(spark):
     bistro, north, south = an_id("Bistro"), an_id("chainstoreNorth"), an_id("chainstoreSouth")
     business = frame(spark, "business", [{"business_id": each} for each in (bistro, north, south)])
     lost = [
-        (f"  {bistro}", 2, bistro, "padded"),
-        (f"{bistro.upper()} and junk", 1, bistro, "case"),
-        ("chainstoreN", 1, north, "cut_short"),
-        ("chainstore", 1, None, None),
-        ("Bistro", 1, None, None),
-        ("", 1, None, None),
+        (f"  {bistro}", 2, bistro, "padded", 22),
+        (f"{bistro.upper()} and junk", 1, bistro, "case", 22),
+        ("chainstoreN", 1, north, "cut_short", 11),
+        ("chainstore", 1, None, None, 10),
+        ("Bistro", 1, bistro, "cut_short", 6),
+        ("", 1, None, None, 0),
     ]
     written = [bistro, f"{north}junk", None, *(written_id for written_id, tips, *_ in lost for _ in range(tips))]
     assert_rows(recover_tip_keys(business, frame(spark, "tip", [(each,) for each in written])), lost)
