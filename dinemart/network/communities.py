@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dinemart.network.graph import degrees
 from dinemart.operators.joins import both_ways, lookup_join
-from dinemart.sources.scratch import materialize, materialize_measured
+from dinemart.sources.scratch import materialize, materialize_measured, release
 
 # If all nodes moved at once, neighbours would keep swapping communities.
 SHARE_MOVING = 0.85
@@ -16,35 +16,37 @@ SHARE_MOVING = 0.85
 TIE_BREAK = 1e-6
 
 
-def community_labels(pairs: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def community_labels(pairs: DataFrame) -> DataFrame:
     """The ``degree`` and community ``label`` of every ``node`` of the pairs.
 
     Labels only ever travel along pairs, so nodes that are not connected never share one. Steps go
-    on for as long as they raise modularity by ``min_gain``.
+    on until modularity stops rising, and the best division that was reached is returned.
     """
     pairs = materialize(pairs)
     nodes, ends = materialize_measured(degrees(pairs), F.zeroifnull(F.sum("degree")))
     # A node counts as its own neighbour, so that one join shows it the labels around it and its own.
     neighbours = lookup_join(both_ways(pairs, "src", "dst").toDF("node", "neighbour"), nodes, "node")
     neighbours = materialize(neighbours.unionByName(nodes.withColumn("neighbour", F.col("node"))))
+    release(pairs, nodes)
 
-    state = materialize(_around_local_hubs(neighbours, ends))
-    reached = -math.inf
-    for step in count() if ends else ():
-        moved, fit = materialize_measured(_move(neighbours, state, ends, step), F.sum("fit"))
-        modularity = fit / ends
-        if modularity < reached + min_gain:
-            break
-        state, reached = moved.drop("fit"), modularity
-    return state
+    state, best, best_fit = materialize(_around_local_hubs(neighbours, ends)), None, -math.inf
+    for step in count():
+        # Looking for the next moves is also what measures a state.
+        moved, fit = materialize_measured(_move(neighbours, state, ends, step), F.zeroifnull(F.sum("fit")))
+        if fit <= best_fit + TIE_BREAK:
+            release(neighbours, state, moved)
+            return best.drop("fit")
+        release(*([best] if step else []))
+        state, best, best_fit = moved, state, fit
 
 
 def _around_local_hubs(neighbours: DataFrame, ends: int) -> DataFrame:
-    """Start each node in the community of its best-connected neighbour, which saves the slowest first steps.
+    """Start each node in the community of a well-connected neighbour, which saves the slowest first steps.
 
-    Nodes with more links than the square root of all link ends span many circles and seed none.
+    A node's appeal fades with the number of links that chance alone would lay between two like it,
+    since such a node spans many circles.
     """
-    appeal = F.when(F.col("degree") <= math.sqrt(ends), F.col("degree")).otherwise(0) + _chance("node")
+    appeal = F.log("degree") - F.col("degree") ** 2 / ends + TIE_BREAK * _chance("node")
     return neighbours.groupBy(F.col("neighbour").alias("node")).agg(
         (F.count("*") - 1).alias("degree"), F.max_by("node", appeal).alias("label")
     )
@@ -53,10 +55,10 @@ def _around_local_hubs(neighbours: DataFrame, ends: int) -> DataFrame:
 def _move(neighbours: DataFrame, state: DataFrame, ends: int, step: int) -> DataFrame:
     """Move most nodes to the community that suits them best. ``fit`` is a node's part in modularity before that."""
     volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    labels = materialize(lookup_join(state, volumes, "label").selectExpr("node AS neighbour", "label", "volume"))
+    labels = lookup_join(state, volumes, "label", "left").selectExpr("node AS neighbour", "label", "volume")
     itself = F.col("node") == F.col("neighbour")
     options = (
-        lookup_join(neighbours, labels, "neighbour")
+        lookup_join(neighbours, labels, "neighbour", "left")
         .groupBy("node", "degree", "label", "volume")
         .agg(F.count_if(~itself).alias("ties"), F.bool_or(itself).alias("home"))
     )

@@ -1,10 +1,13 @@
 """Distance to the nearest of many sources, by breadth-first search."""
 
+from itertools import count
+from posixpath import join
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.joins import both_ways, lookup_join, union_all
-from dinemart.sources.scratch import materialize, materialize_counted
+from dinemart.sources.scratch import materialize_counted, new_folder, release, write_measured
 
 
 def nearest_sources(pairs: DataFrame, sources: DataFrame) -> DataFrame:
@@ -12,19 +15,35 @@ def nearest_sources(pairs: DataFrame, sources: DataFrame) -> DataFrame:
 
     Each step expands only the nodes found in the step before. Pairs run both ways, so a neighbour
     that is not new lies in one of the last two layers, and older layers need not be consulted.
+
+    Once most of the stored arcs have been followed, the rest are stored on their own. All those
+    writes together cost less than the first, and the long thin tail of a search reads next to nothing.
     """
-    arcs = materialize(both_ways(pairs, "src", "dst"))
-    layer, found = materialize_counted(sources.selectExpr("node", "0 AS hops", "node AS source"))
-    layers = [layer]
-    while found:
-        offers = lookup_join(arcs, layer.selectExpr("node AS src", "source"), "src").selectExpr("dst AS node", "source")
-        known = (earlier.select("node", "hops") for earlier in layers[-2:])
-        new = (
-            union_all([offers, *known])
-            .groupBy("node")
-            .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.isnull("hops"))
+    spark = pairs.sparkSession
+    arcs, stored = materialize_counted(both_ways(pairs, "src", "dst"))
+    folder, followed = new_folder(spark, "layers"), 0
+    reached = sources.selectExpr("node", "node AS source", "0L AS offers", "true AS new")
+    layers = spark.read.schema(reached.schema)
+
+    def layer(hops: int) -> DataFrame:
+        return layers.parquet(join(folder, f"hops={hops}")).where("new").select("node", "source")
+
+    for hops in count():
+        progress = F.array(F.count_if("new"), F.zeroifnull(F.sum("offers")))
+        found, offered = write_measured(reached, join(folder, f"hops={hops}"), progress)
+        if not found:
+            release(arcs)
+            return layers.parquet(folder).where("new").select("node", "hops", "source")
+        followed += offered
+        if 8 * followed > 7 * stored:
+            expanded = layers.parquet(folder).where(F.col("new") & (F.col("hops") < hops)).selectExpr("node AS src")
+            earlier, followed = arcs, 0
+            arcs, stored = materialize_counted(lookup_join(earlier, expanded, "src", "anti"))
+            release(earlier)
+
+        frontier = layer(hops)
+        offers = lookup_join(arcs, frontier.toDF("src", "source"), "src").selectExpr("dst AS node", "source")
+        known = [frontier.select("node"), *([layer(hops - 1).select("node")] if hops else [])]
+        reached = union_all([offers, *known]).groupBy("node").agg(
+            F.min("source").alias("source"), F.count("source").alias("offers"), F.every(F.isnotnull("source")).alias("new")
         )
-        layer, found = materialize_counted(new.withColumn("hops", F.lit(len(layers))))
-        layers.append(layer)
-    return union_all(layers)

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from dinemart.network import pagerank, queries
+from dinemart.network import communities, pagerank, queries
+from dinemart.network.distance import nearest_sources
 from dinemart.network.pagerank import DAMPING
 from dinemart.sql_files import equivalent_sql
-from tests.support import an_id, assert_matches_sql, data_folder, duckdb_on, write_snapshot
+from tests.support import an_id, assert_matches_sql, assert_rows, data_folder, duckdb_on, frame, write_snapshot
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +81,30 @@ def test_communities_are_closely_knit_and_stay_within_components(spark, tangle,
     inside = sum(link <= users for users in members.values() if len(users) > 1 for link in links) / len(links)
     by_chance = sum((sum(degree[user] for user in users) / (2 * len(links))) ** 2 for users in members.values())
     assert inside - by_chance >= 0.5
+
+
+def test_communities_are_the_best_division_reached_and_come_only_once_no_step_gains(spark, monkeypatch):
+    chance = random.Random(1)
+    pairs = [(a, b) for a, b in combinations(range(60), 2) if chance.random() < (0.4 if a // 15 == b // 15 else 0.05)]
+
+    def modularity(state) -> float:
+        label = {row.node: row.label for row in state.collect()}
+        volumes = Counter(label[node] for pair in pairs for node in pair)
+        inside = sum(label[a] == label[b] for a, b in pairs) / len(pairs)
+        return inside - sum((volume / (2 * len(pairs))) ** 2 for volume in volumes.values())
+
+    def recorded(neighbours, state, *rest):
+        reached.append(modularity(state))
+        return move(neighbours, state, *rest)
+
+    move, reached = communities._move, []
+    monkeypatch.setattr(communities, "_move", recorded)
+    found = communities.community_labels(frame(spark, "src long, dst long", pairs))
+    assert modularity(found) == pytest.approx(max(reached)) and reached[-1] <= reached[-2] + 1e-9
+
+
+def test_distances_reach_the_end_of_a_long_chain_behind_a_dense_core(spark):
+    pairs = [*combinations(range(-60, 1), 2), *((node, node + 1) for node in range(80)), (500, 501)]
+    found = nearest_sources(frame(spark, "src long, dst long", pairs), frame(spark, "node long", [(-2,), (-1,)]))
+    core = [(-2, 0, -2), (-1, 0, -1), *((node, 1, -2) for node in range(-60, -2))]
+    assert_rows(found, core + [(node, node + 1, -2) for node in range(81)])
