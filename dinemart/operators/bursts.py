@@ -12,6 +12,7 @@ MIN_CHECKINS = 3
 
 _GAP = f"INTERVAL {MAX_GAP_MINUTES} MINUTES"
 _MINUTES_PER_WEEK = 7 * 24 * 60
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def time_slots(times: DataFrame) -> DataFrame:
@@ -21,22 +22,35 @@ def time_slots(times: DataFrame) -> DataFrame:
     return _joined(spans.withColumn("slot", _period(at, MAX_GAP_MINUTES)), "slot")
 
 
-def bursts(slots: DataFrame) -> DataFrame:
-    """The runs of at least ``MIN_CHECKINS`` in which no gap exceeds ``MAX_GAP_MINUTES``.
+def bursts(slots: DataFrame, min_checkins: int = MIN_CHECKINS) -> DataFrame:
+    """The runs of at least ``min_checkins`` in which no gap exceeds ``MAX_GAP_MINUTES``.
 
-    ``slots`` may be the union of any number of :func:`time_slots` results. Runs are found week by
-    week, so a busy business is spread over many tasks. Only those that reach the edge of their week,
-    at most two per week, then meet the business's other such runs.
+    ``slots`` are spans that each lie within one week, such as any number of :func:`time_slots`
+    results. Runs are found week by week, so a busy business is spread over many tasks. Only those that
+    reach the edge of their week, at most two per week, then meet the business's other such runs.
     """
     week = _period(F.col("started_at"), _MINUTES_PER_WEEK)
     just_before, just_after = F.col("started_at") - F.expr(_GAP), F.col("ended_at") + F.expr(_GAP)
     within_week = _period(just_before, _MINUTES_PER_WEEK) == _period(just_after, _MINUTES_PER_WEEK)
-    long_enough = F.col("checkins") >= MIN_CHECKINS
+    long_enough = F.col("checkins") >= min_checkins
 
     weekly = _runs(slots, week).where(long_enough | ~within_week)
     return _runs(weekly, F.when(within_week, week)).where(long_enough)
 
 
+def cut_at_weeks(runs: DataFrame) -> DataFrame:
+    """Runs as touching spans that each lie within one week. The first span of a run has all its check-ins."""
+    first, last = (_period(F.col(end), _MINUTES_PER_WEEK) for end in ("started_at", "ended_at"))
+    week_start = F.expr(f"{_ORIGIN} + week * INTERVAL {_MINUTES_PER_WEEK} MINUTES")
+    week_end = week_start + F.expr(f"INTERVAL {_MINUTES_PER_WEEK} MINUTES - INTERVAL 1 MICROSECOND")
+    return runs.withColumn("week", F.explode(F.sequence(first, last))).select(
+        "business_id",
+        F.greatest("started_at", week_start).alias("started_at"),
+        F.least("ended_at", week_end).alias("ended_at"),
+        F.when(F.col("week") == first, F.col("checkins")).otherwise(0).alias("checkins"),
+    )
+
+
 def _runs(spans: DataFrame, part: Column) -> DataFrame:
     """Join the close spans of each business that have the same ``part``, null being a part too."""
     in_time = Window.partitionBy("business_id", "part").orderBy("started_at")
@@ -56,5 +70,5 @@ def _joined(spans: DataFrame, *by: str) -> DataFrame:
 
 def _period(time: Column, minutes: int) -> Column:
     """The number of the period that a wall-clock time lies in, counted from a Monday's midnight."""
-    elapsed = time - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    elapsed = time - F.expr(_ORIGIN)
     return F.floor(elapsed.cast("bigint") / (60 * minutes))

@@ -1,19 +1,29 @@
 """Exact pairs of nearly equal names within blocks of any size.
 
-Equal names are compared once, however many rows carry them. In a block of few distinct names each
-is compared with the others. In a crowded block a name is compared only with those that give the
-same text after deleting up to two characters from each, which every name within two edits does.
+Equal names are compared once, however many rows carry them. The names of a block start out in one
+bucket, and in a bucket of few names each is compared with the others. A crowded bucket is divided:
+
+* What all its texts begin and end with is dropped, which changes no distance.
+* Of three segments of a text, two edits leave one intact, nearly in its place (Li et al., "Pass-Join",
+  2011). So a text goes on to the buckets of at most 15 segments, however long it is, without that
+  segment. Where a segment is common to many, what remains of their texts is divided again.
+* A text too short for segments goes to the buckets of what deleting up to two characters leaves.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.operators.joins import every_slice, lookup_join, slice_of
-from dinemart.sources.scratch import materialize
+from dinemart.operators.joins import every_slice, lookup_join, slice_of, union_all
+from dinemart.sources.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 CROWDED_BLOCK = 64
 SLICE_SIZE = 256
+SHORT_TEXT = 6
+
+_NAME = ("block", "name", "slices")
+# A segment of the shorter text, and how far from its place the longer text can have it intact.
+_PROBES = ((0, "0"), (1, "-1"), (1, "0"), (1, "1"), (2, "length(text) - shorter"))
 
 
 def similar_name_pairs(rows: DataFrame, crowded_block: int = CROWDED_BLOCK, slice_size: int = SLICE_SIZE) -> DataFrame:
@@ -21,22 +31,25 @@ def similar_name_pairs(rows: DataFrame, crowded_block: int = CROWDED_BLOCK, slic
 
     Args:
         rows: A unique ``id``, a ``block`` and a ``name``, none of them null.
-        crowded_block: Number of distinct names above which a block is searched by deletions.
+        crowded_block: Number of distinct names above which a bucket is divided.
         slice_size: Number of rows with one name that are paired in one place.
 
     Returns:
         ``first_id``, the greater ``second_id``, and ``edits``.
     """
-    shared_blocks = rows.groupBy("block").count().where("count > 1").select("block")
-    rows = materialize(lookup_join(rows, shared_blocks, "block", "semi"))
+    shared_blocks = rows.groupBy("block").count().where("count > 1")
+    rows, largest_block = materialize_measured(lookup_join(rows, shared_blocks, "block"), F.zeroifnull(F.max("count")))
     names = materialize(rows.groupBy("block", "name").agg(F.ceil(F.count("*") / slice_size).alias("slices")))
     same_names = names.withColumns({"other_name": F.col("name"), "other_slices": F.col("slices"), "edits": F.lit(0)})
+    buckets = names.select(F.xxhash64("block").alias("bucket"), *_NAME)
+    if largest_block > crowded_block:
+        buckets = divided_buckets(buckets, crowded_block)
 
     # Both sides are cut into slices, so the pairs between two common names are made by many tasks.
     sliced = lookup_join(rows, names, ["block", "name"])
     sliced = sliced.select("id", "block", "name", slice_of("id", "slices").alias("slice"))
     pairs = (
-        same_names.unionByName(_close_names(names, crowded_block))
+        same_names.unionByName(_close_names(buckets))
         .withColumn("slice", every_slice("slices"))
         .withColumn("other_slice", every_slice("other_slices"))
         .join(sliced, ["name", "slice", "block"])
@@ -47,35 +60,81 @@ def similar_name_pairs(rows: DataFrame, crowded_block: int = CROWDED_BLOCK, slic
     return pairs.select(first.alias("first_id"), second.alias("second_id"), "edits")
 
 
-def _close_names(names: DataFrame, crowded_block: int) -> DataFrame:
-    """Each pair of different but close names in a block, once, with its ``edits``."""
-    crowds = names.groupBy("block").agg((F.count("*") > crowded_block).alias("crowded"))
-    # The names of a quiet block all get the one key of the empty text.
-    searched = lookup_join(names, crowds, "block").withColumn("text", F.expr("if(crowded, name, '')"))
-    keyed = _with_deletions(searched).select(F.xxhash64("block", "text").alias("key"), *names.columns)
-    keyed = keyed.repartition("key", "block").distinct()
+def divided_buckets(buckets: DataFrame, crowded_block: int) -> DataFrame:
+    """Smaller buckets, in which any two close names that shared a ``bucket`` still share one."""
+    members, settled = buckets.withColumns({"text": F.col("name"), "shortest": F.lit(True)}), []
+    while True:
+        counted = _with_bucket_sizes(members)
+        crowded = F.col("count") > crowded_block
+        counted, any_crowded = materialize_measured(counted, F.count_if(crowded))
+        settled.append(counted.where(~crowded))
+        if not any_crowded:
+            return union_all(settled).select("bucket", *_NAME).distinct()
+        settled.append(_by_deletions(counted.where(crowded & (F.length("text") <= SHORT_TEXT + MAX_EDITS))))
+        members = _by_segments(counted.where(crowded))
+
 
-    # Spark's size estimate ignores how much the deletions multiply the rows, so rule out a broadcast.
+def _close_names(buckets: DataFrame) -> DataFrame:
+    """Each pair of different but close names that share a bucket, once, with its ``edits``."""
     return (
-        keyed.hint("merge")
-        .join(keyed.toDF("key", "block", "other_name", "other_slices"), ["key", "block"])
+        buckets.hint("merge")
+        .join(buckets.toDF("bucket", "block", "other_name", "other_slices"), ["bucket", "block"])
         .where("name < other_name")
         .withColumn("edits", F.levenshtein("name", "other_name", MAX_EDITS))
         .where("edits >= 0")
-        .drop("key")
+        .drop("bucket")
+        .distinct()
+    )
+
+
+def _with_bucket_sizes(members: DataFrame) -> DataFrame:
+    """The members of the buckets that can hold a pair, with their ``count``, and texts without their common ends."""
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("count"),
+        (F.some("shortest") & (F.min("name") < F.max("name"))).alias("promising"),
+        F.min(F.length("text")).alias("least"),
+        _common_start(F.col("text")).alias("head"),
+        _common_start(F.reverse("text")).alias("tail"),
+    )
+    middle = "substring(text, head + 1, length(text) - least(head + tail, least)) AS text"
+    return lookup_join(members, sizes.where("promising"), "bucket").selectExpr("bucket", *_NAME, "count", middle)
+
+
+def _common_start(text: Column) -> Column:
+    """The number of characters that all texts of a group begin with, as its least and its greatest do."""
+    letters = [F.regexp_extract_all(extreme(text), F.lit("(?s)."), 0) for extreme in (F.min, F.max)]
+    agree = F.zip_with(*letters, lambda one, other: F.equal_null(one, other))
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
+
+
+def _by_segments(members: DataFrame) -> DataFrame:
+    """Each text in the buckets where it can meet a close one of the ``shorter`` or the same length."""
+    probes = ", ".join(f"struct({segment} AS segment, {shift} AS shift)" for segment, shift in _PROBES)
+    return (
+        members.withColumn("shorter", F.explode(F.sequence(F.length("text") - MAX_EDITS, F.length("text"))))
+        .where(F.col("shorter") > SHORT_TEXT)
+        .selectExpr("*", f"inline(array({probes}))")
+        .withColumn("start", F.expr("int(1 + shift + shorter * segment DIV 3)"))
+        .withColumn("size", F.expr("int(shorter * (segment + 1) DIV 3 - shorter * segment DIV 3)"))
+        .selectExpr(
+            "xxhash64(bucket, shorter, segment, substring(text, start, size)) AS bucket",
+            *_NAME,
+            "overlay(text, '', start, size) AS text",
+            "shorter = length(text) AND shift = 0 AS shortest",
+        )
         .distinct()
     )
 
 
-def _with_deletions(rows: DataFrame) -> DataFrame:
-    """One row for each way to delete up to two characters from ``text``; the position after its end deletes none."""
+def _by_deletions(members: DataFrame) -> DataFrame:
+    """Each text in a bucket for every way to delete up to two characters; the position after its end deletes none."""
 
     def positions_from(start: Column) -> Column:
         return F.explode(F.sequence(start, F.length("text") + 1))
 
     return (
-        rows.withColumn("first", positions_from(F.lit(1)))
+        members.withColumn("first", positions_from(F.lit(1)))
         .withColumn("text", F.overlay("text", F.lit(""), "first", 1))
         .withColumn("second", positions_from(F.col("first")))
-        .withColumn("text", F.overlay("text", F.lit(""), "second", 1))
+        .select(F.xxhash64("bucket", F.overlay("text", F.lit(""), "second", 1)).alias("bucket"), *_NAME)
     )

@@ -1,6 +1,7 @@
 """Text ids as 8-byte integers, which are several times cheaper to shuffle and to group by."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,19 @@ class Numbering:
         return rows
 
 
+def densely_numbered(rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+    """The rows, stored, with the numbers from 0 up to their count in a new column; and that count.
+
+    Each task numbers its own rows, and only the sizes of the partitions are added up centrally.
+    """
+    # Spark puts the partition above the lowest 33 bits of this id.
+    stored = materialize(rows.withColumn(column, F.monotonically_increasing_id()))
+    partition = F.shiftright(column, 33).cast("int")
+    sizes = dict(stored.groupBy(partition).count().collect())
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0))
+    return stored.withColumn(column, F.get(F.lit(offsets), partition) + F.col(column) % 2**33), offsets[-1]
+
+
 def _translated(rows: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
     # A filter on the new values must not reach the join, or Spark makes it an inner one and may broadcast the rows.
     translation = computed_once(F.col("_translated"))

@@ -8,12 +8,15 @@ largest hubs aside, and two items are never paired through a hub that both have
   they have in common are added to their count.
 * Pairs that share nothing else share exactly some subset of their set-aside hubs. All holders of a
   subset overlap at least that much, so only its first few holders in tie-break order, its leaders,
-  can be anybody's best partners on that subset alone. Items are paired with those only.
-
-An item sets aside ``HUBS_SET_ASIDE`` hubs, which keeps their subsets few. Where a crowd of items
-has the very same hubs, as behind a ring of accounts, they set aside many more, and the subsets that
-matter are worked out once for the crowd. In its remaining hubs an item is still paired with every
-other. That work is cut into slices of ``HUB_SIZE`` items and spread over the cluster.
+  can be anybody's best partners on that subset alone. Of the leaders of all its subsets of one size,
+  an item is again paired with the first few only.
+
+Each hub set aside doubles an item's subsets and saves pairing it with all of that hub, so a hub is
+set aside for as long as it has more items than there are subsets. The work per item is thus bounded
+by its own number of hubs, however large they grow. Where a crowd of items has the very same hubs, as
+behind a ring of accounts, they set aside many more, and the subsets that matter are worked out once
+for the crowd. In any remaining hub an item is still paired with every other. That work is cut into
+slices of ``HUB_SIZE`` items and spread over the cluster.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,7 +28,7 @@ from dinemart.sources.scratch import materialize, materialize_counted
 
 MIN_SHARED = 2
 HUB_SIZE = 256
-HUBS_SET_ASIDE = 6
+MOST_HUBS_SET_ASIDE = 16
 HUBS_SET_ASIDE_IN_A_CROWD = 256
 SPARE_LEADERS = 8
 
@@ -46,7 +49,8 @@ def best_overlaps(
         ``item``, ``other``, ``position``, ``shared`` and ``score``. Ties go to the smaller ``other``.
     """
     sizes = members.groupBy("item").agg(F.count("*").alias("size"))
-    hubs, hub_count = materialize_counted(members.groupBy("group").count().where(F.col("count") > hub_size))
+    hubs = members.groupBy("group").count().where(F.col("count") > hub_size)
+    hubs, hub_count = materialize_counted(hubs.withColumn("hub", F.monotonically_increasing_id()))
     if hub_count:
         aside = _set_aside(members, hubs, hub_size)
         aside = materialize(aside.join(sizes, "item") if jaccard else aside)
@@ -72,8 +76,8 @@ def _set_aside(members: DataFrame, hubs: DataFrame, hub_size: int) -> DataFrame:
     """The sorted array ``aside`` of each item's largest hubs, for the items that are in any."""
     by_size = [F.desc("count"), "group"]
     largest = top_per_group(lookup_join(members, hubs, "group"), ["item"], by_size, HUBS_SET_ASIDE_IN_A_CROWD)
-    few = F.sort_array(F.collect_list(F.when(F.col("position") <= HUBS_SET_ASIDE, F.col("group"))))
-    many = F.sort_array(F.collect_list("group"))
+    pays = F.col("position") <= F.least(F.log2("count"), F.lit(MOST_HUBS_SET_ASIDE))
+    few, many = F.sort_array(F.collect_list(F.when(pays, F.col("hub")))), F.sort_array(F.collect_list("hub"))
     choices = materialize(largest.groupBy("item").agg(few.alias("few"), many.alias("many")))
 
     settled, undecided = choices.where("few = many"), choices.where("few <> many")
@@ -89,7 +93,7 @@ def _meetings_beside_hubs(members: DataFrame, hubs: DataFrame, aside: DataFrame,
         "group",
         "aside",
         F.coalesce(F.ceil(F.col("count") / hub_size), F.lit(1)).alias("slices"),
-        F.coalesce(F.array_contains("aside", F.col("group")), F.lit(False)).alias("resting"),
+        F.coalesce(F.array_contains("aside", F.col("hub")), F.lit(False)).alias("resting"),
     )
     marked = materialize(marked)
     seekers = marked.where("NOT resting").select("item", "aside", "group", every_slice("slices").alias("slice"))
@@ -104,18 +108,30 @@ def _meetings_beside_hubs(members: DataFrame, hubs: DataFrame, aside: DataFrame,
 
 
 def _leader_pairs(aside: DataFrame, count: int, order: list[str], excluded: DataFrame | None) -> DataFrame:
-    """Each item paired with the leaders of every subset of its set-aside hubs."""
-    holders = lookup_join(aside, materialize(_subsets(aside.select("aside").distinct())), "aside")
+    """Each item paired with the first leaders of the subsets of its set-aside hubs, for every size of subset."""
     depth = count + 1 + (0 if excluded is None else SPARE_LEADERS)
-    seekers = holders.select("item", "aside", "subset")
-    as_partner = ["subset", F.col("item").alias("other"), F.col("aside").alias("other_aside")]
-    pairs = lookup_join(seekers, top_per_group(holders, ["subset"], order, depth).select(as_partner), "subset")
+    firsts = materialize(top_per_group(aside, ["aside"], order, depth).drop("position"))
+    subsets = _subsets(firsts.select("aside").distinct().repartition("aside"))
+    leaders = top_per_group(subsets.join(firsts, "aside").drop("aside"), ["subset"], order, depth)
+    leaders = leaders.groupBy("subset").agg(F.collect_list(F.struct(*order)).alias("leaders"))
+
+    best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("leaders")))["item"]), 1, depth)
+    partners = (
+        lookup_join(subsets, leaders.where(F.size("leaders") > 1), "subset")
+        .groupBy("aside", F.size("subset").alias("common"))
+        .agg(best.alias("others"))
+        .select("aside", "common", F.explode("others").alias("other"))
+    )
+    partners = lookup_join(partners, firsts.selectExpr("item AS other", "aside AS other_aside"), "other")
+    pairs = lookup_join(aside.select("item", "aside"), partners, "aside")
 
     if excluded is not None:
-        # The rare item that may not take enough of the leaders is paired with all holders instead.
-        barred = lookup_join(pairs, excluded, ["item", "other"], "semi").groupBy(seekers.columns).count()
-        starved = barred.where(F.col("count") > SPARE_LEADERS).drop("count")
-        pairs = pairs.unionByName(lookup_join(holders.select(as_partner), starved, "subset"))
+        # The rare item that may not take enough of its leaders is paired with all who set aside one of its hubs.
+        pairs = materialize(pairs)
+        barred = lookup_join(pairs, excluded, ["item", "other"], "semi").groupBy("item", "aside", "common").count()
+        starved = barred.where(F.col("count") > SPARE_LEADERS).select("item", "aside").distinct()
+        holders = aside.selectExpr("item AS other", "aside AS other_aside", "explode(aside) AS hub")
+        pairs = union_all([pairs, lookup_join(holders, starved.withColumn("hub", F.explode("aside")), "hub")])
     return _as_meetings(pairs.where("item <> other"), met=0)
 
 
@@ -124,16 +140,16 @@ def _subsets(asides: DataFrame) -> DataFrame:
 
     Short ones simply list all their subsets. The long ones of crowds are intersected with the others.
     """
-    short = F.size("aside") <= HUBS_SET_ASIDE
+    short = F.size("aside") <= MOST_HUBS_SET_ASIDE
     listed = (
         asides.where(short)
         .withColumn("mask", F.explode(F.sequence(F.lit(1), F.expr("shiftleft(1, size(aside)) - 1"))))
         .select("aside", F.filter("aside", lambda _, index: F.getbit("mask", index) == 1).alias("subset"))
     )
-    others = asides.select(F.col("aside").alias("other_aside"), F.explode("aside").alias("group"))
-    crowds = asides.where(~short).withColumn("group", F.explode("aside"))
+    others = asides.select(F.col("aside").alias("other_aside"), F.explode("aside").alias("hub"))
+    crowds = asides.where(~short).withColumn("hub", F.explode("aside"))
     common = F.array_intersect("aside", "other_aside").alias("subset")
-    intersected = lookup_join(others, crowds, "group").select("aside", common).distinct()
+    intersected = lookup_join(others, crowds, "hub").select("aside", common).distinct()
     return listed.unionByName(intersected).where(F.size("subset") >= MIN_SHARED)
 
 

@@ -9,9 +9,11 @@ from itertools import combinations, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from dinemart.operators.bursts import bursts, time_slots
-from dinemart.operators.edit_distance import similar_name_pairs
+from dinemart.operators import overlap
+from dinemart.operators.bursts import bursts, cut_at_weeks, time_slots
+from dinemart.operators.edit_distance import CROWDED_BLOCK, divided_buckets, similar_name_pairs
 from dinemart.operators.joins import keyed_update, lookup_join, rows_missing_from
+from dinemart.operators.numbering import densely_numbered
 from dinemart.operators.overlap import best_overlaps
 from dinemart.operators.proximity import EARTH_RADIUS_METRES, neighbours_within
 from dinemart.operators.ranking import rank_all, top_per_group
@@ -85,6 +87,12 @@ def test_rank_all_numbers_each_group_without_gaps(spark):
         assert list(scores) == sorted(scores, reverse=True)
 
 
+def test_dense_numbers_have_no_gaps_whichever_partitions_are_empty(spark):
+    numbered, count = densely_numbered(spark.range(0, 100, numPartitions=10).where("id % 7 = 0 AND id > 30"), "number")
+    assert count == 10
+    assert_rows(numbered.select("number"), [(number,) for number in range(10)])
+
+
 def edits(first: str, second: str) -> int:
     row = list(range(len(second) + 1))
     for index, letter in enumerate(first, 1):
@@ -105,6 +113,24 @@ def test_similar_names_match_brute_force(spark, crowded_block):
     assert_rows(found, [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_long_names_in_a_crowded_block_go_to_few_and_small_buckets(spark):
+    chance = random.Random(5)
+
+    def letters(count: int) -> str:
+        return "".join(chance.choices("abcdefgh", k=count))
+
+    lone, start, end = letters(1_000), letters(600), letters(380)
+    names = [lone, lone[1:500] + "x" + lone[500:], lone[:333] + "x" + lone[334:], *(letters(30) for _ in range(100))]
+    names += [start + letters(20) + end for _ in range(200)]
+    names.append(names[-1][:610] + names[-1][612:])
+    rows = frame(spark, "id int, name string", enumerate(names)).withColumn("block", F.lit("mall"))
+    assert_rows(similar_name_pairs(rows), [(0, 1, 2), (0, 2, 1), (302, 303, 2)])
+
+    buckets = divided_buckets(rows.selectExpr("0L AS bucket", "block", "name", "1 AS slices"), CROWDED_BLOCK)
+    assert buckets.groupBy("name").count().agg(F.max("count")).first()[0] <= 50
+    assert buckets.groupBy("bucket").count().agg(F.max("count")).first()[0] <= CROWDED_BLOCK
+
+
 def metres_between(first: tuple, second: tuple) -> float:
     lat1, lon1, lat2, lon2 = map(math.radians, (*first, *second))
     haversine = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
@@ -128,9 +154,10 @@ def test_neighbours_match_brute_force_also_at_the_pole_and_the_date_line(spark,
     assert_rows(neighbours_within(points, "id", 500, leaf_size), expected)
 
 
-@pytest.mark.parametrize("hub_size", [5, 40, 1000])
+@pytest.mark.parametrize("hub_size, most_aside", [(5, 6), (40, 6), (40, overlap.MOST_HUBS_SET_ASIDE), (1000, 6)])
 @pytest.mark.parametrize("jaccard", [True, False])
-def test_best_overlaps_match_brute_force_whatever_counts_as_a_hub(spark, jaccard, hub_size):
+def test_best_overlaps_match_brute_force_whatever_counts_as_a_hub(spark, monkeypatch, jaccard, hub_size, most_aside):
+    monkeypatch.setattr(overlap, "MOST_HUBS_SET_ASIDE", most_aside)
     chance = random.Random(3)
     groups_of = defaultdict(set)
     for group, size in enumerate([110, 90, 70, 60, 50, 45, 45, 45, 45] + [chance.randint(1, 9) for _ in range(80)]):
@@ -159,6 +186,26 @@ def test_best_overlaps_match_brute_force_whatever_counts_as_a_hub(spark, jaccard
     assert_rows(found.select("item", "other", "position", "shared", F.col("score").cast("double")), expected)
 
 
+def test_the_work_in_twenty_half_filled_hubs_grows_clearly_less_than_with_the_square(spark, monkeypatch):
+    rows_made = []
+
+    def counted(make):
+        def made_and_counted(*args, **named):
+            rows = make(*args, **named)
+            rows_made[-1] += rows.count()
+            return rows
+
+        return made_and_counted
+
+    for name in ("_as_meetings", "_subsets"):
+        monkeypatch.setattr(overlap, name, counted(getattr(overlap, name)))
+    for items in (1_100, 2_200):
+        rows_made.append(0)
+        members = spark.range(20 * items).where("xxhash64(id) < 0").selectExpr("id DIV 20 AS item", "id % 20 AS group")
+        best_overlaps(members, 5, jaccard=True)
+    assert rows_made[1] < 3 * rows_made[0]
+
+
 @pytest.mark.parametrize(
     "seconds_apart",
     [[0, 1, 600, 1799, 1800, 1801, 5000], [1800, 1801], [1799, 1800] * 400 + [1801]],
@@ -176,5 +223,8 @@ def test_bursts_match_brute_force_however_the_times_are_divided(spark, seconds_a
     times = [("b", time) for run in runs for time in run]
     chance.shuffle(times)
     halves = [frame(spark, "business_id string, checked_at timestamp_ntz", times[start::2]) for start in (0, 1)]
-    found = bursts(time_slots(halves[0]).unionByName(time_slots(halves[1])))
-    assert_rows(found, [("b", run[0], run[-1], len(run)) for run in runs if len(run) >= 3])
+    expected = [("b", run[0], run[-1], len(run)) for run in runs if len(run) >= 3]
+    assert_rows(bursts(time_slots(halves[0]).unionByName(time_slots(halves[1]))), expected)
+
+    late, most = (frame(spark, "business_id string, checked_at timestamp_ntz", part) for part in (times[:9], times[9:]))
+    assert_rows(bursts(cut_at_weeks(bursts(time_slots(most), min_checkins=1)).unionByName(time_slots(late))), expected)
