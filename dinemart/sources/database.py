@@ -61,6 +61,12 @@ class Database:
             row.next()
             return [row.getLong(index + 1) for index in range(row.getMetaData().getColumnCount())]
 
+    def literal_at(self, query: str, offset: int) -> str | None:
+        """The value that a sorted query of one column gives after so many others, as an SQL literal, if any."""
+        with self._transaction() as connection, closing(connection.createStatement()) as runner:
+            row = runner.executeQuery(f"{query} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY")
+            return str(self._dialect.compileValue(row.getObject(1))) if row.next() else None
+
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         properties = self._jvm.java.util.Properties()

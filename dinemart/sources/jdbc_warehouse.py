@@ -1,7 +1,7 @@
 """A warehouse in an SQL database."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from hashlib import sha256
 from uuid import uuid4
@@ -13,17 +13,18 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from dinemart.errors import WarehouseError
 from dinemart.settings import Settings
 from dinemart.sources.database import Database
+from dinemart.sources.key_ranges import key_ranges
+from dinemart.sources.scratch import materialize_measured, release
 from dinemart.sources.warehouse import Warehouse, reporting
 
 log = logging.getLogger(__name__)
 
 LOAD_LOG = "dinemart_loads"
 ROWS_PER_ROUND_TRIP = 10_000
-MAX_KEY_LENGTH = 255
 COPY_ATTEMPTS = 3
 
-# Characters that sort alike under every common collation, used to cut text ids into ranges.
-_CUT_POINTS = "0123456789abcdefghijklmnopqrstuvwxyz"
+# Derby and Db2 get text as large objects, which they cannot compare; this is their longest type that they can.
+_LARGE_TEXT, _COMPARABLE_TEXT = "CLOB", "VARCHAR(32672)"
 
 
 class JdbcWarehouse(Warehouse):
@@ -33,6 +34,8 @@ class JdbcWarehouse(Warehouse):
     of a failed load behind, and doubled rows when a task is run again after its commit.
     """
 
+    changes_in_place = True
+
     def __init__(self, spark: SparkSession, settings: Settings):
         self.spark = spark
         self.database = Database(spark, settings)
@@ -46,8 +49,9 @@ class JdbcWarehouse(Warehouse):
         """The rows of a table, fetched over several connections. Filters and projections run in the database."""
         with reporting(f"could not read table {table} from the database"):
             name = self.database.table_name(table)
-            slices = self._slices(self._reader().jdbc(self.database.url, name).schema)
-            return self._reader().jdbc(self.database.url, name, predicates=slices)
+            key = self._sort_key(table, self._reader().jdbc(self.database.url, name).schema)
+            ranges = key_ranges(self.database, name, key, self.connections)
+            return self._reader().jdbc(self.database.url, name, predicates=ranges)
 
     def has_load(self, table: str, load_id: str) -> bool:
         entry = f"{self.database.quote('digest')} = '{_digest(table, load_id)}'"
@@ -57,16 +61,18 @@ class JdbcWarehouse(Warehouse):
     def stage(self, staging: str, rows: DataFrame, key: str) -> None:
         quote = self.database.quote
         with reporting(f"could not write staging table {staging}"):
-            self._copy(staging, rows, createTableColumnTypes=f"`{key}` VARCHAR({MAX_KEY_LENGTH})")
+            rows, longest = materialize_measured(rows, F.max(F.octet_length(key)))
+            self._copy(staging, rows, createTableColumnTypes=f"`{key}` VARCHAR({longest or 1})")
+            release(rows)
             # Not unique, since some databases take keys that differ only in trailing spaces for equal.
             self.database.execute(
                 f"CREATE INDEX {quote(f'{staging}_key')} ON {self.database.table_name(staging)} ({quote(key)})"
             )
 
-    def overwrite_each(self, tables: Mapping[str, DataFrame]) -> None:
-        """Overwrite the tables one after another, to stay within the allowed connections."""
+    def _change_each(self, change: Callable[[str, DataFrame], None], tables: Mapping[str, DataFrame]) -> None:
+        """Change the tables one after another, to stay within the allowed connections."""
         for table, rows in tables.items():
-            self.overwrite(table, rows)
+            change(table, rows)
 
     def _overwrite(self, table: str, rows: DataFrame, load_id: str | None) -> None:
         with self._side_table() as incoming:
@@ -82,29 +88,28 @@ class JdbcWarehouse(Warehouse):
         with self._side_table() as incoming, self._side_table() as keys:
             self._copy(incoming, rows)
             self.stage(keys, self.read(incoming).select(key).dropna().distinct(), key)
-            self._insert(table, incoming, load_id, replacing=f"EXISTS (SELECT 1 {self._partner(table, keys, key)})")
+            partner = f"SELECT 1 FROM {self.database.table_name(keys)} s WHERE {self._same_key(table, key)}"
+            self._insert(table, incoming, load_id, replacing=f"EXISTS ({partner})")
 
     def _update(self, table: str, staging: str, key: str, load_id: str | None) -> int:
-        target, partner = self.database.table_name(table), self._partner(table, staging, key)
-        own = self.database.stored_columns(table)
+        target, own = self.database.table_name(table), self.database.stored_columns(table)
         staged = self.database.stored_columns(staging)
         columns = {own.get(name, column): column for name, column in staged.items() if name != key.lower()}
-        assignments = ", ".join(
-            f"{column} = COALESCE((SELECT s.{source} {partner}), {target}.{column})"
-            for column, source in columns.items()
-        )
-        change = f"UPDATE {target} SET {assignments} WHERE EXISTS (SELECT 1 {partner})"
-        return self.database.execute(change, *self._log_entry(table, load_id))[0]
-
-    def _partner(self, table: str, staging: str, key: str) -> str:
-        """The FROM and WHERE clauses that find the staged row, ``s``, of a row of the table."""
-        column = self.database.stored_columns(table).get(key.lower(), self.database.quote(key))
-        own, staged = f"{self.database.table_name(table)}.{column}", f"s.{self.database.quote(key)}"
-        # The cast lets large-object text be compared, and the lengths defeat the padding of trailing spaces.
-        return (
-            f"FROM {self.database.table_name(staging)} s "
-            f"WHERE {staged} = CAST({own} AS VARCHAR({MAX_KEY_LENGTH})) AND LENGTH({staged}) = LENGTH({own})"
+        assignments = ", ".join(f"{column} = COALESCE(s.{source}, t.{column})" for column, source in columns.items())
+        merge = (
+            f"MERGE INTO {target} t USING {self.database.table_name(staging)} s ON {self._same_key(table, key, 't')} "
+            f"WHEN MATCHED THEN UPDATE SET {assignments}"
         )
+        return self.database.execute(merge, *self._log_entry(table, load_id))[0]
+
+    def _same_key(self, table: str, key: str, alias: str | None = None) -> str:
+        """The condition that a row of the table has the key of the staged row ``s``."""
+        types = self.database.column_types(table)
+        column = next((name for name in types if name.lower() == key.lower()), key)
+        own = f"{alias or self.database.table_name(table)}.{self.database.quote(column)}"
+        staged = f"s.{self.database.quote(key)}"
+        # The lengths defeat the padding of trailing spaces.
+        return f"{staged} = {_comparable(own, types.get(column))} AND LENGTH({staged}) = LENGTH({own})"
 
     def _insert(self, table: str, incoming: str, load_id: str | None, replacing: str | None = None) -> None:
         """In one transaction, delete the rows that meet the condition ``replacing`` and add those of a side table."""
@@ -144,13 +149,19 @@ class JdbcWarehouse(Warehouse):
         raise WarehouseError(f"table {table} does not hold the rows sent to it after {COPY_ATTEMPTS} attempts")
 
     def _make_room(self, table: str, incoming: str) -> list[str]:
-        """Statements that create a table, or add the columns it lacks, to take the rows of ``incoming``."""
-        present = self.database.stored_columns(table)
-        needed = self.database.column_types(incoming).items()
-        missing = [f"{self.database.quote(column)} {kind}" for column, kind in needed if column.lower() not in present]
-        if not present:
-            return [f"CREATE TABLE {self.database.table_name(table)} ({', '.join(missing)})"]
-        return [f"ALTER TABLE {self.database.table_name(table)} ADD {column}" for column in missing]
+        """Statements that create a table, or add the columns it lacks, to take the rows of ``incoming``.
+
+        Ids are stored in a type that can be compared, and a table that begins with one is indexed by it.
+        """
+        name, quote = self.database.table_name(table), self.database.quote
+        present, needed = self.database.stored_columns(table), self.database.column_types(incoming)
+        needed |= {column: _COMPARABLE_TEXT for column in filter(_is_id, needed) if needed[column] == _LARGE_TEXT}
+        missing = [f"{quote(column)} {kind}" for column, kind in needed.items() if column.lower() not in present]
+        if present:
+            return [f"ALTER TABLE {name} ADD {column}" for column in missing]
+        first = next(iter(needed))
+        index = [f"CREATE INDEX {quote(f'{table}_key')} ON {name} ({quote(first)})"] if _is_id(first) else []
+        return [f"CREATE TABLE {name} ({', '.join(missing)})", *index]
 
     def _log_entry(self, table: str, load_id: str | None) -> list[str]:
         """Statements that record a load. The primary key stops a second run that races the first."""
@@ -161,31 +172,27 @@ class JdbcWarehouse(Warehouse):
         insert = f"INSERT INTO {name} VALUES ('{_digest(table, load_id)}')"
         return [insert] if self.exists(LOAD_LOG) else [create, insert]
 
-    def _slices(self, schema: StructType) -> list[str]:
-        """Conditions, one per connection, of which every row meets exactly one, whatever nulls it holds.
-
-        Rows are dealt out by all their integer columns together, since ranges of a single id would
-        give one connection all of a large city. Tables without numbers are cut by their first text.
-        """
-        count, quote = self.connections, self.database.quote
-        numbers = [quote(field.name) for field in schema if isinstance(field.dataType, IntegralType)]
-        texts = [quote(field.name) for field in schema if isinstance(field.dataType, StringType)]
-        if numbers:
-            mixed = " + ".join(f"ABS(MOD(COALESCE({column}, 0), {count}))" for column in numbers)
-            return [f"MOD({mixed}, {count}) = {slot}" for slot in range(count)]
-        if not texts or count == 1:
-            return ["1 = 1"]
-        initial = f"CAST(SUBSTR({texts[0]} || ' ', 1, 1) AS VARCHAR(1))"
-        cuts = sorted({_CUT_POINTS[slot * len(_CUT_POINTS) // count] for slot in range(1, count)})
-        inner = [f"{initial} >= '{low}' AND {initial} < '{high}'" for low, high in zip(cuts, cuts[1:])]
-        return [f"{initial} < '{cuts[0]}' OR {texts[0]} IS NULL", *inner, f"{initial} >= '{cuts[-1]}'"]
+    def _sort_key(self, table: str, schema: StructType) -> list[str]:
+        """The first two columns that hold whole numbers or text, as expressions that can be compared."""
+        types = self.database.column_types(table)
+        columns = [field.name for field in schema if isinstance(field.dataType, IntegralType | StringType)]
+        return [_comparable(self.database.quote(column), types.get(column)) for column in columns[:2]]
 
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.options(fetchsize=ROWS_PER_ROUND_TRIP, **self.database.properties)
+        options = {"fetchsize": ROWS_PER_ROUND_TRIP, "preferTimestampNTZ": True}
+        return self.spark.read.options(**options, **self.database.properties)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(batchsize=ROWS_PER_ROUND_TRIP, **self.database.properties)
 
 
+def _is_id(column: str) -> bool:
+    return column.lower().rpartition("_")[2] == "id"
+
+
+def _comparable(column: str, kind: str | None) -> str:
+    return f"CAST({column} AS {_COMPARABLE_TEXT})" if kind == _LARGE_TEXT else column
+
+
 def _digest(table: str, load_id: str) -> str:
     return sha256(f"{table}\n{load_id}".encode()).hexdigest()

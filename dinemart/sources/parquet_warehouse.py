@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from dinemart.errors import WarehouseError
 from dinemart.operators.joins import keyed_update, lookup_join, union_all
 from dinemart.sources import paths
-from dinemart.sources.scratch import materialize
+from dinemart.sources.scratch import materialize, release
 from dinemart.sources.snapshot import table_path
 from dinemart.sources.warehouse import Warehouse, reporting
 
@@ -86,9 +86,10 @@ class ParquetWarehouse(Warehouse):
         self._commit(table, rows, _OVERWRITE, load_id)
 
     def _append(self, table: str, rows: DataFrame, load_id: str | None) -> None:
-        self._commit(table, rows, _APPEND, load_id)
+        self._commit(table, self._fitted(table, rows), _APPEND, load_id)
 
     def _upsert(self, table: str, rows: DataFrame, key: str, load_id: str | None) -> None:
+        rows = self._fitted(table, rows)
         if not self.exists(table):
             self._commit(table, rows, _OVERWRITE, load_id)
         elif self._takes_patch(table, key):
@@ -97,17 +98,28 @@ class ParquetWarehouse(Warehouse):
             rows = materialize(rows)
             others = lookup_join(self.read(table), rows.select(key).distinct(), key, "anti")
             self._commit(table, others.unionByName(rows), _OVERWRITE, load_id)
+            release(rows)
 
     def _update(self, table: str, staging: str, key: str, load_id: str | None) -> int:
         matches = Observation()
         updated = keyed_update(self.read(table), self.read(staging), key, mark="_matched")
         updated = updated.observe(matches, F.count_if("_matched").alias("rows"))
         if self._takes_patch(table, key, self._bytes(self._live(staging))):
-            self._commit(table, updated.where("_matched").drop("_matched"), _PATCH + key, load_id)
+            self._commit(table, self._fitted(table, updated.where("_matched").drop("_matched")), _PATCH + key, load_id)
         else:
-            self._commit(table, updated.drop("_matched"), _OVERWRITE, load_id)
+            self._commit(table, self._fitted(table, updated.drop("_matched")), _OVERWRITE, load_id)
         return matches.get["rows"]
 
+    def _fitted(self, table: str, rows: DataFrame) -> DataFrame:
+        """Rows that are to join a table, in its column order and types. Other columns than its own are refused."""
+        live = self._live(table)
+        if not live:
+            return rows
+        schema = self._schema(live)
+        if unmatched := set(map(str.lower, rows.columns)) ^ set(map(str.lower, schema.names)):
+            raise WarehouseError(f"table {table} and the rows for it differ in the columns {', '.join(sorted(unmatched))}")
+        return rows.to(schema)
+
     def _takes_patch(self, table: str, key: str, coming_bytes: int = 0) -> bool:
         """Whether the table can take one more patch and still be cheap to read."""
         live = self._live(table)
@@ -117,8 +129,6 @@ class ParquetWarehouse(Warehouse):
 
     def _commit(self, table: str, rows: DataFrame, mode: str, load_id: str | None) -> None:
         live = self._live(table)
-        if live and mode != _OVERWRITE:
-            rows = rows.to(self._schema(live))
         number = live[-1].number + 1 if live else 1
         path = join(self.folder, table, f"{number:08d}-{mode}-{uuid4().hex[:8]}-{quote(load_id or '', safe='')}")
         rows.write.options(**paths.WRITE_MARKER).parquet(path)

@@ -1,7 +1,7 @@
 """What the jobs need from a warehouse, whether it is a folder of Parquet tables or an SQL database."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -17,9 +17,13 @@ class Warehouse(ABC):
 
     A change may carry a ``load_id``, which is committed together with its rows. A table takes each
     load id once, so a restarted job or a replayed stream batch cannot load the same rows twice.
+
+    Attributes:
+        changes_in_place: Whether single rows can be replaced without ever rewriting the others.
     """
 
     spark: SparkSession
+    changes_in_place = False
 
     @abstractmethod
     def exists(self, table: str) -> bool:
@@ -45,7 +49,11 @@ class Warehouse(ABC):
 
     def overwrite_each(self, tables: Mapping[str, DataFrame]) -> None:
         """Overwrite several independent tables side by side."""
-        run_together(self.spark, lambda table: self.overwrite(table, tables[table]), tables)
+        self._change_each(self.overwrite, tables)
+
+    def append_each(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several independent tables side by side."""
+        self._change_each(self.append, tables)
 
     def append(self, table: str, rows: DataFrame, load_id: str | None = None) -> None:
         """Add rows to a table, or create it."""
@@ -81,6 +89,9 @@ class Warehouse(ABC):
     @abstractmethod
     def _update(self, table: str, staging: str, key: str, load_id: str | None) -> int: ...
 
+    def _change_each(self, change: Callable[[str, DataFrame], None], tables: Mapping[str, DataFrame]) -> None:
+        run_together(self.spark, lambda table: change(table, tables[table]), tables)
+
     def _is_repeat(self, table: str, load_id: str | None) -> bool:
         return load_id is not None and self.has_load(table, load_id)
 

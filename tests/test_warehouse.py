@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.errors import WarehouseError
+from dinemart.operators.community import friend_bridge, review_table
 from dinemart.settings import Settings
 from dinemart.sources import parquet_warehouse
 from dinemart.sources.database import disposable_database
 from dinemart.sources.jdbc_warehouse import JdbcWarehouse
 from dinemart.sources.parquet_warehouse import ParquetWarehouse
+from dinemart.sources.snapshot import read_table
 from tests.odd_rows import FACT
-from tests.support import assert_rows, frame, physical_plan, write_snapshot
+from tests.support import assert_rows, data_folder, frame, physical_plan, write_snapshot
 
 COUNTS = "id string, n bigint"
 
@@ -77,6 +79,15 @@ def test_keys_that_differ_in_trailing_spaces_get_their_own_updates(spark, wareho
     assert_rows(warehouse.read("t"), updated)
 
 
+def test_keys_of_any_length_are_updated_and_replaced(spark, warehouse):
+    long, longer = "🍕" * 300, "k" * 3_000
+    warehouse.overwrite("t", frame(spark, COUNTS, [(long, 0), (long + "x", 0), (longer, 0)]))
+    warehouse.stage("changes", frame(spark, COUNTS, [(long, 1)]), "id")
+    assert warehouse.update("t", "changes", "id") == 1
+    warehouse.upsert("t", frame(spark, COUNTS, [(longer, 2)]), "id")
+    assert_rows(warehouse.read("t"), [(long, 1), (long + "x", 0), (longer, 2)])
+
+
 def test_an_ambiguous_update_is_refused(spark, warehouse):
     warehouse.overwrite("t", frame(spark, COUNTS, [("a", 1)]))
     with pytest.raises(WarehouseError):
@@ -114,6 +125,20 @@ def test_small_changes_to_a_large_table_are_patches_until_folded(spark, tmp_path
     assert_rows(warehouse.read("t").groupBy("n").count(), [(0, 49_998), (2, 1), (3, 1)])
 
 
+@pytest.mark.parametrize("max_patches", [0, parquet_warehouse.MAX_PATCHES])
+def test_rows_with_other_columns_are_refused_whether_they_would_patch_or_rewrite(spark, tmp_path, monkeypatch, max_patches):
+    monkeypatch.setattr(parquet_warehouse, "MAX_PATCHES", max_patches)
+    warehouse = ParquetWarehouse(spark, str(tmp_path))
+    warehouse.overwrite("t", frame(spark, COUNTS, [("a", 1)]))
+    for change in (warehouse.append, partial(warehouse.upsert, key="id")):
+        for schema, odd_one in [(f"{COUNTS}, extra int", "extra"), ("id string", "n")]:
+            with pytest.raises(WarehouseError, match=f"columns {odd_one}$"):
+                change("t", frame(spark, schema, [("a",)]))
+    warehouse.upsert("t", frame(spark, "n int, id string", [(2, "a")]), "id")
+    assert warehouse.read("t").dtypes == [("id", "string"), ("n", "bigint")]
+    assert_rows(warehouse.read("t"), [("a", 2)])
+
+
 def test_a_working_copy_never_touches_its_base(spark, tmp_path):
     base = Path(write_snapshot(tmp_path / "base", fact=FACT))
     before = {file: file.read_bytes() for file in base.iterdir()}
@@ -129,6 +154,9 @@ def test_a_working_copy_never_touches_its_base(spark, tmp_path):
     [
         ("a bigint, b bigint", [(None, None), (-(2**63), 2**63 - 1), *((number, None) for number in range(-9, 9))]),
         ("a string", [(text,) for text in (None, "", " ", "-", "0", "9", "A", "Z", "_", "i", "z", "é", "🍕")]),
+        ("id string, b string", [(a, b) for a in (None, "it's", "it's ", "it's") for b in (None, None, "", "'", "x")]),
+        ("a int, b int", [(number // 5, number % 5 or None) for number in range(37)]),
+        ("id string", [(None,)] * 9 + [("last",)]),
         ("a boolean", [(None,), (True,), (False,)]),
     ],
 )
@@ -137,6 +165,15 @@ def test_a_parallel_read_returns_every_row_once(spark, database, schema, rows):
     assert_rows(database.read("t"), rows)
 
 
+@pytest.mark.parametrize("dump, derive", [("users", friend_bridge), ("review", review_table)])
+def test_a_parallel_read_is_even_although_one_user_holds_a_third_of_the_rows(spark, dump, derive):
+    database = JdbcWarehouse(spark, Settings(warehouse=disposable_database(spark, Settings())))
+    rows = derive(read_table(spark, data_folder("sf0.01"), dump))
+    database.overwrite("t", rows.withColumn("user_id", F.expr("if(pmod(xxhash64(*), 3) = 0, 'hot', user_id)")))
+    sizes = [row["count"] for row in database.read("t").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == rows.count() and max(sizes) <= 1.1 * sum(sizes) / database.connections
+
+
 def test_a_database_read_is_parallel_and_pushes_filters_down(spark, database):
     database.overwrite("fact", frame(spark, "fact", FACT))
     assert database.read("fact").rdd.getNumPartitions() == 4
