@@ -8,14 +8,14 @@ from dinemart.operators.joins import union_all
 TRACKED = ("name", "city", "state", "is_open")
 
 
-def newest_versions(versions: DataFrame, **aggregates: Column) -> DataFrame:
+def newest_versions(versions: DataFrame, *tie_breaks: str, **aggregates: Column) -> DataFrame:
     """Per business, the row of the latest ``dumped_at`` and then greatest ``line_id``, plus any aggregates.
 
     Rows without a dump time are the oldest. Each task keeps only its own newest row of a business
     before the shuffle, and the order in which rows arrive makes no difference.
     """
     row = F.struct(*(name for name in versions.columns if name != "business_id"))
-    newest = F.max_by(row, F.struct("dumped_at", "line_id")).alias("newest")
+    newest = F.max_by(row, F.struct("dumped_at", "line_id", *tie_breaks)).alias("newest")
     grouped = versions.groupBy("business_id").agg(newest, *(value.alias(name) for name, value in aggregates.items()))
     return grouped.select("business_id", "newest.*", *aggregates)
 
@@ -23,12 +23,14 @@ def newest_versions(versions: DataFrame, **aggregates: Column) -> DataFrame:
 def upsert_listings(business: DataFrame, listings: DataFrame) -> DataFrame:
     """The business table with newer listings merged in, and each row's ``origin``: kept, inserted or replaced.
 
-    Rows remember the line that they came from, so merging an older dump later undoes nothing.
+    Rows remember the line that they came from, so merging an older dump later, or the same one again,
+    changes neither a row nor its origin.
     """
-    stored = business.drop("origin").withColumn("stored", F.lit(True))
-    versions = union_all([stored, listings.withColumn("stored", F.lit(False))])
-    origin = F.when(F.bool_and("stored"), "kept").when(F.bool_or("stored"), "replaced").otherwise("inserted")
-    return newest_versions(versions, origin=origin).drop("stored")
+    stored = business if "origin" in business.columns else business.withColumn("origin", F.lit("kept"))
+    versions = union_all([stored.withColumn("stored", F.lit(True)), listings.withColumn("stored", F.lit(False))])
+    newest = newest_versions(versions, "stored", known=F.some("stored"))
+    origin = F.coalesce("origin", F.when(F.col("known"), "replaced").otherwise("inserted"))
+    return newest.withColumn("origin", origin).drop("stored", "known")
 
 
 def listing_history(business: DataFrame, listings: DataFrame) -> DataFrame:

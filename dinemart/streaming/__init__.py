@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current.
 
 No row is dropped for being late, so there are no watermarks. What has to be remembered without
-limit is kept in warehouse tables rather than in executor state, and every write carries the id of
-its batch, which makes a batch that is replayed after a stop harmless.
+limit is kept in warehouse tables; Spark's own state holds at most one row per business. Every write
+carries the id of its batch, which makes a batch that is replayed after a stop harmless.
 """

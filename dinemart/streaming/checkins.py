@@ -5,13 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dinemart.operators.activity import checkin_counts, checkin_times, totals
-from dinemart.operators.bursts import bursts, time_slots
+from dinemart.operators.bursts import MIN_CHECKINS, bursts, cut_at_weeks, time_slots
 from dinemart.operators.facts import fact_totals
 from dinemart.operators.joins import lookup_join
 from dinemart.plans.counters import apply_totals
+from dinemart.sources.scratch import materialize, release
+from dinemart.sources.warehouse import Warehouse
+from dinemart.streaming.history import days_near
 from dinemart.streaming.runner import StreamTarget, is_first_batch
 
-SLOTS, BURSTS = "checkin_slot", "checkin_burst"
+RUNS = "checkin_run"
+
+_RUN = ("business_id", "started_at", "ended_at", "checkins")
 
 
 def start_checkin_counter(checkin: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -33,15 +38,39 @@ def start_checkin_counter(checkin: DataFrame, target: StreamTarget) -> Streaming
 def start_burst_detection(checkin: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Keep a table of the bursts of check-ins at each business.
 
-    A late check-in may start, extend or join bursts, so all check-ins are remembered, condensed to
-    half-hour slots. Each batch replaces the bursts of the businesses that it touches and no others.
+    A late check-in may start, extend or join bursts, so the table holds all runs of check-ins, however
+    short, and :func:`current_bursts` picks the long ones. It is a ledger: a batch adds an entry for
+    each run that it makes and a counter-entry for each that it absorbs. Entries are written in order of
+    time, and a batch reads back only those that reach into the days around its own check-ins.
     """
     warehouse = target.warehouse
 
     def commit(batch: DataFrame, load_id: str) -> None:
-        warehouse.append(SLOTS, time_slots(checkin_times(batch)), load_id)
-        touched = batch.select("business_id").distinct()
-        renewed = bursts(lookup_join(warehouse.read(SLOTS), touched, "business_id", "semi"))
-        warehouse.upsert(BURSTS, renewed, "business_id", load_id)
+        slots = materialize(time_slots(checkin_times(batch)))
+        touched = _runs_near(warehouse, slots) if warehouse.exists(RUNS) else slots.limit(0)
+        renewed = bursts(slots.unionByName(cut_at_weeks(touched)), min_checkins=1)
+        entries = renewed.withColumn("change", F.lit(1)).unionByName(touched.withColumn("change", F.lit(-1)))
+        warehouse.append(RUNS, _with_days(_balances(entries)).sortWithinPartitions("started_at"), load_id)
+        release(slots)
 
     return target.start(checkin.where(F.isnotnull("business_id")), commit)
+
+
+def current_bursts(warehouse: Warehouse) -> DataFrame:
+    """The bursts of the streamed check-ins: their business, first and last time, and number of check-ins."""
+    return _balances(warehouse.read(RUNS).where(F.col("checkins") >= MIN_CHECKINS)).drop("change")
+
+
+def _runs_near(warehouse: Warehouse, slots: DataFrame) -> DataFrame:
+    """The stored runs that some new slots could touch."""
+    near = warehouse.read(RUNS).where(days_near(_with_days(slots), "first_day", margin=1, last_day="last_day"))
+    return _balances(lookup_join(near, slots.select("business_id").distinct(), "business_id", "semi"))
+
+
+def _balances(entries: DataFrame) -> DataFrame:
+    """The runs whose entries do not cancel out, with their net ``change``."""
+    return entries.groupBy(*_RUN).agg(F.sum("change").alias("change")).where("change <> 0")
+
+
+def _with_days(spans: DataFrame) -> DataFrame:
+    return spans.withColumns({"first_day": F.to_date("started_at"), "last_day": F.to_date("ended_at")})

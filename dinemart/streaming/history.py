@@ -13,9 +13,10 @@ def stored_or_empty(warehouse: Warehouse, table: str, like: DataFrame) -> DataFr
     return warehouse.read(table) if warehouse.exists(table) else like.limit(0)
 
 
-def days_near(batch: DataFrame, day: str, margin: int = 0) -> Column:
+def days_near(batch: DataFrame, day: str, margin: int = 0, last_day: str | None = None) -> Column:
     """A filter for the stored rows whose ``day`` is within ``margin`` days of one in the batch, or null like one.
 
+    Rows that last from ``day`` to ``last_day`` pass if any of their days does.
     It is a short list of date ranges, so it reaches the scan and skips files and pages of other days.
     At most one row per month of the calendar is fetched for it.
     """
@@ -27,7 +28,8 @@ def days_near(batch: DataFrame, day: str, margin: int = 0) -> Column:
     spans = sorted((month["first"] - margin, month["last"] + margin) for month in months if month["first"] is not None)
     wanted = F.isnull(day) if len(spans) < len(months) else F.lit(False)
     for first, last in _widest_gaps_only(spans):
-        wanted |= F.col(day).between(F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last)))
+        start, end = F.date_from_unix_date(F.lit(first)), F.date_from_unix_date(F.lit(last))
+        wanted |= (F.col(last_day or day) >= start) & (F.col(day) <= end)
     return wanted
 
 

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dinemart.operators.joins import union_all
 from dinemart.operators.listing import is_restaurant, with_ambience_flags, with_service_flags
-from dinemart.operators.raw import OK, accepted, parse_listing_lines, rejected
+from dinemart.operators.raw import accepted, parse_listing_lines, rejected
 from dinemart.operators.versions import newest_versions
 from dinemart.plans.ingest import quarantine_of
 from dinemart.schemas import AMBIENCES, SERVICES
-from dinemart.session import cached
+from dinemart.sources.scratch import materialize, release
 from dinemart.sources.warehouse import Warehouse
-from dinemart.streaming.history import stored_or_empty
 from dinemart.streaming.runner import StreamTarget
 
 LISTING = "live_listing"
@@ -22,29 +22,39 @@ _STORED = ("business_id", "line_id", "city", "etat", *SERVICES, *AMBIENCES, "dum
 def start_listing_upsert(lines: DataFrame, target: StreamTarget) -> StreamingQuery:
     """Insert, replace and remove listing rows as lines arrive; unusable lines go to a quarantine.
 
-    A business that stops being a restaurant is removed by marking its row, which has to stay so
-    that an older line arriving late cannot bring the restaurant back.
+    Spark's state holds the winning line of each business, and hands on those of the businesses that a
+    batch names, so no batch reads the stored listing. A business that stops being a restaurant is
+    removed by marking its row. A database has its rows replaced. A folder gets the new rows added,
+    since replacing them would mean rewriting the others; read either with :func:`current_listing`.
     """
     warehouse = target.warehouse
 
     def commit(batch: DataFrame, load_id: str) -> None:
-        with cached(_flagged(parse_listing_lines(batch))) as parsed:
-            warehouse.append(quarantine_of(LISTING), rejected(parsed).select(*lines.columns, "status"), load_id)
-            arrived = accepted(parsed).select(*_STORED)
-            rivals = stored_or_empty(warehouse, LISTING, arrived)
-            rivals = rivals.join(arrived.select("business_id").distinct(), "business_id", "semi")
-            warehouse.upsert(LISTING, newest_versions(rivals.unionByName(arrived)), "business_id", load_id)
+        batch = materialize(batch)
+        warehouse.append(quarantine_of(LISTING), rejected(batch).select(*lines.columns, "status"), load_id)
+        winners = batch.where(F.isnull("status")).select(*_STORED)
+        if warehouse.changes_in_place:
+            warehouse.upsert(LISTING, winners, "business_id", load_id)
+        else:
+            warehouse.append(LISTING, winners, load_id)
+        release(batch)
 
-    return target.start(lines, commit)
+    parsed = parse_listing_lines(lines)
+    unusable = rejected(parsed).select(*lines.columns, "status")
+    return target.start(union_all([newest_versions(_flagged(accepted(parsed))), unusable]), commit, mode="update")
 
 
 def current_listing(warehouse: Warehouse) -> DataFrame:
     """The restaurants of the streamed listing, each with its winning line, place and flags."""
-    return warehouse.read(LISTING).where(~F.col("removed")).drop("dumped_at", "removed")
+    return newest_versions(warehouse.read(LISTING)).where(~F.col("removed")).drop("dumped_at", "removed")
 
 
-def _flagged(parsed: DataFrame) -> DataFrame:
-    """What is kept of a parsed line: its listing row, or its text if it is unusable."""
-    flagged = with_ambience_flags(with_service_flags(parsed)).withColumnRenamed("state", "etat")
-    flagged = flagged.withColumn("removed", ~is_restaurant().eqNullSafe(True))
-    return flagged.select(*_STORED, "status", F.when(F.col("status") != OK, F.col("line")).alias("line"))
+def compact_listing(warehouse: Warehouse) -> None:
+    """Clear the streamed listing of replaced rows, between two runs of its stream."""
+    if warehouse.exists(LISTING):
+        warehouse.overwrite(LISTING, newest_versions(warehouse.read(LISTING)))
+
+
+def _flagged(listings: DataFrame) -> DataFrame:
+    flagged = with_ambience_flags(with_service_flags(listings)).withColumnRenamed("state", "etat")
+    return flagged.withColumn("removed", ~is_restaurant().eqNullSafe(True)).select(*_STORED)

@@ -10,7 +10,7 @@ from dinemart.plans.ingest import with_quarantine
 from dinemart.sources.snapshot import read_table
 from dinemart.sources.warehouse import Warehouse
 from dinemart.sources.workspace import sandbox
-from dinemart.streaming.checkins import BURSTS, start_burst_detection, start_checkin_counter
+from dinemart.streaming.checkins import current_bursts, start_burst_detection, start_checkin_counter
 from dinemart.streaming.listing import current_listing, start_listing_upsert
 from dinemart.streaming.replay import replay
 from dinemart.streaming.reviews import REVIEWS, start_review_load
@@ -29,7 +29,7 @@ def stream_checkin_counter(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_checkin_bursts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The runs of three or more check-ins, at most thirty minutes apart, found in the stream of check-in lists."""
-    return _replayed(spark, sf_dir, start_burst_detection, "checkin").read(BURSTS)
+    return current_bursts(_replayed(spark, sf_dir, start_burst_detection, "checkin"))
 
 
 def stream_review_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The streams when rows come late and when a batch dies after some of its writes."""
 
+import json
 from datetime import datetime
 
 import pytest
@@ -10,21 +11,21 @@ from dinemart.plans.ingest import with_quarantine
 from dinemart.sources.dumps import DUMP_FORMATS, FORMAT_OPTIONS, Dumps
 from dinemart.sources.parquet_warehouse import ParquetWarehouse
 from dinemart.sql_files import equivalent_sql
-from dinemart.streaming import queries
-from dinemart.streaming.checkins import BURSTS
+from dinemart.streaming import checkins, queries
+from dinemart.streaming.checkins import RUNS, current_bursts
 from dinemart.streaming.history import days_near
-from dinemart.streaming.listing import current_listing
+from dinemart.streaming.listing import LISTING, compact_listing, current_listing
 from dinemart.streaming.reviews import REVIEWS
 from dinemart.streaming.runner import StreamTarget
 from dinemart.streaming.tips import MATCHES, WINDOWS
 from tests.odd_rows import ODD_TABLES
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, rows_scanned
 
 # For each stream, the snapshot query that has the same result, and how to read that result.
 RESULTS = {
     "listing": (queries.stream_listing_upsert, current_listing),
     "checkin-counter": (queries.stream_checkin_counter, lambda warehouse: warehouse.read("fact")),
-    "checkin-bursts": (queries.stream_checkin_bursts, lambda warehouse: warehouse.read(BURSTS)),
+    "checkin-bursts": (queries.stream_checkin_bursts, current_bursts),
     "reviews": (queries.stream_review_load, lambda warehouse: with_quarantine(warehouse, REVIEWS)),
     "tip-windows": (queries.stream_tip_rolling_counts, lambda warehouse: warehouse.read(WINDOWS)),
     "visits": (queries.stream_tip_review_match, lambda warehouse: warehouse.read(MATCHES)),
@@ -77,7 +78,7 @@ def test_a_late_checkin_joins_two_bursts(spark, warehouse, tmp_path):
     def bursts_after(*lists: tuple[str, list[str]]):
         deliver(dumps, "checkin", [(key, ", ".join(f"2020-01-01 {at}:00" for at in times)) for key, times in lists])
         STREAMS["checkin-bursts"].start(dumps, target).awaitTermination()
-        return warehouse.read(BURSTS)
+        return current_bursts(warehouse)
 
     def burst(key: str, first: int, last: int, checkins: int) -> tuple:
         return key, datetime(2020, 1, 1, first), datetime(2020, 1, 1, last), checkins
@@ -88,6 +89,44 @@ def test_a_late_checkin_joins_two_bursts(spark, warehouse, tmp_path):
     assert_rows(bursts_after(("a", ["09:30"])), [burst("a", 8, 11, 7), burst("b", 8, 9, 3)])
 
 
+def test_a_batch_of_one_checkin_reads_and_writes_only_the_runs_near_it(spark, tmp_path):
+    dumps, warehouse = Dumps(spark, str(tmp_path / "dumps")), ParquetWarehouse(spark, str(tmp_path / "warehouse"))
+    target = StreamTarget(warehouse, str(tmp_path / "checkpoint"))
+    for year in (2019, 2020, 2021):
+        times = ", ".join(f"{year}-05-{day:02d} 12:{minute}0:00" for day in range(1, 31) for minute in range(3))
+        deliver(dumps, "checkin", [("busy", times)])
+        STREAMS["checkin-bursts"].start(dumps, target).awaitTermination()
+
+    late = datetime(2020, 5, 7, 12, 45)
+    slots = frame(spark, "business_id string, started_at timestamp_ntz, ended_at timestamp_ntz", [("busy", late, late)])
+    near = checkins._runs_near(warehouse, slots)
+    assert near.count() == 3 and 3 <= rows_scanned(near) <= 30
+
+    deliver(dumps, "checkin", [("busy", str(late))])
+    STREAMS["checkin-bursts"].start(dumps, target).awaitTermination()
+    assert warehouse.read(RUNS).count() == 90 + 2
+    assert_rows(current_bursts(warehouse).groupBy("checkins").count(), [(3, 89), (4, 1)])
+
+
+def test_a_batch_of_listing_lines_never_reads_the_stored_listing(spark, warehouse, tmp_path, monkeypatch):
+    dumps, target = Dumps(spark, str(tmp_path / "dumps")), StreamTarget(warehouse, str(tmp_path / "checkpoint"))
+    read, tables_read = warehouse.read, []
+    monkeypatch.setattr(warehouse, "read", lambda table: tables_read.append(table) or read(table))
+
+    def line(number: int, month: int, key: str, categories: str) -> tuple:
+        return number, datetime(2024, month, 1), json.dumps({"business_id": key, "categories": categories})
+
+    first = [line(1, 2, "moves", "Restaurants"), line(2, 2, "closes", "Restaurants"), line(3, 2, "shop", "Florists")]
+    later = [line(4, 3, "moves", "Restaurants"), line(5, 3, "closes", "Bars"), line(6, 1, "shop", "Restaurants")]
+    for lines in (first, later):
+        deliver(dumps, "business_lines", lines)
+        STREAMS["listing"].start(dumps, target).awaitTermination()
+    assert LISTING not in tables_read
+    compact_listing(warehouse)
+    assert warehouse.read(LISTING).count() == 3
+    assert_rows(current_listing(warehouse).select("business_id", "line_id"), [("moves", 4)])
+
+
 def test_a_backlog_is_worked_off_in_batches_of_limited_size(spark, workspace, odd_snapshot, tmp_path):
     dumps = Dumps(spark, str(tmp_path / "dumps"), batch_bytes=1)
     dumps.export("checkin", frame(spark, "checkin", ODD_TABLES["checkin"]).repartition(3))
