@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dinemart.functions.hours import has_valid_day, is_open_at, weekly_periods
-from dinemart.operators.activity import checkin_times, distinct_reviews, with_day
+from dinemart.operators.activity import checkin_times, distinct_reviews
 from dinemart.operators.joins import lookup_join, union_all
 from dinemart.operators.listing import at_restaurants, restaurants
+from dinemart.sources.scratch import materialize
 
 DAYS_AROUND_REVIEW = 30
 
@@ -61,11 +62,12 @@ def around_reviews(business: DataFrame, checkin: DataFrame, review: DataFrame) -
     Reviews and check-ins are never paired. Both become one row per business and day, over which a
     window slides, so even the busiest restaurant takes no more rows than the calendar has days.
     """
-    dated = distinct_reviews(review, "business_id", "stars", "day").where(F.isnotnull("day"))
-    visits = checkin_times(checkin).select("business_id", F.to_date("checked_at").alias("day"), F.lit(1).alias("visit"))
+    dated = distinct_reviews(at_restaurants(review, business), "business_id", "stars", "day")
+    dated = materialize(dated.where(F.isnotnull("day")))
+    visits = checkin_times(at_restaurants(checkin, business))
+    visits = visits.select("business_id", F.to_date("checked_at").alias("day"), F.lit(1).alias("visit"))
     days = (
-        union_all([visits, with_day(review).select("business_id", "day")])
-        .dropna(subset=["business_id", "day"])
+        union_all([visits, dated.select("business_id", "day")])
         .groupBy("business_id", "day")
         .agg(F.count("visit").alias("checkins"), F.bool_or(F.isnull("visit")).alias("reviewed"))
     )
@@ -73,8 +75,7 @@ def around_reviews(business: DataFrame, checkin: DataFrame, review: DataFrame) -
     before = F.sum("checkins").over(in_time.rangeBetween(-DAYS_AROUND_REVIEW, -1))
     after = F.sum("checkins").over(in_time.rangeBetween(1, DAYS_AROUND_REVIEW))
     review_days = (
-        days.join(restaurants(business), "business_id", "semi")
-        .withColumn("day_number", F.unix_date("day"))
+        days.withColumn("day_number", F.unix_date("day"))
         .withColumns({"checkins_before": F.zeroifnull(before), "checkins_after": F.zeroifnull(after)})
         .where("reviewed")
     )
