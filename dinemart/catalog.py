@@ -8,7 +8,7 @@ from inspect import getmembers, isfunction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dinemart.plans import business, community, ingest, star
+from dinemart.plans import business, community, feed, ingest, star
 from dinemart.sources.dumps import Dumps
 from dinemart.sources.workspace import Workspace
 from dinemart.streaming import checkins, listing, reviews, tips
@@ -21,13 +21,17 @@ _PACKAGES = ("plans", "quality", "reports", "network", "models", "streaming")
 
 @dataclass(frozen=True)
 class Load:
-    """A batch job that takes the warehouse and then one frame per dump."""
+    """A batch job that takes the warehouse and then one frame per dump; ``optional`` dumps only if delivered."""
 
     job: Callable[..., object]
     dumps: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
+
+    def inputs(self, workspace: Workspace) -> list[str]:
+        return [*self.dumps, *(name for name in self.optional if workspace.dumps.exists(name))]
 
     def run(self, workspace: Workspace) -> None:
-        self.job(workspace.warehouse, *(workspace.dumps.read(name) for name in self.dumps))
+        self.job(workspace.warehouse, *(workspace.dumps.read(name) for name in self.inputs(workspace)))
 
 
 @dataclass(frozen=True)
@@ -53,7 +57,8 @@ LOADS = {
     "categories": Load(business.load_categories, ("business",)),
     "hours": Load(business.load_opening_hours, ("business",)),
     "history": Load(business.load_history, ("business", "business_lines")),
-    "newest-listings": Load(business.merge_listing_lines, ("business_lines",)),
+    "newest-listings": Load(business.merge_listing_lines, ("business_lines",), optional=("business",)),
+    "listing-feed": Load(feed.apply_listing_feed, ("business_lines",)),
     "listing-lines": Load(ingest.ingest_listing_lines, ("business_lines",)),
     "tip-files": Load(ingest.ingest_tip_files, ("tip_files",)),
     "checkin-events": Load(ingest.ingest_checkins, ("checkin",)),

@@ -4,22 +4,29 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date
 from inspect import getdoc
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from dinemart.catalog import LOADS, STREAMS, snapshot_queries
-from dinemart.errors import DinemartError
-from dinemart.plans import counters, star
-from dinemart.plans.community import COMMUNITY_TABLES, community_report, reload_community
+from dinemart.errors import DinemartError, SettingError
+from dinemart.plans import counters, ingest, star
+from dinemart.plans.community import COMMUNITY_TABLES, community_dumps, community_report, reload_community
 from dinemart.plans.dimensions import load_dimension, load_missing_rows, repair_dimension
-from dinemart.plans.listing import FINAL, STEPS, build_listing, rerun_step
+from dinemart.plans.extract import extract_restaurants
+from dinemart.plans.listing import FINAL, STEPS, build_listing, build_listing_from_lines, rerun_step
+from dinemart.plans.monthly_activity import Period, load_monthly_activity
 from dinemart.plans.refresh import PREVIEW_ROWS, REFRESH_STEPS, preview, refresh_report, refresh_warehouse, row_counts
 from dinemart.schemas import DIMENSIONS
 from dinemart.session import build_session
 from dinemart.settings import Settings
+from dinemart.sources import paths
+from dinemart.sources.dumps import BROKEN_LINE, JSON_DUMPS, SITE_DUMPS
 from dinemart.sources.workspace import Workspace, take_snapshot
+from dinemart.streaming.listing import compact_listing
 from dinemart.streaming.runner import StreamTarget
 
 _LOCATIONS = ("dumps", "stages", "stage_format", "warehouse", "warehouse_base")
@@ -29,20 +36,42 @@ _DIMENSION_MODES = {"append": load_dimension, "missing": load_missing_rows, "rep
 _SINGLE_COUNTERS = {"checkin": counters.refresh_checkin_counter, "tip": counters.refresh_tip_counter}
 
 
+def _report_broken_lines(workspace: Workspace, *dumps: str) -> None:
+    """Count the lines that a command had to pass over, and keep them if there is a warehouse to keep them in."""
+    for name in (name for name in dumps if name in JSON_DUMPS):
+        if workspace.settings.warehouse:
+            broken = ingest.quarantine_broken_lines(workspace.warehouse, workspace.dumps, name)
+            kept = f", kept in {ingest.quarantine_of(ingest.dump_table(name))}"
+        else:
+            broken, kept = workspace.dumps.parse(name).dropna(subset=BROKEN_LINE).count(), ""
+        if broken:
+            print(f"{broken} broken lines in the {name} dump{kept}")
+
+
 def _listing(workspace: Workspace, args: argparse.Namespace) -> None:
     """build the restaurant listing from the business dump"""
+    if args.from_lines:
+        build_listing_from_lines(workspace.dumps.read("business_lines"), workspace.stages)
+        return
     store = [_STEPS[stage] for stage in args.store]
     build_listing(workspace.dumps.read("business", args.infer_schema), workspace.stages, store, args.resume)
+    _report_broken_lines(workspace, "business")
 
 
 def _stage(workspace: Workspace, args: argparse.Namespace) -> None:
     """rewrite one listing stage from the stage before it"""
-    rerun_step(workspace.stages, _STEPS[args.stage])
+    rerun_step(workspace.stages, _STEPS[args.stage], args.infer_schema)
 
 
 def _dimension(workspace: Workspace, args: argparse.Namespace) -> None:
     """load or repair a dimension from the final listing"""
-    _DIMENSION_MODES[args.mode](workspace.warehouse, _DIMENSIONS[args.table], FINAL.stored(workspace.stages))
+    warehouse = workspace.warehouse
+    before = row_counts(warehouse, [args.table])[args.table]
+    _DIMENSION_MODES[args.mode](warehouse, _DIMENSIONS[args.table], FINAL.stored(workspace.stages))
+    after = row_counts(warehouse, [args.table])[args.table]
+    print(f"{args.table} has {after} rows ({after - before:+d})")
+    if after:
+        preview(warehouse, args.table).show(truncate=False)
 
 
 def _counters(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -53,13 +82,16 @@ def _counters(workspace: Workspace, args: argparse.Namespace) -> None:
         refresh = counters.refresh_active_counters if args.active_only else counters.refresh_counters
         updated = refresh(workspace.warehouse, workspace.dumps.read("checkin"), workspace.dumps.read("tip"))
     print(f"{updated} fact rows updated")
+    _report_broken_lines(workspace, args.only or "checkin")
 
 
 def _community(workspace: Workspace, args: argparse.Namespace) -> None:
     """reload the user, friend, elite and review tables"""
-    reload_community(workspace, args.only or COMMUNITY_TABLES)
+    tables = args.only or COMMUNITY_TABLES
+    reload_community(workspace, tables)
     if not args.only:
         community_report(workspace.warehouse).show()
+    _report_broken_lines(workspace, *community_dumps(tables))
 
 
 def _refresh(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -68,11 +100,40 @@ def _refresh(workspace: Workspace, args: argparse.Namespace) -> None:
     refresh_warehouse(workspace, args.run_id, args.stop_after, args.only_missing)
     if not args.stop_after:
         refresh_report(workspace.warehouse, rows_before).show()
+        _report_broken_lines(workspace, "business", "checkin")
+
+
+def _dumps(workspace: Workspace, args: argparse.Namespace) -> None:
+    """store the JSON dumps as tables, and their broken lines in quarantines"""
+    for name, (loaded, broken) in ingest.load_dumps(workspace.warehouse, workspace.dumps, args.only).items():
+        print(f"{name}: {loaded} lines loaded, {broken} broken")
+
+
+def _activity(workspace: Workspace, args: argparse.Namespace) -> None:
+    """load check-ins, tips and reviews per restaurant and month, replacing the months of a period"""
+    names = ("business", "checkin", "tip", "review")
+    load_monthly_activity(args.folder, *map(workspace.dumps.read, names), Period(args.since, args.until), args.number)
+    _report_broken_lines(workspace, *names)
+
+
+def _extract(workspace: Workspace, args: argparse.Namespace) -> None:
+    """write dumps that hold only the restaurants, their activity and its authors"""
+    dumps = workspace.dumps
+    if paths.qualified(dumps.spark, args.folder) == paths.qualified(dumps.spark, dumps.folder):
+        raise SettingError("the extract needs another folder than the dumps that it reads")
+    extract_restaurants({name: dumps.read(name) for name in SITE_DUMPS}, replace(dumps, folder=args.folder))
+    _report_broken_lines(workspace, *SITE_DUMPS)
 
 
 def _load(workspace: Workspace, args: argparse.Namespace) -> None:
     """run one of the further loads from the dumps into the warehouse"""
     LOADS[args.name].run(workspace)
+    _report_broken_lines(workspace, *LOADS[args.name].inputs(workspace))
+
+
+def _compact(workspace: Workspace, args: argparse.Namespace) -> None:
+    """clear the streamed listing of replaced rows"""
+    compact_listing(workspace.warehouse)
 
 
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
@@ -133,8 +194,11 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("--store", nargs="+", choices=_STEPS, default=list(_STEPS), help="stages to write")
     listing.add_argument("--resume", action="store_true", help="keep the complete stages of a stopped build")
     listing.add_argument("--infer-schema", action="store_true", help="take the dump's schema from its content")
+    listing.add_argument("--from-lines", action="store_true", help="build all stages from the raw listing lines instead")
 
-    command(_stage).add_argument("stage", choices=list(_STEPS)[1:])
+    stage = command(_stage)
+    stage.add_argument("stage", choices=list(_STEPS)[1:])
+    stage.add_argument("--infer-schema", action="store_true", help="carry on the fields that are not declared")
 
     dimension = command(_dimension)
     dimension.add_argument("table", choices=_DIMENSIONS)
@@ -151,12 +215,24 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--stop-after", choices=REFRESH_STEPS)
     refresh.add_argument("--only-missing", action="store_true", help="append only the rows that a dimension lacks")
 
+    command(_dumps).add_argument("--only", nargs="+", choices=JSON_DUMPS, default=JSON_DUMPS)
+
+    activity = command(_activity)
+    activity.add_argument("folder", help="folder of the table")
+    activity.add_argument("number", type=int, help="number of this run, which its rows carry")
+    activity.add_argument("--since", type=date.fromisoformat, help="a day of the first month to load")
+    activity.add_argument("--until", type=date.fromisoformat, help="the first day not to load")
+
+    command(_extract).add_argument("folder", help="folder for the five dumps")
+
     command(_load, **{name: load.job for name, load in LOADS.items()})
 
     stream = command(_stream, **{name: stream.job for name, stream in STREAMS.items()})
     stream.add_argument("checkpoint", help="shared folder for its progress; give it again to resume")
     stream.add_argument("--interval", help="such as '5 minutes'; without it, take in what has arrived and stop")
 
+    command(_compact)
+
     command(_export).add_argument("folder")
 
     shown = command(_preview)

@@ -1,5 +1,7 @@
 """Strict reading of JSON text."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,10 +10,17 @@ from pyspark.sql import functions as F
 LONG_STRINGS = {"maxStringLen": str(2**31 - 1)}
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **LONG_STRINGS}
 
+_WHITE_SPACE = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(0x20, 0x3001))))
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
-def is_json_object(text: Column) -> Column:
+def stripped(line: Column) -> Column:
+    """A line without the white space around it, of any kind that Unicode knows."""
+    bare = line.startswith("{") & line.endswith("}")
+    return F.when(bare, line).otherwise(F.btrim(line, F.lit(_WHITE_SPACE)))
+
+
+def is_json_object(text: Column, options: Mapping[str, str] = STRICT) -> Column:
     """Whether the text is one complete JSON object and nothing else. Never null.
 
     ``from_json`` stops after the first value and ignores what follows. The text is therefore parsed
@@ -20,7 +29,7 @@ def is_json_object(text: Column) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"__seal":"'), seal, F.lit('"}]'))
-    second = F.get(F.from_json(sealed, "array<struct<__seal: string>>", STRICT), 1)
+    second = F.get(F.from_json(sealed, "array<struct<__seal: string>>", options), 1)
     return F.coalesce(text.rlike(r"^\s*\{") & (second["__seal"] == seal), F.lit(False))
 
 

@@ -31,6 +31,16 @@ def known_friends(users: DataFrame) -> DataFrame:
     return lookup_join(listed, users.select(F.col("user_id").alias("friend_id")), "friend_id", "semi")
 
 
+def with_friends_among(users: DataFrame, members: DataFrame) -> DataFrame:
+    """The users with their friend lists cut to some members, in their order and with their repeats."""
+    listed = users.select("user_id", F.posexplode(pieces("friends")).alias("place", "friend_id"))
+    listed = listed.withColumn("friend_id", F.trim("friend_id"))
+    kept = lookup_join(listed, members.select(F.col("user_id").alias("friend_id")), "friend_id", "semi")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "friend_id")))["friend_id"]
+    lists = kept.groupBy("user_id").agg(F.array_join(in_order, ", ").alias("kept"))
+    return users.join(lists, "user_id", "left").withColumn("friends", F.coalesce("kept", F.lit(NO_ENTRY))).drop("kept")
+
+
 def elite_years(users: DataFrame) -> DataFrame:
     """The elite bridge fit for joins: each four-digit year of a list once, with ``20,20`` read as 2020."""
     listed = users.select("user_id", F.explode(elite_entries("elite")).alias("year"))

@@ -8,7 +8,7 @@ from dinemart.functions.flags import flag_map, offers
 from dinemart.functions.hours import by_weekday, daily_period
 from dinemart.functions.lists import labels
 from dinemart.operators.joins import lookup_join
-from dinemart.schemas import AMBIENCES, LISTING, SERVICES
+from dinemart.schemas import AMBIENCES, BUSINESS, LISTING, SERVICES
 
 
 def is_restaurant() -> Column:
@@ -60,13 +60,13 @@ def with_ambience_flags(business: DataFrame, lenient: bool = False, readable: st
 
 
 def final_columns(flagged: DataFrame) -> DataFrame:
-    """Keep the id, the place and the flags, under the warehouse's names."""
-    return flagged.withColumnRenamed("state", "etat").select(LISTING.names)
+    """Keep the id, the place and the flags, under the warehouse's names, and any column that nobody declared."""
+    return flagged.withColumnRenamed("state", "etat").drop(*set(BUSINESS.names).difference(LISTING.names))
 
 
 def restaurant_listing(business: DataFrame) -> DataFrame:
     """The final listing straight from the dump, in one pass."""
-    return restaurants(business).transform(with_service_flags).transform(with_ambience_flags).transform(final_columns)
+    return final_columns(with_ambience_flags(with_service_flags(restaurants(business)))).select(LISTING.names)
 
 
 def category_bridge(business: DataFrame) -> DataFrame:

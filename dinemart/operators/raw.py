@@ -6,7 +6,7 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 from dinemart.functions import computed_once
 from dinemart.functions.csv_text import csv_fields, csv_records, whole_number
-from dinemart.functions.json_text import STRICT, is_json_object
+from dinemart.functions.json_text import STRICT, is_json_object, stripped
 from dinemart.schemas import BUSINESS, ID_LENGTH, TIP
 
 OK, MALFORMED, NO_KEY, BAD = "ok", "malformed", "no_key", "bad"
@@ -21,9 +21,9 @@ def parse_listing_lines(lines: DataFrame) -> DataFrame:
     The status is ``malformed`` unless the line is one complete JSON object, ``no_key`` without a
     string business id, and ``ok`` otherwise. A field of the wrong type is null and spoils no other.
     """
-    line = F.col("line")
+    line = stripped(F.col("line"))
     listing = F.when(is_json_object(line), F.from_json(line, _LINE_SCHEMA, STRICT))
-    parsed = lines.where(line.rlike(r"(?U)\S")).withColumn("listing", computed_once(listing))
+    parsed = lines.where(line != "").withColumn("listing", computed_once(listing))
 
     key = F.col("listing.business_id")
     status = F.when(F.isnull("listing"), MALFORMED).when(F.schema_of_variant(key) == "STRING", OK).otherwise(NO_KEY)

@@ -10,9 +10,14 @@ from dinemart.sources.warehouse import Warehouse
 HISTORY, CATEGORIES, HOURS = "business_history", "restaurant_category", "opening_hours"
 
 
-def merge_listing_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Merge raw listing lines into the ``business`` table, so that each business has its newest version."""
-    warehouse.overwrite("business", upsert_listings(warehouse.read("business"), usable_listings(lines)))
+def merge_listing_lines(warehouse: Warehouse, lines: DataFrame, business: DataFrame | None = None) -> None:
+    """Merge raw listing lines into the ``business`` table, so that each business has its newest version.
+
+    A warehouse that has no such table yet starts it from the ``business`` dump.
+    """
+    if business is None or warehouse.exists("business"):
+        business = warehouse.read("business")
+    warehouse.overwrite("business", upsert_listings(business, usable_listings(lines)))
 
 
 def load_history(warehouse: Warehouse, business: DataFrame, lines: DataFrame) -> None:

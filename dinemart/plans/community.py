@@ -1,6 +1,8 @@
 """Loading the user, friend, elite and review tables."""
 
+from collections import Counter
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from dinemart.operators import community
 from dinemart.operators.joins import union_all
 from dinemart.operators.rollups import with_empty_groups
+from dinemart.session import cached
 from dinemart.sources.warehouse import Warehouse
 from dinemart.sources.workspace import Workspace
 
@@ -25,11 +28,18 @@ KNOWN_FRIENDS, ELITE_YEARS = "known_friend", "elite_year"
 
 def reload_community(workspace: Workspace, tables: Sequence[str] = COMMUNITY_TABLES) -> None:
     """Overwrite the tables from the dumps. Each is replaced whole, so a stopped reload is simply run again."""
-    derived = {}
-    for table in tables:
-        dump, derive = _SOURCES[table]
-        derived[table] = derive(workspace.dumps.read(dump))
-    workspace.warehouse.overwrite_each(derived)
+    with ExitStack() as shared:
+        dumps = {}
+        for dump, readers in community_dumps(tables).items():
+            rows = workspace.dumps.read(dump)
+            dumps[dump] = shared.enter_context(cached(rows)) if readers > 1 else rows
+        derived = {table: derive(dumps[dump]) for table, (dump, derive) in _SOURCES.items() if table in tables}
+        workspace.warehouse.overwrite_each(derived)
+
+
+def community_dumps(tables: Sequence[str]) -> Counter[str]:
+    """The dumps that some tables come from, each with the number of those tables."""
+    return Counter(_SOURCES[table][0] for table in tables)
 
 
 def community_report(warehouse: Warehouse) -> DataFrame:

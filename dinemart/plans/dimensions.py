@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dinemart.errors import WarehouseError
 from dinemart.operators.dimensions import best_supported, dimension_rows, unresolved_values
-from dinemart.operators.joins import rows_missing_from
-from dinemart.schemas import Dimension
+from dinemart.operators.joins import rows_missing_from, union_all
+from dinemart.operators.numbering import densely_numbered
+from dinemart.schemas import DIMENSIONS, STAR_TABLES, Dimension
+from dinemart.session import run_together
 from dinemart.sources.scratch import materialize, materialize_counted
 from dinemart.sources.warehouse import Warehouse
 
+# New ids follow the highest one of at most this many bits, so that they fit an INTEGER column if they can.
+SMALL_ID_BITS = 30
+
 
 def load_dimension(warehouse: Warehouse, dimension: Dimension, listing: DataFrame, load_id: str | None = None) -> None:
     """Append the distinct rows that the fact table's restaurants imply, whether or not the dimension has them."""
@@ -27,16 +33,18 @@ def load_missing_rows(warehouse: Warehouse, dimension: Dimension, listing: DataF
     return added
 
 
-def extend_dimension(warehouse: Warehouse, dimension: Dimension, listing: DataFrame) -> None:
-    """Give the listing's values that no id resolves to a row each, under new ids above all stored ones."""
-    rows = warehouse.read(dimension.table)
-    # An id that only the fact table holds is taken too: its rows would suddenly stand for other values.
-    taken = rows.select(dimension.key).union(warehouse.read("fact").select(dimension.key))
-    [highest] = taken.select(F.zeroifnull(F.max(dimension.key))).first()
-    new_id = (highest + 1 + F.monotonically_increasing_id()).alias(dimension.key)
-    added, count = materialize_counted(unresolved_values(dimension, rows, listing).select(new_id, "*"))
-    if count:
-        warehouse.append(dimension.table, added)
+def extend_dimensions(warehouse: Warehouse, listing: DataFrame) -> None:
+    """Give the listing's values that no id resolves to a row each, under consecutive ids that are not in use."""
+
+    def new_values(dimension: Dimension) -> tuple[DataFrame, int]:
+        return densely_numbered(unresolved_values(dimension, warehouse.read(dimension.table), listing), dimension.key)
+
+    taken, added = _taken_ids(warehouse), {}
+    for dimension, (values, count) in zip(DIMENSIONS, run_together(warehouse.spark, new_values, DIMENSIONS)):
+        if count:
+            new_id = F.col(dimension.key) + _first_free_id(taken[dimension.key], count)
+            added[dimension.table] = values.select(new_id.alias(dimension.key), *dimension.columns)
+    warehouse.append_each(added)
 
 
 def repair_dimension(warehouse: Warehouse, dimension: Dimension, listing: DataFrame) -> DataFrame:
@@ -44,3 +52,25 @@ def repair_dimension(warehouse: Warehouse, dimension: Dimension, listing: DataFr
     kept = materialize(best_supported(dimension, warehouse.read(dimension.table), warehouse.read("fact"), listing))
     warehouse.overwrite(dimension.table, kept.drop("support"))
     return kept
+
+
+def _taken_ids(warehouse: Warehouse) -> dict[str, list[tuple[int, int]]]:
+    """For each id column, a few sorted ranges, at most one per power of two, that cover its positive ids.
+
+    An id that only the fact table holds is taken too: its rows would suddenly stand for other values.
+    """
+    keys = [dimension.key for dimension in DIMENSIONS]
+    ids = union_all(map(warehouse.read, STAR_TABLES)).unpivot([], keys, "key", "id").where("id > 0")
+    bits = F.greatest(F.length(F.bin("id")), F.lit(SMALL_ID_BITS))
+    ranges = sorted(ids.groupBy("key", bits).agg(F.min("id"), F.max("id")).collect())
+    return {key: [(low, high) for name, _, low, high in ranges if name == key] for key in keys}
+
+
+def _first_free_id(taken: list[tuple[int, int]], count: int) -> int:
+    """The start of the first gap of ``count`` ids after the small ones."""
+    start = 1
+    for low, high in [*taken, (2**63, 2**63)]:
+        if low >= max(start + count, 2**SMALL_ID_BITS):
+            return start
+        start = high + 1
+    raise WarehouseError(f"the ids in use leave no room for {count} consecutive new ones")

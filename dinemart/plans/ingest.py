@@ -1,13 +1,21 @@
 """Turning raw text into typed tables. What cannot be read goes to ``<table>_quarantine`` instead of being lost."""
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.operators.activity import checkin_pieces
 from dinemart.operators.joins import union_all
-from dinemart.operators.raw import accepted, parse_listing_lines, parse_tip_files, rejected
+from dinemart.operators.raw import OK, accepted, parse_listing_lines, parse_tip_files, rejected
+from dinemart.session import cached, run_together
+from dinemart.sources.dumps import BROKEN_LINE, JSON_DUMPS, Dumps
+from dinemart.sources.scratch import materialize, release
 from dinemart.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 LISTING_LINES, TIP_RECORDS, CHECKIN_EVENTS = "listing_line", "tip_record", "checkin_event"
 
 
@@ -18,23 +26,63 @@ def quarantine_of(table: str) -> str:
 
 def ingest_listing_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Store the usable lines with all business columns, and the others unchanged with the reason."""
-    parsed = parse_listing_lines(lines)
-    _store(warehouse, LISTING_LINES, accepted(parsed).drop("line"), rejected(parsed).select(*lines.columns, "status"))
+    with cached(_raw_only_if_rejected(parse_listing_lines(lines), "line")) as parsed:
+        unusable = rejected(parsed).select(*lines.columns, "status")
+        _store(warehouse, LISTING_LINES, accepted(parsed).drop("line"), unusable)
 
 
 def ingest_tip_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Store the sound records as typed tips, and the text of the broken ones with their file."""
-    parsed = parse_tip_files(files)
-    broken = rejected(parsed).select("file_id", "status", "record")
-    _store(warehouse, TIP_RECORDS, accepted(parsed).drop("record"), broken)
+    with cached(_raw_only_if_rejected(parse_tip_files(files), "record")) as parsed:
+        broken = rejected(parsed).select("file_id", "status", "record")
+        _store(warehouse, TIP_RECORDS, accepted(parsed).drop("record"), broken)
 
 
 def ingest_checkins(warehouse: Warehouse, checkin: DataFrame) -> None:
     """Store one row per readable check-in time, and the text of every other piece of the lists."""
-    pieces = checkin_pieces(checkin)
-    times = pieces.where(F.isnotnull("checked_at")).select("business_id", "checked_at")
-    junk = pieces.where(F.isnull("checked_at")).select("business_id", F.col("piece").alias("rejected_text"))
-    _store(warehouse, CHECKIN_EVENTS, times, junk)
+    unreadable = F.when(F.isnull("checked_at"), F.col("piece")).alias("rejected_text")
+    with cached(checkin_pieces(checkin).select("business_id", "checked_at", unreadable)) as pieces:
+        times = pieces.where(F.isnotnull("checked_at")).drop("rejected_text")
+        _store(warehouse, CHECKIN_EVENTS, times, pieces.where(F.isnull("checked_at")).drop("checked_at"))
+
+
+def dump_table(dump: str) -> str:
+    """The table that holds a dump's rows as they were delivered."""
+    return f"{dump}_dump"
+
+
+def load_dumps(warehouse: Warehouse, dumps: Dumps, names: Sequence[str] = JSON_DUMPS) -> dict[str, tuple[int, int]]:
+    """Store the whole lines of JSON dumps unchanged, and quarantine the broken ones; return both numbers per dump."""
+    parsed, tables = run_together(warehouse.spark, lambda name: materialize(dumps.parse(name)), names), {}
+    for name, rows in zip(names, parsed):
+        tables[dump_table(name)] = rows.where(F.isnull(BROKEN_LINE)).drop(BROKEN_LINE)
+        tables[quarantine_of(dump_table(name))] = _broken_lines(name, rows)
+    warehouse.overwrite_each(tables)
+    release(*parsed)
+
+    stored = dump_lines(warehouse, names).groupBy("dump").agg(F.count_if(F.isnull(BROKEN_LINE)), F.count(BROKEN_LINE))
+    counts = dict.fromkeys(names, (0, 0)) | {name: (loaded, broken) for name, loaded, broken in stored.collect()}
+    for name, (loaded, broken) in counts.items():
+        log.info("dump %s: %d lines loaded, %d broken", name, loaded, broken)
+    return counts
+
+
+def quarantine_broken_lines(warehouse: Warehouse, dumps: Dumps, name: str) -> int:
+    """Store the lines of a JSON dump that every load passes over, and return their number."""
+    table = quarantine_of(dump_table(name))
+    warehouse.overwrite(table, _broken_lines(name, dumps.parse(name)))
+    return warehouse.read(table).count()
+
+
+def dump_lines(warehouse: Warehouse, names: Sequence[str] = JSON_DUMPS) -> DataFrame:
+    """Every stored line of some dumps with its ``status``: the first column if ``loaded``, the text if ``broken``."""
+
+    def lines(name: str) -> DataFrame:
+        stored = with_quarantine(warehouse, dump_table(name))
+        status = F.when(F.isnull(BROKEN_LINE), "loaded").otherwise("broken").alias("status")
+        return stored.select(F.lit(name).alias("dump"), status, F.col(stored.columns[0]).alias("record_id"), BROKEN_LINE)
+
+    return union_all(map(lines, names))
 
 
 def with_quarantine(warehouse: Warehouse, table: str) -> DataFrame:
@@ -42,5 +90,13 @@ def with_quarantine(warehouse: Warehouse, table: str) -> DataFrame:
     return union_all([warehouse.read(table), warehouse.read(quarantine_of(table))])
 
 
+def _broken_lines(name: str, parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull(BROKEN_LINE)).select(F.lit(name).alias("dump"), BROKEN_LINE)
+
+
+def _raw_only_if_rejected(parsed: DataFrame, raw: str) -> DataFrame:
+    return parsed.withColumn(raw, F.when(F.col("status") != OK, F.col(raw)))
+
+
 def _store(warehouse: Warehouse, table: str, usable: DataFrame, refused: DataFrame) -> None:
     warehouse.overwrite_each({table: usable, quarantine_of(table): refused})

@@ -1,16 +1,18 @@
 """The staged build of the restaurant listing."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from dinemart.operators.inference import inferred_listings, undeclared_values, with_objects
 from dinemart.operators.joins import union_all
 from dinemart.operators.listing import final_columns, restaurants, with_ambience_flags, with_service_flags
 from dinemart.schemas import BUSINESS, BUSINESS_WITH_FLAGS, BUSINESS_WITH_SERVICES, LISTING
+from dinemart.sources.scratch import materialize_measured, release
 from dinemart.sources.stages import Stages
 
 log = logging.getLogger(__name__)
@@ -34,6 +36,7 @@ ADD_ATTRIBUTES = Step("attributes_added", with_service_flags, BUSINESS_WITH_SERV
 ADD_AMBIENCE = Step("ambience_added", with_ambience_flags, BUSINESS_WITH_FLAGS)
 FINAL = Step("final", final_columns, LISTING)
 STEPS = (FILTER, ADD_ATTRIBUTES, ADD_AMBIENCE, FINAL)
+BROKEN_STAGE = "broken_lines"
 
 
 def build_listing(
@@ -44,6 +47,7 @@ def build_listing(
     Only the steps in ``store`` write their stage; the others are fused into the next write, so
     ``store=[FINAL]`` builds the listing in a single pass. With ``resume``, complete stages are left
     untouched up to the first that is missing, half written or older than the stage before it.
+    Fields beyond the declared ones pass through all stages; the last loses those that are nested.
 
     Raises:
         StageError: A stage that a later step builds on is empty. Later stages are left as they were.
@@ -59,16 +63,42 @@ def build_listing(
             stages.write(step.stage, rows)
         log.info("stage %s %s", step.stage, "reused" if step in reused else "written")
         if step is not steps[-1]:
-            rows = stages.read_input(step.stage, step.schema)
+            rows = stages.read_input(step.stage, rows.schema)
     return reused
 
 
-def rerun_step(stages: Stages, step: Step) -> None:
-    """Rewrite one later stage from the stored stage before it, or raise ``StageError`` and write nothing."""
+def build_listing_from_lines(lines: DataFrame, stages: Stages) -> dict[str, DataFrame]:
+    """Build all stages from raw listing lines, keeping the fields that nobody declared, and return them as stored.
+
+    Lines that are no JSON object are counted in the log and kept in a stage of their own.
+    """
+    checked = with_objects(lines).withColumn("line", F.when(F.isnull("object"), F.col("line")))
+    checked, broken = materialize_measured(checked, F.count("line"))
+    stages.write(BROKEN_STAGE, checked.where(F.isnull("object")).select(lines.columns))
+    log.info("%d broken lines are kept in stage %s", broken, BROKEN_STAGE)
+
+    rows, stored = inferred_listings(checked), {}
+    build_listing(rows, stages)
+    for step in STEPS:
+        rows = stored[step.stage] = stages.read(step.stage, step.apply(rows).schema)
+    release(checked)
+    return stored
+
+
+def undeclared_report(stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Per stage and line, the undeclared fields that the stage holds, with their values."""
+    return union_all(undeclared_values(rows).select(F.lit(stage).alias("stage"), "*") for stage, rows in stored.items())
+
+
+def rerun_step(stages: Stages, step: Step, infer_schema: bool = False) -> None:
+    """Rewrite one later stage from the stored stage before it, or raise ``StageError`` and write nothing.
+
+    With ``infer_schema`` the fields that are not declared are carried on too.
+    """
     if step is FILTER:
         raise ValueError(f"{FILTER.stage} is built from the dump, not from a stage")
     before = STEPS[STEPS.index(step) - 1]
-    stages.write(step.stage, step.apply(stages.read_input(before.stage, before.schema)))
+    stages.write(step.stage, step.apply(stages.read_input(before.stage, None if infer_schema else before.schema)))
 
 
 def stage_report(stages: Stages, reused: Collection[Step] = ()) -> DataFrame:

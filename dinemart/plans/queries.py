@@ -1,19 +1,33 @@
 """The batch jobs run on a snapshot. Each works in a fresh sandbox and returns what it stored there."""
 
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dinemart.operators.joins import union_all
 from dinemart.operators.listing import restaurant_listing, restaurants, with_ambience_flags, with_service_flags
 from dinemart.operators.raw import OK, tip_line_counts
 from dinemart.plans import business, community, counters, ingest, star
 from dinemart.plans.dimensions import load_dimension, load_missing_rows, repair_dimension
-from dinemart.plans.listing import ADD_AMBIENCE, ADD_ATTRIBUTES, FILTER, FINAL, build_listing
+from dinemart.plans.extract import extract_restaurants
+from dinemart.plans.feed import apply_listing_feed
+from dinemart.plans.listing import (
+    ADD_AMBIENCE,
+    ADD_ATTRIBUTES,
+    FILTER,
+    FINAL,
+    build_listing,
+    build_listing_from_lines,
+    undeclared_report,
+)
+from dinemart.plans.monthly_activity import Period, load_monthly_activity, read_monthly_activity
 from dinemart.plans.refresh import preview, refresh_report, refresh_warehouse, row_counts
 from dinemart.schemas import AMBIENCE, AMBIENCES, ATTRIBUTES, GEOGRAPHY, SERVICES, TIP, Dimension
 from dinemart.settings import Settings
 from dinemart.sources.database import disposable_database
+from dinemart.sources.dumps import SITE_DUMPS
 from dinemart.sources.scratch import new_folder
 from dinemart.sources.snapshot import read_table, read_tables
 from dinemart.sources.workspace import Workspace, sandbox
@@ -49,6 +63,12 @@ def restaurant_listing_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     return FINAL.stored(workspace.stages)
 
 
+def inferred_listing_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take the raw listing lines through all four stages; returns the undeclared fields that each stage holds."""
+    lines = read_table(spark, sf_dir, "business_lines")
+    return undeclared_report(build_listing_from_lines(lines, sandbox(spark, sf_dir).stages))
+
+
 def attribute_value_flags(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The services that each restaurant really offers, judged by the attribute's value and not its presence."""
     flagged = with_service_flags(restaurants(read_table(spark, sf_dir, "business")), by_value=True)
@@ -266,6 +286,32 @@ def star_flat_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star.export_flat(sandbox(spark, sf_dir).warehouse, new_folder(spark, "export"))
 
 
+def listing_feed_star_update(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Carry the later listing dumps into the star, with a stop after the dimensions; returns the star, flattened."""
+    warehouse, lines = sandbox(spark, sf_dir).warehouse, read_table(spark, sf_dir, "business_lines")
+    apply_listing_feed(warehouse, lines, dimensions_only=True)
+    apply_listing_feed(warehouse, lines)
+    return star.flat_star(warehouse)
+
+
+def monthly_activity_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load activity per restaurant and month up to mid-July 2023, then again from that July on; returns the table."""
+    folder, dumps = new_folder(spark, "activity"), read_tables(spark, sf_dir, "business", "checkin", "tip", "review")
+    load_monthly_activity(folder, *dumps, Period(until=date(2023, 7, 15)), run=1)
+    load_monthly_activity(folder, *dumps, Period(since=date(2023, 7, 1)), run=2)
+    return read_monthly_activity(spark, folder)
+
+
+def restaurant_dump_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write dumps of the restaurants, their activity and its authors; returns the rows per id and the friend lists."""
+    extract = sandbox(spark, sf_dir).dumps
+    extract_restaurants({name: read_table(spark, sf_dir, name) for name in SITE_DUMPS}, extract)
+    keys = dict.fromkeys(SITE_DUMPS, ["business_id AS record_id"]) | {"users": ["user_id AS record_id", "friends"]}
+    rows = union_all(extract.read(name).selectExpr(f"'{name}' AS dump", *columns) for name, columns in keys.items())
+    counted = rows.groupBy("dump", "record_id", "friends").agg(F.count("*").alias("row_count"))
+    return counted.select("dump", "record_id", "row_count", "friends")
+
+
 def _loaded_dimension(spark: SparkSession, sf_dir: str, dimension: Dimension) -> DataFrame:
     workspace = sandbox(spark, sf_dir)
     build_listing(read_table(spark, sf_dir, "business"), workspace.stages, store=[FINAL])

@@ -1,7 +1,7 @@
 """The whole refresh of the star schema, and a look at its result."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -54,13 +54,13 @@ def refresh_warehouse(
     log.info("refresh %s is done up to %s", run_id, steps[-1])
 
 
-def row_counts(warehouse: Warehouse) -> dict[str, int]:
-    """The present number of rows in each table of the star."""
+def row_counts(warehouse: Warehouse, tables: Sequence[str] = STAR_TABLES) -> dict[str, int]:
+    """The present number of rows in some tables, by default in those of the star."""
 
     def count(table: str) -> int:
         return warehouse.read(table).count() if warehouse.exists(table) else 0
 
-    return dict(zip(STAR_TABLES, run_together(warehouse.spark, count, STAR_TABLES)))
+    return dict(zip(tables, run_together(warehouse.spark, count, tables)))
 
 
 def refresh_report(warehouse: Warehouse, rows_before: Mapping[str, int]) -> DataFrame:

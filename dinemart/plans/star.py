@@ -8,7 +8,7 @@ from dinemart.operators.activity import checkin_counts, tip_counts, with_totals
 from dinemart.operators.dimensions import minted_id, with_resolving_id
 from dinemart.operators.facts import flatten_star, merge_restaurants, one_row_per_business, with_review_measures
 from dinemart.operators.listing import restaurant_listing
-from dinemart.plans.dimensions import extend_dimension
+from dinemart.plans.dimensions import extend_dimensions
 from dinemart.quality.keys import audit_dimension_keys
 from dinemart.schemas import DIMENSIONS, FACT, GEOGRAPHY, Dimension
 from dinemart.sources.paths import overwrite_output
@@ -59,23 +59,31 @@ def rekey_facts(warehouse: Warehouse, business: DataFrame) -> int:
     """
     in_fact = warehouse.read("fact").select("business_id").distinct()
     listing = materialize(restaurant_listing(business).join(in_fact, "business_id", "semi"))
-    keyed = listing
-    for dimension in DIMENSIONS:
-        extend_dimension(warehouse, dimension, listing)
-        keyed = with_resolving_id(keyed, dimension, warehouse.read(dimension.table))
-    ids = keyed.select("business_id", *(dimension.key for dimension in DIMENSIONS))
-    warehouse.stage("temp_dimension_ids", ids, "business_id")
+    extend_dimensions(warehouse, listing)
+    warehouse.stage("temp_dimension_ids", dimension_ids(warehouse, listing), "business_id")
     return warehouse.update("fact", "temp_dimension_ids", "business_id")
 
 
+def dimension_ids(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
+    """For each restaurant of a listing, the three ids that resolve to its place and flags."""
+    for dimension, rows in _stored_dimensions(warehouse).items():
+        listing = with_resolving_id(listing, dimension, rows)
+    return listing.select("business_id", *(dimension.key for dimension in DIMENSIONS))
+
+
 def refresh_review_measures(warehouse: Warehouse, review: DataFrame) -> None:
     """Add the review measures to the fact table, or recompute them."""
     warehouse.overwrite("fact", with_review_measures(warehouse.read("fact"), review))
 
 
+def flat_star(warehouse: Warehouse) -> DataFrame:
+    """Every stored fact row with its place and flags."""
+    return flatten_star(warehouse.read("fact"), _stored_dimensions(warehouse))
+
+
 def export_flat(warehouse: Warehouse, folder: str) -> DataFrame:
     """Overwrite a Parquet folder with the star as one flat table, and return the export."""
-    flat = flatten_star(warehouse.read("fact"), _stored_dimensions(warehouse))
+    flat = flat_star(warehouse)
     overwrite_output(flat, folder, "parquet")
     return warehouse.spark.read.schema(flat.schema).parquet(folder)
 

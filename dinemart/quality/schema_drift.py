@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dinemart.functions.json_text import STRICT, blank_strings, is_json_object
+from dinemart.functions.json_text import STRICT, blank_strings, is_json_object, stripped
 from dinemart.operators.joins import lookup_join, union_all
 from dinemart.sources.scratch import materialize_measured
 
@@ -18,7 +18,7 @@ def infer_fields(lines: DataFrame, declared: StructType) -> DataFrame:
     Objects are opened one level of nesting at a time, to any depth. String contents are dropped
     first, which makes most nested objects equal, so only the top level is as large as the input.
     """
-    line = F.col("line")
+    line = stripped(F.col("line"))
     objects = lines.where(is_json_object(line)).select(
         F.lit(None).cast("string").alias("parent"), blank_strings(line).alias("object"), F.lit(1).alias("lines")
     )

@@ -4,10 +4,12 @@ from dataclasses import dataclass
 from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from dinemart.errors import DumpError
-from dinemart.functions.json_text import LONG_STRINGS
+from dinemart.functions import computed_once
+from dinemart.functions.json_text import LONG_STRINGS, is_json_object, stripped
 from dinemart.schemas import TABLES
 from dinemart.sources import paths
 
@@ -31,6 +33,13 @@ FORMAT_OPTIONS = {
 # The site's own exports, and the raw text of later deliveries, which is kept in Parquet until it is parsed.
 SITE_DUMPS = {"business": "json", "checkin": "json", "tip": "csv", "users": "json", "review": "json"}
 DUMP_FORMATS = SITE_DUMPS | {"business_lines": "parquet", "tip_files": "parquet"}
+JSON_DUMPS = tuple(name for name, file_format in SITE_DUMPS.items() if file_format == "json")
+
+BROKEN_LINE = "broken_line"
+
+# Spark fills this field when a line is no JSON, but also when one of its values has the wrong type.
+_SUSPECT = "_corrupt_record"
+_LINE_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": _SUSPECT, **LONG_STRINGS}
 
 
 def read_files(spark: SparkSession, path: str, file_format: str, schema: StructType | None = None) -> DataFrame:
@@ -39,6 +48,23 @@ def read_files(spark: SparkSession, path: str, file_format: str, schema: StructT
     return (reader.schema(schema) if schema else reader.option("inferSchema", "true")).load(path)
 
 
+def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The fields of each text ``value`` that is one complete JSON object, and any other as ``broken_line``.
+
+    Blank lines are skipped. A value of the wrong type is null and spoils no other. Spark's parser
+    ignores whatever follows an object, so a line is checked separately unless it parses cleanly and
+    ends with its only closing brace, as nearly all lines of the large dumps do.
+    """
+    line = stripped(F.col("value"))
+    record = F.from_json(line, StructType([*schema, StructField(_SUSPECT, StringType())]), _LINE_OPTIONS)
+    parsed = lines.where(line != "").withColumn("record", computed_once(record))
+    one_brace = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
+    whole = (F.isnull(f"record.{_SUSPECT}") & line.startswith("{") & one_brace) | is_json_object(line, _LINE_OPTIONS)
+    checked = parsed.withColumn(BROKEN_LINE, computed_once(F.when(~whole, F.col("value"))))
+    checked = checked.withColumn("record", F.when(F.isnull(BROKEN_LINE), F.col("record")))
+    return checked.select("record.*", BROKEN_LINE).drop(_SUSPECT)
+
+
 @dataclass(frozen=True)
 class Dumps:
     """A folder with ``business.json``, ``tip.csv`` and so on, each one file or a folder of files.
@@ -64,23 +90,37 @@ class Dumps:
         return paths.exists(self.spark, self.path(name))
 
     def read(self, name: str, infer_schema: bool = False) -> DataFrame:
-        """A dump with its declared schema, or on request with the schema that Spark infers."""
+        """A dump with its declared schema, or on request with the one that Spark infers, without its broken lines."""
+        return _whole(self.parse(name, infer_schema))
+
+    def parse(self, name: str, infer_schema: bool = False) -> DataFrame:
+        """Like :meth:`read`, but each broken line of a JSON dump is there too, as a row with only ``broken_line``."""
+        path, file_format = self._delivered(name), DUMP_FORMATS[name]
         schema = None if infer_schema else self._schema(name)
-        rows = read_files(self.spark, self._delivered(name), DUMP_FORMATS[name], schema)
+        if name not in JSON_DUMPS:
+            return read_files(self.spark, path, file_format, schema)
+        schema = schema or read_files(self.spark, path, file_format).drop(_SUSPECT).schema
+        rows = parse_json_lines(self.spark.read.text(path), schema)
         return rows.withColumnRenamed(self.member_since_field, "member_since") if name == "users" else rows
 
     def stream(self, name: str) -> DataFrame:
-        """A dump folder as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.format(DUMP_FORMATS[name]).options(**FORMAT_OPTIONS[DUMP_FORMATS[name]])
+        """A dump folder as a stream of the files that arrive in it, without their broken lines."""
+        reader, path, file_format = self.spark.readStream, self._delivered(name), DUMP_FORMATS[name]
         if self.batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
-        return reader.schema(TABLES[name]).load(self._delivered(name))
+        if name in JSON_DUMPS:
+            return _whole(parse_json_lines(reader.text(path), TABLES[name]))
+        return reader.format(file_format).options(**FORMAT_OPTIONS[file_format]).schema(TABLES[name]).load(path)
 
     def export(self, name: str, rows: DataFrame) -> None:
         """Write rows as a dump. An existing dump is never replaced."""
         file_format = DUMP_FORMATS[name]
         rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(self.path(name))
 
+    def overwrite(self, name: str, rows: DataFrame) -> None:
+        """Write rows as a dump, in place of one that Spark wrote. A file that the site delivered is never replaced."""
+        paths.overwrite_output(rows, self.path(name), DUMP_FORMATS[name], **FORMAT_OPTIONS[DUMP_FORMATS[name]])
+
     def _delivered(self, name: str) -> str:
         if not self.exists(name):
             raise DumpError(f"there is no {name} dump at {self.path(name)}")
@@ -89,3 +129,7 @@ class Dumps:
     def _schema(self, name: str) -> StructType:
         written = {"member_since": self.member_since_field}
         return StructType([StructField(written.get(each.name, each.name), each.dataType) for each in TABLES[name]])
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(BROKEN_LINE)).drop(BROKEN_LINE) if BROKEN_LINE in rows.columns else rows

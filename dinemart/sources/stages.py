@@ -31,15 +31,18 @@ class Stages:
         """When a stage was finished; ``None`` if it is missing or half written."""
         return paths.completed_at(self.spark, self.path(name))
 
-    def read(self, name: str, schema: StructType, missing_ok: bool = False) -> DataFrame:
-        """A complete stage. Any other is an error, or with ``missing_ok`` a frame without rows."""
+    def read(self, name: str, schema: StructType | None, missing_ok: bool = False) -> DataFrame:
+        """A complete stage. Any other is an error, or with ``missing_ok`` a frame without rows.
+
+        Without a schema, that of the stored files is inferred.
+        """
         if self.completed_at(name) is not None:
             return read_files(self.spark, self.path(name), self.file_format, schema)
         if missing_ok:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema or StructType())
         raise StageError(f"stage {name} is missing or half written at {self.path(name)}")
 
-    def read_input(self, name: str, schema: StructType) -> DataFrame:
+    def read_input(self, name: str, schema: StructType | None) -> DataFrame:
         """A stage to build on. An empty one is an error too, because it would wipe the stages after it."""
         rows = self.read(name, schema)
         if rows.isEmpty():

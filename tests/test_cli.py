@@ -7,7 +7,9 @@ import pytest
 
 from dinemart.catalog import LOADS, snapshot_queries
 from dinemart.cli import main
-from tests.odd_rows import PIZZA
+from dinemart.sources.parquet_warehouse import ParquetWarehouse
+from tests.odd_rows import BUSINESS, PIZZA
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -28,7 +30,7 @@ def test_the_steps_of_a_refresh_can_be_run_one_by_one(run, workspace):
     for stage in ("attributes_added", "ambience_added", "final"):
         run("stage", stage)
     assert "etat" in run("preview", "final")
-    run("dimension", "dim_geographie", "--mode", "missing")
+    assert "dim_geographie has 11 rows (+1)" in run("dimension", "dim_geographie", "--mode", "missing")
     assert workspace.warehouse.read("dim_geographie").count() == 11
     assert run("counters") == run("counters", "--only", "tip") == "10 fact rows updated\n"
     assert run("counters", "--active-only") == "7 fact rows updated\n"
@@ -49,6 +51,33 @@ def test_every_load_writes_to_the_warehouse(run, workspace, name):
     assert list(Path(workspace.settings.warehouse).glob("*/*/_SUCCESS"))
 
 
+def test_newest_listings_load_into_a_warehouse_that_only_the_bootstrap_has_filled(spark, odd_dumps, tmp_path):
+    for name in ("bootstrap", "newest-listings"):
+        assert main(["--dumps", odd_dumps, "--warehouse", str(tmp_path), "load", name], spark) == 0
+    assert ParquetWarehouse(spark, str(tmp_path)).read("business").count() == len(BUSINESS) + 1
+
+
+def test_broken_dump_lines_are_counted_and_quarantined_instead_of_loaded(spark, tmp_path, capsys):
+    # The broken lines are made up for the test.
+    (tmp_path / "users.json").write_text('{"user_id": "u"}\n{"user_id": "cut\nnot JSON\n')
+    locations, warehouse = ["--dumps", str(tmp_path), "--warehouse", str(tmp_path)], ParquetWarehouse(spark, str(tmp_path))
+    assert main([*locations, "community", "--only", "user"], spark) == main([*locations, "dumps", "--only", "users"], spark) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == ["2 broken lines in the users dump, kept in users_dump_quarantine", "users: 1 lines loaded, 2 broken"]
+    assert warehouse.read("user").count() == warehouse.read("users_dump").count() == 1
+    assert_rows(warehouse.read("users_dump_quarantine"), [("users", '{"user_id": "cut'), ("users", "not JSON")])
+
+
+def test_extract_activity_and_raw_line_commands(spark, run, workspace, tmp_path):
+    run("extract", tmp_path / "extract")
+    assert main(["--dumps", str(tmp_path / "extract"), "extract", f"{tmp_path}/./extract/"], spark) == 1
+    assert spark.read.text(str(tmp_path / "extract" / "business.json")).count() == 6
+    run("activity", tmp_path / "activity", 1, "--since", "2020-03-15", "--until", "2020-04-01")
+    assert [folder.name for folder in (tmp_path / "activity").glob("month=*")] == ["month=2020-03-01"]
+    run("listing", "--from-lines")
+    assert PIZZA in run("preview", "final")
+
+
 def test_community_stream_and_export_commands(spark, run, tmp_path):
     assert "friend" in run("community")
     run("stream", "checkin-counter", tmp_path / "checkpoint")

@@ -1,13 +1,26 @@
 """The staged listing build: what the stages hold, and what happens when one is missing, empty or half written."""
 
+import json
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from dinemart.errors import StageError
 from dinemart.operators.listing import restaurant_listing
-from dinemart.plans.listing import ADD_AMBIENCE, ADD_ATTRIBUTES, FILTER, FINAL, STEPS, build_listing, rerun_step
+from dinemart.plans.listing import (
+    ADD_AMBIENCE,
+    ADD_ATTRIBUTES,
+    BROKEN_STAGE,
+    FILTER,
+    FINAL,
+    STEPS,
+    build_listing,
+    build_listing_from_lines,
+    rerun_step,
+    undeclared_report,
+)
 from dinemart.schemas import AMBIENCES, BUSINESS, LISTING, SERVICES
 from dinemart.sources.dumps import read_files
 from dinemart.sources.paths import MARKER
@@ -51,6 +64,37 @@ def test_earlier_stages_keep_every_column_of_the_dump(workspace):
     assert_rows(ADD_AMBIENCE.stored(workspace.stages).select(BUSINESS.names), kept.collect())
 
 
+def test_inferred_fields_survive_every_stage_and_its_rerun(spark, workspace, tmp_path):
+    listing = {"business_id": "b", "categories": "Restaurant", "chain": "x", "attributes": {"Parking": "True"}}
+    (tmp_path / "business.json").write_text(json.dumps(listing))
+    stages = workspace.stages
+    build_listing(replace(workspace.dumps, folder=str(tmp_path)).read("business", infer_schema=True), stages)
+    rerun_step(stages, ADD_AMBIENCE, infer_schema=True)
+    assert_rows(stages.read(ADD_AMBIENCE.stage, None).select("chain", "attributes.Parking"), [("x", "True")])
+    assert_rows(stages.read(FINAL.stage, None).select("chain", "WiFi"), [("x", False)])
+
+
+@pytest.mark.parametrize("file_format", ["json", "parquet"])
+def test_undeclared_fields_of_raw_lines_keep_their_values_whatever_their_names_and_kinds(spark, workspace, file_format):
+    listings = [
+        {"categories": "Restaurants", "a.b`": 'say "hi"', "hours": {"Note": [1, {"x": None}]}, "NAME": "clash"},
+        {"categories": "restaurant", "a.b`": {"k": True}, "attributes": {"Parking": 2, "WiFi": "free"}, "none": None},
+        {"categories": "Restaurants", "attributes": "None", "stars": "n/a"},
+        {"categories": ["Restaurants"], "other": 1},
+    ]
+    # The broken line is made up for the test.
+    lines = [(number, datetime(2024, 1, 1), line) for number, line in enumerate([*map(json.dumps, listings), "{cut", " "])]
+    stages = replace(workspace.stages, file_format=file_format)
+    stored = build_listing_from_lines(frame(spark, "business_lines", lines), stages)
+
+    top = [(0, "a.b`", 'say "hi"'), (1, "a.b`", '{"k":true}'), (2, None, None)]
+    nested = [(0, "hours.Note", '[1,{"x":null}]'), (1, "attributes.Parking", "2")]
+    expected = [(step.stage, *row) for step in STEPS for row in (top if step is FINAL else top + nested)]
+    assert_rows(undeclared_report(stored), expected)
+    assert_rows(stored[FINAL.stage].select("line_id", "WiFi"), [(0, False), (1, True), (2, False)])
+    assert_rows(stages.read(BROKEN_STAGE, None).select("line_id", "line"), [(4, "{cut")])
+
+
 def test_attributes_that_no_listing_states_are_false(spark, tmp_path):
     line = '{"business_id": "b", "address": "", "city": "", "state": "", "postal_code": "", "categories": "Restaurant"}'
     (tmp_path / "business.json").write_text(line)

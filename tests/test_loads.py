@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -13,9 +13,13 @@ from dinemart.operators.listing import restaurant_listing
 from dinemart.plans import business, counters, ingest, queries, refresh, star
 from dinemart.plans.community import community_report, reload_community
 from dinemart.plans.dimensions import load_dimension, load_missing_rows, repair_dimension
+from dinemart.plans.extract import extract_restaurants
+from dinemart.plans.feed import apply_listing_feed
+from dinemart.plans.monthly_activity import Period, load_monthly_activity, read_monthly_activity
 from dinemart.schemas import DIMENSIONS, GEOGRAPHY, STAR_TABLES
 from dinemart.settings import Settings
 from dinemart.sources.database import disposable_database
+from dinemart.sources.dumps import SITE_DUMPS
 from dinemart.sources.snapshot import read_table
 from dinemart.sources.workspace import Workspace
 from tests import odd_rows
@@ -138,6 +142,61 @@ def test_rekeying_makes_every_id_of_a_restaurant_resolve_to_its_listing(either):
     assert refresh.row_counts(warehouse) == sizes
 
 
+@pytest.mark.parametrize("stored_ids, new_ids", [([2**63 - 1, -5], [1, 2]), ([7, 2**30 - 2, 2**30], [2**30 + 1, 2**30 + 2])])
+def test_new_dimension_ids_are_small_and_unused_whatever_ids_are_stored(spark, workspace, stored_ids, new_ids):
+    warehouse, dump = workspace.warehouse, workspace.dumps.read("business")
+    star.bootstrap_star(warehouse, dump, workspace.dumps.read("checkin"), workspace.dumps.read("tip"))
+    warehouse.append(GEOGRAPHY.table, frame(spark, GEOGRAPHY.table, [(key, "XA", "Far") for key in stored_ids]))
+    moved = dump.replace({"Alder": "Birch", "Edge": "Cedar"}, subset="city")
+    for _ in range(2):
+        star.rekey_facts(warehouse, moved)
+        added = warehouse.read(GEOGRAPHY.table).where("city IN ('Birch', 'Cedar')")
+        assert_rows(added.select("geography_id"), [(key,) for key in new_ids])
+    star.verify_star(warehouse)
+
+
+def test_the_listing_feed_adds_moves_and_removes_restaurants_once(either):
+    warehouse, lines = either.warehouse, either.dumps.read("business_lines")
+    gained = apply_listing_feed(warehouse, lines, dimensions_only=True)
+    assert gained == {"dim_geographie": 0, "dim_ambience": 1, "dim_attributes": 0}
+    assert_rows(warehouse.read("fact"), odd_rows.FACT)
+
+    untouched = [row for row in odd_rows.FACT if row[0] not in (PIZZA, SHOP, INN)]
+    changed = [*[(PIZZA, 1, 10, 8, 3, None)] * 2, (PIZZA, 1, 10, 8, 15, 4), (odd_rows.NEW, 1, 3, 8, 0, 0)]
+    for _ in range(2):
+        assert not any(apply_listing_feed(warehouse, lines).values())
+        assert_rows(warehouse.read("fact"), untouched + changed)
+
+
+def test_a_reload_replaces_its_months_whole_and_touches_no_other(spark, tmp_path):
+    business, no_tips = frame(spark, "business", odd_rows.BUSINESS), frame(spark, "tip", [])
+    review = frame(spark, "review", [("r", ANN, PIZZA, 4.0, 0, 0, 0, "", "2020-02-03")] * 2)
+
+    def load(days: list[str], period: Period, run: int) -> None:
+        checkin = frame(spark, "checkin", [(PIZZA, ", ".join(f"2020-{day} 12:00:00" for day in days))])
+        load_monthly_activity(str(tmp_path), business, checkin, no_tips, review, period, run)
+
+    load(["01-31", "02-01", "03-14", "03-15"], Period(until=date(2020, 3, 15)), 1)
+    january = {file: file.stat().st_mtime_ns for file in tmp_path.glob("month=2020-01-01/*")}
+    for _ in range(2):
+        load(["01-30", "01-31", "02-01", "02-29"], Period(since=date(2020, 2, 10)), 2)
+        expected = [(PIZZA, date(2020, 1, 1), 1, 0, 0, None, 1), (PIZZA, date(2020, 2, 1), 2, 0, 1, 4.0, 2)]
+        assert_rows(read_monthly_activity(spark, str(tmp_path)), expected)
+    assert january and january == {file: file.stat().st_mtime_ns for file in tmp_path.glob("month=2020-01-01/*")}
+
+
+def test_an_extract_of_an_extract_is_the_same(workspace, tmp_path):
+    first, second = (replace(workspace.dumps, folder=str(tmp_path / name)) for name in ("first", "second"))
+    for source, target in [(workspace.dumps, first), (workspace.dumps, second), (first, second)]:
+        extract_restaurants({name: source.read(name) for name in SITE_DUMPS}, target)
+    for name in SITE_DUMPS:
+        assert_rows(second.read(name), first.read(name).collect())
+    friends = {row.user_id: row.friends for row in first.read("users").collect()}
+    assert friends[ANN] == f"{BOB}, {odd_rows.CAT}, {odd_rows.CAT}, {ANN}"
+    assert friends[odd_rows.EVE] == "None" and odd_rows.FAY not in friends
+    assert first.read("business").where(f"business_id = '{TWIN}'").first().categories == "RESTAURANT SUPPLIES"
+
+
 def test_an_export_replaces_an_earlier_export_but_nothing_else(workspace, tmp_path):
     folder = tmp_path / "flat"
     for _ in range(2):
@@ -186,6 +245,20 @@ def test_listing_lines_may_be_merged_in_any_order_and_again(workspace):
     assert (winners[CAFE].line_id, winners[CAFE].stars, winners[CAFE].is_open) == (4, None, 1)
 
 
+def test_merging_the_same_lines_again_keeps_every_origin(workspace):
+    for _ in range(2):
+        business.merge_listing_lines(workspace.warehouse, workspace.dumps.read("business_lines"))
+        origins = workspace.warehouse.read("business").groupBy("origin").count()
+        assert_rows(origins, [("kept", 4), ("replaced", 4), ("inserted", 1)])
+
+
+def test_the_white_space_that_makes_a_line_blank_may_also_pad_an_object(spark, workspace):
+    lines = [(1, datetime(2024, 1, 1), "\f\xa0"), (2, datetime(2024, 1, 1), '\f{"business_id": "b"}\xa0')]
+    ingest.ingest_listing_lines(workspace.warehouse, frame(spark, "business_lines", lines))
+    stored = ingest.with_quarantine(workspace.warehouse, ingest.LISTING_LINES)
+    assert_rows(stored.select("line_id", "business_id"), [(2, "b")])
+
+
 def test_quarantines_hold_the_unusable_text_unchanged(workspace):
     warehouse = workspace.warehouse
     ingest.ingest_listing_lines(warehouse, workspace.dumps.read("business_lines"))

@@ -1,4 +1,4 @@
-"""Dump formats, settings and scratch space. The odd texts and the password are made up for the tests."""
+"""Dump formats, settings and scratch space. The odd texts, broken lines and password are made up for the tests."""
 
 import math
 import random
@@ -9,9 +9,10 @@ from py4j.protocol import Py4JJavaError
 
 from dinemart.errors import DumpError, SettingError
 from dinemart.settings import Settings
+from dinemart.sources import paths
 from dinemart.sources.database import disposable_database
 from dinemart.sources.dumps import Dumps
-from dinemart.sources.scratch import materialize_counted, shared_folder
+from dinemart.sources.scratch import materialize, materialize_counted, release, shared_folder
 from tests.support import assert_rows, frame, session_config
 
 AWKWARD = 'a é🍕,"\'\\\n\r\t#\0 ﻿'
@@ -57,6 +58,18 @@ def test_the_joining_date_may_have_another_name_in_the_dump(spark, tmp_path):
     assert_rows(users.select("user_id", "member_since"), [("u", "2015-03-01")])
 
 
+@pytest.mark.parametrize("infer_schema", [False, True])
+def test_broken_lines_become_no_rows_but_stay_visible(spark, tmp_path, infer_schema):
+    whole = ['{"user_id": "a", "fans": 1}', '\f{"user_id": "b}", "fans": "many"} ', "{}"]
+    broken = ['{"user_id": "cut', '{"user_id": "x"}{"user_id": "y"}', '{"user_id": "x"} !', '[{"user_id": "x"}]', "null"]
+    broken += ['{"user_id": "x", "fans": }', "{'user_id': 'x'}"]
+    (tmp_path / "users.json").write_text("\n".join([*whole, "", " ", *broken]))
+    dumps = Dumps(spark, str(tmp_path))
+    assert_rows(dumps.read("users", infer_schema).select("user_id"), [("a",), ("b}",), (None,)])
+    found = dumps.parse("users", infer_schema).where("broken_line IS NOT NULL").select("user_id", "broken_line")
+    assert_rows(found, [(None, line) for line in broken])
+
+
 def test_a_missing_dump_is_reported(spark, tmp_path):
     with pytest.raises(DumpError, match="no checkin dump"):
         Dumps(spark, str(tmp_path)).read("checkin")
@@ -85,6 +98,16 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    stored = materialize(spark.range(10))
+    files = stored.inputFiles()
+    stored.write.parquet(str(tmp_path / "kept"))
+    release(stored)
+    assert not any(paths.exists(spark, file) for file in files)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(tmp_path / "kept")))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://head:7077"])
 def test_a_cluster_never_falls_back_on_one_machines_disk_or_memory(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
