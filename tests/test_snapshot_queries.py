@@ -4,33 +4,53 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from dinemart.catalog import snapshot_queries
 from dinemart.errors import StageError
+from dinemart.sources.scratch import materialize
 from dinemart.sql_files import equivalent_sql
-from tests.support import assert_matches_sql, data_folder, physical_plan, write_snapshot
+from tests.support import assert_matches_sql, data_folder, write_snapshot
 
 QUERIES = snapshot_queries()
-BUILT_ON_A_STAGE = ("attribute_flags_stage", "ambience_flags_stage", "restaurant_listing_build", "warehouse_refresh")
+BUILT_ON_A_STAGE = (
+    "attribute_flags_stage",
+    "ambience_flags_stage",
+    "restaurant_listing_build",
+    "inferred_listing_build",
+    "warehouse_refresh",
+)
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
 
+def check_plan(rows: DataFrame) -> DataFrame:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    return rows
+
+
+@pytest.fixture(scope="module")
+def checked_writes(spark) -> Iterator[None]:
+    """Checks the plan of every frame that is written, since a query that returns a stored table shows only a scan."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", property(lambda rows: DataFrameWriter(check_plan(rows))))
+        yield
+
+
 def check(spark: SparkSession, name: str, sf_dir: str) -> None:
     result, sql = QUERIES[name](spark, sf_dir), equivalent_sql(QUERIES[name])
     if sql:
         assert_matches_sql(result, sql, sf_dir)
     else:
         result.collect()
-    plan = physical_plan(result)
-    assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+    check_plan(result)
 
 
 @pytest.fixture(scope="module", params=["sample", "odd", "empty"])
-def checks(request, spark, odd_snapshot, tmp_path_factory) -> Iterator[dict[str, Future]]:
+def checks(request, spark, odd_snapshot, checked_writes, tmp_path_factory) -> Iterator[dict[str, Future]]:
     """The selected queries under way on one snapshot; a single one would leave most of the session idle."""
     empty = write_snapshot(tmp_path_factory.mktemp("empty"))
-    sf_dir = {"sample": data_folder("sf0.01"), "odd": odd_snapshot, "empty": empty}[request.param]
+    sf_dir = {"odd": odd_snapshot, "empty": empty}.get(request.param) or data_folder("sf0.01")
     cases = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
     selected = [case["name"] for case in cases if case["checks"] == request.param]
     with ThreadPoolExecutor(max_workers=6) as pool:
@@ -45,3 +65,8 @@ def test_query(request, checks, name):
             checks[name].result()
     else:
         checks[name].result()
+
+
+def test_a_slow_plan_is_noticed_even_if_its_result_is_stored(spark, checked_writes):
+    with pytest.raises(AssertionError):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
