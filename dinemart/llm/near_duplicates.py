@@ -6,52 +6,26 @@ if their weighted Jaccard similarity reaches a threshold, and a class is a compo
 1. Equal texts become one node, so that copies cost nothing after the first shuffle.
 2. Nodes that agree in a band of their signatures share a bucket. Buckets with the same smallest
    node form a *cell*; a text thus travels once per cell rather than once per band or partner.
-3. A task compares the texts of a cell exactly, and gives a few links per text, never all pairs.
-4. A cell too large for a task is cut into blocks, which a few envoys visit in turn. That joins a
-   group of near copies of any size in linear time. Only the texts that stay outside the cell's
-   largest group are then compared with the rest of the cell, block against block.
+3. The texts of each cell are compared exactly (see :mod:`dinemart.llm.copy_links`).
+4. The links are contracted to components, and each component is named by its smallest key.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dinemart.llm.arrays import GOLDEN, bounds_of, lists, ranges, rows_of
+from dinemart.llm.arrays import bounds_of, lists
 from dinemart.llm.batches import annotate
-from dinemart.llm.dart_minhash import WeightedSets, band_keys, signatures
+from dinemart.llm.copy_links import links_within_cells, with_blocks
+from dinemart.llm.dart_minhash import band_keys, signatures
 from dinemart.llm.frames import text_digest, whole_text, with_findings, working_name
-from dinemart.llm.texts import NOT_SPACE, Texts
+from dinemart.llm.shingles import Similarity, shingle_sets
 from dinemart.network.components import component_labels
-from dinemart.network.graph import links
-from dinemart.operators.joins import lookup_join, slice_of
-from dinemart.sources.scratch import materialize, materialize_measured
-
-# A block holds about this many shingles and at most about this many texts; a task gets one block or two.
-BLOCK_SHINGLES = 1 << 18
-BLOCK_TEXTS = 1 << 10
-ENVOYS = 16
-
-_HASH_BITS = 48
-_MATRIX_CELLS = 1 << 22
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What counts as a near copy, and how candidates are found.
-
-    Words are separated by ASCII white space, and A to Z match a to z. A text of fewer than
-    ``shingle_words`` words is a single shingle. With the default bands a pair right at the threshold
-    is missed with a probability of 6 in 100,000, and one at 0.85 with 3 in 10,000,000.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    bands: int = 32
-    band_rows: int = 6
+from dinemart.operators.joins import lookup_join
+from dinemart.sources.scratch import materialize
 
 
 def near_duplicate_classes(
@@ -81,16 +55,6 @@ def drop_near_duplicates(
     return classed.where(F.isnull(name)).union(leaders.dropDuplicates([name])).drop(name)
 
 
-def shingle_sets(strings: pa.Array, size: int) -> WeightedSets:
-    """The hashed shingles of each text, with their counts as weights."""
-    words = Texts.of(strings).lower().words(NOT_SPACE)
-    complete = words.remaining() >= size
-    complete[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
-    keyed = rows_of(words.bounds).view(np.uint64) << _HASH_BITS | words.gram_hashes(size) >> (64 - _HASH_BITS)
-    keys, counts = np.unique(keyed[complete], return_counts=True)
-    return WeightedSets(len(strings), (keys >> _HASH_BITS).view(np.int64), keys & (2**_HASH_BITS - 1), counts)
-
-
 def _shared_classes(docs: DataFrame, similarity: Similarity, key: str, text: str) -> DataFrame:
     """For each ``digest`` in a class of several rows: ``label``, ``class_id``, ``rows``, and whether it ``leads``."""
     rows = docs.select(F.col(key).alias("key"), text_digest(text).alias("digest"), whole_text(text).alias("text"))
@@ -99,7 +63,8 @@ def _shared_classes(docs: DataFrame, similarity: Similarity, key: str, text: str
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     members = with_findings(rows.select("text"), text_digest("text"), _cells(nodes), "found")
-    labels = component_labels(_links(members.select("text", F.inline("found.cells")), similarity))
+    members = members.select("text", F.inline("found.cells"))
+    labels = component_labels(links_within_cells(members, similarity))
 
     labelled = nodes.join(labels, "node", "left").where("label IS NOT NULL OR copies > 1")
     labelled = materialize(labelled.select("digest", "key", "copies", F.coalesce("label", "node").alias("label")))
@@ -122,103 +87,10 @@ def _cells(nodes: DataFrame) -> DataFrame:
     buckets = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
     members = lookup_join(buckets, shared.where("cell < last"), "bucket").select("cell", "node").distinct()
-    load = F.least(F.lit(1.0), F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_TEXTS)))
-    members = materialize(members.join(nodes.select("node", "digest", load.alias("load")), "node"))
-
-    sizes = members.groupBy("cell").agg(F.count("*").alias("texts"), _blocks(F.lit(True)).alias("blocks"))
-    envoy = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", "cell"), F.col("texts")) < ENVOYS)
-    place = F.struct("cell", "node", "load", "blocks", envoy.alias("envoy"))
-    return lookup_join(members, sizes, "cell").groupBy("digest").agg(F.collect_list(place).alias("cells"))
-
-
-def _blocks(counted: Column) -> Column:
-    """The number of blocks that some members of a cell fill."""
-    return F.ceil(F.sum(F.when(counted, F.col("load")).otherwise(0)))
-
-
-def _links(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of nodes that connect all that is connected by similar texts within a cell."""
-    members, most_blocks = materialize_measured(members, F.max("blocks"))
-    visited = F.when(F.col("envoy"), _up_to(F.col("blocks"))).otherwise(F.array(slice_of("node", "blocks")))
-    found = _compare(members.withColumn("task", F.explode(visited)), similarity)
-    if (most_blocks or 0) > 1:
-        found = materialize(found)
-        found = found.union(_compare(_open_block_pairs(members.where("blocks > 1"), found), similarity))
-    return links(found.selectExpr("node AS src", "head AS dst"))
-
-
-def _open_block_pairs(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Deal the members of large cells to tasks so that any two meet, unless both are in the cell's core.
-
-    The core are the members that are known to be connected to the most followed head.
-    """
-    followers = found.groupBy("cell", "head").count()
-    cores = followers.groupBy("cell").agg(F.max(F.struct("count", "head"))["head"].alias("head"))
-    in_core = lookup_join(found, cores, ["cell", "head"], "semi").select("cell", "node", F.lit(True).alias("core"))
-    members = materialize(members.join(in_core.distinct(), ["cell", "node"], "left").fillna({"core": False}))
-
-    core, outer, inner = F.col("core"), F.col("outer_blocks"), F.col("core_blocks")
-    sizes = members.groupBy("cell").agg(_blocks(~core).alias("outer_blocks"), _blocks(core).alias("core_blocks"))
-    members = lookup_join(members, sizes.where(outer > 0), "cell")
-    own = F.when(core, outer + slice_of("node", "core_blocks")).otherwise(slice_of("node", "outer_blocks"))
-    members = members.withColumn("other", F.explode(_up_to(F.when(core, outer).otherwise(outer + inner))))
-    return members.withColumn("task", F.array(F.least(own, "other"), F.greatest(own, "other")))
-
-
-def _up_to(count: Column) -> Column:
-    return F.sequence(F.lit(0), count - 1)
-
-
-def _compare(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Connect each ``node`` to a ``head``, or to a few if they are envoys, of its component within a task."""
-
-    def connect(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("envoy", "descending"), ("node", "ascending")])
-        nodes, envoys = table["node"].to_numpy(), table["envoy"].to_numpy()
-        sets = shingle_sets(table["text"].combine_chunks(), similarity.shingle_words)
-        followers, heads = [nodes[:0]], [nodes[:0]]
-        for component in _components(_similar(sets, similarity.threshold)):
-            for head in component[: np.clip(envoys[component].sum(), 1, 3)]:
-                followers.append(nodes[component])
-                heads.append(np.full(len(component), nodes[head]))
-        node, head = np.concatenate(followers), np.concatenate(heads)
-        return pa.table({"cell": np.full(len(node), table["cell"][0].as_py()), "node": node, "head": head})
-
-    tasks = members.select("cell", "task", "node", "envoy", "text").groupBy("cell", "task")
-    return tasks.applyInArrow(connect, "cell long, node long, head long")
-
-
-def _similar(sets: WeightedSets, threshold: float) -> np.ndarray:
-    """Which of the sets reach the threshold with which.
-
-    Each occurrence of a shingle is a column of its own, so that a product of zeros and ones sums the
-    smaller of two counts. Columns that a single set has add nothing and are left out.
-    """
-    entry, occurrence = ranges(0, sets.weights)
-    keys = sets.elements[entry] + occurrence.view(np.uint64) * GOLDEN
-    _, column, holders = np.unique(keys, return_inverse=True, return_counts=True)
-    shared = holders[column] > 1
-    row, column = sets.owners[entry[shared]], (np.cumsum(holders > 1) - 1)[column[shared]]
-
-    common = np.zeros((sets.count, sets.count))
-    columns, step = np.count_nonzero(holders > 1), _MATRIX_CELLS // sets.count
-    for start in range(0, columns, step):
-        inside = (start <= column) & (column < start + step)
-        matrix = np.zeros((sets.count, min(step, columns - start)), np.float32)
-        matrix[row[inside], column[inside] - start] = 1
-        common += matrix @ matrix.T
-    totals = sets.totals()
-    return np.array([overlap / (total + totals - overlap) >= threshold for total, overlap in zip(totals, common)])
-
-
-def _components(adjacent: np.ndarray) -> list[np.ndarray]:
-    """The sorted members of each connected component that has several."""
-    components, waiting = [], adjacent.sum(axis=1) > 1
-    while waiting.any():
-        reached = frontier = adjacent[waiting.argmax()]
-        while frontier.any():
-            frontier = adjacent[frontier].any(axis=0) & ~reached
-            reached = reached | frontier
-        components.append(np.flatnonzero(reached))
-        waiting &= ~reached
-    return components
+    members = materialize(members)
+    # The smallest node of one cell is often a member of another, which has much the same nodes.
+    merged = members.groupBy("node").agg(F.min("cell")).toDF("cell", "merged")
+    members = lookup_join(members, merged, "cell").selectExpr("merged AS cell", "node").distinct()
+    members = with_blocks(materialize(members.join(nodes.select("node", "digest", "shingles"), "node")))
+    place = F.struct("cell", "node", "shingles", "blocks", "envoy")
+    return members.groupBy("digest").agg(F.collect_list(place).alias("cells"))

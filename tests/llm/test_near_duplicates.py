@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dinemart.llm import frames, near_duplicates
+from dinemart.llm import copy_links, frames
 from dinemart.llm.dart_minhash import WeightedSets, signatures
 from dinemart.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.llm import brute_force
@@ -42,16 +42,18 @@ def test_a_signature_does_not_depend_on_the_other_sets_of_its_batch():
     assert np.isfinite(together[[0, 2]]).all() and np.isinf(together[1]).all()
 
 
-@pytest.mark.parametrize("block_texts, broadcast_bytes", [(near_duplicates.BLOCK_TEXTS, frames.BROADCAST_BYTES), (8, 0)])
+@pytest.mark.parametrize("block_texts, broadcast_bytes", [(copy_links.BLOCK_TEXTS, frames.BROADCAST_BYTES), (8, 0)])
 def test_classes_match_brute_force_however_cells_are_cut(spark, monkeypatch, block_texts, broadcast_bytes):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
-    monkeypatch.setattr(near_duplicates, "ENVOYS", 2)
+    monkeypatch.setattr(copy_links, "BLOCK_TEXTS", block_texts)
+    monkeypatch.setattr(copy_links, "ENVOYS", 2)
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(1)
     original, passage, chain = prose(chance, 150), prose(chance, 70), [prose(chance, 150)]
     # A crowd around the threshold, pairs at its fringe, a chain with unlike ends, and texts that only share a passage.
     crowd = [edited(chance, original, chance.randint(0, 5)) for _ in range(90)]
     fringe = [edited(chance, text, 1) for text in crowd[:30]]
+    # Texts with a long ending of their own, which only their shorter stem is similar to.
+    fringe += [f"{text} {prose(chance, 30)}" for text in crowd[30:60]]
     for _ in range(12):
         chain.append(edited(chance, chain[-1], 2))
     texts = [*crowd, *fringe, *chain, *(f"{passage} {prose(chance, 25)}" for _ in range(30)), original.upper()]
@@ -71,19 +73,20 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not(spa
     assert [row.class_id for row in in_order(near_duplicate_classes(documents(spark, texts)))] == [0, 0, 2, 3]
 
 
-def test_a_large_group_of_near_copies_is_joined_in_small_tasks_without_pairing_its_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 64)
-    compare, largest_tasks = near_duplicates._compare, []
+def test_crowds_of_exact_near_and_remote_copies_are_settled_in_small_tasks_and_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(copy_links, "BLOCK_TEXTS", 64)
+    compare, largest_tasks = copy_links._compare, []
 
     def measured(members, similarity):
         largest_tasks.append(members.groupBy("cell", "task").count().agg(F.max("count")).first()[0])
         return compare(members, similarity)
 
-    monkeypatch.setattr(near_duplicates, "_compare", measured)
+    monkeypatch.setattr(copy_links, "_compare", measured)
     chance = random.Random(2)
-    original = prose(chance, 150)
-    docs = documents(spark, [edited(chance, original, 1) for _ in range(1_500)])
-    assert_rows(near_duplicate_classes(docs).select("class_id", "class_size").distinct(), [(0, 1_500)])
+    original, template = prose(chance, 150), prose(chance, 150)
+    texts = [edited(chance, text, edits) for text, edits in [(original, 1), (template, 8)] for _ in range(1_500)]
+    classes = near_duplicate_classes(documents(spark, texts))
+    assert_rows(classes.groupBy("class_size").agg(F.count_distinct("class_id")), [(1_500, 1), (1, 1_500)])
     assert largest_tasks[0] < 128 and largest_tasks[1:] == [None]
 
 
