@@ -194,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     listing.add_argument("--store", nargs="+", choices=_STEPS, default=list(_STEPS), help="stages to write")
     listing.add_argument("--resume", action="store_true", help="keep the complete stages of a stopped build")
     listing.add_argument("--infer-schema", action="store_true", help="take the dump's schema from its content")
-    listing.add_argument("--from-lines", action="store_true", help="build all stages from the raw listing lines instead")
+    listing.add_argument("--from-lines", action="store_true", help="build all stages from the raw listing lines")
 
     stage = command(_stage)
     stage.add_argument("stage", choices=list(_STEPS)[1:])

@@ -27,15 +27,17 @@ def daily_forecast(business: DataFrame, checkin: DataFrame, year: int = TRAINING
     """For each state with earlier check-ins and each ``day`` of the year, its ``checkins`` and their ``forecast``."""
     first_day = date(year, 1, 1)
     times = checkin_times(at_restaurants(checkin, business, "state"))
-    daily = materialize(times.groupBy("state", F.to_date("checked_at").alias("day")).agg(F.count("*").alias("checkins")))
+    by_day = times.groupBy("state", F.to_date("checked_at").alias("day"))
+    daily = materialize(by_day.agg(F.count("*").alias("checkins")))
     earlier = daily.where(F.col("day") < first_day)
     totals = earlier.groupBy("day").agg(F.sum("checkins").alias("checkins")).toArrow()
     days, counts = totals["day"].to_numpy(), totals["checkins"].to_numpy()
 
     # Ages count from the latest check-in, so that the weights cannot all vanish.
-    latest = days.max(initial=np.datetime64(date.min))
-    all_levels = counts @ 0.5 ** ((latest - days).astype(int) / HALF_LIFE_DAYS)
-    weight = F.pow(0.5, F.datediff(F.lit(latest.item()), "day") / HALF_LIFE_DAYS)
+    day_numbers = days.astype(int)
+    latest = int(max(day_numbers, default=0))
+    all_levels = counts @ 0.5 ** ((latest - day_numbers) / HALF_LIFE_DAYS)
+    weight = F.pow(0.5, (latest - F.unix_date("day")) / HALF_LIFE_DAYS)
     shares = earlier.groupBy("state").agg((F.sum(weight * F.col("checkins")) / float(all_levels)).alias("share"))
 
     forecasts = shares.select("*", F.posexplode(F.lit(_expected_totals(days, counts, year))).alias("number", "total"))

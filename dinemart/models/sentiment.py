@@ -46,13 +46,14 @@ def score_sentiment(review: DataFrame, tip: DataFrame, cutoff: date = TRAINING_C
 
     texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
     used = texts.select("number", F.explode(words("text")).alias("word"))
-    sums = lookup_join(used, _word_log_odds(labelled), "word", "left").groupBy("number").agg(F.sum("units").alias("units"))
+    weighed = lookup_join(used, _word_log_odds(labelled), "word", "left")
+    sums = weighed.groupBy("number").agg(F.sum("units").alias("units"))
     log_odds = math.log(prior / (1 - prior)) + F.zeroifnull("units") * LOG_ODDS_UNIT
     return texts.join(sums, "number", "left").select(*_RESULT, (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def _word_log_odds(labelled: DataFrame) -> DataFrame:
-    """By how many ``units`` each ``word`` of the training reviews speaks for a positive text, with add-one smoothing."""
+    """By how many ``units`` each ``word`` seen in training speaks for a positive text, with add-one smoothing."""
     counts = labelled.select("positive", F.explode("words").alias("word")).groupBy("word")
     counts = counts.agg(F.expr("1 + count_if(positive) AS good"), F.expr("1 + count_if(NOT positive) AS bad"))
     counts, (good, bad) = materialize_measured(counts, F.array(F.sum("good"), F.sum("bad")))

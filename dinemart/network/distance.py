@@ -45,5 +45,7 @@ def nearest_sources(pairs: DataFrame, sources: DataFrame) -> DataFrame:
         offers = lookup_join(arcs, frontier.toDF("src", "source"), "src").selectExpr("dst AS node", "source")
         known = [frontier.select("node"), *([layer(hops - 1).select("node")] if hops else [])]
         reached = union_all([offers, *known]).groupBy("node").agg(
-            F.min("source").alias("source"), F.count("source").alias("offers"), F.every(F.isnotnull("source")).alias("new")
+            F.min("source").alias("source"),
+            F.count("source").alias("offers"),
+            F.every(F.isnotnull("source")).alias("new"),
         )

@@ -48,8 +48,8 @@ def inferred_listings(lines: DataFrame) -> DataFrame:
     # No field may be mistaken for the column in which Spark reports unreadable text.
     options = STRICT | {"columnNameOfCorruptRecord": "line_id"}
     listings = lines.select("line_id", F.inline(F.array(F.from_json("object", schema, options))))
-    categories = F.col("categories")
-    return listings.withColumn("categories", F.when(F.schema_of_variant(categories) == "STRING", categories.cast("string")))
+    is_text = F.schema_of_variant("categories") == "STRING"
+    return listings.withColumn("categories", F.when(is_text, F.col("categories").cast("string")))
 
 
 def undeclared_values(listings: DataFrame) -> DataFrame:
@@ -63,14 +63,14 @@ def undeclared_values(listings: DataFrame) -> DataFrame:
         nested = [each.name for each in listings.schema[parent].dataType if isinstance(each.dataType, VariantType)]
         fields |= {f"{parent}.{name}": F.col(parent)[name] for name in nested}
     entries = F.array(*(F.struct(F.lit(path), value.cast("string")) for path, value in fields.items()))
-    filled = F.filter(entries.cast("array<struct<path: string, value: string>>"), lambda entry: F.isnotnull(entry["value"]))
-    return listings.select("line_id", F.inline_outer(filled))
+    entries = entries.cast("array<struct<path: string, value: string>>")
+    return listings.select("line_id", F.inline_outer(F.filter(entries, lambda entry: F.isnotnull(entry["value"]))))
 
 
 def _field_names(lines: DataFrame) -> dict[str, list[str]]:
     """The names that occur within each nested column, and under the empty parent those at the top."""
     nested = F.from_json("object", ", ".join(f"{name} map<string, string>" for name in _NESTED), STRICT)
-    keys = [F.map_keys(F.from_json("object", "map<string, string>", STRICT)), *(F.map_keys(nested[name]) for name in _NESTED)]
+    keys = map(F.map_keys, [F.from_json("object", "map<string, string>", STRICT), *(nested[name] for name in _NESTED)])
     names = lines.select(F.posexplode(F.array(*keys)).alias("parent", "names")).select("parent", F.explode("names"))
     found = names.distinct().limit(MAX_UNDECLARED_FIELDS + 1).collect()
     if len(found) > MAX_UNDECLARED_FIELDS:

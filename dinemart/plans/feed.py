@@ -33,7 +33,7 @@ def apply_listing_feed(warehouse: Warehouse, lines: DataFrame, dimensions_only:
     with cached(parse_listing_lines(lines)) as parsed:
         warehouse.overwrite(quarantine_of(FEED), rejected(parsed).select(*lines.columns, "status"))
         winners = materialize(newest_versions(accepted(parsed).drop("line", "hours")))
-    listing, former = materialize(restaurant_listing(winners)), winners.where(~F.equal_null(is_restaurant(), F.lit(True)))
+    listing, former = materialize(restaurant_listing(winners)), winners.where(~is_restaurant().eqNullSafe(True))
 
     before = row_counts(warehouse)
     extend_dimensions(warehouse, listing)

@@ -80,7 +80,7 @@ def dump_lines(warehouse: Warehouse, names: Sequence[str] = JSON_DUMPS) -> DataF
     def lines(name: str) -> DataFrame:
         stored = with_quarantine(warehouse, dump_table(name))
         status = F.when(F.isnull(BROKEN_LINE), "loaded").otherwise("broken").alias("status")
-        return stored.select(F.lit(name).alias("dump"), status, F.col(stored.columns[0]).alias("record_id"), BROKEN_LINE)
+        return stored.select(F.lit(name).alias("dump"), status, stored[0].alias("record_id"), BROKEN_LINE)
 
     return union_all(map(lines, names))
 

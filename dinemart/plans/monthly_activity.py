@@ -28,15 +28,14 @@ class Period:
 
     def has_day(self, day: Column | date) -> Column | bool:
         """Whether a day, or each day of a column, lies in the period."""
-        started = day >= (self.since or date.min).replace(day=1)
-        return started & (day < self.until) if self.until else started
+        return (self.since is None or day >= self.since.replace(day=1)) & (self.until is None or day < self.until)
 
 
 def monthly_activity(
     business: DataFrame, checkin: DataFrame, tip: DataFrame, review: DataFrame, period: Period = Period()
 ) -> DataFrame:
-    """One row per restaurant and ``month`` with activity in the period. It is summed before it meets the restaurants."""
-    in_period = period.has_day(F.col("day"))
+    """One row per restaurant and ``month`` with activity in the period."""
+    in_period = F.isnotnull("day") & period.has_day(F.col("day"))
     events = union_all(
         [
             checkin_times(checkin).selectExpr("business_id", "date(checked_at) AS day", "true AS checkin"),

@@ -59,7 +59,7 @@ def recover_tip_keys(business: DataFrame, tip: DataFrame) -> DataFrame:
     written = tip.where(F.isnotnull("business_id")).groupBy("business_id").agg(F.count("*").alias("tips"))
     lost = lookup_join(keyed_tips(written.withColumn("written_id", F.col("business_id"))), ids, "business_id", "anti")
     remnant = F.substring(F.trim("written_id"), 1, ID_LENGTH)
-    lost = lost.select("written_id", "tips", F.lower(remnant).alias("remnant"), F.length(remnant).alias("remnant_length"))
+    lost = lost.drop("business_id").withColumns({"remnant": F.lower(remnant), "remnant_length": F.length(remnant)})
     lost, lengths = materialize_measured(lost, F.collect_set(F.nullifzero("remnant_length")))
 
     owners = (

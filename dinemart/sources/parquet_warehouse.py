@@ -116,8 +116,8 @@ class ParquetWarehouse(Warehouse):
         if not live:
             return rows
         schema = self._schema(live)
-        if unmatched := set(map(str.lower, rows.columns)) ^ set(map(str.lower, schema.names)):
-            raise WarehouseError(f"table {table} and the rows for it differ in the columns {', '.join(sorted(unmatched))}")
+        if unmatched := sorted(set(map(str.lower, rows.columns)) ^ set(map(str.lower, schema.names))):
+            raise WarehouseError(f"table {table} and the rows for it differ in the columns {', '.join(unmatched)}")
         return rows.to(schema)
 
     def _takes_patch(self, table: str, key: str, coming_bytes: int = 0) -> bool:

@@ -60,10 +60,13 @@ def test_newest_listings_load_into_a_warehouse_that_only_the_bootstrap_has_fille
 def test_broken_dump_lines_are_counted_and_quarantined_instead_of_loaded(spark, tmp_path, capsys):
     # The broken lines are made up for the test.
     (tmp_path / "users.json").write_text('{"user_id": "u"}\n{"user_id": "cut\nnot JSON\n')
-    locations, warehouse = ["--dumps", str(tmp_path), "--warehouse", str(tmp_path)], ParquetWarehouse(spark, str(tmp_path))
-    assert main([*locations, "community", "--only", "user"], spark) == main([*locations, "dumps", "--only", "users"], spark) == 0
-    printed = capsys.readouterr().out.splitlines()
-    assert printed == ["2 broken lines in the users dump, kept in users_dump_quarantine", "users: 1 lines loaded, 2 broken"]
+    for command in (["community", "--only", "user"], ["dumps", "--only", "users"]):
+        assert main(["--dumps", str(tmp_path), "--warehouse", str(tmp_path), *command], spark) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "2 broken lines in the users dump, kept in users_dump_quarantine",
+        "users: 1 lines loaded, 2 broken",
+    ]
+    warehouse = ParquetWarehouse(spark, str(tmp_path))
     assert warehouse.read("user").count() == warehouse.read("users_dump").count() == 1
     assert_rows(warehouse.read("users_dump_quarantine"), [("users", '{"user_id": "cut'), ("users", "not JSON")])
 

@@ -109,7 +109,7 @@ def test_checkins_outside_hours(ask):
     inside = ["2023-01-01 22:00:00", "2023-01-02 01:59:59", "2023-01-02 09:00:00"]
     outside = ["2023-01-02 02:00:00", "2023-01-02 17:30:00", "2023-01-03 12:00:00", "2023-01-01 21:59:59"]
     hours = {"Sunday": "22:0-2:0", "Monday": "09:00-17:30", "Tuesday": "closed"}
-    business = [restaurant("a", hours=hours), restaurant("b", hours={"Monday": "25:0-3:0"}), restaurant("c", hours=hours)]
+    business = [*(restaurant(key, hours=hours) for key in "ac"), restaurant("b", hours={"Monday": "25:0-3:0"})]
     checkin = [(key, ", ".join(inside + outside)) for key in "ab"]
     assert_rows(ask("checkins_outside_hours", business=business, checkin=checkin), [("a", 7, 4)])
 
@@ -123,7 +123,8 @@ def test_checkins_around_reviews(ask):
 
 
 def test_category_rating_pivot(ask):
-    business = [restaurant("a", categories="Restaurants, Pizza,pizza ,"), restaurant("b", categories="Bars,restaurants")]
+    lists = {"a": "Restaurants, Pizza,pizza ,", "b": "Bars,restaurants"}
+    business = [restaurant(key, categories=categories) for key, categories in lists.items()]
     found = ask("category_rating_pivot", business=business, review=reviews(*(("u", "a", n) for n in (5.0, 2.0, 4.5))))
     rated = (0, 1, 0, 0, 1, 3.5)
     assert_rows(found, [("restaurants", 2, *rated), ("pizza", 1, *rated), ("bars", 1, 0, 0, 0, 0, 0, None)])
@@ -131,7 +132,8 @@ def test_category_rating_pivot(ask):
 
 def test_restaurant_rating_trend(ask):
     ratings = [(5.0, "2018-01-01"), (4.0, "2018-12-31"), (3.0, "2019-06-01"), (2.0, "2021-01-01"), (0.0, "2020-01-01")]
-    found = ask("restaurant_rating_trend", business=[restaurant("a")], review=reviews(*(("u", "a", *r) for r in ratings)))
+    review = reviews(*(("u", "a", *rating) for rating in ratings))
+    found = ask("restaurant_rating_trend", business=[restaurant("a")], review=review)
     assert_rows(found, [("a", 2018, 2, 4.5, 4.5, None), ("a", 2019, 1, 3.0, 4.0, 4.5), ("a", 2021, 1, 2.0, 3.5, None)])
 
 
@@ -180,15 +182,17 @@ def test_business_schema_inference(ask):
 
 
 def test_city_spelling_map(ask):
-    written = [("XA", "new  york")] * 2 + [("XA", " NEW YORK"), ("XA", "Néw York"), (None, "b"), (None, "B"), ("XA", " ")]
+    mapped = [("XA", "new  york", "new  york", 2), ("XA", " NEW YORK", "new  york", 1)]
+    mapped += [("XA", "Néw York", "Néw York", 1), (None, "b", "B", 1), (None, "B", "B", 1)]
+    written = [("XA", " "), *((state, city) for state, city, _, listings in mapped for _ in range(listings))]
     business = [shop(str(number), state=state, city=city) for number, (state, city) in enumerate(written)]
-    new_york = [("XA", "new  york", "new  york", 2), ("XA", " NEW YORK", "new  york", 1), ("XA", "Néw York", "Néw York", 1)]
-    assert_rows(ask("city_spelling_map", business=business), [*new_york, (None, "b", "B", 1), (None, "B", "B", 1)])
+    assert_rows(ask("city_spelling_map", business=business), mapped)
 
 
 def test_dimension_key_audit(ask):
     places = [(1, "XA", "A"), (2, None, None), (2, None, None), (3, "XA", "A"), (3, "XA", None), (4,), (None,)]
-    found = ask("dimension_key_audit", fact=[("a", 1), ("a", 1), ("b", 3), ("c", 5), ("d", None)], dim_geographie=places)
+    fact = [("a", 1), ("a", 1), ("b", 3), ("c", 5), ("d", None)]
+    found = ask("dimension_key_audit", fact=fact, dim_geographie=places)
     audited = [(1, 1, 1, 2, "ok"), (2, 2, 1, 0, "repeated"), (3, 2, 2, 1, "conflicting"), (4, 1, 1, 0, "unused")]
     assert_rows(found, [("dim_geographie", *row) for row in [*audited, (5, 0, 0, 1, "missing")]])
 

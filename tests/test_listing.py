@@ -83,7 +83,7 @@ def test_undeclared_fields_of_raw_lines_keep_their_values_whatever_their_names_a
         {"categories": ["Restaurants"], "other": 1},
     ]
     # The broken line is made up for the test.
-    lines = [(number, datetime(2024, 1, 1), line) for number, line in enumerate([*map(json.dumps, listings), "{cut", " "])]
+    lines = [(n, datetime(2024, 1, 1), line) for n, line in enumerate([*map(json.dumps, listings), "{cut", " "])]
     stages = replace(workspace.stages, file_format=file_format)
     stored = build_listing_from_lines(frame(spark, "business_lines", lines), stages)
 

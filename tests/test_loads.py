@@ -142,7 +142,9 @@ def test_rekeying_makes_every_id_of_a_restaurant_resolve_to_its_listing(either):
     assert refresh.row_counts(warehouse) == sizes
 
 
-@pytest.mark.parametrize("stored_ids, new_ids", [([2**63 - 1, -5], [1, 2]), ([7, 2**30 - 2, 2**30], [2**30 + 1, 2**30 + 2])])
+@pytest.mark.parametrize(
+    "stored_ids, new_ids", [([2**63 - 1, -5], [1, 2]), ([7, 2**30 - 2, 2**30], [2**30 + 1, 2**30 + 2])]
+)
 def test_new_dimension_ids_are_small_and_unused_whatever_ids_are_stored(spark, workspace, stored_ids, new_ids):
     warehouse, dump = workspace.warehouse, workspace.dumps.read("business")
     star.bootstrap_star(warehouse, dump, workspace.dumps.read("checkin"), workspace.dumps.read("tip"))

@@ -61,8 +61,8 @@ def test_the_joining_date_may_have_another_name_in_the_dump(spark, tmp_path):
 @pytest.mark.parametrize("infer_schema", [False, True])
 def test_broken_lines_become_no_rows_but_stay_visible(spark, tmp_path, infer_schema):
     whole = ['{"user_id": "a", "fans": 1}', '\f{"user_id": "b}", "fans": "many"} ', "{}"]
-    broken = ['{"user_id": "cut', '{"user_id": "x"}{"user_id": "y"}', '{"user_id": "x"} !', '[{"user_id": "x"}]', "null"]
-    broken += ['{"user_id": "x", "fans": }', "{'user_id': 'x'}"]
+    broken = ['{"user_id": "cut', '{"user_id": "x"}{"user_id": "y"}', '{"user_id": "x"} !', '[{"user_id": "x"}]']
+    broken += ["null", '{"user_id": "x", "fans": }', "{'user_id': 'x'}"]
     (tmp_path / "users.json").write_text("\n".join([*whole, "", " ", *broken]))
     dumps = Dumps(spark, str(tmp_path))
     assert_rows(dumps.read("users", infer_schema).select("user_id"), [("a",), ("b}",), (None,)])

@@ -126,7 +126,7 @@ def test_small_changes_to_a_large_table_are_patches_until_folded(spark, tmp_path
 
 
 @pytest.mark.parametrize("max_patches", [0, parquet_warehouse.MAX_PATCHES])
-def test_rows_with_other_columns_are_refused_whether_they_would_patch_or_rewrite(spark, tmp_path, monkeypatch, max_patches):
+def test_rows_with_other_columns_are_refused_by_patch_and_rewrite_alike(spark, tmp_path, monkeypatch, max_patches):
     monkeypatch.setattr(parquet_warehouse, "MAX_PATCHES", max_patches)
     warehouse = ParquetWarehouse(spark, str(tmp_path))
     warehouse.overwrite("t", frame(spark, COUNTS, [("a", 1)]))
