@@ -6,6 +6,8 @@ were given, extra ones included. An empty input gives an empty output, and nulls
 than the text change no decision unless a stage says so.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dinemart.llm.bpe import encode, load_vocabulary
@@ -15,7 +17,8 @@ from dinemart.llm.near_duplicates import drop_near_duplicates
 from dinemart.llm.quality_rules import drop_low_quality, fit_line_model
 from dinemart.llm.secret_scan import common_words, redact_secrets
 from dinemart.llm.vocabularies import BYTE_BPE, vocabulary_path
-from dinemart.sources.scratch import materialize
+from dinemart.session import build_session
+from dinemart.sources.scratch import materialize, release
 from dinemart.sources.snapshot import read_as_stored
 
 
@@ -63,7 +66,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages. Each is written as Parquet, and the next reads that."""
-    docs = read_as_stored(spark, sf_dir, "documents")
+    docs, superseded = read_as_stored(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
+        release(*superseded)
+        superseded = [docs]
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokenized documents")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
