@@ -1,8 +1,9 @@
 """Preparing a text corpus for the training of language models: filters, scans, scores and tokens.
 
 Every operator takes a frame with a text column and gives back its rows, one for one, with more
-columns. An input column that has the name of a result is replaced; all others pass untouched. A
-null text counts as empty, and no result depends on ids being present or unique.
+columns; so an empty frame gives an empty one, and repeated rows stay repeated. An input column that
+has the name of a result is replaced, and all others pass untouched. A null text counts as empty.
+Texts are always read whole, and no operator needs ids to be present or unique.
 """
 
 import sys

@@ -181,7 +181,9 @@ def load_vocabulary(path: str) -> Vocabulary:
     stand_ins = dict(enumerate(sorted(set(range(256)).difference(visible)), 256))
     ids, special = model["vocab"], {token["content"].encode(): token["id"] for token in added}
     spelled = {token: spelling for spelling, token in special.items()}
-    spelled |= {token: name.translate(stand_ins).encode("latin-1") for name, token in ids.items() if token not in spelled}
+    for name, token in ids.items():
+        if token not in spelled:
+            spelled[token] = name.translate(stand_ins).encode("latin-1")
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     merges = ((ids[left], ids[right], ids[left + right]) for left, right in pairs)
     return Vocabulary([spelled.get(token, b"") for token in range(max(spelled) + 1)], special, merges)

@@ -120,7 +120,8 @@ def _common_length(words: str, others: str) -> Column:
 def _runs(places: str) -> Column:
     """Sorted distinct integers as ranges."""
     following = F.transform(places, lambda place: place + 1)
-    return F.arrays_zip(F.array_except(places, following).alias("start"), F.array_except(following, places).alias("end"))
+    starts, ends = F.array_except(places, following), F.array_except(following, places)
+    return F.arrays_zip(starts.alias("start"), ends.alias("end"))
 
 
 def _words(strings: pa.Array) -> Words:

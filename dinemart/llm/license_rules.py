@@ -218,7 +218,12 @@ _VERSIONED = (
 # Their short names mean nothing else, and their notices may allow any later version.
 _GNU = ("agpl", "lgpl", "gpl", "gfdl")
 
-_COMMONS_TERMS = {"by": "attribution", "nc": "non ?commercial", "nd": "no ?deriv[a-z]*(?: works)?", "sa": "share ?alike"}
+_COMMONS_TERMS = {
+    "by": "attribution",
+    "nc": "non ?commercial",
+    "nd": "no ?deriv[a-z]*(?: works)?",
+    "sa": "share ?alike",
+}
 _COMMONS_KINDS = ("by", "by sa", "by nd", "by nc", "by nc sa", "by nc nd")
 _COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 

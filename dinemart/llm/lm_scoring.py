@@ -72,7 +72,7 @@ def score_likelihood(
     frequent = _most_used(words, frequent_words).select("word", *_TERMS).toArrow()
     schema = "n_tokens long, n_known double, base_score double, score double, rare array<binary>"
     # The caller's columns travel in a struct, out of the way of the names used here.
-    rows = docs.select(F.struct("*", F.lit(0).alias("_filler")).alias("row"))
+    rows = docs.withColumn("n_tokens", F.lit(0)).select(F.struct("*").alias("row"))
     partial_sums = annotate(rows, _FrequentWords(frequent).sum_up, schema, whole_text(f"row.{text}"))
     stored = {"row": F.col("row").dropFields(text), "number": F.monotonically_increasing_id()}
     partial_sums = materialize(partial_sums.withColumns(stored))
@@ -90,7 +90,7 @@ def score_likelihood(
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return partial_sums.join(rare_sums, "number", "left").select(row.dropFields("_filler").alias("row")).select("row.*")
+    return partial_sums.join(rare_sums, "number", "left").select(row.alias("row")).select("row.*")
 
 
 def adapt(pieces: PieceModel, word_counts: DataFrame, steps: int) -> PieceModel:

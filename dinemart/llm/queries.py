@@ -85,7 +85,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under models of words and of subwords that never saw the held-out seventh."""
-    docs = read_as_stored(spark, sf_dir, "documents").select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "text")
+    held_out = in_fold("doc_id", 7, 2).alias("held_out")
+    docs = read_as_stored(spark, sf_dir, "documents").select("doc_id", held_out, "text")
     return score_likelihood(docs, load_pieces(vocabulary_path(SENTENCE_PIECES)), ~F.col("held_out"))
 
 

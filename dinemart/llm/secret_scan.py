@@ -34,10 +34,11 @@ class Shape(NamedTuple):
     kind: str
     pattern: str
     shortest: int
+    chosen_by_people: bool = False
 
 
 SHAPES = (
-    Shape("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    Shape("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6, True),
     Shape("access", "(AKIA[A-Z0-9]+)", 20),
     Shape("hex", "([0-9a-f]{24,})", 24),
 )
@@ -68,9 +69,10 @@ def scan_secrets(
 ) -> DataFrame:
     """Add the ``secrets`` of each whole text, ordered by start and then by kind.
 
-    Each has a ``kind``, the ``start`` and ``end`` of its value in code points (the end excluded), its
-    ``guess_cost``, and the kinds of the ``segments`` that make it cheapest to guess. Secrets of
-    different kinds may overlap. The values themselves are not copied. A null or empty text has none.
+    Each has a ``kind`` and the ``start`` and ``end`` of its value in code points, the end excluded. A
+    value in the context of a credential also has its ``guess_cost`` and the kinds of the ``segments``
+    that make it cheapest to guess. Secrets of different kinds may overlap. The values themselves are
+    not copied. A null or empty text has none, and each row is scanned by itself.
     """
     return annotate(docs, partial(_scan, model, least_cost), _SECRETS, whole_text(text))
 
@@ -105,9 +107,10 @@ def _suspects(strings: pa.Array) -> Iterator[tuple[int, str]]:
 
 def _secrets(model: GuessModel, least_cost: float, text: str) -> list[tuple]:
     cheapest, found = cache(model.cheapest), []
-    for kind, pattern, shortest in SHAPES:
-        matches = (match for match in re.finditer(pattern, text, re.ASCII) if len(match[1]) >= shortest)
-        found += [(kind, *match.span(1), *cheapest(match[1])) for match in matches]
+    for kind, pattern, shortest, chosen_by_people in SHAPES:
+        for match in re.finditer(pattern, text, re.ASCII):
+            if len(match[1]) >= shortest:
+                found.append((kind, *match.span(1), *(cheapest(match[1]) if chosen_by_people else (None, None))))
 
     reported = {secret[1:3] for secret in found}
     for pattern in CONTEXTS:

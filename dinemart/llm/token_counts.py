@@ -67,9 +67,8 @@ def outline(text: str = "text") -> Column:
     length = F.length(whole)
     lead_end = F.coalesce(F.nullif(F.regexp_instr(whole, F.lit(r"(?<=[.!?])\s|\n")), F.lit(0)), length)
     body_end = F.when(whole.contains("\n"), length - F.length(F.substring_index(whole, "\n", -1))).otherwise(length)
-    return F.array(
-        _section("lead", F.lit(0), lead_end), _section("body", lead_end, body_end), _section("closing", body_end, length)
-    )
+    cuts = [F.lit(0), lead_end, body_end, length]
+    return F.array(*map(_section, ("lead", "body", "closing"), cuts, cuts[1:]))
 
 
 def _section(name: str, start: Column, end: Column) -> Column:

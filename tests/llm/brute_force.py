@@ -83,6 +83,6 @@ def word_scores(texts: Sequence[str | None], trains: Sequence[bool]) -> list[tup
 
 
 def license_phrases(text: str | None) -> list[tuple[int, str]]:
-    phrases = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all", "rights", "reserved"): "reserved"}
-    runs = [run for size in (2, 3) for run in enumerate(windows(plain_words(text), size))]
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    runs = [run for size in (2, 3) for run in enumerate(map(" ".join, windows(plain_words(text), size)))]
     return [(start, phrases[run]) for start, run in runs if run in phrases]

@@ -46,7 +46,8 @@ def test_a_prediction_does_not_depend_on_the_neighbours_of_a_text(spark, model):
 def test_the_temperature_undoes_overconfidence():
     chance = np.random.default_rng(2)
     logits = chance.normal(size=(20_000, 3))
-    assert best_temperature(4 * logits, (logits + chance.gumbel(size=logits.shape)).argmax(axis=1)) == pytest.approx(4, 0.1)
+    drawn = (logits + chance.gumbel(size=logits.shape)).argmax(axis=1)
+    assert best_temperature(4 * logits, drawn) == pytest.approx(4, rel=0.1)
 
 
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0)), ([(0, "only one", "en")], ("en", 1.0))])

@@ -83,7 +83,7 @@ def test_every_label_can_be_found_and_no_keyword_keeps_a_rule_from_a_match(spark
 def test_overlaps_are_resolved_as_by_comparing_all_pairs(spark):
     chance = random.Random(1)
     phrases = [chance.choices("abc", k=chance.randint(1, 5)) for _ in range(30)]
-    rules = [Rule("any", words[:1], " ".join(words), chance.choice(list(Priority)), len(words) == 4) for words in phrases]
+    rules = [Rule("any", each[:1], " ".join(each), chance.choice(list(Priority)), len(each) == 4) for each in phrases]
     texts = [" ".join(chance.choices("abcC", k=chance.randrange(60))) for _ in range(60)]
     found = in_order(scan_licenses(documents(spark, texts), rules))
     assert [[each[:3] for each in row.detections] for row in found] == [detections(text, rules) for text in texts]

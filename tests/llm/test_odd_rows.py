@@ -66,7 +66,8 @@ def test_odd_rows_pass_one_for_one_with_their_other_columns(spark, operators, na
 
     found = operators[name](docs)
     rows, added = found.drop("text").collect(), [column for column in found.columns if column not in docs.columns]
-    assert len(rows) == 2 * len(ODD_TEXTS) + 4 and len({column.lower() for column in found.columns}) == len(found.columns)
+    assert len(rows) == 2 * len(ODD_TEXTS) + 4
+    assert len({column.lower() for column in found.columns}) == len(found.columns)
     assert all(row[column] == {column: 1} for row in rows for column in IN_THE_WAY)
     assert [row[result] for row in rows if row.original is None] == [for_null] * 3
     first_results = {}

@@ -14,8 +14,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tokenizer, tmp_path):
     chance = random.Random(0)
-    clean, bad, item = [prose(chance, 150) for _ in range(30)], [junk(chance, 100) for _ in range(12)], prose(chance, 30)
-    host = prose(chance, 80)
+    clean, bad = [prose(chance, 150) for _ in range(30)], [junk(chance, 100) for _ in range(12)]
+    item, host = prose(chance, 30), prose(chance, 80)
     dropped = [*bad, "too short", None, clean[0], clean[1] + " the end", f"{prose(chance, 90)} {item}"]
     labels = [(number, int(number < 30), 0) for number in range(10, 40)]
     folder = write_corpus(tmp_path, [*clean, *dropped, f"{host} token=k8Zq2LmP"], labels, [(0, item)])

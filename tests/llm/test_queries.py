@@ -60,10 +60,10 @@ def test_secret_spans(spark, sf_dir, texts):
 
 def test_benchmark_overlap(spark, sf_dir, texts):
     overlaps = brute_force.overlaps(texts.values(), rows_of(sf_dir, "benchmark", "item_id", "text"))
-    expected = [
-        (doc_id, len(brute_force.plain_words(text)), len(hit), len(ids), digest(",".join(sorted(map(str, ids)))), bool(hit))
-        for (doc_id, text), (hit, ids) in zip(texts.items(), overlaps)
-    ]
+    expected = []
+    for (doc_id, text), (hit, ids) in zip(texts.items(), overlaps):
+        items = digest(",".join(sorted(map(str, ids))))
+        expected.append((doc_id, len(brute_force.plain_words(text)), len(hit), len(ids), items, bool(hit)))
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_overlap(spark, sf_dir), expected)
 
@@ -83,8 +83,9 @@ def test_section_token_counts(spark, sf_dir, texts, tokenizer):
 
 
 def test_quality_verdicts(spark, sf_dir, texts):
-    found, labels = in_order(queries.quality_verdicts(spark, sf_dir)), dict(rows_of(sf_dir, "labels", "doc_id", "quality"))
-    assert [row[:7] for row in found] == [(doc_id, *brute_force.quality_measures(text)) for doc_id, text in texts.items()]
+    found = in_order(queries.quality_verdicts(spark, sf_dir))
+    assert [row[:7] for row in found] == [(key, *brute_force.quality_measures(text)) for key, text in texts.items()]
+    labels = dict(rows_of(sf_dir, "labels", "doc_id", "quality"))
     judged = [row for row in found if not row.base_failed and labels.get(row.doc_id) is not None]
     assert [row.kept for row in judged] == [labels[row.doc_id] == 1 for row in judged]
 
@@ -108,7 +109,8 @@ def test_toxicity_scores_are_right_on_held_out_documents(spark):
 
 def test_language_predictions_are_right_on_held_out_documents(spark):
     sample = data_folder("sf0.01")
-    found, langs = queries.language_predictions(spark, sample).collect(), dict(rows_of(sample, "documents", "doc_id", "lang"))
+    found = queries.language_predictions(spark, sample).collect()
+    langs = dict(rows_of(sample, "documents", "doc_id", "lang"))
     assert len(found) == len(langs) and all(row.held_out == (remainder(row.doc_id, 3) == 1) for row in found)
     right = [row.lang_pred == langs[row.doc_id] for row in found if row.held_out]
     assert sum(right) >= 0.98 * len(right)

@@ -46,7 +46,8 @@ def test_missing_sections_and_bounds_get_no_tokens(spark, vocabulary):
 
 
 def test_fields_are_counted_as_parts_of_the_joined_text(spark, vocabulary):
-    records = frame(spark, "doc_id int, title string, body string", [(0, "Hello world", "Good day to you"), (1, None, "x")])
+    rows = [(0, "Hello world", "Good day to you"), (1, None, "x")]
+    records = frame(spark, "doc_id int, title string, body string", rows)
     text, sections = joined_fields({name: F.col(name) for name in ("title", "body")})
     found = in_order(count_tokens(records.withColumn("text", text), vocabulary, sections))
     assert [[tuple(section) for section in row.section_tokens] for row in found] == [

@@ -48,7 +48,7 @@ def test_spans_count_code_points_and_cover_unseen_forms_of_a_stem(spark, model):
 
 
 def test_a_tagger_learns_runs_of_words_from_tokens_labelled_by_hand(spark):
-    tagged = [(["you", "Rotten", "turnip", "there"], [False, True, True, False]), (["you", "there"], [False, False])] * 30
+    tagged = [(["you", "Rotten", "turnip", "there"], [False, True, True, False]), (["you", "there"], [False] * 2)] * 30
     unusable = [(None, None), (["a"], []), ([None], [None])]
     tagger = fit_tagger(frame(spark, "tokens array<string>, tags array<boolean>", tagged + unusable))
     examples = frame(spark, "text string, label boolean", [("you rotten turnip", True), ("you there", False)] * 5)
