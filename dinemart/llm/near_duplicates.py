@@ -63,7 +63,7 @@ def _shared_classes(docs: DataFrame, similarity: Similarity, key: str, text: str
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     members = with_findings(rows.select("text"), text_digest("text"), _cells(nodes), "found")
-    members = members.select("text", F.inline("found.cells"))
+    members = members.where(F.isnotnull("found")).distinct().select("text", F.inline("found.cells"))
     labels = component_labels(links_within_cells(members, similarity))
 
     labelled = nodes.join(labels, "node", "left").where("label IS NOT NULL OR copies > 1")

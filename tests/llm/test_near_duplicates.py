@@ -32,7 +32,8 @@ def test_coordinates_agree_as_often_as_the_weighted_jaccard_similarity_says(elem
     one = scale * chance.exponential(size=elements)
     other = one * chance.uniform(0.3, 1.7, elements)
     first, second = signatures(weighted_sets(one, other), 4_096)
-    assert np.mean(first == second) == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.03)
+    similarity = np.minimum(one, other).sum() / np.maximum(one, other).sum()
+    assert np.mean(first == second) == pytest.approx(similarity, abs=0.03)
 
 
 def test_a_signature_does_not_depend_on_the_other_sets_of_its_batch():
@@ -85,8 +86,8 @@ def test_crowds_of_exact_near_and_remote_copies_are_settled_in_small_tasks_and_i
     chance = random.Random(2)
     original, template = prose(chance, 150), prose(chance, 150)
     texts = [edited(chance, text, edits) for text, edits in [(original, 1), (template, 8)] for _ in range(1_500)]
-    classes = near_duplicate_classes(documents(spark, texts))
-    assert_rows(classes.groupBy("class_size").agg(F.count_distinct("class_id")), [(1_500, 1), (1, 1_500)])
+    classes = near_duplicate_classes(documents(spark, texts + texts[:1] * 500))
+    assert_rows(classes.groupBy("class_size").agg(F.count_distinct("class_id")), [(2_000, 1), (1, 1_500)])
     assert largest_tasks[0] < 128 and largest_tasks[1:] == [None]
 
 
