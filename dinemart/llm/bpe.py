@@ -8,31 +8,31 @@ into a trie and carries these states down it depth first, which encodes every sh
 
 import json
 import math
-from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import filterfalse
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from dinemart.errors import SettingError
-from dinemart.llm.arrays import bounds_of, lists
+from dinemart.llm.arrays import bounds_of, lists, ranges
 from dinemart.llm.batches import annotate
 from dinemart.llm.frames import whole_text
 from dinemart.llm.pretokenizer import Pretokenizer
 from dinemart.llm.texts import Texts
 
-# A task forgets all that it has worked out once the words that it has encoded have this many bytes.
-REMEMBERED_BYTES = 4 << 20
+# A task forgets all that it has worked out once the words that it has encoded take this many bytes.
+REMEMBERED_BYTES = 12 << 20
 
 _PACKED_ID = np.dtype("<u4")
-_WORD_START = _WORD_END = -1
+_WORD_START = -1
 
 
 class Vocabulary:
@@ -40,12 +40,14 @@ class Vocabulary:
 
     Attributes:
         spellings: The bytes of each id.
+        sizes: Their number.
         special: The ids of the strings that stand for themselves wherever they occur.
         ids: The id of every spelling that merging can arrive at.
     """
 
     def __init__(self, spellings: list[bytes], special: dict[bytes, int], merges: Iterable[tuple[int, ...]]) -> None:
         self.spellings, self.special = spellings, special
+        self.sizes = np.array([len(spelling) for spelling in spellings])
         self.ids = {spelling: token for token, spelling in enumerate(spellings) if len(spelling) == 1}
         self._ranks: dict[tuple[int, int], int] = {}
         self._origins = [(-1, -1, -1)] * len(spellings)
@@ -73,6 +75,34 @@ class Vocabulary:
         return False
 
 
+class Trie(NamedTuple):
+    """A trie as arrays, with its nodes in depth-first order.
+
+    Attributes:
+        depths: The length of each node's prefix.
+        places: Where, among the bytes of the words, the first word with that prefix ends it.
+        paths: For each byte of each word, the node that the word has reached there.
+    """
+
+    depths: np.ndarray
+    places: np.ndarray
+    paths: np.ndarray
+
+    @classmethod
+    def of(cls, words: Texts) -> "Trie":
+        """Insert sorted words. Each adds nodes from the first byte on in which it leaves the word before it."""
+        sizes = np.diff(words.bounds)
+        word, depths = ranges(1, sizes)
+        places, size_before = np.arange(len(word)), np.append(0, sizes)[word]
+        differences = bounds_of((depths > size_before) | (words.data != words.data[places - size_before]))
+        new = differences[1:] > differences[words.bounds][word]
+        # Where a word adds no node, it passes through the latest one of that depth.
+        by_depth = np.argsort(depths.astype(np.min_scalar_type(sizes.max(initial=0))), kind="stable")
+        paths = np.empty_like(places)
+        paths[by_depth] = np.cumsum(new)[by_depth[np.maximum.accumulate(places * new[by_depth])]] - 1
+        return cls(depths[new], places[new], paths)
+
+
 class Encoder:
     """Encodes batch after batch within one task."""
 
@@ -85,87 +115,70 @@ class Encoder:
         """The ids of all texts, and the bounds of the texts among them."""
         word_bounds = self._pretokenizer.word_bounds(texts)
         words = Texts(texts.data, word_bounds).to_arrow().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self._remembered_bytes > REMEMBERED_BYTES:
-            self._forget()
-        new = list(filterfalse(self._encoded.__contains__, distinct))
-        self._encoded.update(self._walk(new))
-        self._remembered_bytes += sum(map(len, new))
-        packed = Texts.of(pa.array(list(map(self._encoded.get, distinct)), pa.large_binary()).take(words.indices))
+        places = self._learn(words.dictionary)
+        packed = Texts.of(self._encodings.take(places[words.indices.to_numpy()]))
         return packed.data.view(np.uint32), packed.bounds[np.searchsorted(word_bounds, texts.bounds)] // 4
 
     def _forget(self) -> None:
-        self._remembered_bytes = 0
-        self._encoded = {word: array("I", [token]).tobytes() for word, token in self.vocabulary.special.items()}
+        special = self.vocabulary.special
+        self._words = pa.array(list(special), pa.large_binary())
+        self._encodings = pa.array([np.uint32(token).tobytes() for token in special.values()], pa.large_binary())
         # For each token, whether it can follow each other token that it has been tried after.
         self._follows: dict[int, dict[int, bool]] = defaultdict(partial(dict, {_WORD_START: True}))
         # For a last token and one more byte, the last token that came of them before; mostly it does again.
         self._hints: dict[int, dict[int, tuple]] = defaultdict(dict)
 
-    def _walk(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each word with its ids. ``last[n]`` is the last token of the first n bytes on the current path."""
-        spellings, hints, no_hint = self.vocabulary.spellings, self._hints, (None, 0, {})
-        last = [_WORD_START] * (max(map(len, words), default=0) + 1)
-        for word, end in _depth_first(_trie(words)):
-            for byte in word[end:]:
-                token, size, follows = hints[last[end]].get(byte, no_hint)
-                end += 1
-                last[end] = token if follows.get(last[end - size]) else self._last_token(word, end, last)
-
-            tokens = array("I")
-            while end:
-                tokens.append(last[end])
-                end -= len(spellings[last[end]])
-            yield word, tokens[::-1].tobytes()
-
-    def _last_token(self, word: bytes, end: int, last: list[int]) -> int:
-        """The one token that ends the first ``end`` bytes and can follow the last token of the bytes before it."""
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Encode those of some words that are new, and tell where each of them is among the known words."""
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        new = np.flatnonzero(places < 0)
+        new = new[pc.sort_indices(distinct.take(new)).to_numpy()]
+        places[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        self._encodings = pa.concat_arrays([self._encodings, self._encode_sorted(Texts.of(distinct.take(new)))])
+        return places
+
+    def _encode_sorted(self, words: Texts) -> pa.Array:
+        """The packed ids of each word, read off backwards from the last tokens along its path."""
+        trie = Trie.of(words)
+        last = np.fromiter(self._walk(trie, words), np.uint32, len(trie.depths))[trie.paths]
+        starts, ends, ends_token = words.bounds[:-1], words.bounds[1:], np.zeros(len(last), bool)
+        while len(ends):
+            ends_token[ends - 1] = True
+            ends = ends - self.vocabulary.sizes[last[ends - 1]]
+            starts, ends = starts[starts < ends], ends[starts < ends]
+        return Texts(last[ends_token].view(np.uint8), 4 * bounds_of(ends_token)[words.bounds]).to_arrow()
+
+    def _walk(self, trie: Trie, words: Texts) -> Iterator[int]:
+        """The last token of each node, depth first. ``last[n]`` is that of the first n bytes of the current path."""
+        data, hints, no_hint = words.data.tobytes(), self._hints, (None, 0, {})
+        last = [_WORD_START] * (trie.depths.max(initial=0) + 1)
+        for depth, place in zip(memoryview(trie.depths), memoryview(trie.places)):
+            token, size, follows = hints[last[depth - 1]].get(data[place], no_hint)
+            if not follows.get(last[depth - size]):
+                token = self._last_token(data, place + 1, depth, last)
+            last[depth] = token
+            yield token
+
+    def _last_token(self, data: bytes, end: int, depth: int, last: list[int]) -> int:
+        """The one token that ends a prefix and can follow the last token of the bytes before it."""
         vocabulary = self.vocabulary
-        for start in reversed(range(end)):
-            if (token := vocabulary.ids.get(word[start:end])) is not None:
-                follows = self._follows[token]
-                if last[start] not in follows:
-                    follows[last[start]] = vocabulary.stay_apart(last[start], token)
-                if follows[last[start]]:
+        for size in range(1, depth + 1):
+            if (token := vocabulary.ids.get(data[end - size : end])) is not None:
+                follows, before = self._follows[token], last[depth - size]
+                if before not in follows:
+                    follows[before] = vocabulary.stay_apart(before, token)
+                if follows[before]:
                     break
-        if end - start <= len(vocabulary.spellings[last[end - 1]]) + 1:
-            self._hints[last[end - 1]][word[end - 1]] = token, end - start, follows
+        if size <= len(vocabulary.spellings[last[depth - 1]]) + 1:
+            self._hints[last[depth - 1]][data[end - 1]] = token, size, follows
         return token
 
 
-def _trie(words: Iterable[bytes]) -> dict:
-    """Distinct words as nested dicts by byte. A branch that leads to a single word is just that word."""
-    root: dict = {}
-    for word in words:
-        node = root
-        for depth, byte in enumerate(word, 1):
-            child = node.get(byte)
-            if child is None:
-                node[byte] = word
-                break
-            if isinstance(child, bytes):
-                child = node[byte] = {child[depth] if depth < len(child) else _WORD_END: child}
-            node = child
-        else:
-            node[_WORD_END] = word
-    return root
-
-
-def _depth_first(trie: dict) -> Iterator[tuple[bytes, int]]:
-    """Each word of a trie, with the depth at which its path leaves that of the word before it."""
-    path, shared = [iter(trie.values())], 0
-    while path:
-        for child in path[-1]:
-            if isinstance(child, dict):
-                path.append(iter(child.values()))
-                break
-            yield child, shared
-            shared = len(path) - 1
-        else:
-            path.pop()
-            shared = len(path) - 1
-
-
 def load_vocabulary(path: str) -> Vocabulary:
     """Read a plain byte-level BPE model in the JSON format of the tokenizers library."""
     file = json.loads(Path(path).read_text(encoding="utf-8"))

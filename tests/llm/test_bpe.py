@@ -9,7 +9,7 @@ import pytest
 
 from dinemart.errors import SettingError
 from dinemart.llm import bpe
-from dinemart.llm.bpe import Encoder, Vocabulary, decode, encode, load_vocabulary
+from dinemart.llm.bpe import Encoder, Trie, Vocabulary, decode, encode, load_vocabulary
 from dinemart.llm.texts import Texts
 from dinemart.llm.vocabularies import vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, in_order
@@ -60,12 +60,12 @@ def test_the_trie_walk_equals_merging_pair_by_pair_for_any_list_of_merges(seed):
     assert encoded(Encoder(Vocabulary(spellings, {}, merges)), words) == list(map(merged, words))
 
 
-def test_the_walk_visits_each_prefix_once():
-    words = [b"tea", b"team", b"t", b"teams", b"ten", b"a", b"teapot"]
-    visited = list(bpe._depth_first(bpe._trie(words)))
-    assert sorted(word for word, _ in visited) == sorted(words)
-    prefixes = {word[:length] for word in words for length in range(1, len(word) + 1)}
-    assert sum(len(word) - shared for word, shared in visited) == len(prefixes)
+def test_the_trie_has_each_prefix_once_in_depth_first_order():
+    words = sorted([b"tea", b"team", b"t", b"teams", b"ten", b"a", b"teapot", b"sea"])
+    trie, data = Trie.of(Texts.of(pa.array(words))), b"".join(words)
+    nodes = [data[place + 1 - depth : place + 1] for depth, place in zip(trie.depths, trie.places)]
+    prefixes = [word[:length] for word in words for length in range(1, len(word) + 1)]
+    assert nodes == sorted(set(prefixes)) and [nodes[node] for node in trie.paths] == prefixes
 
 
 @pytest.mark.parametrize("packed", [False, True])
