@@ -42,9 +42,8 @@ def count_tokens(
     """
     if rule not in RULES:
         raise ValueError(f"the rule must be one of {', '.join(RULES)}")
-    token_bytes = np.array([len(spelling) for spelling in vocabulary.spellings])
     listed = F.coalesce(sections.cast(f"array<struct<{_SECTION}>>"), F.array())
-    return annotate(docs, partial(_count, Encoder(vocabulary), token_bytes, rule), _COUNTS, whole_text(text), listed)
+    return annotate(docs, partial(_count, Encoder(vocabulary), rule), _COUNTS, whole_text(text), listed)
 
 
 def joined_fields(fields: Mapping[str, Column], separator: str = "\n") -> tuple[Column, Column]:
@@ -75,31 +74,38 @@ def _section(name: str, start: Column, end: Column) -> Column:
     return F.struct(F.lit(name).alias("name"), start.alias("start"), end.alias("end"))
 
 
-def _count(encoder: Encoder, token_bytes: np.ndarray, rule: str, strings: pa.Array, listed: pa.Array) -> tuple:
+def _count(encoder: Encoder, rule: str, strings: pa.Array, listed: pa.Array) -> tuple:
     texts = Texts.of(strings)
     ids, token_bounds = encoder.encode(texts)
-    # All positions count the characters of the batch. A token that holds part of a character spans all of it.
-    begun, byte_bounds = bounds_of(texts.leading_bytes()), bounds_of(token_bytes[ids])
-    token_starts, token_ends = begun[byte_bounds[:-1] + 1] - 1, begun[byte_bounds[1:]]
-
-    section_bounds, text_bounds = bounds_of(listed.value_lengths()), begun[texts.bounds]
+    # Positions count the characters of the batch.
+    offsets, token_offsets = texts.character_offsets(), bounds_of(encoder.vocabulary.sizes[ids])
+    section_bounds, text_bounds = bounds_of(listed.value_lengths()), np.searchsorted(offsets, texts.bounds)
     names, given_starts, given_ends = listed.flatten().flatten()
     owner = rows_of(section_bounds)
     origin, length = text_bounds[owner], np.diff(text_bounds)[owner]
     starts = origin + np.clip(given_starts.fill_null(len(texts.data)).to_numpy(), 0, length)
     ends = origin + np.clip(given_ends.fill_null(0).to_numpy(), 0, length)
 
-    # The interval join: tokens are in order, so those that overlap a section are a range.
-    first, beyond = np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends)
-    section, token = ranges(first, np.where(starts < ends, beyond - first, 0))
-    left, right = np.maximum(token_starts[token], starts[section]), np.minimum(token_ends[token], ends[section])
-
-    claim = (right - left if rule == "majority" else -left if rule == "first" else right) * len(starts) - section
+    # The interval join. Tokens are in order, so those that overlap a section are a range, of which only the
+    # first and the last can cross its ends. Between such tokens lie runs whose first token stands for all.
+    first = np.searchsorted(token_offsets, offsets[starts], "right") - 1
+    beyond = np.where(starts < ends, np.searchsorted(token_offsets, offsets[ends]), first)
+    runs = np.unique(np.concatenate([token_bounds, first, first + 1, beyond - 1, beyond]).clip(0, len(ids)))
+    first_run, sizes = np.searchsorted(runs, first), np.diff(runs)
+    section, run = ranges(first_run, np.searchsorted(runs, beyond) - first_run)
+    # A token that holds part of a character spans all of it.
+    token_starts = np.searchsorted(offsets, token_offsets[runs[run]], "right") - 1
+    token_ends = np.searchsorted(offsets, token_offsets[runs[run] + 1])
+    left, right = np.maximum(token_starts, starts[section]), np.minimum(token_ends, ends[section])
+
+    claim = {"majority": right - left, "first": -left, "last": right}[rule] * len(starts) - section
     unclaimed = np.iinfo(np.int64).min
-    best, crossing = np.full(len(ids), unclaimed), np.zeros(len(ids), bool)
-    np.maximum.at(best, token, claim)
-    crossing[token[right - left < (token_ends - token_starts)[token]]] = True
-    won = np.bincount(section[claim == best[token]], minlength=len(starts))
+    best, crossing = np.full(len(sizes), unclaimed), np.zeros(len(sizes), bool)
+    np.maximum.at(best, run, claim)
+    crossing[run[right - left < token_ends - token_starts]] = True
+    won = np.bincount(section, sizes[run] * (claim == best[run]), len(starts)).astype(np.int64)
 
+    run_bounds = np.searchsorted(runs, token_bounds)
+    n_crossing, n_outside = (row_sums(sizes * marked, run_bounds) for marked in (crossing, best == unclaimed))
     counted = lists(records(name=names, start=given_starts, end=given_ends, n_tokens=won), section_bounds)
-    return np.diff(token_bounds), row_sums(crossing, token_bounds), row_sums(best == unclaimed, token_bounds), counted
+    return np.diff(token_bounds), n_crossing, n_outside, counted
