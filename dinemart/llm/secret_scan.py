@@ -29,7 +29,7 @@ GUESSED_KIND = "credential"
 
 
 class Shape(NamedTuple):
-    """A kind of secret that is the only group of a ``pattern``, if that has at least ``shortest`` characters."""
+    """A kind of secret: a match of ``pattern`` whose value, the only group, has at least ``shortest`` characters."""
 
     kind: str
     pattern: str
@@ -37,6 +37,17 @@ class Shape(NamedTuple):
     chosen_by_people: bool = False
 
 
+class Secret(NamedTuple):
+    """One finding, as :func:`scan_secrets` describes it."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+    guess_cost: float | None = None
+    segments: list[str] | None = None
+
+
 SHAPES = (
     Shape("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6, True),
     Shape("access", "(AKIA[A-Z0-9]+)", 20),
@@ -58,7 +69,8 @@ CONTEXTS = (
     r"(?:\bBearer|Authorization: *Basic) +([A-Za-z0-9+/_.~=-]*[A-Za-z0-9=])",
 )
 
-_SECRETS = "secrets array<struct<kind string, start long, end long, guess_cost double, segments array<string>>>"
+_SECRETS = """secrets array<struct<
+    kind string, start long, end long, value_start long, guess_cost double, segments array<string>>>"""
 _ANY_PATTERN = "|".join([*(shape.pattern for shape in SHAPES), *CONTEXTS])
 # A reference to a value kept elsewhere: ${NAME}, $NAME, {{name}}, <name>, [name], a call or a subscript.
 _REFERENCE = re.compile(r"\$?\{.*|\$[A-Z_]+|<.*>|\[.*\]|[A-Za-z_.]+[(\[][A-Za-z_.]*\]?")
@@ -69,8 +81,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Add the ``secrets`` of each whole text, ordered by start and then by kind.
 
-    Each has a ``kind`` and the ``start`` and ``end`` of its value in code points, the end excluded. A
-    value in the context of a credential also has its ``guess_cost`` and the kinds of the ``segments``
+    Each has a ``kind``, a ``start`` and an ``end`` in code points, the end excluded. An assignment
+    starts with its name, so ``value_start`` tells where the value begins; any other secret is its value.
+    A value in the context of a credential also has its ``guess_cost`` and the kinds of the ``segments``
     that make it cheapest to guess. Secrets of different kinds may overlap. The values themselves are
     not copied. A null or empty text has none, and each row is scanned by itself.
     """
@@ -84,7 +97,7 @@ def redact_secrets(
     text: str = "text",
     length: str | None = None,
 ) -> DataFrame:
-    """Put one placeholder in place of each secret, or of several that overlap. Other texts, nulls too, stay.
+    """Put one placeholder in place of each secret's value, or of several that overlap. Other texts, nulls too, stay.
 
     ``length`` names a column that counts the text's characters; it is corrected where the text changes.
     """
@@ -105,25 +118,26 @@ def _suspects(strings: pa.Array) -> Iterator[tuple[int, str]]:
         yield row, strings[row].as_py()
 
 
-def _secrets(model: GuessModel, least_cost: float, text: str) -> list[tuple]:
+def _secrets(model: GuessModel, least_cost: float, text: str) -> list[Secret]:
     cheapest, found = cache(model.cheapest), []
     for kind, pattern, shortest, chosen_by_people in SHAPES:
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= shortest:
-                found.append((kind, *match.span(1), *(cheapest(match[1]) if chosen_by_people else (None, None))))
+                guesses = cheapest(match[1]) if chosen_by_people else ()
+                found.append(Secret(kind, *match.span(), match.start(1), *guesses))
 
-    reported = {secret[1:3] for secret in found}
+    reported = {(secret.value_start, secret.end) for secret in found}
     for pattern in CONTEXTS:
         for match in re.finditer(pattern, text, re.ASCII):
             value, span = match[match.lastindex], match.span(match.lastindex)
             if span not in reported and not _REFERENCE.fullmatch(value) and cheapest(value)[0] >= least_cost:
                 reported.add(span)
-                found.append((GUESSED_KIND, *span, *cheapest(value)))
-    return sorted(found, key=lambda secret: secret[1])
+                found.append(Secret(GUESSED_KIND, *span, span[0], *cheapest(value)))
+    return sorted(found, key=lambda secret: secret.start)
 
 
 def _scan(model: GuessModel, least_cost: float, strings: pa.Array) -> tuple:
-    found: list[list[tuple]] = [[]] * len(strings)
+    found: list[list[Secret]] = [[]] * len(strings)
     for row, text in _suspects(strings):
         found[row] = _secrets(model, least_cost, text)
     return (found,)
@@ -133,7 +147,7 @@ def _redact(model: GuessModel, least_cost: float, strings: pa.Array) -> tuple:
     redacted: list[str | None] = [None] * len(strings)
     for row, text in _suspects(strings):
         kept, done = [], 0
-        for _, start, end, *_ in _secrets(model, least_cost, text):
+        for start, end in sorted((secret.value_start, secret.end) for secret in _secrets(model, least_cost, text)):
             if start >= done:
                 kept.append(text[done:start])
             done = max(done, end)

@@ -40,7 +40,7 @@ def classes(texts: Sequence[str | None], threshold: float = 0.8) -> list[int]:
 
 def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *match.span(2)) for match in re.finditer(assignment, lower(text)) if len(match[2]) >= 6]
+    found = [("assign", *match.span()) for match in re.finditer(assignment, lower(text)) if len(match[2]) >= 6]
     for kind, pattern, shortest in [("access", "AKIA[A-Z0-9]+", 20), ("hex", "[0-9a-f]+", 24)]:
         found += [(kind, *match.span()) for match in re.finditer(pattern, text or "") if len(match[0]) >= shortest]
     return sorted(found, key=lambda secret: secret[1])

@@ -89,4 +89,4 @@ def test_redaction_covers_overlapping_secrets_and_leaves_nothing_to_find(spark,
 
 def test_a_very_long_value_is_one_secret_of_each_kind(spark, model):
     [row] = scan_secrets(documents(spark, ["secret=" + random.Random(2).randbytes(20_000).hex()]), model).collect()
-    assert [secret[:3] for secret in row.secrets] == [("assign", 7, 40_007), ("hex", 7, 40_007)]
+    assert [secret[:4] for secret in row.secrets] == [("assign", 0, 40_007, 7), ("hex", 7, 40_007, 7)]
