@@ -15,7 +15,7 @@ into one task. A larger one is settled in three steps, each of which leaves less
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dinemart.llm.arrays import lists
@@ -48,8 +48,9 @@ def links_within_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
         found, crowded = materialize(found), members.where("blocks > 1")
         meetings = _open_meetings(materialize(_with_core_and_reach(crowded, found, similarity)))
         tasks = crowded.join(meetings, ["cell", "node"]).withColumn("other", F.explode(_up_to("others")))
-        own, other = F.col("block"), F.col("other")
-        task = F.when(F.col("seeks"), F.array("kind", own, other)).otherwise(F.array("kind", other, own))
+        # The meetings of the first kind count up from 0, and those of the second down from -1.
+        number = F.expr("if(seeks, block * sought + other, other * sought + block)")
+        task = F.when(F.col("kind") == 0, number).otherwise(-1 - number)
         found = found.union(_compare(tasks.withColumn("task", task), similarity))
     return links(found.selectExpr("node AS src", "head AS dst"))
 
@@ -68,10 +69,23 @@ def _compare(members: DataFrame, similarity: Similarity) -> DataFrame:
                 heads.append(np.full(len(component), nodes[head]))
         return _of_cell(table, node=np.concatenate(followers), head=np.concatenate(heads))
 
-    tasks = members.select("cell", "task", "node", "envoy", "text").groupBy("cell", "task")
+    tasks = _dealt_in_turn(members.select("cell", "task", "node", "envoy", "text"), "task")
     return tasks.applyInArrow(connect, "cell long, node long, head long")
 
 
+def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Group by ``cell`` and a number within it, so that consecutive numbers go to consecutive partitions.
+
+    Hashing would give some partitions several full blocks and most of them none. Nor should the
+    partitions be merged by their bytes, since near copies compress to almost nothing.
+    """
+    settings = rows.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or settings.get("spark.sql.shuffle.partitions"))
+    turn = F.pmod(F.hash("cell") + F.col(number).cast("long"), F.lit(partitions)).cast("int")
+    return rows.withColumn("turn", turn).repartitionById(partitions, "turn").groupBy("turn", "cell", number)
+
+
 def _with_core_and_reach(members: DataFrame, found: DataFrame, similarity: Similarity) -> DataFrame:
     """For each member its ``shingles``, its ``reach``, and whether it is connected to the cell's most followed head."""
     followers = found.groupBy("cell", "head").count()
@@ -108,15 +122,15 @@ def _private_shingles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     blocks = members.select("cell", slice_of("node", "blocks").alias("block"), "blocks", "node", "text")
     schema = "cell long, shard long, keys array<long>, nodes array<long>"
-    dealt = blocks.groupBy("cell", "block").applyInArrow(deal, schema)
-    return dealt.groupBy("cell", "shard").applyInArrow(count, "cell long, node long, private long")
+    dealt = _dealt_in_turn(blocks, "block").applyInArrow(deal, schema)
+    return _dealt_in_turn(dealt, "shard").applyInArrow(count, "cell long, node long, private long")
 
 
 def _open_meetings(members: DataFrame) -> DataFrame:
     """One row for each side that a member takes in a ``kind`` of meeting.
 
-    It tells whether the member ``seeks`` or is sought, its ``block`` on that side, and the number of
-    ``others``, the blocks on the opposite side.
+    It tells whether the member ``seeks`` or is sought, its ``block`` on that side, the number of
+    ``others``, the blocks on the opposite side, and the number of blocks that are ``sought``.
     """
     size, reach = F.col("shingles"), F.col("reach")
     remote = reach < size
@@ -137,7 +151,7 @@ def _open_meetings(members: DataFrame) -> DataFrame:
     sizes = taken.groupBy("cell", "kind").agg(_blocks(seeks).alias("seekers"), _blocks(~seeks).alias("sought"))
     taken = lookup_join(taken, sizes.where("seekers > 0 AND sought > 0"), ["cell", "kind"])
     taken = taken.selectExpr("*", "if(seeks, seekers, sought) AS own", "if(seeks, sought, seekers) AS others")
-    return taken.select("cell", "node", "kind", "seeks", slice_of("node", "own").alias("block"), "others")
+    return taken.select("cell", "node", "kind", "seeks", slice_of("node", "own").alias("block"), "others", "sought")
 
 
 def _blocks(counted: Column) -> Column:

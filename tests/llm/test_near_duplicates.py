@@ -3,7 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from dinemart.llm import copy_links, frames
@@ -91,6 +93,15 @@ def test_crowds_of_exact_near_and_remote_copies_are_settled_in_small_tasks_and_i
     assert largest_tasks[0] < 128 and largest_tasks[1:] == [None]
 
 
+def test_the_blocks_of_a_cell_are_shared_out_evenly(spark):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = spark.range(-partitions, 2 * partitions).selectExpr("7L AS cell", "id AS block")
+    placed = copy_links._dealt_in_turn(blocks, "block").applyInArrow(
+        lambda block: pa.table({"partition": [TaskContext.get().partitionId()]}), "partition long"
+    )
+    assert sorted(row.partition for row in placed.collect()) == sorted([*range(partitions)] * 3)
+
+
 def test_exactly_one_row_of_a_class_stays_even_if_ids_repeat_or_are_null(spark):
     chance = random.Random(3)
     first, second, third, alone = (prose(chance, 100) for _ in range(4))
