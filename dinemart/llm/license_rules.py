@@ -65,6 +65,44 @@ apache-2.0    apache           apache license version 2 0 the license you may no
 mpl-2.0       mozilla          this source code form is subject to the terms of the mozilla public license v 2 0
 cc0-1.0       waived           waived all copyright and related or neighbou?ring rights
 cc-pdm-1.0    restrictions     identified as being free of known restrictions under copyright law
+apache-2.0    contributor      licensed to the apache software foundation (?:asf )?under one or more contributor
+apache-1.1    apache           the names? apache ~ must not be used to endorse or promote products
+mpl-1.1       mozilla          contents of this file are subject to the mozilla public license version 1 1
+mpl-2.0-no-copyleft-exception  secondary   this source code form is incompatible with secondary licenses
+epl-1.0       eclipse          made available under the terms of the eclipse public license v1 0 which accompanies
+epl-2.0       eclipse          made available under the terms of the eclipse public license (?:v )?2 0 which is
+cddl          cddl             include this cddl header (?:notice )?in each file
+gfdl          invariant        with no invariant sections (?:with )?no front cover texts
+artistic      semblance        maintains some semblance of artistic control over the development of the package
+openssl       openssl          includes software developed by the openssl project for use in the openssl toolkit
+ssleay        cryptographic    this product includes cryptographic software written by
+bsd-4-clause-uc  berkeley      includes software developed by the university of california berkeley
+bsd-3-clause-clear  patent     no express or implied licenses to any party s patent rights are granted
+bsd-3-clause-no-nuclear-license  nuclear   licensed or intended for use in the ~ of any nuclear facility
+sleepycat     accompanied      must be accompanied by information on how to obtain complete source code
+ijg           jpeg             based in part on the work of the independent jpeg group
+libpng        png              the png reference library is supplied as is
+libtiff       silicon          silicon graphics may not be used in any advertising or publicity
+ftl           freetype         this file is part of the freetype project and may only be used
+tcl           royalty          no written agreement license or royalty fee is required for any of the authorized uses
+rsa-md        rsa              identified as the rsa data security inc md[245] message digest algorithm
+sunpro        freely           distribute this software is freely granted provided that this notice is preserved
+info-zip      zip              info zip is defined as the following set of individuals
+miros         accompanying     provided that these terms and disclaimer ~ reproduced in an accompanying document
+php-3.01      php              this product includes php software freely available from
+psf-2.0       psf              psf hereby grants licensee a non ?exclusive royalty free world ?wide license
+lppl          lppl             this work has the lppl maintenance status
+busl-1.1      licensor         the licensor hereby grants you the right to ~ make non production use
+elastic-2.0   hosted           may not provide the software to third parties as a hosted or managed service
+commons-clause  sell           the license does not grant to you the right to sell the software
+blueoak-1.0.0 everyone         this license gives everyone as much permission to work with this software as possible
+us-government-work  government a work of the (?:u s|united states) government and is not subject to copyright
+nist-pd       nist             works of nist employees are not subject to copyright protection
+ietf-trust    ietf             subject to bcp 78 and the ietf trust s legal provisions
+verbatim      verbatim         verbatim copying and distribution of this entire article (?:is|are) permitted
+linux-man-pages-copyleft  verbatim   permission is granted to make and distribute verbatim copies of this manual
+proprietary   unpublished      this is unpublished proprietary source code of
+proprietary   sold             (?:software|product|application) is licensed (?:to you )?(?:and )?not sold
 proprietary   unauthorized     unauthorized (?:copying|reproduction|distribution) of this ~ is (?:strictly )?prohibited
 proprietary   reproduced       no part of this (?:publication|book|work|document|website) may be reproduced
 """
@@ -163,6 +201,109 @@ lal             art           free art licen[cs]e|licence art libre
 opl             publication   open publication licen[cs]e
 ogl-game        game          open game licen[cs]e
 openrail        openrail,rail (?:creativeml|bigscience|bigcode) open ?rail(?: m)?
+bloom-rail-1.0  bloom         bloom rail (?:licen[cs]e )?v?1 0
+llama           llama         llama [234](?: [123])? community licen[cs]e
+gemma           gemma         gemma terms of use
+ai2-impact      ai2           ai2 impact licen[cs]e
+o-uda-1.0       uda,agreement o uda 1 0|open use of data agreement
+dbcl-1.0        dbcl,contents dbcl v?1 0|database contents licen[cs]e
+iodl-2.0        iodl,italian  (?:iodl|italian open data licen[cs]e) v?2 0
+ogdl-taiwan-1.0 taiwan        open government data licen[cs]e taiwan|ogdl taiwan
+godl-india      india         government open data licen[cs]e india
+kogl            korea         korea open government licen[cs]e
+singapore-open-data  singapore   singapore open data licen[cs]e
+opl-uk-3.0      parliament    open parliament licen[cs]e(?: v3 0)?
+ncgl-uk-2.0     government    non ?commercial government licen[cs]e
+cc-sampling-plus  sampling    (?:cc|creative commons) sampling plus
+cc-pddc         certification public domain dedication and certification
+opencontent     opencontent   opencontent licen[cs]e
+dsl             science       design science licen[cs]e
+freebsd-doc     freebsd       freebsd documentation licen[cs]e
+lgpllr          linguistic    lesser general public licen[cs]e for linguistic resources
+ngpl            nethack       nethack general public licen[cs]e
+aal             assurance     attribution assurance licen[cs]e
+apl-1.0         adaptive      adaptive public licen[cs]e
+aladdin         aladdin       aladdin free public licen[cs]e
+arphic-1999     arphic        arphic public licen[cs]e
+bitstream-vera  bitstream     bitstream vera (?:fonts? )?licen[cs]e
+bittorrent      bittorrent    bittorrent open source licen[cs]e
+bzip2-1.0.6     bzip2         bzip2 (?:and libbzip2 )?licen[cs]e
+cal-1.0         autonomy      cryptographic autonomy licen[cs]e
+catosl-1.1      trusted       computer associates trusted open source licen[cs]e
+clartistic      clarified     clarified artistic licen[cs]e
+cnri-python     cnri          cnri (?:python|open source) licen[cs]e
+condor-1.1      condor        condor public licen[cs]e
+cpol-1.02       cpol,project  cpol 1 02|code project open licen[cs]e
+cua-opl-1.0     cua           cua office public licen[cs]e
+d-fsl-1.0       freie         deutsche freie software lizenz
+edl-1.0         eclipse       eclipse distribution licen[cs]e
+entessa         entessa       entessa public licen[cs]e
+erlpl-1.1       erlang        erlang public licen[cs]e
+eudatagrid      datagrid      eu datagrid software licen[cs]e
+frameworx-1.0   frameworx     frameworx open licen[cs]e
+fsl-1.1         functional    functional source licen[cs]e
+fsl-1.1         fsl           fsl 1 1 (?:mit|alv2|apache 2 0)
+gsoap-1.3b      gsoap         gsoap public licen[cs]e
+gust-font       gust          gust font licen[cs]e
+hpnd            historical    historical permission notice and disclaimer
+intel           intel         intel open source licen[cs]e
+interbase-1.0   interbase     interbase public licen[cs]e
+jasper-2.0      jasper        jasper licen[cs]e version 2 0
+liliq           liliq         liliq (?:p|rplus|r) 1 1
+lpl             lucent        lucent public licen[cs]e
+miros           miros         miros licen[cs]e
+motosoto        motosoto      motosoto (?:open source )?licen[cs]e
+ms-lpl          microsoft     microsoft limited public licen[cs]e
+ms-rsl          microsoft     microsoft reference source licen[cs]e
+multics         multics       multics licen[cs]e
+naumen          naumen        naumen public licen[cs]e
+nokia           nokia         nokia open source licen[cs]e
+nposl-3.0       profit        non profit open software licen[cs]e(?: 3 0)?
+npsl            nmap          nmap public source licen[cs]e
+ntp             ntp           ntp licen[cs]e
+occt-pl         cascade       open cascade technology public licen[cs]e
+oclc-2.0        oclc          oclc research public licen[cs]e
+ogtsl           suite         open group test suite licen[cs]e
+oset-pl-2.1     oset          oset public licen[cs]e
+parity          parity        parity public licen[cs]e
+prosperity      prosperity    prosperity public licen[cs]e
+confluent-community  confluent   confluent community licen[cs]e
+rsal            redis         redis source available licen[cs]e
+rpsl-1.0        realnetworks  realnetworks public source licen[cs]e
+rscpl           ricoh         ricoh source code public licen[cs]e
+sendmail        sendmail      sendmail licen[cs]e
+sgi-b           sgi           sgi free software licen[cs]e b
+shl             solderpad     solderpad hardware licen[cs]e
+simpl-2.0       simple        simple public licen[cs]e
+sissl           sun           sun industry standards source licen[cs]e
+sugarcrm-1.1.3  sugarcrm      sugarcrm public licen[cs]e
+tapr-ohl-1.0    tapr          tapr open hardware licen[cs]e
+tcl             tcl           tcl (?:tk )?licen[cs]e
+ucl-1.0         upstream      upstream compatibility licen[cs]e
+vsl-1.0         vovida        vovida software licen[cs]e
+watcom-1.0      watcom        open watcom public licen[cs]e
+wxwindows       wxwindows     wxwindows library licen[cs]e
+xfree86-1.1     xfree86       xfree86 licen[cs]e
+ypl             yahoo         yahoo public licen[cs]e
+zend-2.0        zend          zend (?:engine )?licen[cs]e
+zimbra          zimbra        zimbra public licen[cs]e
+"""
+
+# Permissions that are granted on top of a licence.
+_EXCEPTIONS = """
+autoconf-exception     autoconf    autoconf (?:configure script )?exception
+bison-exception        bison       bison (?:parser skeleton )?exception
+classpath-exception    classpath   classpath exception
+ecos-exception         ecos        ecos exception
+font-exception         font        with (?:the )?font (?:embedding )?exception
+gcc-exception          gcc         gcc runtime library exception|with gcc exception
+libtool-exception      libtool     libtool exception
+linux-syscall-note     syscall     linux syscall note
+llvm-exception         llvm        with llvm exceptions?
+ocaml-linking-exception  ocaml     ocaml (?:lgpl )?linking exception
+openssl-exception      openssl     with (?:the )?openssl (?:linking )?exception
+qt-exception           qt          qt (?:company )?l?gpl exception
+universal-foss-exception  foss     universal foss exception
 """
 
 _FAMILIES = """
@@ -178,6 +319,14 @@ reserved          reservados      todos los derechos reservados|reservados todos
 reserved          direitos        todos os direitos reservados
 reserved          riservati       tutti i diritti (?:sono )?riservati
 reserved          voorbehouden    alle rechten voorbehouden
+reserved          wszelkie        wszelkie prawa zastrzeżone
+reserved          alla            alla rättigheter förbehållna
+reserved          forbeholdes     alle rettigheder forbeholdes
+reserved          oikeudet        kaikki oikeudet pidätetään
+reserved          vyhrazena       všechna práva vyhrazena
+reserved          fenntartva      minden jog fenntartva
+reserved          rezervate       toate drepturile (?:sunt )?rezervate
+reserved          reservats       tots els drets reservats
 proprietary       proprietary     proprietary and confidential|confidential and proprietary
 eula              agreement       end user licen[cs]e agreement
 """
@@ -275,6 +424,7 @@ RULES = (
     *_table(_BASE, Priority.FAMILY, base=True),
     *_table(_WORDINGS, Priority.WORDING),
     *_table(_NAMES, Priority.NAME),
+    *_table(_EXCEPTIONS, Priority.NAME),
     *_versioned_rules(),
     *_commons_rules(),
     *_table(_FAMILIES, Priority.FAMILY),

@@ -30,6 +30,13 @@ NOTICES = {
     ),
     "Copyright (c) 2021 Foo.\nAll\trights reserved": "copyright,reserved",
     "© 2020. Tous droits réservés.": "copyright,reserved",
+    "SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note": "gpl-2.0,linux-syscall-note",
+    "under the Apache License v2.0 with LLVM Exceptions": "apache-2.0,llvm-exception",
+    "Non-Profit Open Software License 3.0": "nposl-3.0",
+    "the Clarified Artistic License": "clartistic",
+    "This software is licensed, not sold.": "proprietary",
+    "Wszelkie prawa zastrzeżone.": "reserved",
+    "The llama community met in the Eclipse project's test suite": "",
     "Ich gehe mit dem Apache 2 Mal zum General": "",
     "small rights reserved, accby, the mitten license": "",
 }
