@@ -1,17 +1,19 @@
 """The jobs by name: loads and streams with the dumps that they read, and the snapshot queries."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from importlib import import_module
 from inspect import getmembers, isfunction
+from posixpath import join
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dinemart.plans import business, community, feed, ingest, star
-from dinemart.sources.dumps import Dumps
+from dinemart.sources.dumps import JSON_DUMPS, Dumps
 from dinemart.sources.workspace import Workspace
 from dinemart.streaming import checkins, listing, reviews, tips
+from dinemart.streaming.quarantine import start_line_quarantine
 from dinemart.streaming.runner import StreamTarget
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -45,6 +47,13 @@ class Stream:
     def start(self, dumps: Dumps, target: StreamTarget) -> StreamingQuery:
         return self.job(*map(dumps.stream, self.streamed), *map(dumps.read, self.static), target)
 
+    def start_with_quarantine(self, dumps: Dumps, target: StreamTarget, table: str) -> Iterator[StreamingQuery]:
+        """Start the job and, if it streams JSON, a query beside it that keeps the broken lines in ``table``."""
+        yield self.start(dumps, target)
+        if names := [name for name in self.streamed if name in JSON_DUMPS]:
+            beside = replace(target, checkpoint=join(target.checkpoint, "broken-lines"))
+            yield start_line_quarantine(dumps, names, table, beside)
+
 
 LOADS = {
     "bootstrap": Load(star.bootstrap_star, ("business", "checkin", "tip")),

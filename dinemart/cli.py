@@ -27,7 +27,7 @@ from dinemart.sources import paths
 from dinemart.sources.dumps import BROKEN_LINE, JSON_DUMPS, SITE_DUMPS
 from dinemart.sources.workspace import Workspace, take_snapshot
 from dinemart.streaming.listing import compact_listing
-from dinemart.streaming.runner import StreamTarget
+from dinemart.streaming.runner import StreamTarget, await_all
 
 _LOCATIONS = ("dumps", "stages", "stage_format", "warehouse", "warehouse_base")
 _STEPS = {step.stage: step for step in STEPS}
@@ -139,7 +139,8 @@ def _compact(workspace: Workspace, args: argparse.Namespace) -> None:
 def _stream(workspace: Workspace, args: argparse.Namespace) -> None:
     """keep warehouse tables current from the files that arrive in the dump folders"""
     target = StreamTarget(workspace.warehouse, args.checkpoint, args.interval)
-    STREAMS[args.name].start(workspace.dumps, target).awaitTermination()
+    quarantine = ingest.quarantine_of(f"{args.name.replace('-', '_')}_stream")
+    await_all(STREAMS[args.name].start_with_quarantine(workspace.dumps, target, quarantine))
 
 
 def _export(workspace: Workspace, args: argparse.Namespace) -> None:

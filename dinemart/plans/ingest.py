@@ -56,7 +56,7 @@ def load_dumps(warehouse: Warehouse, dumps: Dumps, names: Sequence[str] = JSON_D
     parsed, tables = run_together(warehouse.spark, lambda name: materialize(dumps.parse(name)), names), {}
     for name, rows in zip(names, parsed):
         tables[dump_table(name)] = rows.where(F.isnull(BROKEN_LINE)).drop(BROKEN_LINE)
-        tables[quarantine_of(dump_table(name))] = _broken_lines(name, rows)
+        tables[quarantine_of(dump_table(name))] = broken_lines(name, rows)
     warehouse.overwrite_each(tables)
     release(*parsed)
 
@@ -70,7 +70,7 @@ def load_dumps(warehouse: Warehouse, dumps: Dumps, names: Sequence[str] = JSON_D
 def quarantine_broken_lines(warehouse: Warehouse, dumps: Dumps, name: str) -> int:
     """Store the lines of a JSON dump that every load passes over, and return their number."""
     table = quarantine_of(dump_table(name))
-    warehouse.overwrite(table, _broken_lines(name, dumps.parse(name)))
+    warehouse.overwrite(table, broken_lines(name, dumps.parse(name)))
     return warehouse.read(table).count()
 
 
@@ -90,7 +90,8 @@ def with_quarantine(warehouse: Warehouse, table: str) -> DataFrame:
     return union_all([warehouse.read(table), warehouse.read(quarantine_of(table))])
 
 
-def _broken_lines(name: str, parsed: DataFrame) -> DataFrame:
+def broken_lines(name: str, parsed: DataFrame) -> DataFrame:
+    """Each ``broken_line`` of a parsed ``dump``, or of a stream of it."""
     return parsed.where(F.isnotnull(BROKEN_LINE)).select(F.lit(name).alias("dump"), BROKEN_LINE)
 
 

@@ -105,11 +105,15 @@ class Dumps:
 
     def stream(self, name: str) -> DataFrame:
         """A dump folder as a stream of the files that arrive in it, without their broken lines."""
+        return _whole(self.parse_stream(name))
+
+    def parse_stream(self, name: str) -> DataFrame:
+        """Like :meth:`stream`, but with the broken lines, as :meth:`parse` gives them."""
         reader, path, file_format = self.spark.readStream, self._delivered(name), DUMP_FORMATS[name]
         if self.batch_bytes:
             reader = reader.option("maxBytesPerTrigger", self.batch_bytes)
         if name in JSON_DUMPS:
-            return _whole(parse_json_lines(reader.text(path), TABLES[name]))
+            return parse_json_lines(reader.text(path), TABLES[name])
         return reader.format(file_format).options(**FORMAT_OPTIONS[file_format]).schema(TABLES[name]).load(path)
 
     def export(self, name: str, rows: DataFrame) -> None:

@@ -1,6 +1,6 @@
 """Starting a stream whose batches are committed to a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -44,6 +44,19 @@ class StreamTarget:
         return query
 
 
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, or fails to start, the others are stopped."""
+    running: list[StreamingQuery] = []
+    try:
+        for query in queries:
+            running.append(query)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def is_first_batch(load_id: str) -> bool:
     """Whether a load id belongs to the first batch of its stream."""
     return load_id.endswith(".0")

@@ -71,6 +71,19 @@ def test_broken_dump_lines_are_counted_and_quarantined_instead_of_loaded(spark,
     assert_rows(warehouse.read("users_dump_quarantine"), [("users", '{"user_id": "cut'), ("users", "not JSON")])
 
 
+def test_a_stream_keeps_each_broken_line_once_over_several_runs(spark, tmp_path, caplog):
+    # The broken lines are made up for the test.
+    whole = '{"business_id": "b", "date": "2020-01-01 10:00:00"}\n'
+    command = ["--dumps", tmp_path, "--warehouse", tmp_path, "stream", "checkin-bursts", tmp_path / "checkpoint"]
+    (tmp_path / "checkin.json").mkdir()
+    for number, delivery in enumerate([whole + '{"business_id": "cut\n', "not JSON\nnot JSON\n"]):
+        (tmp_path / "checkin.json" / f"{number}.json").write_text(delivery)
+        assert main(list(map(str, command)), spark) == 0
+    kept = ParquetWarehouse(spark, str(tmp_path)).read("checkin_bursts_stream_quarantine")
+    assert_rows(kept, [("checkin", '{"business_id": "cut'), ("checkin", "not JSON"), ("checkin", "not JSON")])
+    assert "2 broken lines, kept in checkin_bursts_stream_quarantine" in caplog.messages
+
+
 def test_extract_activity_and_raw_line_commands(spark, run, workspace, tmp_path):
     run("extract", tmp_path / "extract")
     assert main(["--dumps", str(tmp_path / "extract"), "extract", f"{tmp_path}/./extract/"], spark) == 1
