@@ -3,8 +3,10 @@
 Of the word k-grams in every window of a text, the one with the least hash is a fingerprint. That
 choice depends on the window alone, so a document and a benchmark item that share a window share a
 fingerprint at the same place in it. Fingerprints carry the words around them. They are joined, and
-each hit is extended word by word to both sides; it counts if it grows to the length of a window.
-The result is exact: no shared window is missed, and no hash is trusted.
+each hit is extended to the few windows that hold its k-gram; a window counts if an item has the same
+words around the same fingerprint. The result is exact: no shared window is missed, and no hash is
+trusted. Both joins meet at most one row of the benchmark, so a stock phrase of many items and many
+documents never pairs them all.
 
 A bitmap of the benchmark's fingerprints, of bounded size, keeps nearly all of the corpus's
 fingerprints out of the join. A larger benchmark only lets more of them through.
@@ -32,9 +34,8 @@ GRAM_WORDS = 6
 SLOTS_PER_FINGERPRINT = 32
 MOST_SLOTS = 1 << 22
 
-# ``before`` runs backwards from the k-gram. ``window`` is the number of words that a hit must reach.
-_FINGERPRINTS = """fingerprints array<struct<
-    hash long, window int, position int, gram array<binary>, before array<binary>, after array<binary>>>"""
+# ``context`` has the words of all windows that hold the k-gram, and ``start`` is the place of its first word.
+_FINGERPRINTS = "fingerprints array<struct<hash long, window int, start int, context array<string>>>"
 
 
 def find_contamination(
@@ -66,7 +67,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, unchanged."""
     name = working_name()
-    overlaps = _overlaps(docs, benchmark, window, gram, text).select("digest", "n_hit")
+    unnamed = benchmark.select("text", F.lit(None).cast("long").alias("item_id"))
+    overlaps = _overlaps(docs, unnamed, window, gram, text).select("digest", "n_hit")
     return with_findings(docs, text_digest(text), overlaps, name).where(F.isnull(name)).drop(name)
 
 
@@ -82,8 +84,7 @@ def winnow(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray
 def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, text: str) -> DataFrame:
     """``n_hit``, ``hit_spans`` and ``item_ids`` for the ``digest`` of every contaminated text."""
     items = annotate(benchmark, partial(_item_fingerprints, window, gram), _FINGERPRINTS, whole_text("text"))
-    items = items.select("item_id", F.inline("fingerprints")).drop("position").distinct()
-    items = items.withColumnsRenamed({"gram": "item_gram", "before": "item_before", "after": "item_after"})
+    items = items.select("item_id", F.inline("fingerprints"))
     items, (count, windows) = materialize_measured(items, F.struct(F.count("*"), F.collect_set("window")))
 
     kernel = partial(_document_fingerprints, windows or [window], gram, _bitmap(items, count))
@@ -91,13 +92,13 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int, gram: int, tex
     probes = probes.where(F.size("fingerprints") > 0).select(text_digest("text").alias("digest"), "fingerprints")
     probes = probes.distinct().select("digest", F.inline("fingerprints"))
 
-    hits = lookup_join(probes, items, ["hash", "window"]).where("gram = item_gram")
-    first = F.col("position") - _common_length("before", "item_before")
-    last = F.col("position") + F.size("gram") + _common_length("after", "item_after") - 1
-    hits = hits.withColumn("places", F.sequence(first, last)).where(F.size("places") >= F.col("window"))
+    hits = lookup_join(probes, items.select("hash").distinct(), "hash", "semi")
+    known = _extended(items).groupBy("hash", "passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    shared = lookup_join(_extended(hits), known, ["hash", "passage"])
 
-    places = F.sort_array(F.array_distinct(F.flatten(F.collect_set("places")))).alias("places")
-    found = hits.groupBy("digest").agg(places, F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    spans = F.collect_set(F.struct("start", (F.col("start") + F.col("window") - 1).alias("last")))
+    places = _merged(F.transform(spans, lambda span: F.sequence(span["start"], span["last"])))
+    found = shared.groupBy("digest").agg(places.alias("places"), _merged(F.collect_set("item_ids")).alias("item_ids"))
     n_hit = F.size("places").cast("long")
     return found.select("digest", n_hit.alias("n_hit"), _runs("places").alias("hit_spans"), "item_ids")
 
@@ -111,10 +112,16 @@ def _bitmap(items: DataFrame, count: int) -> np.ndarray:
     return bitmap
 
 
-def _common_length(words: str, others: str) -> Column:
-    """The number of leading words in which two arrays agree."""
-    agree = F.zip_with(words, others, lambda word, other: F.coalesce(word == other, F.lit(False)))
-    return F.array_position(F.array_append(agree, False), False) - 1
+def _extended(fingerprints: DataFrame) -> DataFrame:
+    """One row for each window in a fingerprint's context, with its own ``start`` and its words as a ``passage``."""
+    shifted = fingerprints.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("context") - F.col("window"))))
+    passage = F.array_join(F.slice("context", F.col("shift") + 1, "window"), " ")
+    return shifted.withColumns({"start": F.col("start") + F.col("shift"), "passage": passage}).drop("context", "shift")
+
+
+def _merged(arrays: Column) -> Column:
+    """The distinct values of several arrays, sorted."""
+    return F.sort_array(F.array_distinct(F.flatten(arrays)))
 
 
 def _runs(places: str) -> Column:
@@ -159,18 +166,8 @@ def _with_context(words: Words, gram: int, chosen: dict[int, tuple[np.ndarray, n
     order = np.argsort(places, kind="stable")
     places, hashes, windows = places[order], hashes[order], windows[order]
     owner = np.searchsorted(words.bounds, places, "right") - 1
-    position, size = places - words.bounds[owner], np.minimum(windows, gram)
-
-    def walk(starts: np.ndarray, counts: np.ndarray, step: int) -> pa.Array:
-        row, distance = ranges(0, counts)
-        return lists(words.distinct.take(words.ids[starts[row] + step * distance]), bounds_of(counts))
-
-    fingerprints = records(
-        hash=hashes,
-        window=windows,
-        position=position,
-        gram=walk(places, size, 1),
-        before=walk(places - 1, np.minimum(windows - size, position), -1),
-        after=walk(places + size, np.minimum(windows, words.bounds[owner + 1] - places) - size, 1),
-    )
+    starts = np.maximum(places + np.minimum(windows, gram) - windows, words.bounds[owner])
+    sizes = np.minimum(places + windows, words.bounds[owner + 1]) - starts
+    context = lists(words.distinct.take(words.ids[ranges(starts, sizes)[1]]), bounds_of(sizes))
+    fingerprints = records(hash=hashes, window=windows, start=starts - words.bounds[owner], context=context)
     return lists(fingerprints, np.searchsorted(places, words.bounds))

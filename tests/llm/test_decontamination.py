@@ -46,3 +46,19 @@ def test_ten_shared_words_drop_a_document_but_nine_or_a_shared_id_do_not(spark):
     rows = [(1, f"x {ten} y"), (1, f"x {nine} y"), (None, ten), (None, None), (2, start), (3, rest), (3, rest)]
     kept = drop_contaminated(frame(spark, DOCUMENTS, rows).coalesce(1), frame(spark, BENCHMARK, [(0, " ".join(words))]))
     assert_rows(kept.select("doc_id", "text"), [rows[1], *rows[3:]])
+
+
+def test_a_stock_phrase_of_many_items_and_documents_does_not_pair_them_all(spark, monkeypatch):
+    join, joined_rows = decontamination.lookup_join, []
+
+    def counted(*sides):
+        joined_rows.append(join(*sides).count())
+        return join(*sides)
+
+    monkeypatch.setattr(decontamination, "lookup_join", counted)
+    phrase = "which of the following is the best answer to"
+    items = [(number, f"item{number} {phrase} question{number % 2} here") for number in range(300)]
+    texts = [f"{phrase} question1", *(f"text{number} {phrase} life{number} there" for number in range(300))]
+    first, *others = in_order(find_contamination(documents(spark, texts), frame(spark, BENCHMARK, items)))
+    assert (first.n_hit, first.item_ids) == (10, list(range(1, 300, 2)))
+    assert not any(row.contaminated for row in others) and max(joined_rows) <= 3 * len(texts)
