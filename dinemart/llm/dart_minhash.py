@@ -16,6 +16,10 @@ import numpy as np
 
 from dinemart.llm.arrays import GOLDEN, mix, ranges
 
+# About this many darts are held at a time. A set needs as many whether it is large or tiny, so the
+# bytes of a batch of texts say nothing about them.
+DARTS_AT_ONCE = 1 << 15
+
 # The number of darts in a unit area for each value of 16 random bits: Poisson with mean 1.
 _POISSON = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(count) for count in range(10)]), (np.arange(1 << 16) + 0.5) / (1 << 16)
@@ -42,9 +46,11 @@ def signatures(sets: WeightedSets, length: int) -> np.ndarray:
     limits = length * (math.log(length) + 2) / sets.totals()[sets.owners]
     pending = np.arange(len(limits))
     while len(pending):
-        places = sets.owners[pending] * length
-        for entry, rank, tag in _darts(sets.elements[pending], sets.weights[pending], limits[pending]):
-            np.minimum.at(earliest.reshape(-1), places[entry] + (tag * length >> 16), rank)
+        volleys = np.cumsum(np.maximum(sets.weights[pending] * limits[pending], 1)) // DARTS_AT_ONCE
+        for volley in np.split(pending, np.flatnonzero(np.diff(volleys)) + 1):
+            places = sets.owners[volley] * length
+            for entry, rank, tag in _darts(sets.elements[volley], sets.weights[volley], limits[volley]):
+                np.minimum.at(earliest.reshape(-1), places[entry] + (tag * length >> 16), rank)
         pending = np.flatnonzero(np.isinf(earliest).any(axis=1)[sets.owners])
         limits *= 1.5
     return earliest

@@ -1,6 +1,7 @@
 """DartMinHash against the similarity that it estimates, and the classes against comparing all pairs."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,15 @@ def test_a_signature_does_not_depend_on_the_other_sets_of_its_batch():
     assert np.isfinite(together[[0, 2]]).all() and np.isinf(together[1]).all()
 
 
+def test_many_tiny_sets_need_little_more_memory_than_their_signatures():
+    count = 4_000
+    tracemalloc.start()
+    signed = signatures(WeightedSets(count, np.arange(count), np.arange(count, dtype=np.uint64), np.ones(count)), 192)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.isfinite(signed).all() and peak < 4 * signed.nbytes
+
+
 @pytest.mark.parametrize("block_texts, broadcast_bytes", [(copy_links.BLOCK_TEXTS, frames.BROADCAST_BYTES), (8, 0)])
 def test_classes_match_brute_force_however_cells_are_cut(spark, monkeypatch, block_texts, broadcast_bytes):
     monkeypatch.setattr(copy_links, "BLOCK_TEXTS", block_texts)
