@@ -6,6 +6,7 @@ are run, which for most texts is none. Where matches overlap, the more specific
 """
 
 import json
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,10 @@ from dinemart.functions import computed_once
 from dinemart.llm.frames import whole_text, working_name
 from dinemart.llm.license_rules import RULES, Priority, Rule
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
+# Java looks up single characters of a class in a table, but tests its ranges one after another.
+_SEPARATORS = "".join(
+    rf"\x{code:02X}" for code in range(128) if chr(code) not in string.ascii_lowercase + string.digits
+)
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _RULE_TYPE = "struct<label string, keywords array<string>, pattern string, priority int, base boolean, rule int>"
 
