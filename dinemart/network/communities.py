@@ -3,17 +3,21 @@
 import math
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dinemart.network.graph import degrees
-from dinemart.operators.joins import both_ways, lookup_join
-from dinemart.sources.scratch import materialize, materialize_measured, release
+from dinemart.operators.joins import both_ways, every_slice, lookup_join, slice_of
+from dinemart.sources.scratch import Buckets, materialize, materialize_measured, release
 
 # If all nodes moved at once, neighbours would keep swapping communities.
 SHARE_MOVING = 0.85
 # Decides between communities that suit a node equally, and is too small to outweigh a link.
 TIE_BREAK = 1e-6
+# The neighbours of a hub are stored in slices of about this many, so that no task gets them all.
+SLICE_SIZE = 10_000
+# A task takes one bucket, of about this many neighbours at most.
+BUCKET_SIZE = 2_000_000
 
 
 def community_labels(pairs: DataFrame) -> DataFrame:
@@ -21,57 +25,123 @@ def community_labels(pairs: DataFrame) -> DataFrame:
 
     Labels only ever travel along pairs, so nodes that are not connected never share one. Steps go
     on until modularity stops rising, and the best division that was reached is returned.
+
+    The links and the state stay in their buckets throughout. A step shuffles only the links of
+    nodes that may move, so the many late steps, in which few do, add little to the first ones.
     """
     pairs = materialize(pairs)
     nodes, ends = materialize_measured(degrees(pairs), F.zeroifnull(F.sum("degree")))
-    # A node counts as its own neighbour, so that one join shows it the labels around it and its own.
-    neighbours = lookup_join(both_ways(pairs, "src", "dst").toDF("node", "neighbour"), nodes, "node")
-    neighbours = materialize(neighbours.unionByName(nodes.withColumn("neighbour", F.col("node"))))
+    busy_cores = min(pairs.sparkSession.sparkContext.defaultParallelism, ends // SLICE_SIZE)
+    buckets = Buckets(max(2, busy_cores, math.ceil(ends / BUCKET_SIZE)), ["node", "slice"])
+    neighbours = materialize(buckets.spread(_neighbours(pairs, nodes)), buckets)
     release(pairs, nodes)
 
-    state, best, best_fit = materialize(_around_local_hubs(neighbours, ends)), None, -math.inf
+    start = _in_every_slice(_around_local_hubs(neighbours, ends))
+    start = start.selectExpr("*", "nullif(label, label) AS former", "0L AS ties", "0L AS lead")
+    state, best, best_fit = materialize(buckets.spread(start), buckets), None, -math.inf
+    volumes, (squares, largest) = _volumes(state.where("slice = 0").selectExpr("label", "degree AS volume"))
     for step in count():
         # Looking for the next moves is also what measures a state.
-        moved, fit = materialize_measured(_move(neighbours, state, ends, step), F.zeroifnull(F.sum("fit")))
+        moved = _move(neighbours, state, volumes, largest, ends, step, buckets)
+        moved, inside = materialize_measured(moved, F.expr("sum(if(slice = 0, ties, 0))"), buckets)
+        fit = inside - squares / ends if ends else 0
         if fit <= best_fit + TIE_BREAK:
-            release(neighbours, state, moved)
-            return best.drop("fit")
-        release(*([best] if step else []))
+            release(neighbours, state, moved, volumes)
+            return best.where("slice = 0").select("node", "degree", "label")
+        superseded = [volumes, *([best] if step else [])]
+        movers = moved.where("slice = 0 AND former IS NOT NULL")
+        carried = movers.selectExpr("stack(2, label, degree, former, -degree) AS (label, volume)")
+        volumes, (squares, largest) = _volumes(volumes.unionByName(carried))
+        release(*superseded)
         state, best, best_fit = moved, state, fit
 
 
+def _neighbours(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``node`` and its ``degree`` with each ``neighbour``, and the slice in which either keeps the other."""
+    nodes = _with_slices(nodes).select("node", F.struct("node", "degree", "slices").alias("end"))
+    for end in ("src", "dst"):
+        pairs = lookup_join(pairs, nodes.toDF(end, "end"), end).withColumn(end, F.col("end")).drop("end")
+    # A node counts as its own neighbour, so that one join shows it the labels around it and its own.
+    arcs = both_ways(pairs, "src", "dst").unionByName(nodes.selectExpr("end AS src", "end AS dst"))
+    return arcs.select(
+        "src.node",
+        "src.degree",
+        slice_of("dst.node", "src.slices").alias("slice"),
+        F.col("dst.node").alias("neighbour"),
+        slice_of("src.node", "dst.slices").alias("neighbour_slice"),
+    )
+
+
 def _around_local_hubs(neighbours: DataFrame, ends: int) -> DataFrame:
     """Start each node in the community of a well-connected neighbour, which saves the slowest first steps.
 
     A node's appeal fades with the number of links that chance alone would lay between two like it,
     since such a node spans many circles.
     """
-    appeal = F.log("degree") - F.col("degree") ** 2 / ends + TIE_BREAK * _chance("node")
+    appeal = F.log("degree") - F.col("degree") ** 2 / ends + TIE_BREAK * F.expr(_chance("node"))
     return neighbours.groupBy(F.col("neighbour").alias("node")).agg(
         (F.count("*") - 1).alias("degree"), F.max_by("node", appeal).alias("label")
     )
 
 
-def _move(neighbours: DataFrame, state: DataFrame, ends: int, step: int) -> DataFrame:
-    """Move most nodes to the community that suits them best. ``fit`` is a node's part in modularity before that."""
-    volumes = state.groupBy("label").agg(F.sum("degree").alias("volume"))
-    labels = lookup_join(state, volumes, "label", "left").selectExpr("node AS neighbour", "label", "volume")
-    itself = F.col("node") == F.col("neighbour")
-    options = (
-        lookup_join(neighbours, labels, "neighbour", "left")
-        .groupBy("node", "degree", "label", "volume")
-        .agg(F.count_if(~itself).alias("ties"), F.bool_or(itself).alias("home"))
+def _volumes(parts: DataFrame) -> tuple[DataFrame, list[float]]:
+    """The stored total ``volume`` of each ``label``; and the sum of their squares, and the largest."""
+    volumes = parts.groupBy("label").agg(F.expr("sum(volume) AS volume")).where("volume > 0")
+    return materialize_measured(volumes, F.expr("array(sum(pow(volume, 2)), zeroifnull(max(volume)))"))
+
+
+def _move(
+    neighbours: DataFrame, state: DataFrame, volumes: DataFrame, largest: float, ends: int, step: int, buckets: Buckets
+) -> DataFrame:
+    """The state after every node has chosen. Nodes that are certain to stay keep their row without being asked.
+
+    Where nobody around a node has moved, its ``ties`` and ``lead`` still hold and only volumes have
+    changed. It then stays if its lead outweighs what even the ``largest`` volume would count against
+    that. A hub is always asked, since none of its slices knows what has happened in the others.
+    """
+    stirred = buckets.join(neighbours, state.where("former IS NOT NULL"), "semi")
+    stirred = stirred.selectExpr("neighbour AS node", "neighbour_slice AS slice", "true AS stirred")
+    unsettled = buckets.join(state, buckets.spread(stirred).distinct(), "left").where(
+        f"stirred OR lead <= degree / {ends} * {largest}D + {TIE_BREAK}D OR degree > {SLICE_SIZE}"
     )
+    labels = state.selectExpr("node AS neighbour", "slice AS neighbour_slice", "label").hint("shuffle_hash")
+    seen = buckets.join(neighbours, unsettled, "semi").join(labels, ["neighbour", "neighbour_slice"])
 
-    home, share_of_ends = F.col("home"), F.col("degree") / ends
-    fit = F.col("ties") - share_of_ends * F.col("volume")
+    choice = "struct(label, former, ties, lead)"
+    chosen = _in_every_slice(_choose(seen, volumes, ends, step)).selectExpr("node", "slice", f"{choice} AS chosen")
+    updated = buckets.join(state, chosen, "left")
+    return updated.selectExpr("node", "slice", "degree", f"inline(array(coalesce(chosen, {choice})))")
+
+
+def _choose(seen: DataFrame, volumes: DataFrame, ends: int, step: int) -> DataFrame:
+    """Move most nodes to the community that suits them best. Those that change their label keep the ``former`` one.
+
+    Before that, a node had ``ties`` links into its own community, and ``lead`` more than into any other.
+    """
+    options = seen.groupBy("node", "degree", "label").agg(
+        F.expr("count_if(node <> neighbour) AS ties"), F.expr("bool_or(node = neighbour) AS home")
+    )
     # A node that leaves takes its own links with it, so they do not count against staying.
-    gain = F.when(home, fit + share_of_ends * F.col("degree")).otherwise(fit)
-    best = F.max_by("label", gain + TIE_BREAK * _chance("label"))
-    label = F.when(_chance("node", step) < SHARE_MOVING, best).otherwise(F.max(F.when(home, F.col("label"))))
-    return options.groupBy("node", "degree").agg(label.alias("label"), F.sum(F.when(home, fit)).alias("fit"))
+    gain = f"ties - degree / {ends} * volume + if(home, degree / {ends} * degree, 0)"
+    weighed = lookup_join(options, volumes, "label", "left").groupBy("node", "degree").agg(
+        F.expr(f"max_by(label, {gain} + {TIE_BREAK}D * {_chance('label')}) AS best"),
+        F.expr("max(label) FILTER (WHERE home) AS own"),
+        F.expr("max(ties) FILTER (WHERE home) AS ties"),
+        F.expr("max(if(home, 0, ties)) AS rival"),
+    )
+    moves = f"best <> own AND {_chance('node', step)} < {SHARE_MOVING}D"
+    choice = f"if({moves}, best, own) AS label", f"if({moves}, own, NULL) AS former"
+    return weighed.selectExpr("node", "degree", *choice, "ties", "ties - rival AS lead")
+
+
+def _with_slices(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("*", f"ceil(degree / {SLICE_SIZE}) AS slices")
+
+
+def _in_every_slice(nodes: DataFrame) -> DataFrame:
+    return _with_slices(nodes).withColumn("slice", every_slice("slices")).drop("slices")
 
 
-def _chance(column: str, seed: int = 0) -> Column:
-    """A number from 0 to 1 that looks random but is the same whenever a task is run again."""
-    return F.xxhash64(column, F.lit(seed)) / 2.0**64 + 0.5
+def _chance(column: str, seed: int = 0) -> str:
+    """SQL for a number from 0 to 1 that looks random but is the same whenever a task is run again."""
+    return f"(xxhash64({column}, {seed}) / {2.0**64}D + 0.5D)"

@@ -88,6 +88,20 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """Compute a frame without any broadcast, as if all its tables were large, and tell how many rows were shuffled."""
+    config = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_config(rows.sparkSession, config):
+        rows = rows.select("*")
+        rows.collect()
+
+    def written(plan) -> int:
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(written(plan.children().apply(place)) for place in range(plan.children().size()))
+
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.6e}" for value in row if isinstance(value, float)]

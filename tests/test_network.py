@@ -11,7 +11,16 @@ from dinemart.network import communities, pagerank, queries
 from dinemart.network.distance import nearest_sources
 from dinemart.network.pagerank import DAMPING
 from dinemart.sql_files import equivalent_sql
-from tests.support import an_id, assert_matches_sql, assert_rows, data_folder, duckdb_on, frame, write_snapshot
+from tests.support import (
+    an_id,
+    assert_matches_sql,
+    assert_rows,
+    data_folder,
+    duckdb_on,
+    frame,
+    rows_shuffled,
+    write_snapshot,
+)
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +112,42 @@ def test_communities_are_the_best_division_reached_and_come_only_once_no_step_ga
     assert modularity(found) == pytest.approx(max(reached)) and reached[-1] <= reached[-2] + 1e-9
 
 
+def test_a_late_step_shuffles_nothing_of_the_communities_that_have_settled(spark, monkeypatch):
+    circles = [pair for first in range(0, 1000, 10) for pair in combinations(range(first, first + 10), 2)]
+    chain = [(node, node + 1) for node in range(1000, 1012)]
+
+    def recorded(*arguments):
+        shuffled.append(rows_shuffled(move(*arguments)))
+        return move(*arguments)
+
+    move, shuffled, tables = communities._move, [], spark.catalog.listTables()
+    monkeypatch.setattr(communities, "_move", recorded)
+    found = communities.community_labels(frame(spark, "src long, dst long", circles + chain))
+    assert_rows(found.where("node < 1000").groupBy("label").count().select("count"), [(10,)] * 100)
+    assert shuffled[0] > len(circles) and shuffled[-1] < 25 * len(chain)
+    assert spark.catalog.listTables() == tables
+
+
+def test_passing_over_settled_nodes_and_slicing_hubs_changes_no_step(spark, monkeypatch):
+    chance = random.Random(2)
+    pairs = [(a, b) for a, b in combinations(range(150), 2) if chance.random() < (0.5 if a // 10 == b // 10 else 0.005)]
+    pairs += [(node, 150) for node in range(0, 150, 3)]
+    move = communities._move
+
+    def divisions(slice_size: int, ask_all: bool) -> list:
+        def recorded(neighbours, state, *rest):
+            reached.append(set(state.select("node", "degree", "label").collect()))
+            return move(neighbours, state.withColumn("lead", state.lead * 0) if ask_all else state, *rest)
+
+        reached = []
+        monkeypatch.setattr(communities, "_move", recorded)
+        monkeypatch.setattr(communities, "SLICE_SIZE", slice_size)
+        found = communities.community_labels(frame(spark, "src long, dst long", pairs))
+        return [*reached, sorted(found.collect())]
+
+    assert divisions(slice_size=8, ask_all=False) == divisions(slice_size=1000, ask_all=True)
+
+
 def test_distances_reach_the_end_of_a_long_chain_behind_a_dense_core(spark):
     pairs = [*combinations(range(-60, 1), 2), *((node, node + 1) for node in range(80)), (500, 501)]
     found = nearest_sources(frame(spark, "src long, dst long", pairs), frame(spark, "node long", [(-2,), (-1,)]))
